@@ -1,0 +1,90 @@
+"""What each choice in preparing text does to quality, measured with naive Bayes."""
+
+from collections.abc import Collection, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonewright.functions.fields import PARSE_MODES, parse_line
+from tonewright.functions.text import NEGATIONS, STOP_WORDS
+from tonewright.operators.corpus import labelled_corpus
+from tonewright.operators.counts import WIDTH, FeatureSpace
+from tonewright.operators.curves import curve_areas
+from tonewright.operators.experiments import CLASSIFIERS, NAIVE_BAYES, TERM_COUNTS, TFIDF, try_classifiers
+from tonewright.operators.hashing import fit_idf_widths
+from tonewright.operators.naive_bayes import classify
+from tonewright.operators.vocabulary import build_vocabulary
+from tonewright.runtime import cached, frame_from_rows, map_jobs
+
+STOP_LISTS = {"full": STOP_WORDS, "keep_negations": STOP_WORDS - NEGATIONS, "none": frozenset()}
+
+
+def feature_width_sweep(
+    train: DataFrame, test: DataFrame, widths: Sequence[int] = (200, 2_000, 20_000, 200_000)
+) -> DataFrame:
+    """Both areas for each vocabulary limit and each number of hash buckets.
+
+    ``n_features`` counts the terms or buckets that carry weight. Each vocabulary is the start of
+    the largest, so the training corpus is read once per kind of features.
+    """
+    vocabulary = build_vocabulary(train, max(widths))
+    vocabularies = {width: vocabulary.narrowed(width) for width in widths}
+    spaces = {(TERM_COUNTS, width, len(terms)): terms for width, terms in vocabularies.items()}
+    for width, idf in fit_idf_widths(train, widths).items():
+        spaces[TFIDF, width, int(idf.active.sum())] = idf
+    return frame_from_rows(
+        train.sparkSession,
+        "feature string, width int, n_features int, pr double, auc double",
+        _measure_together(spaces, test),
+    )
+
+
+def stopword_ablation(
+    train: DataFrame,
+    test: DataFrame,
+    stop_lists: Mapping[str, Collection[str]] = STOP_LISTS,
+    size: int = WIDTH,
+) -> DataFrame:
+    """Both areas under each stop list, for corpora whose ``terms`` still hold all words.
+
+    Dropping a word changes no other word's counts, so one count of the training corpus, with room
+    for the longest list, gives every list's vocabulary.
+    """
+    words = build_vocabulary(train, size + max(map(len, stop_lists.values())))
+    vocabularies = {name: words.narrowed(size, without=stops) for name, stops in stop_lists.items()}
+    return frame_from_rows(
+        train.sparkSession,
+        "stop_list string, vocab_size int, pr double, auc double",
+        _measure_together({(name, len(terms)): terms for name, terms in vocabularies.items()}, test),
+    )
+
+
+def parse_mode_ablation(train_lines: DataFrame, test_lines: DataFrame) -> DataFrame:
+    """Both areas when each ``line`` is split at every comma, and when its quotes are respected."""
+
+    def measure(mode: str) -> tuple:
+        train, test = (
+            labelled_corpus(lines.select("line_id", *parse_line("line", mode)), "line_id")
+            for lines in (train_lines, test_lines)
+        )
+        vocabulary = build_vocabulary(train)
+        run = try_classifiers(vocabulary, train, test, {mode: CLASSIFIERS[NAIVE_BAYES]})[mode]
+        return mode, run.n_train, run.n_test, len(vocabulary), run.pr, run.auc
+
+    spark = train_lines.sparkSession
+    return frame_from_rows(
+        spark,
+        "mode string, n_train bigint, n_test bigint, vocab_size int, pr double, auc double",
+        map_jobs(spark, measure, PARSE_MODES, overlap=True),
+    )
+
+
+def _measure_together(spaces: Mapping[tuple, FeatureSpace], test: DataFrame) -> list[tuple]:
+    """Each key followed by ``pr`` and ``auc``. All models score ``test`` in a single pass."""
+    variants = [f"variant_{place}" for place in range(len(spaces))]
+    for variant, space in zip(variants, spaces.values()):
+        test = classify(space, test).select(*test.columns, F.col("score").alias(variant))
+    with cached(test.select("label", *variants)) as scored:
+        scores = scored.unpivot("label", variants, "variant", "score")
+        areas = {row.variant: (row.pr, row.auc) for row in curve_areas(scores, ["variant"]).collect()}
+    return [(*key, *areas.get(variant, (None, None))) for variant, key in zip(variants, spaces)]

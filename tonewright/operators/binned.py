@@ -1,0 +1,59 @@
+"""Approximate curve areas, for test sets whose distinct scores are too many to shuffle."""
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonewright.functions.labels import GOOD
+from tonewright.functions.vectors import constant_array
+from tonewright.operators.curves import class_counts, trapezoid_areas
+from tonewright.runtime import checkpointed, fits_broadcast
+
+BINS = 1_000
+
+
+def binned_areas(scores: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
+    """Both areas of each group from about ``bins`` thresholds. Only the bins' counts are shuffled.
+
+    The edges are quantiles of the good rows' scores. Each edge is a bin of its own, so heavy ties
+    merge with nothing, and each gap between two holds about ``2 / bins`` of the good rows. That
+    keeps the ROC area within about ``1 / bins``, however rare either class is. A group with up to
+    about ``2 * bins`` distinct scores is not merged and gets its exact areas.
+    """
+    edges = checkpointed(_edges(scores, by, bins))
+    if fits_broadcast(edges.count(), bytes_per_row=4 * bins):
+        edges = F.broadcast(edges)
+    placed = scores.join(edges, F.struct(*by) == F.col("group"), "left").withColumn("passed", F.lit(0))
+
+    # A binary search for the number of edges at or below the score.
+    score, passed = F.col("score"), F.col("passed")
+    for bit in reversed(range((bins // 2).bit_length())):
+        further = passed + (1 << bit)
+        placed = placed.withColumn("passed", F.when(F.get("edges", further - 1) <= score, further).otherwise(passed))
+    on_edge = F.get("edges", passed - 1).eqNullSafe(score)
+    threshold = F.when(F.isnull("edges"), score).otherwise(2 * passed - on_edge.cast("int"))
+
+    so_far = Window.partitionBy(*by).orderBy(F.desc("threshold"))
+    points = (
+        placed.groupBy(*by, threshold.alias("threshold"))
+        .agg(*class_counts())
+        .withColumns({"tp": F.sum("good").over(so_far), "fp": F.sum("bad").over(so_far)})
+    )
+    return trapezoid_areas(points, by)
+
+
+def _edges(scores: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
+    """The rising ``edges`` of each ``group`` that has enough distinct scores to need them."""
+    shares = constant_array(np.linspace(0, 1, bins // 2).tolist(), "double")
+    good_score = F.when(F.col("label") == GOOD, F.col("score"))
+    return (
+        scores.groupBy(*by)
+        .agg(
+            F.percentile_approx(good_score, shares, accuracy=5 * bins).alias("edges"),
+            F.approx_count_distinct("score").alias("n_scores"),
+        )
+        .where(F.col("n_scores") > 2 * bins)
+        .select(F.struct(*by).alias("group"), F.coalesce("edges", F.array()).alias("edges"))
+    )

@@ -1,0 +1,149 @@
+"""Counting features by class.
+
+One pass gives all that a vocabulary, inverse document frequencies and naive Bayes need. The counts
+are sums, so the same aggregation serves a batch, a stream and a correction.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonewright.functions.vectors import entries
+
+WIDTH = 20_000
+MIN_DOC_FREQ = 5
+
+# Every row is counted as holding one extra feature once, so that its counts are the class sizes.
+EVERY_ROW_TERM = ""
+EVERY_ROW_IDX = -1
+
+COUNT_COLUMNS = ("bad_count", "good_count", "doc_freq")
+TERM_COUNTS_SCHEMA = "term string, bad_count bigint, good_count bigint, doc_freq bigint"
+BUCKET_COUNTS_SCHEMA = "idx int, bad_count bigint, good_count bigint, doc_freq bigint"
+
+
+class UnusableCorpus(ValueError):
+    """The training rows cannot support a vocabulary or a classifier."""
+
+
+@dataclass(frozen=True, eq=False)
+class FeatureCounts:
+    """For each feature, its occurrences in either class and the number of rows that hold it."""
+
+    bad: np.ndarray
+    good: np.ndarray
+    doc_freq: np.ndarray
+    n_bad: int
+    n_good: int
+
+    @classmethod
+    def from_table(cls, table: pa.Table, idx: np.ndarray, width: int) -> "FeatureCounts":
+        """Place the ``COUNT_COLUMNS`` of each row of ``table`` at its ``idx``; the rest are 0."""
+        placed = np.zeros((len(COUNT_COLUMNS), width + 1), dtype=np.int64)
+        placed[:, idx - EVERY_ROW_IDX] = [table[name].to_numpy() for name in COUNT_COLUMNS]
+        n_bad, n_good, _ = placed[:, 0].tolist()
+        return cls(*placed[:, 1:], n_bad, n_good)
+
+    @property
+    def width(self) -> int:
+        return len(self.doc_freq)
+
+    @property
+    def n_docs(self) -> int:
+        return self.n_bad + self.n_good
+
+    @property
+    def n_entries(self) -> int:
+        """How many values the training vectors store: the size of one pass over them."""
+        return int(self.doc_freq.sum())
+
+    @property
+    def is_trainable(self) -> bool:
+        """Whether there are both classes and at least one feature."""
+        return bool(self.n_bad and self.n_good and self.width)
+
+    def take(self, idx: Sequence[int]) -> "FeatureCounts":
+        """The counts of some of the features."""
+        return replace(self, bad=self.bad[idx], good=self.good[idx], doc_freq=self.doc_freq[idx])
+
+    def require_trainable(self) -> None:
+        """Fail with a clear message unless a classifier can be trained."""
+        if not self.is_trainable:
+            raise UnusableCorpus(
+                "Training needs both classes and at least one feature, but there are "
+                f"{self.n_bad} bad rows, {self.n_good} good rows and {self.width} features"
+            )
+
+
+class FeatureSpace(Protocol):
+    """A fitted mapping from ``terms`` to sparse vectors."""
+
+    counts: FeatureCounts
+
+    @property
+    def unit(self) -> np.ndarray:
+        """What one occurrence adds to each feature."""
+
+    def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
+        """Add the vector of each row's ``terms``."""
+
+
+def term_counts(corpus: DataFrame, bad: Column | None = None, good: Column | None = None) -> DataFrame:
+    """``term`` and its ``COUNT_COLUMNS``, for every term and for ``EVERY_ROW_TERM``.
+
+    ``bad`` and ``good`` say how often a row counts towards each class: by default once towards its
+    label. Weights of -1 and 1 move a row that was counted before from one class to the other.
+
+    Document frequencies come from each row's distinct terms, listed after its occurrences, so only
+    each task's sums per term are shuffled and a frequent term is no hot key.
+    """
+    listed = corpus.select(
+        (1 - F.col("label") if bad is None else bad).cast("int").alias("bad"),
+        (F.col("label") if good is None else good).cast("int").alias("good"),
+        F.array_append("terms", EVERY_ROW_TERM).alias("terms"),
+    ).select(
+        "bad",
+        "good",
+        F.size("terms").alias("n_terms"),
+        F.concat("terms", F.array_distinct("terms")).alias("listed"),
+    )
+    is_occurrence = F.col("place") < F.col("n_terms")
+    return (
+        listed.select("bad", "good", "n_terms", F.posexplode_outer("listed").alias("place", "term"))
+        .groupBy("term")
+        .agg(
+            F.sum(F.when(is_occurrence, F.col("bad"))).alias("bad_count"),
+            F.sum(F.when(is_occurrence, F.col("good"))).alias("good_count"),
+            F.sum(F.when(~is_occurrence, F.col("bad") + F.col("good"))).alias("doc_freq"),
+        )
+    )
+
+
+def bucket_counts(vectors: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+    """``idx`` and its ``COUNT_COLUMNS``, for labelled count vectors and for ``EVERY_ROW_IDX``."""
+    every_row = F.struct(F.lit(EVERY_ROW_IDX).alias("idx"), F.lit(1.0).alias("value"))
+    label, value = F.col("label"), F.col("value")
+    return (
+        vectors.select(*by, "label", F.inline_outer(F.array_append(entries(column), every_row)))
+        .groupBy(*by, "idx")
+        .agg(
+            F.sum((value * (1 - label)).cast("bigint")).alias("bad_count"),
+            F.sum((value * label).cast("bigint")).alias("good_count"),
+            F.count("*").alias("doc_freq"),
+        )
+    )
+
+
+def long_form(vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per non-zero value of ``features``; an all-zero vector keeps one row with ``idx`` -1."""
+    non_zero = F.filter(entries("features"), lambda entry: entry["value"] != 0)
+    return (
+        vectors.select(*keep, non_zero.alias("entries"))
+        .select(*keep, F.inline_outer("entries"))
+        .fillna({"idx": -1, "value": 0.0})
+    )

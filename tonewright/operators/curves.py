@@ -1,0 +1,188 @@
+"""Exact precision-recall and ROC curves, for one set of scores or for many groups at once.
+
+Every function takes rows with a ``label`` of 0 or 1 and a finite ``score``, higher meaning good.
+"""
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonewright.functions.labels import BAD, GOOD
+
+ROWS_PER_BAND = 2_000_000
+MAX_BANDS = 100_000
+_DRAWS_PER_BAND = 20
+
+# Half the width of a 95% normal interval, in standard errors.
+_Z_95 = 1.96
+
+
+def usable_scores(scores: DataFrame) -> DataFrame:
+    """The rows that can be evaluated. Spark sorts NaN above infinity, so it is left out too."""
+    score = F.col("score")
+    return scores.where(F.col("label").isin(BAD, GOOD) & (score > -math.inf) & (score < math.inf))
+
+
+def running_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and distinct ``score``, with the class counts at and above it.
+
+    ``good`` and ``bad`` count the rows with that score, ``tp`` and ``fp`` those scoring at least as
+    much, and ``n_good`` and ``n_bad`` the whole group.
+
+    A running sum per group would send a large group through one task. Instead, ties are counted
+    before the shuffle and the score range is cut into bands. Each band sums its own points,
+    starting from one extra row that carries the totals of the bands above it.
+    """
+    points = scores.groupBy(*by, "score").agg(*class_counts())
+    splits = [-math.inf, *_band_edges(scores), math.inf]
+    points = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(points)
+
+    group = Window.partitionBy(*by)
+    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        points.groupBy(*by, "band")
+        .agg(F.sum("good").alias("band_good"), F.sum("bad").alias("band_bad"))
+        .select(
+            *by,
+            "band",
+            F.sum("band_good").over(higher_bands).alias("good"),
+            F.sum("band_bad").over(higher_bands).alias("bad"),
+            F.sum("band_good").over(group).alias("n_good"),
+            F.sum("band_bad").over(group).alias("n_bad"),
+        )
+    )
+
+    so_far = (
+        Window.partitionBy(*by, "band")
+        .orderBy(F.desc_nulls_first("score"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {"tp": "good", "fp": "bad", "n_good": "n_good", "n_bad": "n_bad"}
+    return (
+        points.unionByName(carried, allowMissingColumns=True)
+        .select(*by, "score", "good", "bad", *(F.sum(of).over(so_far).alias(name) for name, of in sums.items()))
+        .where(F.isnotnull("score"))
+    )
+
+
+def class_counts() -> tuple[Column, Column]:
+    """The aggregates ``good`` and ``bad``: how many rows each class has."""
+    label = F.col("label")
+    return F.count_if(label == GOOD).alias("good"), F.count_if(label == BAD).alias("bad")
+
+
+def trapezoid_areas(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum points with ``good``, ``bad``, ``tp`` and ``fp`` into ``n_rows``, ``n_good``, ``pr``, ``auc``.
+
+    A point's own counts give the point before it, so the order of the rows does not matter.
+    """
+    good, bad, tp, fp = map(F.col, ("good", "bad", "tp", "fp"))
+    precision = tp / (tp + fp)
+    previous_precision = F.coalesce(F.try_divide(tp - good, tp + fp - good - bad), precision)
+    sums = points.groupBy(*by).agg(
+        F.sum(good).alias("n_good"),
+        F.sum(bad).alias("n_bad"),
+        F.sum(good * (precision + previous_precision) / 2).alias("precision_sum"),
+        F.sum(bad * (tp - good / 2)).alias("pairs_won"),
+    )
+    n_good, n_bad = F.col("n_good"), F.col("n_bad")
+    pr = F.when(n_good == 0, 0.0).otherwise(F.col("precision_sum") / n_good)
+    pairs = n_good.cast("double") * n_bad
+    auc = F.when(n_good == 0, 0.0).when(n_bad == 0, 1.0).otherwise(F.col("pairs_won") / pairs)
+    return sums.select(*by, (n_good + n_bad).alias("n_rows"), n_good, pr.alias("pr"), auc.alias("auc"))
+
+
+def curve_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both exact areas of each group from one pass: ``n_rows``, ``n_good``, ``pr`` and ``auc``.
+
+    Both are 0 without good rows and 1 with only good rows.
+    """
+    return trapezoid_areas(running_counts(scores, by), by)
+
+
+def area_under_pr(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pr``: the trapezoidal area, starting at recall 0 with the first threshold's precision."""
+    return curve_areas(scores, by).drop("auc")
+
+
+def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``auc``: the share of good-bad pairs in which the good row scores higher, ties counting half."""
+    return curve_areas(scores, by).drop("pr")
+
+
+def threshold_curves(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every point of both curves. A rate is 0 where its class is missing."""
+    tp, fp = F.col("tp"), F.col("fp")
+    return running_counts(scores, by).select(
+        *by,
+        F.col("score").alias("threshold"),
+        tp,
+        fp,
+        (tp / (tp + fp)).alias("precision"),
+        F.coalesce(F.try_divide(tp, "n_good"), F.lit(0.0)).alias("recall"),
+        F.coalesce(F.try_divide(fp, "n_bad"), F.lit(0.0)).alias("fpr"),
+    )
+
+
+def best_threshold(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``threshold`` with the highest F1 in each group; of equals, the highest."""
+    tp, fp, n_good = map(F.col, ("tp", "fp", "n_good"))
+    candidate = F.struct(
+        (2 * tp / (tp + fp + n_good)).alias("f1"),
+        F.col("score").alias("threshold"),
+        tp,
+        fp,
+        (n_good - tp).alias("fn"),
+    )
+    best = running_counts(scores, by).groupBy(*by).agg(F.max(candidate).alias("best"))
+    return best.select(*by, "best.threshold", "best.tp", "best.fp", "best.fn", "best.f1")
+
+
+def auc_confidence(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ROC area with a standard error and a 95% interval, for groups with two rows of each class.
+
+    The error is that of drawing either class again with replacement. It has a closed form in three
+    variances: of a good row's share of wins, of a bad row's share of losses, and of a single pair.
+    """
+    good, bad, tp, fp, n_good, n_bad = map(F.col, ("good", "bad", "tp", "fp", "n_good", "n_bad"))
+    wins = (n_bad - fp + bad / 2) / n_bad
+    losses = (tp - good / 2) / n_good
+    moments = (
+        running_counts(scores, by)
+        .where((n_good >= 2) & (n_bad >= 2))
+        .groupBy(*by, "n_good", "n_bad")
+        .agg(
+            (F.sum(bad * (tp - good / 2)) / (n_good.cast("double") * n_bad)).alias("auc"),
+            (F.sum(good * wins * wins) / n_good).alias("wins_squared"),
+            (F.sum(bad * losses * losses) / n_bad).alias("losses_squared"),
+            F.sum((good / n_good) * (bad / n_bad)).alias("tied"),
+        )
+    )
+    auc = F.col("auc")
+    variance = (
+        (n_bad - 1) * (F.col("wins_squared") - auc * auc)
+        + (n_good - 1) * (F.col("losses_squared") - auc * auc)
+        + (auc - F.col("tied") / 4 - auc * auc)
+    ) / n_good / n_bad
+    reach = _Z_95 * F.col("std_error")
+    return moments.select(
+        *by, n_good, n_bad, auc, F.sqrt(F.greatest(variance, F.lit(0.0))).alias("std_error")
+    ).withColumns({"low": F.greatest(auc - reach, F.lit(0.0)), "high": F.least(auc + reach, F.lit(1.0))})
+
+
+def _band_edges(scores: DataFrame) -> list[float]:
+    """Scores that cut the rows into bands of about equal size.
+
+    They are picked the way Spark picks the bounds of a range partitioning, from a few draws per
+    band. Edges only divide the work: any choice gives the same counts.
+    """
+    n_rows = max(scores.count(), 1)
+    cores = scores.sparkSession.sparkContext.defaultParallelism
+    bands = min(max(4 * cores, math.ceil(n_rows / ROWS_PER_BAND)), MAX_BANDS)
+    draws = scores.select("score").sample(min(bands * _DRAWS_PER_BAND / n_rows, 1.0), seed=0)
+    ordered = np.sort(draws.toArrow()["score"].to_numpy())
+    return np.unique(ordered[::_DRAWS_PER_BAND]).tolist() or [0.0]

@@ -1,0 +1,109 @@
+"""Judging logged runs by their yes-or-no predictions.
+
+``runs`` has one row per ``run_id``; ``scores`` holds the runs' usable scores.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tonewright.functions.labels import GOOD
+from tonewright.operators.curves import class_counts
+from tonewright.operators.experiments import SVM
+from tonewright.runtime import fits_broadcast
+
+MARGIN_CUTOFF = 0.0
+PROBABILITY_CUTOFF = 0.5
+
+_WORD_BITS = 64
+
+
+def cutoff(model: Column) -> Column:
+    """The score above which a model predicts good. The SVM gives margins, the others probabilities."""
+    return F.when(model == SVM, MARGIN_CUTOFF).otherwise(PROBABILITY_CUTOFF)
+
+
+def confusion_metrics(runs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each run's confusion matrix, accuracy, precision, recall and F1; null where undefined.
+
+    Scores are counted under both cutoffs first, so the join sees one row per run.
+    """
+    good = F.col("label") == GOOD
+
+    def predicted_good(above: float) -> Column:
+        taken = F.col("score") > above
+        return F.struct(F.count_if(taken & good).alias("tp"), F.count_if(taken & ~good).alias("fp"))
+
+    counted = scores.groupBy("run_id").agg(
+        *class_counts(),
+        predicted_good(MARGIN_CUTOFF).alias("by_margin"),
+        predicted_good(PROBABILITY_CUTOFF).alias("by_probability"),
+    )
+    taken = F.when(cutoff(F.col("model")) == MARGIN_CUTOFF, F.col("by_margin")).otherwise(F.col("by_probability"))
+    tp, fp = taken["tp"], taken["fp"]
+    fn, tn = F.col("good") - tp, F.col("bad") - fp
+    return counted.join(runs, "run_id").select(
+        "run_id",
+        "model",
+        "feature",
+        tp.alias("tp"),
+        fp.alias("fp"),
+        fn.alias("fn"),
+        tn.alias("tn"),
+        F.try_divide(tp + tn, tp + fp + fn + tn).alias("accuracy"),
+        F.try_divide(tp, tp + fp).alias("precision"),
+        F.try_divide(tp, tp + fn).alias("recall"),
+        F.try_divide(2 * tp, 2 * tp + fp + fn).alias("f1"),
+    )
+
+
+def run_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
+    """McNemar's table and statistic for every two runs of a comparison that share examples.
+
+    Scores are never joined to scores. Each example becomes two bit sets, the runs that saw it and
+    those that got it right, which also absorbs repeated rows. Examples with equal sets are counted
+    together, and the table of two runs is read off those counts.
+    """
+    place = F.row_number().over(Window.partitionBy("comparison_id").orderBy("run_id")) - 1
+    seats = runs.select("comparison_id", "run_id", cutoff(F.col("model")).alias("cutoff"), place.alias("place"))
+    seats = seats.withColumns(
+        {
+            "word": (F.col("place") / _WORD_BITS).cast("int"),
+            "bit": F.expr(f"shiftleft(1L, place % {_WORD_BITS})"),
+        }
+    )
+    n_runs, last_word = seats.agg(F.count("*"), F.max("word")).first()
+    if fits_broadcast(n_runs, bytes_per_row=64):
+        seats = F.broadcast(seats)
+
+    def bit_set(member: Column) -> Column:
+        words = range((last_word or 0) + 1)
+        return F.array(*(F.bit_or(F.when(member & (F.col("word") == word), F.col("bit")).otherwise(0)) for word in words))
+
+    is_right = (F.col("score") > F.col("cutoff")) == (F.col("label") == GOOD)
+    patterns = (
+        scores.join(seats, "run_id")
+        .groupBy("comparison_id", "example_id")
+        .agg(bit_set(F.lit(True)).alias("seen"), bit_set(is_right).alias("right"))
+        .groupBy("comparison_id", "seen", "right")
+        .agg(F.count("*").alias("n_examples"))
+    )
+
+    def holds(bits: str) -> Column:
+        return F.col(bits)[F.col("word")].bitwiseAND(F.col("bit")) != 0
+
+    for side in "ab":
+        patterns = (
+            patterns.join(seats, "comparison_id")
+            .where(holds("seen"))
+            .select(*patterns.columns, F.col("run_id").alias(f"run_{side}"), holds("right").alias(side))
+        )
+
+    a, b = F.col("a"), F.col("b")
+    cells = {"both_right": a & b, "only_a": a & ~b, "only_b": ~a & b, "both_wrong": ~a & ~b}
+    only_a, only_b = F.col("only_a"), F.col("only_b")
+    return (
+        patterns.where(F.col("run_a") < F.col("run_b"))
+        .groupBy("comparison_id", "run_a", "run_b")
+        .agg(*(F.sum(F.col("n_examples") * cell.cast("int")).alias(name) for name, cell in cells.items()))
+        .withColumn("chi_square", F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b))
+    )

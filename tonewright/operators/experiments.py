@@ -1,0 +1,185 @@
+"""Training classifiers, measuring them on held-out rows and timing each phase."""
+
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tonewright.operators.counts import FeatureCounts, FeatureSpace
+from tonewright.operators.curves import curve_areas
+from tonewright.operators.forest import fit_forest
+from tonewright.operators.hashing import fit_idf
+from tonewright.operators.linear import ENTRIES_PER_TASK, fit_logistic, fit_svm
+from tonewright.operators.naive_bayes import fit_naive_bayes
+from tonewright.operators.vocabulary import build_vocabulary
+from tonewright.runtime import Stopwatch, cached, frame_from_rows, map_jobs
+from tonewright.sources.reports import REPORT_SCHEMA
+
+# The names that reports give to classifiers, kinds of features and metrics.
+LOGISTIC = "Logistic Regression"
+FOREST = "RandomForest"
+SVM = "LinearSVM"
+NAIVE_BAYES = "Naive Bayes"
+TERM_COUNTS = "Term Frequencies"
+TFIDF = "TFIDF"
+METRICS = ("pr", "auc")
+
+
+class Classifier(Protocol):
+    """A fitted model."""
+
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """Add a ``score``, higher meaning good, and a ``prediction`` from each row's ``features``."""
+
+
+Fit = Callable[[DataFrame, FeatureSpace], Classifier]
+
+
+def _fit_from_counts(_vectors: DataFrame, space: FeatureSpace) -> Classifier:
+    return fit_naive_bayes(space)
+
+
+CLASSIFIERS: dict[str, Fit] = {
+    LOGISTIC: fit_logistic,
+    FOREST: fit_forest,
+    SVM: fit_svm,
+    NAIVE_BAYES: _fit_from_counts,
+}
+FEATURES: dict[str, Callable[[DataFrame], FeatureSpace]] = {TERM_COUNTS: build_vocabulary, TFIDF: fit_idf}
+
+
+class Experiment(NamedTuple):
+    """One of the ``CLASSIFIERS`` on one of the ``FEATURES``."""
+
+    model: str
+    feature: str
+
+
+EXPERIMENTS = tuple(Experiment(model, feature) for model in CLASSIFIERS for feature in FEATURES)
+
+
+class Timings(NamedTuple):
+    """Wall-clock seconds of each phase of a run."""
+
+    feature_fit: float
+    training: float
+    scoring: float
+    evaluation: float
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """A fitted classifier, its areas on the held-out rows (None if there are none) and its cost."""
+
+    classifier: Classifier
+    n_train: int
+    n_test: int
+    pr: float | None
+    auc: float | None
+    timings: Timings
+
+    @property
+    def seconds(self) -> float:
+        return sum(self.timings)
+
+
+def leaves_cores_idle(spark: SparkSession, counts: FeatureCounts) -> bool:
+    """Whether a corpus is so small that a fit mostly waits for its short jobs to be scheduled."""
+    return counts.n_entries <= 2 * ENTRIES_PER_TASK * spark.sparkContext.defaultParallelism
+
+
+def feature_vectors(space: FeatureSpace, corpus: DataFrame) -> DataFrame:
+    """The columns that classifiers read: ``id``, ``label`` and ``features``."""
+    return space.transform(corpus).select("id", "label", "features")
+
+
+def try_classifiers(
+    space: FeatureSpace,
+    train: DataFrame,
+    test: DataFrame,
+    fits: Mapping[Hashable, Fit],
+    space_seconds: float = 0.0,
+    overlap: bool = False,
+    on_outcome: Callable[[Hashable, Outcome], None] | None = None,
+) -> dict[Hashable, Outcome]:
+    """Train and measure several classifiers on one feature space that was fitted on ``train``.
+
+    Vectors that are read more than once are made once and cached. That time and ``space_seconds``
+    are charged to every run. Each phase is computed inside its own timer.
+    """
+    with ExitStack() as caches:
+        shared = Stopwatch()
+        train_vectors, test_vectors = feature_vectors(space, train), feature_vectors(space, test)
+        if any(fit is not _fit_from_counts for fit in fits.values()):
+            caches.enter_context(cached(train_vectors)).count()
+        if len(fits) > 1:
+            caches.enter_context(cached(test_vectors)).count()
+        feature_fit = space_seconds + shared.lap()
+
+        def run(key: Hashable) -> Outcome:
+            watch = Stopwatch()
+            classifier = fits[key](train_vectors, space)
+            training = watch.lap()
+            with cached(classifier.transform(test_vectors).select("label", "score")) as scores:
+                n_test = scores.count()
+                scoring = watch.lap()
+                areas = curve_areas(scores).first()
+            timings = Timings(feature_fit, training, scoring, watch.lap())
+            outcome = Outcome(classifier, space.counts.n_docs, n_test, areas.pr, areas.auc, timings)
+            if on_outcome is not None:
+                on_outcome(key, outcome)
+            return outcome
+
+        return dict(zip(fits, map_jobs(train.sparkSession, run, fits, overlap)))
+
+
+def run_experiments(
+    train: DataFrame,
+    test: DataFrame,
+    experiments: Sequence[Experiment] = EXPERIMENTS,
+    one_at_a_time: bool = False,
+    on_outcome: Callable[[Experiment, Outcome], None] | None = None,
+) -> dict[Experiment, Outcome]:
+    """Run ``experiments`` on two corpora, fitting each kind of features once, on ``train`` alone.
+
+    Runs go one after another, so that each has the cluster to itself and only one kind of vectors
+    is cached. On a corpus too small to keep the cores busy they overlap, which whole minutes
+    rarely show; ``one_at_a_time`` forbids that where seconds are compared.
+    """
+    spark = train.sparkSession
+    spaces, seconds = {}, {}
+    for feature in dict.fromkeys(experiment.feature for experiment in experiments):
+        watch = Stopwatch()
+        spaces[feature] = FEATURES[feature](train)
+        seconds[feature] = watch.lap()
+    overlap = not one_at_a_time and all(leaves_cores_idle(spark, space.counts) for space in spaces.values())
+
+    def run_feature(feature: str) -> dict[Experiment, Outcome]:
+        fits = {run: CLASSIFIERS[run.model] for run in experiments if run.feature == feature}
+        return try_classifiers(spaces[feature], train, test, fits, seconds[feature], overlap, on_outcome)
+
+    outcomes = dict(zip(spaces, map_jobs(spark, run_feature, spaces, overlap)))
+    return {experiment: outcomes[experiment.feature][experiment] for experiment in experiments}
+
+
+def report(spark: SparkSession, outcomes: Mapping[Experiment, Outcome]) -> DataFrame:
+    """Two rows per experiment, ``pr`` then ``auc``, both with the run's whole minutes."""
+    rows = (
+        (*experiment, metric, value, int(outcome.seconds // 60))
+        for experiment, outcome in outcomes.items()
+        for metric, value in zip(METRICS, (outcome.pr, outcome.auc))
+    )
+    return frame_from_rows(spark, REPORT_SCHEMA, rows)
+
+
+def compare_models(
+    train: DataFrame,
+    test: DataFrame,
+    models: Iterable[str] = tuple(CLASSIFIERS),
+    features: Sequence[str] = tuple(FEATURES),
+) -> DataFrame:
+    """The :func:`report` of every one of ``models`` on every one of ``features``."""
+    experiments = [Experiment(model, feature) for model in models for feature in features]
+    return report(train.sparkSession, run_experiments(train, test, experiments))

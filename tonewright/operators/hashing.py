@@ -1,0 +1,102 @@
+"""Hashed TF-IDF features, which need no vocabulary."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonewright.functions.vectors import stored_indices, stored_values
+from tonewright.operators.counts import MIN_DOC_FREQ, WIDTH, FeatureCounts, bucket_counts
+from tonewright.runtime import frame_from_columns
+
+
+def hashing_tf(df: DataFrame, width: int = WIDTH, output: str = "counts") -> DataFrame:
+    """Add each row's counts of ``terms`` in ``width`` MurmurHash3 buckets; colliding terms add up."""
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=width).transform(df)
+
+
+def weigh(df: DataFrame, column: str, weights: np.ndarray, output: str) -> DataFrame:
+    """Add a vector column times ``weights``, position by position. It stores the same positions."""
+    product = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=column, outputCol=output)
+    return product.transform(df)
+
+
+@dataclass(frozen=True, eq=False)
+class HashedIdf:
+    """Hash buckets, weighted by how rare they were in the training rows."""
+
+    counts: FeatureCounts
+    min_doc_freq: int = MIN_DOC_FREQ
+
+    @classmethod
+    def from_counts(cls, table: pa.Table, width: int, min_doc_freq: int = MIN_DOC_FREQ) -> "HashedIdf":
+        """Build the weights from bucket counts, which have at most ``width + 1`` rows."""
+        return cls(FeatureCounts.from_table(table, table["idx"].to_numpy(), width), min_doc_freq)
+
+    @property
+    def active(self) -> np.ndarray:
+        """Which buckets occur in enough training rows to carry weight."""
+        return self.counts.doc_freq >= self.min_doc_freq
+
+    @property
+    def unit(self) -> np.ndarray:
+        """Each bucket's inverse document frequency, or 0 if it is too rare."""
+        idf = np.log((self.counts.n_docs + 1) / (self.counts.doc_freq + 1))
+        return np.where(self.active, idf, 0.0)
+
+    def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
+        """Add the weighted bucket counts of each row's ``terms``, without a shuffle."""
+        counts = f"{output}_counts"
+        return weigh(hashing_tf(df, self.counts.width, counts), counts, self.unit, output).drop(counts)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per bucket, empty ones included."""
+        counts = self.counts
+        return frame_from_columns(
+            spark,
+            "idx int, doc_freq bigint, n_docs bigint, idf double",
+            np.arange(counts.width),
+            counts.doc_freq,
+            np.full(counts.width, counts.n_docs),
+            self.unit,
+        )
+
+
+def fit_idf(train: DataFrame, width: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> HashedIdf:
+    """Learn the weight ``ln((rows + 1) / (doc_freq + 1))`` of each bucket."""
+    counts = bucket_counts(hashing_tf(train, width), "counts")
+    return HashedIdf.from_counts(counts.toArrow(), width, min_doc_freq)
+
+
+def fit_idf_widths(train: DataFrame, widths: Sequence[int]) -> dict[int, HashedIdf]:
+    """:func:`fit_idf` for several numbers of buckets, reading and tokenising the corpus once."""
+    for width in widths:
+        train = hashing_tf(train, width, str(width))
+    vectors = train.unpivot("label", [str(width) for width in widths], "width", "counts")
+    table = bucket_counts(vectors.withColumn("width", F.col("width").cast("int")), "counts", ["width"]).toArrow()
+    return {width: HashedIdf.from_counts(table.filter(pc.field("width") == width), width) for width in widths}
+
+
+def apply_idf(df: DataFrame, idf: HashedIdf, keep: Sequence[str]) -> DataFrame:
+    """One row per text and bucket that it fills, with its ``term_count`` and weighted ``value``."""
+    weighted = weigh(hashing_tf(df, idf.counts.width), "counts", idf.unit, "features")
+    buckets = F.arrays_zip(
+        stored_indices("counts").alias("idx"),
+        stored_values("counts").cast("array<bigint>").alias("term_count"),
+        stored_values("features").alias("value"),
+    )
+    return weighted.select(*keep, F.inline_outer(buckets)).where(F.isnotnull("idx"))
+
+
+def tfidf_features(
+    train: DataFrame, test: DataFrame, width: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ
+) -> tuple[HashedIdf, DataFrame, DataFrame]:
+    """The bucket weights of ``train``, and both corpora with their weighted counts as ``features``."""
+    idf = fit_idf(train, width, min_doc_freq)
+    return idf, idf.transform(train), idf.transform(test)

@@ -1,0 +1,93 @@
+"""Linear classifiers: logistic regression and the support vector machine, fitted by MLlib."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.feature import StandardScaler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tonewright.functions.vectors import entries, vector_sum
+from tonewright.operators.counts import FeatureSpace
+from tonewright.operators.hashing import weigh
+
+MAX_ITERATIONS = 100
+LOGISTIC_REG = 0.2
+SVM_REG = 0.1
+
+# A task with fewer stored values than this takes longer to schedule than to run.
+ENTRIES_PER_TASK = 1_000_000
+
+
+@dataclass(frozen=True, eq=False)
+class LinearModel:
+    """Predicts good where ``weights . features + intercept`` is above 0."""
+
+    weights: np.ndarray
+    intercept: float
+    margin_is_log_odds: bool
+
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """Add ``margin``, ``prediction`` and ``score``: the probability of good, or else the margin."""
+        margin = F.col("margin")
+        score = 1 / (1 + F.exp(-margin)) if self.margin_is_log_odds else margin
+        return (
+            weigh(vectors, "features", self.weights, "contributions")
+            .withColumn("margin", vector_sum("contributions") + self.intercept)
+            .withColumns({"score": score, "prediction": (margin > 0).cast("double")})
+            .drop("contributions")
+        )
+
+    def strongest_features(self, vectors: DataFrame, keep: Sequence[str], n: int) -> DataFrame:
+        """The ``n`` features that move each row's margin most: ``place``, ``idx``, ``contribution``.
+
+        Strengths that agree to nine decimals tie, and the lower ``idx`` wins. Ranking happens inside
+        the row, so nothing is shuffled.
+        """
+
+        def sortable(entry):
+            return F.struct(-F.rint(F.abs(entry["value"]) * 1e9), entry.alias("entry"))
+
+        strongest = F.slice(F.sort_array(F.transform(entries("contributions"), sortable)), 1, n)
+        return (
+            weigh(vectors, "features", self.weights, "contributions")
+            .select(*keep, F.posexplode_outer(strongest).alias("offset", "ranked"))
+            .where(F.isnotnull("offset"))
+            .select(
+                *keep,
+                (F.col("offset") + 1).alias("place"),
+                "ranked.entry.idx",
+                F.col("ranked.entry.value").alias("contribution"),
+            )
+        )
+
+
+def fit_logistic(
+    vectors: DataFrame, space: FeatureSpace, reg: float = LOGISTIC_REG, max_iter: int = MAX_ITERATIONS
+) -> LinearModel:
+    """Minimise the mean logistic loss plus an L2 penalty on the standardised weights."""
+    fitted = LogisticRegression(regParam=reg, maxIter=max_iter).fit(_solver_input(vectors, space))
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=True)
+
+
+def fit_svm(
+    vectors: DataFrame, space: FeatureSpace, reg: float = SVM_REG, max_iter: int = MAX_ITERATIONS
+) -> LinearModel:
+    """Minimise the mean hinge loss plus an L2 penalty on the standardised weights."""
+    fitted = LinearSVC(regParam=reg, maxIter=max_iter).fit(_solver_input(vectors, space))
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=False)
+
+
+def feature_std(vectors: DataFrame) -> np.ndarray:
+    """Each feature's sample standard deviation: the scale on which its weight is penalised."""
+    return StandardScaler(inputCol="features", outputCol="scaled").fit(vectors).std.toArray()
+
+
+def _solver_input(vectors: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Merge small partitions, since a solver runs hundreds of jobs over them. Large ones stay."""
+    space.counts.require_trainable()
+    size = space.counts.n_entries + space.counts.n_docs
+    return vectors.select("label", "features").coalesce(math.ceil(size / ENTRIES_PER_TASK))

@@ -1,0 +1,79 @@
+"""Saving classifiers with their vocabulary, and scoring new texts from the saved folder."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonewright.operators.counts import TERM_COUNTS_SCHEMA
+from tonewright.operators.experiments import CLASSIFIERS, feature_vectors, leaves_cores_idle
+from tonewright.operators.forest import NODE_SCHEMA, Forest, Node
+from tonewright.operators.linear import LinearModel
+from tonewright.operators.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary, build_vocabulary
+from tonewright.runtime import cached, frame_from_rows, map_jobs
+from tonewright.sources.journal import Journal
+
+_SCHEMAS = {
+    "vocabulary": TERM_COUNTS_SCHEMA,
+    "linear": "model string, weights array<double>, intercept double, margin_is_log_odds boolean",
+    "forests": f"model string, {NODE_SCHEMA}",
+}
+
+
+@dataclass(frozen=True)
+class ModelSet:
+    """Named classifiers over the term counts of one vocabulary."""
+
+    vocabulary: Vocabulary
+    classifiers: Mapping[str, LinearModel | Forest]
+
+    @classmethod
+    def fit(cls, train: DataFrame, models: Sequence[str] = tuple(CLASSIFIERS)) -> "ModelSet":
+        """Learn the vocabulary of a corpus and train ``models`` on the same cached vectors."""
+        spark = train.sparkSession
+        vocabulary = build_vocabulary(train)
+        overlap = leaves_cores_idle(spark, vocabulary.counts)
+        with cached(feature_vectors(vocabulary, train)) as vectors:
+            vectors.count()
+            fitted = map_jobs(spark, lambda model: CLASSIFIERS[model](vectors, vocabulary), models, overlap)
+        return cls(vocabulary, dict(zip(models, fitted)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ModelSet":
+        """The newest set that was completely saved in ``folder``."""
+        journal = Journal(spark, folder, **_SCHEMAS)
+        if not journal.keys():
+            raise FileNotFoundError(f"No models are saved in {folder}")
+        tables = journal.latest()
+        classifiers = {
+            model: LinearModel(np.array(weights), *rest) for model, weights, *rest in tables["linear"].collect()
+        }
+        for model, *fields in tables["forests"].collect():
+            node = Node(*fields)
+            classifiers.setdefault(model, Forest({})).nodes[node.tree, node.node] = node
+        return cls(Vocabulary.from_counts(tables["vocabulary"], MAX_VOCABULARY_SIZE, 0), classifiers)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Add this set to ``folder`` as three Parquet tables. Earlier sets stay."""
+        linear, forests = [], []
+        for model, classifier in self.classifiers.items():
+            if isinstance(classifier, Forest):
+                forests += [(model, *node) for node in classifier.nodes.values()]
+            else:
+                linear.append((model, classifier.weights, classifier.intercept, classifier.margin_is_log_odds))
+        Journal(spark, folder, **_SCHEMAS).append(
+            vocabulary=self.vocabulary.to_counts(spark).coalesce(1),
+            linear=frame_from_rows(spark, _SCHEMAS["linear"], linear).coalesce(1),
+            forests=frame_from_rows(spark, _SCHEMAS["forests"], forests).coalesce(1),
+        )
+
+    def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``score`` and ``prediction`` for each row and ``model``, counting its ``terms`` only once."""
+        scored = self.vocabulary.transform(df).select(*keep, "features")
+        verdicts = [f"verdict_{place}" for place in range(len(self.classifiers))]
+        for name, (model, classifier) in zip(verdicts, self.classifiers.items()):
+            verdict = F.struct(F.lit(model).alias("model"), "score", "prediction")
+            scored = classifier.transform(scored).select(*scored.columns, verdict.alias(name))
+        return scored.select(*keep, F.inline(F.array(*verdicts)))

@@ -1,0 +1,72 @@
+"""Multinomial naive Bayes, derived from the class counts that fitting the features has gathered."""
+
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from tonewright.functions.labels import BAD, GOOD
+from tonewright.operators.counts import FeatureSpace
+from tonewright.operators.linear import LinearModel
+from tonewright.operators.vocabulary import Vocabulary
+from tonewright.runtime import frame_from_columns
+
+SMOOTHING = 1.0
+
+
+@dataclass(frozen=True, eq=False)
+class NaiveBayesModel(LinearModel):
+    """A linear model of the log-odds of good. The other arrays have one row per class, bad first."""
+
+    feature_sum: np.ndarray
+    log_likelihood: np.ndarray
+    log_prior: np.ndarray
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per class and feature."""
+        width = len(self.weights)
+        return frame_from_columns(
+            spark,
+            "label double, idx int, feature_sum double, log_likelihood double, log_prior double",
+            np.repeat([BAD, GOOD], width),
+            np.tile(np.arange(width), 2),
+            self.feature_sum.ravel(),
+            self.log_likelihood.ravel(),
+            np.repeat(self.log_prior, width),
+        )
+
+
+def fit_naive_bayes(space: FeatureSpace, smoothing: float = SMOOTHING) -> NaiveBayesModel:
+    """The model of the rows that ``space`` was fitted on, with no further pass over them.
+
+    ``smoothing`` is added to each class's size and to each of its feature sums.
+    """
+    counts = space.counts
+    counts.require_trainable()
+    feature_sum = np.stack([counts.bad, counts.good]) * space.unit
+    log_likelihood = _log_shares(feature_sum + smoothing)
+    log_prior = _log_shares(np.array([counts.n_bad, counts.n_good]) + smoothing)
+    return NaiveBayesModel(
+        weights=log_likelihood[1] - log_likelihood[0],
+        intercept=float(log_prior[1] - log_prior[0]),
+        margin_is_log_odds=True,
+        feature_sum=feature_sum,
+        log_likelihood=log_likelihood,
+        log_prior=log_prior,
+    )
+
+
+def classify(space: FeatureSpace, df: DataFrame) -> DataFrame:
+    """Score the ``terms`` of a table or stream with the naive Bayes model of ``space``."""
+    return fit_naive_bayes(space).transform(space.transform(df))
+
+
+def explain_predictions(vocabulary: Vocabulary, corpus: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` terms that move each row's log-odds most, ties alphabetical. Positive means good."""
+    vocabulary = vocabulary.alphabetical()
+    strongest = fit_naive_bayes(vocabulary).strongest_features(vocabulary.transform(corpus), ["id"], n)
+    return vocabulary.with_term(strongest).select("id", "place", "term", "contribution")
+
+
+def _log_shares(amounts: np.ndarray) -> np.ndarray:
+    return np.log(amounts) - np.log(amounts.sum(axis=-1, keepdims=True))

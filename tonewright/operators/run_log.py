@@ -1,0 +1,89 @@
+"""Reports over a log of earlier runs.
+
+``runs`` has one row per ``run_id``; ``scores`` holds the runs' usable scores.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tonewright.functions.instants import seconds_between
+from tonewright.operators.curves import area_under_roc, curve_areas
+from tonewright.operators.experiments import METRICS
+from tonewright.sources.journal import Journal
+from tonewright.sources.reports import REPORT_COLUMNS
+
+
+def finished_runs(runs: DataFrame) -> DataFrame:
+    """The runs that were not stopped, with their duration in ``seconds``."""
+    return runs.where(F.isnotnull("finished_at")).withColumn("seconds", seconds_between("started_at", "finished_at"))
+
+
+def results_table(runs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Two report rows for each finished run; ``values`` is null if the run has no scores."""
+    measured = finished_runs(runs).join(curve_areas(scores, ["run_id"]), "run_id", "left")
+    return _report_rows(measured).select("comparison_id", "run_id", *REPORT_COLUMNS)
+
+
+def quality_cost_frontier(runs: DataFrame, scores: DataFrame) -> DataFrame:
+    """Rank each comparison's runs by ROC area, and mark those that none beats on both area and time.
+
+    Areas that agree to nine decimals tie. A run is beaten if a better one is at least as fast, or
+    an equally good one is faster; two running minimums decide that without comparing pairs.
+    """
+    measured = finished_runs(runs).join(area_under_roc(scores, ["run_id"]), "run_id")
+    comparison = Window.partitionBy("comparison_id")
+    ranked = measured.select(
+        "comparison_id",
+        "run_id",
+        "model",
+        "feature",
+        "auc",
+        "seconds",
+        F.rank().over(comparison.orderBy(F.round("auc", 9).desc())).alias("quality_rank"),
+    )
+    by_rank = comparison.orderBy("quality_rank")
+    seconds = F.col("seconds")
+    fastest_better = F.min(seconds).over(by_rank.rangeBetween(Window.unboundedPreceding, -1))
+    fastest_as_good = F.min(seconds).over(by_rank.rangeBetween(Window.unboundedPreceding, 0))
+    beaten = F.coalesce(fastest_better <= seconds, F.lit(False)) | (fastest_as_good < seconds)
+    return ranked.withColumn("on_frontier", ~beaten)
+
+
+class StandingResults:
+    """A stored table of the newest result for each model, feature and metric."""
+
+    _KEY = ("model", "feature", "metric")
+    _SCHEMA = (
+        "model string, feature string, metric string, "
+        "finished_at timestamp, run_id bigint, values double, runtimes bigint"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._journal = Journal(spark, folder, results=self._SCHEMA)
+
+    def upsert(self, runs: DataFrame, scores: DataFrame) -> None:
+        """Take in a batch of runs: insert new keys and replace the results of older runs.
+
+        The run that finished last wins, then the greater ``run_id``, so neither the order of the
+        batches nor repeating one changes the table.
+        """
+        finished = finished_runs(runs)
+        areas = curve_areas(scores.join(finished, "run_id", "left_semi"), ["run_id"])
+        stored = self._journal.latest()["results"]
+        merged = (
+            stored.unionByName(_report_rows(finished.join(areas, "run_id")).select(stored.columns))
+            .groupBy(*self._KEY)
+            .agg(F.max(F.struct("finished_at", "run_id", "values", "runtimes")).alias("newest"))
+            .select(*self._KEY, "newest.*")
+        )
+        self._journal.append(results=merged)
+
+    def read(self) -> DataFrame:
+        """The current table."""
+        return self._journal.latest()["results"].drop("finished_at")
+
+
+def _report_rows(measured: DataFrame) -> DataFrame:
+    """One row per run and metric, each with the run's whole minutes."""
+    timed = measured.withColumn("runtimes", (F.col("seconds") / 60).cast("bigint"))
+    return timed.unpivot([name for name in timed.columns if name not in METRICS], METRICS, "metric", "values")

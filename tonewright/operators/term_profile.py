@@ -1,0 +1,129 @@
+"""Measurements of a corpus's terms, for choosing the vocabulary size and the number of buckets."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tonewright.functions.vectors import entries, stored_indices
+from tonewright.operators.counts import WIDTH
+from tonewright.operators.hashing import hashing_tf
+from tonewright.operators.vocabulary import Vocabulary
+from tonewright.runtime import frame_from_columns, stack
+
+# A sketch that tracks this many terms is off by at most 1/599,000 of the occurrences it has seen.
+# A term that it drops, or that is not among those reported, had under 1/200,000 of them.
+_TRACKED_TERMS = 1_000_000
+_REPORTED_TERMS = 400_000
+_SKETCHES_PER_MERGE = 8
+
+# 2^14 registers give distinct counts with a standard error of 0.8%.
+_REGISTER_BITS = 14
+
+
+def hash_collisions(corpus: DataFrame, width: int = WIDTH) -> DataFrame:
+    """For each bucket in use: its terms, their occurrences, and the leading term with its share.
+
+    Terms are counted first, so each distinct term is hashed once.
+    """
+    totals = _occurrences(corpus).groupBy("term").count()
+    hashed = hashing_tf(totals.withColumn("terms", F.array("term")), width, "bucket")
+    leader = F.min(F.struct((-F.col("count")).alias("negated_count"), "term"))
+    return hashed.groupBy(stored_indices("bucket")[0].alias("idx")).agg(
+        F.count("*").alias("n_terms"),
+        F.sum("count").alias("occurrences"),
+        leader["term"].alias("top_term"),
+        (-leader["negated_count"] / F.sum("count")).alias("top_share"),
+    )
+
+
+def vocabulary_coverage(vocabulary: Vocabulary, corpus: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """How much of ``corpus`` the first terms of ``vocabulary`` keep, for all ``sizes`` in one pass."""
+    listed = vocabulary.transform(corpus).select(
+        F.size("terms").alias("n_terms"), F.posexplode_outer(entries("features")).alias("place", "entry")
+    )
+    # A row's first entry has its lowest idx; a row without entries is listed once, with nulls.
+    is_first = F.coalesce("place", F.lit(0)) == 0
+
+    def total(value: str, condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col(value).cast("bigint"))), F.lit(0))
+
+    def measure(size: int) -> Column:
+        is_known = F.coalesce(F.col("entry.idx") < size, F.lit(False))
+        return F.struct(
+            F.lit(size).alias("max_size"),
+            F.lit(min(size, len(vocabulary))).alias("vocab_size"),
+            total("n_terms", is_first).alias("occurrences"),
+            total("entry.value", is_known).alias("known"),
+            F.count_if(is_first & ~is_known).alias("empty_docs"),
+        )
+
+    return (
+        listed.agg(F.array(*map(measure, sizes)).alias("sizes"))
+        .select(F.inline("sizes"))
+        .withColumn("coverage", F.try_divide("known", "occurrences"))
+    )
+
+
+def approx_vocabulary(corpus: DataFrame, size: int = WIDTH, tracked: int = _TRACKED_TERMS) -> DataFrame:
+    """The ``size`` most frequent terms, each count within 1/200,000 of all occurrences.
+
+    Each task reduces its terms to a frequent-items sketch of fixed size, so the long tail is never
+    shuffled. Sketches are merged a few at a time, in parallel, and their estimates are summed; the
+    errors add up to no more than that of a single sketch.
+    """
+    spark = corpus.sparkSession
+    merges = spark.sparkContext.defaultParallelism
+    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(min(tracked, _REPORTED_TERMS)), F.lit(tracked))
+    estimates = (
+        _occurrences(corpus.coalesce(_SKETCHES_PER_MERGE * merges))
+        .withColumn("merge", F.spark_partition_id() % merges)
+        .groupBy("merge")
+        .agg(sketch.alias("frequent"))
+        .select(F.inline_outer("frequent"))
+        .groupBy(F.col("item").alias("term"))
+        .agg(F.sum("count").alias("count"))
+        .where(F.isnotnull("term"))
+    )
+    leading = _most_frequent(estimates, size)
+    if len(leading) < size:
+        # There are few terms, or too few that stand out from the rest for a sketch to keep them.
+        leading = _most_frequent(_occurrences(corpus).groupBy("term").count(), size)
+    return frame_from_columns(
+        spark, "idx int, term string, term_count bigint", np.arange(len(leading)), *leading.columns
+    )
+
+
+def approx_distinct_terms(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Exact rows and occurrences, and estimated distinct terms, of either corpus and of both.
+
+    Each corpus is read once into a HyperLogLog sketch; ``both`` is the union of the two.
+    """
+
+    def profile(corpus: DataFrame) -> DataFrame:
+        return corpus.select(F.posexplode_outer("terms").alias("place", "term")).agg(
+            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("n_docs"),
+            F.count("term").alias("occurrences"),
+            F.hll_sketch_agg("term", _REGISTER_BITS).alias("sketch"),
+        )
+
+    return (
+        stack("corpus", train=profile(train), test=profile(test))
+        .withColumn("side", F.explode(F.array("corpus", F.lit("both"))))
+        .groupBy("side")
+        .agg(
+            F.sum("n_docs").alias("n_docs"),
+            F.sum("occurrences").alias("occurrences"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_terms"),
+        )
+    )
+
+
+def _occurrences(corpus: DataFrame) -> DataFrame:
+    return corpus.select(F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
+
+
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    return counts.orderBy(F.desc("count"), "term").limit(size).toArrow()

@@ -1,0 +1,139 @@
+"""Choosing classifiers and their settings, and measuring how stable and how costly they are.
+
+Every split goes by the slot of a row's ``id``, and features are fitted on the training side alone.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tonewright.operators.counts import term_counts
+from tonewright.operators.experiments import (
+    CLASSIFIERS,
+    LOGISTIC,
+    NAIVE_BAYES,
+    feature_vectors,
+    leaves_cores_idle,
+    run_experiments,
+    try_classifiers,
+)
+from tonewright.operators.forest import fit_forest
+from tonewright.operators.linear import feature_std, fit_logistic
+from tonewright.operators.sampling import SLOTS, slot, train_test_split
+from tonewright.operators.vocabulary import Vocabulary, build_vocabulary
+from tonewright.runtime import Stopwatch, frame_from_rows, map_jobs
+
+
+def holdout_validation(corpus: DataFrame) -> DataFrame:
+    """Run all experiments on a 70/30 split, and mark the first with the highest ROC area as chosen."""
+    outcomes = run_experiments(*train_test_split(corpus, key="id"))
+    chosen = max(outcomes, key=lambda experiment: outcomes[experiment].auc or 0.0)
+    return frame_from_rows(
+        corpus.sparkSession,
+        "model string, feature string, n_train bigint, n_validation bigint, "
+        "pr double, auc double, chosen boolean",
+        (
+            (*experiment, run.n_train, run.n_test, run.pr, run.auc, experiment == chosen)
+            for experiment, run in outcomes.items()
+        ),
+    )
+
+
+def cross_validation(
+    corpus: DataFrame, models: Sequence[str] = (LOGISTIC, NAIVE_BAYES), folds: int = 3
+) -> DataFrame:
+    """Hold out each fold once and measure ``models`` on the term counts of the others."""
+    spark = corpus.sparkSession
+    fold_of = slot("id") % folds
+    trains = [corpus.where(fold_of != fold) for fold in range(folds)]
+    vocabularies = map_jobs(spark, build_vocabulary, trains, overlap=True)
+    overlap = leaves_cores_idle(spark, vocabularies[0].counts)
+    fits = {model: CLASSIFIERS[model] for model in models}
+
+    def validate(fold: int) -> list[tuple]:
+        vocabulary, held_out = vocabularies[fold], corpus.where(fold_of == fold)
+        outcomes = try_classifiers(vocabulary, trains[fold], held_out, fits, overlap=overlap)
+        return [
+            (model, fold, run.n_train, run.n_test, len(vocabulary), run.pr, run.auc)
+            for model, run in outcomes.items()
+        ]
+
+    return frame_from_rows(
+        spark,
+        "model string, fold int, n_train bigint, n_validation bigint, vocab_size int, "
+        "pr double, auc double",
+        (row for rows in map_jobs(spark, validate, range(folds), overlap) for row in rows),
+    )
+
+
+def regularization_sweep(corpus: DataFrame, strengths: Sequence[float] = (0.02, 0.2, 2.0)) -> DataFrame:
+    """Logistic regression at each strength on a 70/30 split. Of equal ROC areas the stronger wins.
+
+    ``weight_norm`` is the length of the standardised weights, which is what the penalty acts on.
+    """
+    spark = corpus.sparkSession
+    train, validation = train_test_split(corpus, key="id")
+    vocabulary = build_vocabulary(train)
+    fits = {reg: partial(fit_logistic, reg=reg) for reg in strengths}
+    overlap = leaves_cores_idle(spark, vocabulary.counts)
+    outcomes = try_classifiers(vocabulary, train, validation, fits, overlap=overlap)
+    scale = feature_std(feature_vectors(vocabulary, train))
+    chosen = max(outcomes, key=lambda reg: (outcomes[reg].auc, reg))
+    return frame_from_rows(
+        spark,
+        "reg double, weight_norm double, pr double, auc double, chosen boolean",
+        (
+            (reg, np.linalg.norm(scale * run.classifier.weights), run.pr, run.auc, reg == chosen)
+            for reg, run in outcomes.items()
+        ),
+    )
+
+
+def learning_curve(
+    train: DataFrame,
+    test: DataFrame,
+    percents: Sequence[int] = (10, 30, 100),
+    models: Sequence[str] = tuple(CLASSIFIERS),
+) -> DataFrame:
+    """ROC area and seconds of ``models`` on the term counts of nested shares of ``train``.
+
+    The area is null for a share that is too small to hold a vocabulary or both classes.
+    """
+    fits = {model: CLASSIFIERS[model] for model in models}
+    rows = []
+    for percent in percents:
+        share = train.where(slot("id") < percent * SLOTS // 100)
+        watch = Stopwatch()
+        vocabulary = Vocabulary.from_counts(term_counts(share))
+        seconds = watch.lap()
+        size = (percent, vocabulary.counts.n_docs, len(vocabulary))
+        if vocabulary.counts.is_trainable:
+            outcomes = try_classifiers(vocabulary, share, test, fits, seconds)
+            rows += [(model, *size, run.auc, run.seconds) for model, run in outcomes.items()]
+        else:
+            rows += [(model, *size, None, seconds) for model in models]
+    return frame_from_rows(
+        train.sparkSession,
+        "model string, percent int, n_train bigint, vocab_size int, auc double, seconds double",
+        rows,
+    )
+
+
+def forest_size_sweep(
+    train: DataFrame, test: DataFrame, trees: Sequence[int] = (50, 100), depths: Sequence[int] = (4, 6)
+) -> DataFrame:
+    """Both areas and the seconds of a term-count forest of each size.
+
+    Each forest is grown from the start, with the cluster to itself, so that the times compare.
+    """
+    watch = Stopwatch()
+    vocabulary = build_vocabulary(train)
+    fits = {(n, depth): partial(fit_forest, trees=n, depth=depth) for n in trees for depth in depths}
+    outcomes = try_classifiers(vocabulary, train, test, fits, watch.lap())
+    return frame_from_rows(
+        train.sparkSession,
+        "trees int, depth int, pr double, auc double, seconds double",
+        ((*size, run.pr, run.auc, run.seconds) for size, run in outcomes.items()),
+    )

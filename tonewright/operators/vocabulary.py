@@ -1,0 +1,135 @@
+"""Term-count features over a learned vocabulary."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonewright.operators.counts import (
+    EVERY_ROW_IDX,
+    EVERY_ROW_TERM,
+    MIN_DOC_FREQ,
+    TERM_COUNTS_SCHEMA,
+    WIDTH,
+    FeatureCounts,
+    UnusableCorpus,
+    term_counts,
+)
+from tonewright.runtime import frame_from_columns
+
+# A vocabulary is sent to every executor. Hashed features have no such limit.
+MAX_VOCABULARY_SIZE = 2_000_000
+
+_SEPARATOR = "\0"
+
+
+@dataclass(frozen=True, eq=False)
+class Vocabulary:
+    """Terms from the most to the least frequent. A term's place is its ``idx`` in the vectors."""
+
+    terms: list[str]
+    counts: FeatureCounts
+
+    @classmethod
+    def from_counts(
+        cls, counts: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ
+    ) -> "Vocabulary":
+        """The :func:`leading_terms` of a table of term counts. It may be empty."""
+        table = leading_terms(counts, size, min_doc_freq).toArrow()
+        terms = table["term"].to_pylist()[1:]
+        idx = np.arange(len(table)) + EVERY_ROW_IDX
+        return cls(terms, FeatureCounts.from_table(table, idx, len(terms)))
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    @property
+    def unit(self) -> np.ndarray:
+        return np.ones(len(self))
+
+    def narrowed(self, size: int, without: Collection[str] = ()) -> "Vocabulary":
+        """The first ``size`` terms that are not in ``without``; the corpus is not read again."""
+        return self._take([idx for idx, term in enumerate(self.terms) if term not in without][:size])
+
+    def alphabetical(self) -> "Vocabulary":
+        """The same terms, placed so that comparing two ``idx`` compares their spelling."""
+        return self._take(sorted(range(len(self)), key=self.terms.__getitem__))
+
+    def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
+        """Add each row's counts of the known ``terms`` as a sparse vector, without a shuffle."""
+        # CountVectorizerModel.from_vocabulary calls the JVM once per term, which takes seconds.
+        jvm = df.sparkSession._jvm
+        terms = jvm.java.util.regex.Pattern.compile(_SEPARATOR).split(_SEPARATOR.join(self.terms))
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+        return counter.setInputCol("terms").setOutputCol(output).transform(df)
+
+    def with_term(self, df: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the ``term`` to each row's ``idx``, broadcasting at most ``MAX_VOCABULARY_SIZE`` rows."""
+        terms = frame_from_columns(df.sparkSession, "idx int, term string", np.arange(len(self)), self.terms)
+        return df.join(F.broadcast(terms), "idx", how)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per term, with its total occurrences and the number of rows that hold it."""
+        return frame_from_columns(
+            spark,
+            "idx int, term string, term_count bigint, doc_freq bigint",
+            np.arange(len(self)),
+            self.terms,
+            self.counts.bad + self.counts.good,
+            self.counts.doc_freq,
+        )
+
+    def to_counts(self, spark: SparkSession) -> DataFrame:
+        """The table of term counts from which :meth:`from_counts` rebuilds this vocabulary."""
+        counts = self.counts
+        return frame_from_columns(
+            spark,
+            TERM_COUNTS_SCHEMA,
+            [*self.terms, EVERY_ROW_TERM],
+            np.append(counts.bad, counts.n_bad),
+            np.append(counts.good, counts.n_good),
+            np.append(counts.doc_freq, counts.n_docs),
+        )
+
+    def _take(self, idx: list[int]) -> "Vocabulary":
+        return Vocabulary([self.terms[place] for place in idx], self.counts.take(idx))
+
+
+def leading_terms(counts: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
+    """The row of class sizes, then the ``size`` most frequent terms, ties alphabetical.
+
+    Only terms in at least ``min_doc_freq`` rows qualify.
+    """
+    if not 0 < size <= MAX_VOCABULARY_SIZE:
+        raise ValueError(f"A vocabulary holds 1 to {MAX_VOCABULARY_SIZE} terms; hash wider features")
+    is_term = F.col("term") != EVERY_ROW_TERM
+    return (
+        counts.where(~is_term | (F.col("doc_freq") >= min_doc_freq))
+        .orderBy(is_term, F.desc(F.col("bad_count") + F.col("good_count")), "term")
+        .limit(size + 1)
+    )
+
+
+def build_vocabulary(train: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:
+    """Learn the ``size`` most frequent terms among those in at least ``min_doc_freq`` rows.
+
+    Ties are alphabetical, so the result does not depend on how the corpus is partitioned.
+    """
+    vocabulary = Vocabulary.from_counts(term_counts(train), size, min_doc_freq)
+    if not vocabulary.terms:
+        raise UnusableCorpus(
+            f"The vocabulary is empty: no term occurs in {min_doc_freq} or more of the "
+            f"{vocabulary.counts.n_docs} training rows"
+        )
+    return vocabulary
+
+
+def tf_features(
+    train: DataFrame, test: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ
+) -> tuple[Vocabulary, DataFrame, DataFrame]:
+    """The vocabulary of ``train``, and both corpora with their term counts as ``features``."""
+    vocabulary = build_vocabulary(train, size, min_doc_freq)
+    return vocabulary, vocabulary.transform(train), vocabulary.transform(test)
