@@ -43,14 +43,11 @@ def tokenize(text: Column | str, pattern: str = WORD_PATTERN) -> Column:
     return F.regexp_extract_all(lower_case(text), F.lit(pattern), 0)
 
 
-def remove_stopwords(words: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """Drop stop words from an array of lower-case words, keeping the order and repeats of the rest."""
+def remove_stopwords(words: str, stop_words: Collection[str] = STOP_WORDS) -> Column:
+    """Drop stop words from the array column ``words``, keeping the order and repeats of the rest."""
     if not stop_words:
-        return words
-    listed = sorted(word.lower() for word in stop_words)
-    return F.filter(words, lambda word: ~word.isin(listed))
-
-
-def terms(text: Column | str, stop_words: Collection[str] = STOP_WORDS) -> Column:
-    """The words of a text that are not stop words: what every feature is counted from."""
-    return remove_stopwords(tokenize(text), stop_words)
+        return F.col(words)
+    # As SQL text the list reaches the JVM in one call; Column.isin makes several for each word.
+    escaped = (word.lower().replace("\\", "\\\\").replace("'", "\\'") for word in sorted(stop_words))
+    listed = ", ".join(f"'{word}'" for word in escaped)
+    return F.expr(f"filter(`{words}`, word -> word NOT IN ({listed}))")

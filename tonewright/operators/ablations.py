@@ -10,7 +10,7 @@ from tonewright.functions.text import NEGATIONS, STOP_WORDS
 from tonewright.operators.corpus import labelled_corpus
 from tonewright.operators.counts import WIDTH, FeatureSpace
 from tonewright.operators.curves import curve_areas
-from tonewright.operators.experiments import CLASSIFIERS, NAIVE_BAYES, TERM_COUNTS, TFIDF, try_classifiers
+from tonewright.operators.experiments import CLASSIFIERS, NAIVE_BAYES, TERM_COUNTS, TFIDF, Trial, run_trials
 from tonewright.operators.hashing import fit_idf_widths
 from tonewright.operators.naive_bayes import classify
 from tonewright.operators.vocabulary import build_vocabulary
@@ -67,9 +67,8 @@ def parse_mode_ablation(train_lines: DataFrame, test_lines: DataFrame) -> DataFr
             labelled_corpus(lines.select("line_id", *parse_line("line", mode)), "line_id")
             for lines in (train_lines, test_lines)
         )
-        vocabulary = build_vocabulary(train)
-        run = try_classifiers(vocabulary, train, test, {mode: CLASSIFIERS[NAIVE_BAYES]})[mode]
-        return mode, run.n_train, run.n_test, len(vocabulary), run.pr, run.auc
+        run = run_trials([Trial(train, test, {mode: CLASSIFIERS[NAIVE_BAYES]})])[mode]
+        return mode, run.n_train, run.n_test, run.width, run.pr, run.auc
 
     spark = train_lines.sparkSession
     return frame_from_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tonewright.functions.fields import count_fields, parse_line
 from tonewright.functions.labels import GOOD, encode_label, is_class
-from tonewright.functions.text import STOP_WORDS, normalize_text, terms
+from tonewright.functions.text import STOP_WORDS, normalize_text, remove_stopwords, tokenize
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -110,6 +110,12 @@ def validate_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def with_terms(df: DataFrame, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+    """The rows that have a ``text``, with its ``terms``: the words that are not stop words."""
+    words = df.where(F.isnotnull("text")).withColumn("terms", tokenize("text"))
+    return words.withColumn("terms", remove_stopwords("terms", stop_words))
+
+
 def labelled_corpus(
     rows: DataFrame,
     id_column: str,
@@ -123,15 +129,11 @@ def labelled_corpus(
     without a text or a class are left out. Repeated texts stay.
     """
     label = encode_label("label") if label is None else label.cast("double")
-    return rows.where(F.isnotnull("text") & is_class(label)).select(
-        F.col(id_column).alias("id"),
-        label.alias("label"),
-        terms("text", stop_words).alias("terms"),
-        *keep,
-    )
+    usable = with_terms(rows.where(is_class(label)), stop_words)
+    return usable.select(F.col(id_column).alias("id"), label.alias("label"), "terms", *keep)
 
 
 def delivered_terms(feed: DataFrame) -> DataFrame:
     """``review_id`` and ``terms`` of each review with a text, once however often it was delivered."""
     reviews = feed.where(F.isnotnull("text")).select("review_id", "text").dropDuplicates(["review_id"])
-    return reviews.select("review_id", terms("text").alias("terms"))
+    return with_terms(reviews).drop("text")

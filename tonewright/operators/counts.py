@@ -28,7 +28,11 @@ BUCKET_COUNTS_SCHEMA = "idx int, bad_count bigint, good_count bigint, doc_freq b
 
 
 class UnusableCorpus(ValueError):
-    """The training rows cannot support a vocabulary or a classifier."""
+    """The training rows cannot support a vocabulary or a classifier. ``counts`` is what they hold."""
+
+    def __init__(self, message: str, counts: "FeatureCounts") -> None:
+        super().__init__(message)
+        self.counts = counts
 
 
 @dataclass(frozen=True, eq=False)
@@ -76,7 +80,8 @@ class FeatureCounts:
         if not self.is_trainable:
             raise UnusableCorpus(
                 "Training needs both classes and at least one feature, but there are "
-                f"{self.n_bad} bad rows, {self.n_good} good rows and {self.width} features"
+                f"{self.n_bad} bad rows, {self.n_good} good rows and {self.width} features",
+                self,
             )
 
 

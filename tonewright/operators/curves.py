@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tonewright.functions.labels import BAD, GOOD
 
+MAX_UNBANDED_ROWS = 50_000
 ROWS_PER_BAND = 2_000_000
 MAX_BANDS = 100_000
 _DRAWS_PER_BAND = 20
@@ -33,39 +34,18 @@ def running_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``good`` and ``bad`` count the rows with that score, ``tp`` and ``fp`` those scoring at least as
     much, and ``n_good`` and ``n_bad`` the whole group.
 
-    A running sum per group would send a large group through one task. Instead, ties are counted
-    before the shuffle and the score range is cut into bands. Each band sums its own points,
-    starting from one extra row that carries the totals of the bands above it.
+    Ties are counted before the shuffle. A running sum per group would then send a large group
+    through one task, so that is only done for a table that was counted and found to be tiny.
     """
     points = scores.groupBy(*by, "score").agg(*class_counts())
-    splits = [-math.inf, *_band_edges(scores), math.inf]
-    points = Bucketizer(splits=splits, inputCol="score", outputCol="band").transform(points)
-
+    n_rows = scores.count()
+    if n_rows > MAX_UNBANDED_ROWS:
+        return _sum_in_bands(scores, points, by, _band_edges(scores, n_rows))
     group = Window.partitionBy(*by)
-    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        points.groupBy(*by, "band")
-        .agg(F.sum("good").alias("band_good"), F.sum("bad").alias("band_bad"))
-        .select(
-            *by,
-            "band",
-            F.sum("band_good").over(higher_bands).alias("good"),
-            F.sum("band_bad").over(higher_bands).alias("bad"),
-            F.sum("band_good").over(group).alias("n_good"),
-            F.sum("band_bad").over(group).alias("n_bad"),
-        )
-    )
-
-    so_far = (
-        Window.partitionBy(*by, "band")
-        .orderBy(F.desc_nulls_first("score"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    sums = {"tp": "good", "fp": "bad", "n_good": "n_good", "n_bad": "n_bad"}
-    return (
-        points.unionByName(carried, allowMissingColumns=True)
-        .select(*by, "score", "good", "bad", *(F.sum(of).over(so_far).alias(name) for name, of in sums.items()))
-        .where(F.isnotnull("score"))
+    so_far = group.orderBy(F.desc("score"))
+    good, bad = F.sum("good"), F.sum("bad")
+    return points.withColumns(
+        {"tp": good.over(so_far), "fp": bad.over(so_far), "n_good": good.over(group), "n_bad": bad.over(group)}
     )
 
 
@@ -80,20 +60,21 @@ def trapezoid_areas(points: DataFrame, by: Sequence[str]) -> DataFrame:
 
     A point's own counts give the point before it, so the order of the rows does not matter.
     """
-    good, bad, tp, fp = map(F.col, ("good", "bad", "tp", "fp"))
-    precision = tp / (tp + fp)
-    previous_precision = F.coalesce(F.try_divide(tp - good, tp + fp - good - bad), precision)
+    precision = "tp / (tp + fp)"
+    previous_precision = f"coalesce(try_divide(tp - good, tp + fp - good - bad), {precision})"
     sums = points.groupBy(*by).agg(
-        F.sum(good).alias("n_good"),
-        F.sum(bad).alias("n_bad"),
-        F.sum(good * (precision + previous_precision) / 2).alias("precision_sum"),
-        F.sum(bad * (tp - good / 2)).alias("pairs_won"),
+        F.expr("sum(good) AS n_good"),
+        F.expr("sum(bad) AS n_bad"),
+        F.expr(f"sum(good * ({precision} + {previous_precision}) / 2) AS precision_sum"),
+        F.expr("sum(bad * (tp - good / 2)) AS pairs_won"),
+    )
+    return sums.select(
+        *by,
+        F.expr("n_good + n_bad AS n_rows"),
+        "n_good",
+        F.expr("if(n_good = 0, 0, precision_sum / n_good) AS pr"),
+        F.expr("if(n_good = 0, 0, if(n_bad = 0, 1, pairs_won / (double(n_good) * n_bad))) AS auc"),
     )
-    n_good, n_bad = F.col("n_good"), F.col("n_bad")
-    pr = F.when(n_good == 0, 0.0).otherwise(F.col("precision_sum") / n_good)
-    pairs = n_good.cast("double") * n_bad
-    auc = F.when(n_good == 0, 0.0).when(n_bad == 0, 1.0).otherwise(F.col("pairs_won") / pairs)
-    return sums.select(*by, (n_good + n_bad).alias("n_rows"), n_good, pr.alias("pr"), auc.alias("auc"))
 
 
 def curve_areas(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -174,13 +155,44 @@ def auc_confidence(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ).withColumns({"low": F.greatest(auc - reach, F.lit(0.0)), "high": F.least(auc + reach, F.lit(1.0))})
 
 
-def _band_edges(scores: DataFrame) -> list[float]:
+def _sum_in_bands(scores: DataFrame, points: DataFrame, by: Sequence[str], edges: list[float]) -> DataFrame:
+    """The running counts of ``points``, with the score range of every group cut at ``edges``.
+
+    Each band sums its own points, starting from one extra row without a score that carries the
+    totals of the bands above it. So no window is longer than a band, however large its group.
+    """
+    bands = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol="score", outputCol="band")
+    good, bad = F.sum("good"), F.sum("bad")
+    group = Window.partitionBy(*by)
+    higher_bands = group.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        bands.transform(scores)
+        .groupBy(*by, "band")
+        .agg(*class_counts())
+        .withColumns({"n_good": good.over(group), "n_bad": bad.over(group)})
+        .withColumns({"good": good.over(higher_bands), "bad": bad.over(higher_bands)})
+    )
+    so_far = (
+        Window.partitionBy("band", *by)
+        .orderBy(F.desc_nulls_first("score"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    sums = {"tp": good, "fp": bad, "n_good": F.sum("n_good"), "n_bad": F.sum("n_bad")}
+    return (
+        bands.transform(points)
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({name: total.over(so_far) for name, total in sums.items()})
+        .where(F.isnotnull("score"))
+        .drop("band")
+    )
+
+
+def _band_edges(scores: DataFrame, n_rows: int) -> list[float]:
     """Scores that cut the rows into bands of about equal size.
 
     They are picked the way Spark picks the bounds of a range partitioning, from a few draws per
     band. Edges only divide the work: any choice gives the same counts.
     """
-    n_rows = max(scores.count(), 1)
     cores = scores.sparkSession.sparkContext.defaultParallelism
     bands = min(max(4 * cores, math.ceil(n_rows / ROWS_PER_BAND)), MAX_BANDS)
     draws = scores.select("score").sample(min(bands * _DRAWS_PER_BAND / n_rows, 1.0), seed=0)

@@ -1,16 +1,16 @@
 """Training classifiers, measuring them on held-out rows and timing each phase."""
 
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewright.operators.counts import FeatureCounts, FeatureSpace
+from tonewright.operators.counts import WIDTH, FeatureCounts, FeatureSpace, bucket_counts
 from tonewright.operators.curves import curve_areas
 from tonewright.operators.forest import fit_forest
-from tonewright.operators.hashing import fit_idf
+from tonewright.operators.hashing import HashedIdf, fit_idf, hashing_tf, weigh
 from tonewright.operators.linear import ENTRIES_PER_TASK, fit_logistic, fit_svm
 from tonewright.operators.naive_bayes import fit_naive_bayes
 from tonewright.operators.vocabulary import build_vocabulary
@@ -37,7 +37,8 @@ class Classifier(Protocol):
 Fit = Callable[[DataFrame, FeatureSpace], Classifier]
 
 
-def _fit_from_counts(_vectors: DataFrame, space: FeatureSpace) -> Classifier:
+def _fit_from_counts(_rows: DataFrame, space: FeatureSpace) -> Classifier:
+    """Naive Bayes reads no training rows, so they need not even be vectors."""
     return fit_naive_bayes(space)
 
 
@@ -71,68 +72,97 @@ class Timings(NamedTuple):
 
 @dataclass(frozen=True)
 class Outcome:
-    """A fitted classifier, its areas on the held-out rows (None if there are none) and its cost."""
+    """What a run fitted, its areas on the held-out rows (None if there are none) and its cost."""
 
+    space: FeatureSpace
     classifier: Classifier
-    n_train: int
     n_test: int
     pr: float | None
     auc: float | None
     timings: Timings
 
+    @property
+    def n_train(self) -> int:
+        return self.space.counts.n_docs
+
+    @property
+    def width(self) -> int:
+        return self.space.counts.width
+
     @property
     def seconds(self) -> float:
         return sum(self.timings)
 
 
+class Trial(NamedTuple):
+    """Runs that share their corpora and their kind of features, each under a key of its own."""
+
+    train: DataFrame
+    test: DataFrame
+    fits: Mapping[Hashable, Fit]
+    feature: str = TERM_COUNTS
+
+
+class _Vectors(NamedTuple):
+    """A trial's fitted features, applied to both corpora, and the seconds that this took."""
+
+    space: FeatureSpace
+    train: DataFrame
+    test: DataFrame
+    seconds: float
+
+
 def leaves_cores_idle(spark: SparkSession, counts: FeatureCounts) -> bool:
     """Whether a corpus is so small that a fit mostly waits for its short jobs to be scheduled."""
     return counts.n_entries <= 2 * ENTRIES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
-def feature_vectors(space: FeatureSpace, corpus: DataFrame) -> DataFrame:
-    """The columns that classifiers read: ``id``, ``label`` and ``features``."""
-    return space.transform(corpus).select("id", "label", "features")
+@contextmanager
+def training_vectors(train: DataFrame, feature: str = TERM_COUNTS) -> Iterator[tuple[FeatureSpace, DataFrame]]:
+    """Fit one of the ``FEATURES`` and cache the corpus as ``id``, ``label`` and ``features``."""
+    if feature == TFIDF:
+        # Hashing learns nothing, so one pass over the texts serves both the weights and the vectors.
+        with cached(hashing_tf(train).select("id", "label", "counts")) as hashed:
+            idf = HashedIdf.from_counts(bucket_counts(hashed, "counts").toArrow(), WIDTH)
+            yield idf, weigh(hashed, "counts", idf.unit, "features").drop("counts")
+    else:
+        space = FEATURES[feature](train)
+        with cached(space.transform(train).select("id", "label", "features")) as vectors:
+            vectors.count()
+            yield space, vectors
 
 
-def try_classifiers(
-    space: FeatureSpace,
-    train: DataFrame,
-    test: DataFrame,
-    fits: Mapping[Hashable, Fit],
-    space_seconds: float = 0.0,
-    overlap: bool = False,
+def run_trials(
+    trials: Sequence[Trial],
+    one_at_a_time: bool = False,
     on_outcome: Callable[[Hashable, Outcome], None] | None = None,
 ) -> dict[Hashable, Outcome]:
-    """Train and measure several classifiers on one feature space that was fitted on ``train``.
+    """Fit each trial's features once, on its training rows alone, then train and measure its runs.
 
-    Vectors that are read more than once are made once and cached. That time and ``space_seconds``
-    are charged to every run. Each phase is computed inside its own timer.
+    Runs go one after another, so that each has the cluster to itself and only one trial's vectors
+    are cached. On a corpus too small to keep the cores busy they overlap, which whole minutes
+    rarely show; ``one_at_a_time`` forbids that where seconds are compared.
     """
+    outcomes = {}
+
+    def run(job: tuple[Hashable, Fit, _Vectors]) -> None:
+        key, fit, vectors = job
+        outcomes[key] = _train_and_measure(fit, vectors)
+        if on_outcome is not None:
+            on_outcome(key, outcomes[key])
+
     with ExitStack() as caches:
-        shared = Stopwatch()
-        train_vectors, test_vectors = feature_vectors(space, train), feature_vectors(space, test)
-        if any(fit is not _fit_from_counts for fit in fits.values()):
-            caches.enter_context(cached(train_vectors)).count()
-        if len(fits) > 1:
-            caches.enter_context(cached(test_vectors)).count()
-        feature_fit = space_seconds + shared.lap()
-
-        def run(key: Hashable) -> Outcome:
-            watch = Stopwatch()
-            classifier = fits[key](train_vectors, space)
-            training = watch.lap()
-            with cached(classifier.transform(test_vectors).select("label", "score")) as scores:
-                n_test = scores.count()
-                scoring = watch.lap()
-                areas = curve_areas(scores).first()
-            timings = Timings(feature_fit, training, scoring, watch.lap())
-            outcome = Outcome(classifier, space.counts.n_docs, n_test, areas.pr, areas.auc, timings)
-            if on_outcome is not None:
-                on_outcome(key, outcome)
-            return outcome
-
-        return dict(zip(fits, map_jobs(train.sparkSession, run, fits, overlap)))
+        waiting = []
+        for number, trial in enumerate(trials, start=1):
+            spark = trial.train.sparkSession
+            vectors = caches.enter_context(_vectorized(trial))
+            waiting += [(key, fit, vectors) for key, fit in trial.fits.items()]
+            overlap = not one_at_a_time and leaves_cores_idle(spark, vectors.space.counts)
+            if not overlap or number == len(trials):
+                map_jobs(spark, run, waiting, overlap)
+                waiting.clear()
+                caches.close()
+    return {key: outcomes[key] for trial in trials for key in trial.fits}
 
 
 def run_experiments(
@@ -142,26 +172,15 @@ def run_experiments(
     one_at_a_time: bool = False,
     on_outcome: Callable[[Experiment, Outcome], None] | None = None,
 ) -> dict[Experiment, Outcome]:
-    """Run ``experiments`` on two corpora, fitting each kind of features once, on ``train`` alone.
-
-    Runs go one after another, so that each has the cluster to itself and only one kind of vectors
-    is cached. On a corpus too small to keep the cores busy they overlap, which whole minutes
-    rarely show; ``one_at_a_time`` forbids that where seconds are compared.
-    """
-    spark = train.sparkSession
-    spaces, seconds = {}, {}
-    for feature in dict.fromkeys(experiment.feature for experiment in experiments):
-        watch = Stopwatch()
-        spaces[feature] = FEATURES[feature](train)
-        seconds[feature] = watch.lap()
-    overlap = not one_at_a_time and all(leaves_cores_idle(spark, space.counts) for space in spaces.values())
-
-    def run_feature(feature: str) -> dict[Experiment, Outcome]:
-        fits = {run: CLASSIFIERS[run.model] for run in experiments if run.feature == feature}
-        return try_classifiers(spaces[feature], train, test, fits, seconds[feature], overlap, on_outcome)
-
-    outcomes = dict(zip(spaces, map_jobs(spark, run_feature, spaces, overlap)))
-    return {experiment: outcomes[experiment.feature][experiment] for experiment in experiments}
+    """Run ``experiments`` on two corpora, as one trial for each kind of features."""
+    fits: dict[str, dict[Experiment, Fit]] = {}
+    for experiment in experiments:
+        if experiment not in EXPERIMENTS:
+            raise ValueError(f"Unknown {experiment}; choose from {list(CLASSIFIERS)} and {list(FEATURES)}")
+        fits.setdefault(experiment.feature, {})[experiment] = CLASSIFIERS[experiment.model]
+    trials = [Trial(train, test, fits[feature], feature) for feature in fits]
+    outcomes = run_trials(trials, one_at_a_time, on_outcome)
+    return {experiment: outcomes[experiment] for experiment in experiments}
 
 
 def report(spark: SparkSession, outcomes: Mapping[Experiment, Outcome]) -> DataFrame:
@@ -183,3 +202,32 @@ def compare_models(
     """The :func:`report` of every one of ``models`` on every one of ``features``."""
     experiments = [Experiment(model, feature) for model in models for feature in features]
     return report(train.sparkSession, run_experiments(train, test, experiments))
+
+
+@contextmanager
+def _vectorized(trial: Trial) -> Iterator[_Vectors]:
+    """Fit a trial's features and cache those vectors that will be read more than once."""
+    with ExitStack() as caches:
+        watch = Stopwatch()
+        if all(fit is _fit_from_counts for fit in trial.fits.values()):
+            space = FEATURES[trial.feature](trial.train)
+            train = trial.train
+        else:
+            space, train = caches.enter_context(training_vectors(trial.train, trial.feature))
+        test = space.transform(trial.test).select("label", "features")
+        if len(trial.fits) > 1:
+            caches.enter_context(cached(test)).count()
+        yield _Vectors(space, train, test, watch.lap())
+
+
+def _train_and_measure(fit: Fit, vectors: _Vectors) -> Outcome:
+    """One run. Each phase is computed inside its own timer; the shared features are charged in full."""
+    watch = Stopwatch()
+    classifier = fit(vectors.train, vectors.space)
+    training = watch.lap()
+    with cached(classifier.transform(vectors.test).select("label", "score")) as scores:
+        n_test = scores.count()
+        scoring = watch.lap()
+        (areas,) = curve_areas(scores).collect()
+    timings = Timings(vectors.seconds, training, scoring, watch.lap())
+    return Outcome(vectors.space, classifier, n_test, areas.pr, areas.auc, timings)

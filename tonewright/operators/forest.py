@@ -1,4 +1,4 @@
-"""A random forest for sparse text vectors, grown with joins and aggregations.
+"""Growing a random forest on sparse text vectors with joins and aggregations.
 
 MLlib's forest stores every row densely, which at 20,000 features is 80 KB for a review that holds
 some thirty terms, and it visits every candidate feature of every tree for each row. Here only the
@@ -9,20 +9,17 @@ best split. Rows without the feature are whatever is left of the node's totals.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewright.functions.vectors import constant_array, entries
+from tonewright.functions.vectors import entries
 from tonewright.operators.counts import FeatureSpace
 from tonewright.operators.sampling import SEED
+from tonewright.operators.trees import LOWER, ROOT, UPPER, Forest, Node, number_features, slice_features
 from tonewright.runtime import frame_from_columns, frame_from_rows
 
 TREES = 100
@@ -32,100 +29,11 @@ BINS = 32
 # The most (node, feature) pairs that one query broadcasts. A wider level takes several queries.
 MAX_CANDIDATES = 2_000_000
 
-NODE_SCHEMA = "tree int, node int, n_rows bigint, n_good bigint, idx int, threshold double"
-
 _MAX_DEPTH = 30
 _MAX_COPIES = 12
 
-
-class Node(NamedTuple):
-    """A node and the sampled rows that reach it. The root of each tree is node 1.
-
-    Rows whose feature ``idx`` is at most ``threshold`` go on to ``2 * node``, the others to
-    ``2 * node + 1``. A leaf has neither.
-    """
-
-    tree: int
-    node: int
-    n_rows: int
-    n_good: int
-    idx: int | None = None
-    threshold: float | None = None
-
-    @property
-    def impurity(self) -> float:
-        """Gini impurity times the number of rows."""
-        return 2 * self.n_good * (self.n_rows - self.n_good) / self.n_rows
-
-    def child(self, side: int) -> tuple[int, int]:
-        """The key of the lower (0) or the upper (1) child."""
-        return self.tree, 2 * self.node + side
-
-
-Nodes = dict[tuple[int, int], Node]
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Trees whose ``nodes`` are keyed by tree and node number."""
-
-    nodes: Nodes
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """One row per node."""
-        return frame_from_rows(spark, NODE_SCHEMA, self.nodes.values())
-
-    def transform(self, vectors: DataFrame) -> DataFrame:
-        """Add ``score``, the mean good share of the leaves that a row reaches, and ``prediction``."""
-        place_of = {key: place for place, key in enumerate(sorted(self.nodes))}
-        nodes = [self.nodes[key] for key in place_of]
-        tested = _positions(node.idx for node in nodes)
-        position = constant_array([tested.get(node.idx, 0) for node in nodes], "int")
-        threshold = constant_array([node.threshold for node in nodes], "double")
-        lower_child = constant_array([place_of.get(node.child(0)) for node in nodes], "int")
-        good_share = constant_array([node.n_good / node.n_rows for node in nodes], "double")
-        roots = [place for place, node in enumerate(nodes) if node.node == 1]
-        levels = F.array_repeat(F.lit(0), max(node.node for node in nodes).bit_length() - 1)
-
-        def descend(place, _):
-            above = F.col("tested")[position[place]] > threshold[place]
-            return F.coalesce(lower_child[place] + above.cast("int"), place)
-
-        def add_leaf(total, root):
-            return total + good_share[F.aggregate(levels, root, descend)]
-
-        score = F.aggregate(constant_array(roots, "int"), F.lit(0.0), add_leaf) / len(roots)
-        return (
-            _with_tested_values(vectors, tested)
-            .withColumn("score", score)
-            .withColumn("prediction", (F.col("score") > 0.5).cast("double"))
-            .drop("tested")
-        )
-
-    def importance(self, spark: SparkSession) -> DataFrame:
-        """The features that split a node, ranked by ``importance``, with their splits and trees.
-
-        Importance is the feature's share of a tree's fall in impurity, averaged over the trees
-        that split at all, so it sums to 1.
-        """
-        splits = pd.DataFrame(
-            [(node.tree, node.idx, self._fall(node)) for node in self.nodes.values() if node.idx is not None],
-            columns=["tree", "idx", "fall"],
-        )
-        splits["share"] = splits["fall"] / splits.groupby("tree")["fall"].transform("sum") / splits["tree"].nunique()
-        ranked = (
-            splits.groupby("idx", as_index=False)
-            .agg(importance=("share", "sum"), n_splits=("tree", "size"), n_trees=("tree", "nunique"))
-            .sort_values(["importance", "idx"], ascending=[False, True])
-        )
-        return frame_from_rows(
-            spark,
-            "rank int, idx int, importance double, n_splits bigint, n_trees bigint",
-            ((rank, *row) for rank, row in enumerate(ranked.itertuples(index=False), start=1)),
-        )
-
-    def _fall(self, node: Node) -> float:
-        return node.impurity - self.nodes[node.child(0)].impurity - self.nodes[node.child(1)].impurity
+# A test is a feature, a threshold, and whether the value must be above it. Every row passes this one.
+_ALWAYS = (0, math.inf, False)
 
 
 def fit_forest(
@@ -144,7 +52,8 @@ def fit_forest(
     if trees < 1 or not 0 <= depth <= _MAX_DEPTH or bins < 2:
         raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {_MAX_DEPTH}")
     space.counts.require_trainable()
-    growth = _Growth(vectors, space.unit, trees, bins, seed)
+    growth = _Growth(vectors, space.unit, depth, bins, seed)
+    growth.plant(trees)
     for level in range(depth):
         growth.split_level(level)
     return Forest(growth.nodes)
@@ -153,132 +62,93 @@ def fit_forest(
 class _Growth:
     """A forest while it grows: the training rows, each tree's sample and the nodes so far."""
 
-    def __init__(self, vectors: DataFrame, unit: np.ndarray, trees: int, bins: int, seed: int) -> None:
+    def __init__(self, vectors: DataFrame, unit: np.ndarray, depth: int, bins: int, seed: int) -> None:
         self._spark = vectors.sparkSession
-        self._rows = vectors.select(
-            F.xxhash64(F.lit(seed), "id").alias("row_seed"), F.col("label").cast("int"), "features"
-        )
+        self._rows = vectors.selectExpr(f"xxhash64({seed}, id) AS row_seed", "int(label) AS label", "features")
+        self._entries = entries("features")
         self._unit = unit
+        self._path_length = depth - 1
         self._bins = bins
         self._seed = seed
         self._features_per_node = math.ceil(math.sqrt(len(unit)))
-        self._copies = _poisson(F.xxhash64("row_seed", "sample"))
         self._samples: list[int] = []
-        self.nodes: Nodes = {}
-        self._plant(trees)
-
-    def split_level(self, level: int) -> None:
-        """Split every node of ``level`` that holds both classes and has a split that helps."""
-        mixed = [node for node in self.nodes.values() if node.node >> level == 1 and node.impurity]
-        per_query = max(MAX_CANDIDATES // self._features_per_node, 1)
-        for start in range(0, len(mixed), per_query):
-            parents = mixed[start : start + per_query]
-            for split in self._best_splits(parents, level).collect():
-                parent = parents[split.slot]
-                threshold = (_least_count(split.lower_bin + 1, self._bins) - 0.5) * self._unit[split.idx]
-                self._add(parent._replace(idx=split.idx, threshold=float(threshold)))
-                self._add(Node(*parent.child(0), parent.n_rows - split.upper_rows, parent.n_good - split.upper_good))
-                self._add(Node(*parent.child(1), split.upper_rows, split.upper_good))
-
-    def _add(self, node: Node) -> None:
-        self.nodes[node.tree, node.node] = node
+        self.nodes: dict[tuple[int, int], Node] = {}
 
-    def _plant(self, trees: int) -> None:
+    def plant(self, trees: int) -> None:
         """Give each tree a sample and a root. A sample of very few rows may be empty and is redrawn."""
         drawn = 0
         while missing := trees - len(self._samples):
             samples = F.explode(F.sequence(F.lit(drawn), F.lit(drawn + missing - 1)))
-            totals = self._class_sums(self._rows.withColumn("sample", samples), "sample")
+            totals = _class_sums(self._rows.withColumn("sample", samples), "sample")
             for sample, n_rows, n_good in sorted(totals.collect()):
-                self._add(Node(len(self._samples), 1, n_rows, n_good))
+                self._add(Node(len(self._samples), ROOT, n_rows, n_good))
                 self._samples.append(sample)
             drawn += missing
 
-    def _class_sums(self, rows: DataFrame, *by: Column | str) -> DataFrame:
-        """``rows`` and ``good`` per group, counting each row as often as its ``sample`` holds it."""
-        copies = F.col("copies")
-        return (
-            rows.withColumn("copies", self._copies)
-            .where(copies > 0)
-            .groupBy(*by)
-            .agg(F.sum(copies).alias("rows"), F.sum(copies * F.col("label")).alias("good"))
-        )
+    def split_level(self, level: int) -> None:
+        """Split every node of ``level`` that holds both classes and has a split that helps."""
+        mixed = sorted(node for node in self.nodes.values() if node.level == level and node.impurity)
+        per_query = max(MAX_CANDIDATES // self._features_per_node, 1)
+        for start in range(0, len(mixed), per_query):
+            parents = mixed[start : start + per_query]
+            for slot, idx, lower_bin, upper_rows, upper_good in self._best_splits(parents).collect():
+                parent = parents[slot]
+                threshold = (_least_count(lower_bin + 1, self._bins) - 0.5) * self._unit[idx]
+                self._add(parent._replace(idx=idx, threshold=float(threshold)))
+                self._add(Node(*parent.child(LOWER), parent.n_rows - upper_rows, parent.n_good - upper_good))
+                self._add(Node(*parent.child(UPPER), upper_rows, upper_good))
+
+    def _add(self, node: Node) -> None:
+        self.nodes[node.key] = node
 
-    def _best_splits(self, parents: Sequence[Node], level: int) -> DataFrame:
+    def _best_splits(self, parents: Sequence[Node]) -> DataFrame:
         """At most one row for each ``slot``, a place in ``parents``."""
         paths = [self._path(parent) for parent in parents]
-        tested = _positions(idx for path in paths for idx, _, _ in path)
-        slots = F.broadcast(self._slots(parents, paths, tested))
-
+        positions = number_features(idx for path in paths for idx, _, _ in path)
+        slots = F.broadcast(self._slots(parents, paths, positions))
+        tests = [f"(tested[position_{step}] > threshold_{step}) = above_{step}" for step in range(self._path_length)]
         reached = (
-            _with_tested_values(self._rows, tested)
-            .select("row_seed", "label", "tested", F.inline_outer(entries("features")))
+            slice_features(self._rows, positions)
+            .withColumn("tested", vector_to_array(F.col("tested")))
+            .select("row_seed", "label", "tested", F.inline_outer(self._entries))
             .join(F.broadcast(self._candidates(parents)), "idx")
             .withColumn("slot", F.explode("slots"))
             .join(slots, "slot")
+            .where(" AND ".join(tests) or "true")
         )
-        for step in range(level):
-            test = F.col("path")[step]
-            reached = reached.where((F.col("tested")[test["position"]] > test["threshold"]) == test["above"])
-        count = F.rint(F.col("value") / F.col("unit"))
-        histogram = self._class_sums(reached, "slot", "idx", _bin_of(count, self._bins).alias("bin"))
-
-        falling = Window.partitionBy("slot", "idx").orderBy(F.desc("bin"))
-        splits = histogram.repartition("slot").select(
-            "slot",
-            "idx",
-            F.lead("bin", default=0).over(falling).alias("lower_bin"),
-            F.sum("rows").over(falling).alias("upper_rows"),
-            F.sum("good").over(falling).alias("upper_good"),
-        )
-        best = F.max(F.struct("gain", "idx", "lower_bin", "upper_rows", "upper_good"))
-        return (
-            splits.join(slots, "slot")
-            .withColumn("gain", _gini_gain())
-            .where(F.col("gain") > 0)
-            .groupBy("slot")
-            .agg(best.alias("best"))
-            .select("slot", "best.*")
-        )
+        histogram = _class_sums(reached, "slot", "idx", _bin_of("rint(value / unit)", self._bins).alias("bin"))
+        return _choose_splits(histogram, slots)
 
     def _path(self, node: Node) -> list[tuple[int, float, bool]]:
-        """The tests that lead to ``node``: feature, threshold and whether the value is above it."""
+        """The tests that lead to ``node``, those that few rows pass first.
+
+        Paths are padded to one length, so that every level runs the same generated code.
+        """
         path = []
         number = node.node
-        while number > 1:
+        while number > ROOT:
             number, side = divmod(number, 2)
             parent = self.nodes[node.tree, number]
-            path.append((parent.idx, parent.threshold, bool(side)))
-        return path
+            path.append((parent.idx, parent.threshold, side == UPPER))
+        return sorted(path, key=lambda test: not test[2]) + [_ALWAYS] * (self._path_length - len(path))
 
-    def _slots(self, parents: Sequence[Node], paths: list[list[tuple]], tested: dict[int, int]) -> DataFrame:
+    def _slots(self, parents: Sequence[Node], paths: list[list[tuple]], positions: dict[int, int]) -> DataFrame:
         """One row per node to split, with its sample, its totals and the way to it."""
-        return frame_from_rows(
-            self._spark,
-            "slot int, sample int, n_rows double, n_good double, "
-            "path array<struct<position: int, threshold: double, above: boolean>>",
-            (
-                (
-                    slot,
-                    self._samples[parent.tree],
-                    parent.n_rows,
-                    parent.n_good,
-                    [{"position": tested[idx], "threshold": value, "above": above} for idx, value, above in path],
-                )
-                for slot, (parent, path) in enumerate(zip(parents, paths))
-            ),
+        schema = "slot int, sample int, n_rows double, n_good double" + "".join(
+            f", position_{step} int, threshold_{step} double, above_{step} boolean" for step in range(self._path_length)
         )
+        rows = []
+        for slot, (parent, path) in enumerate(zip(parents, paths)):
+            way = (field for idx, threshold, above in path for field in (positions[idx], threshold, above))
+            rows.append((slot, self._samples[parent.tree], parent.n_rows, parent.n_good, *way))
+        return frame_from_rows(self._spark, schema, rows)
 
     def _candidates(self, parents: Sequence[Node]) -> DataFrame:
-        """One row per drawn feature that is not always 0, with the ``slots`` that drew it."""
-        draws = [
-            np.random.default_rng([self._seed, parent.tree, parent.node]).choice(
-                len(self._unit), self._features_per_node, replace=False
-            )
-            for parent in parents
-        ]
-        idx = np.concatenate(draws)
-        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // self._features_per_node})
+        """One row per drawn feature that carries weight, with the ``slots`` that drew it."""
+        generators = (np.random.default_rng([self._seed, *parent.key]) for parent in parents)
+        width, per_node = len(self._unit), self._features_per_node
+        idx = np.concatenate([generator.choice(width, per_node, replace=False) for generator in generators])
+        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // per_node})
         drawn = pairs.filter(self._unit[idx] > 0).group_by("idx").aggregate([("slot", "list")])
         return frame_from_columns(
             self._spark,
@@ -289,43 +159,56 @@ class _Growth:
         )
 
 
-def _positions(features) -> dict[int, int]:
-    """Number the distinct features, in rising order."""
-    return {idx: position for position, idx in enumerate(sorted(set(features) - {None}))}
+def _class_sums(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """``total`` and ``good`` per group, counting each row as often as its ``sample`` holds it.
 
+    That number is Poisson(1), read off a uniform 64-bit hash of the row and the sample.
+    """
+    at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
+    cases = " ".join(f"WHEN draw < {int((share - 0.5) * 2**64)} THEN {copies}" for copies, share in enumerate(at_most))
+    return (
+        rows.withColumn("draw", F.xxhash64("row_seed", "sample"))
+        .withColumn("copies", F.expr(f"CASE {cases} ELSE {_MAX_COPIES} END"))
+        .where("copies > 0")
+        .groupBy(*by)
+        .agg(F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good"))
+    )
 
-def _with_tested_values(vectors: DataFrame, tested: dict[int, int]) -> DataFrame:
-    """Add ``tested``: a short dense array of the features that the trees ask about."""
-    if not tested:
-        return vectors.withColumn("tested", F.array(F.lit(0.0)))
-    sliced = VectorSlicer(inputCol="features", outputCol="tested", indices=list(tested)).transform(vectors)
-    return sliced.withColumn("tested", vector_to_array(F.col("tested")))
 
+def _choose_splits(histogram: DataFrame, slots: DataFrame) -> DataFrame:
+    """For each node, the cut between two bins of a feature that lowers Gini impurity most, if any does.
 
-def _poisson(draw: Column) -> Column:
-    """Turn a uniform 64-bit integer into a Poisson(1) count: how often a bootstrap sample takes a row."""
-    at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
-    count = F
-    for copies, probability in enumerate(at_most):
-        count = count.when(draw < int((probability - 0.5) * 2**64), copies)
-    return count.otherwise(_MAX_COPIES)
+    ``gain`` is that fall, up to a factor that is fixed for the node; it is null if a side is empty.
+    """
+    falling = "OVER (PARTITION BY slot, idx ORDER BY bin DESC)"
+    gain = "try_divide(pow(upper_good * n_rows - n_good * upper_rows, 2), upper_rows * (n_rows - upper_rows))"
+    return (
+        histogram.repartition("slot")
+        .selectExpr(
+            "slot",
+            "idx",
+            f"lead(bin, 1, 0) {falling} AS lower_bin",
+            f"sum(total) {falling} AS upper_rows",
+            f"sum(good) {falling} AS upper_good",
+        )
+        .join(slots, "slot")
+        .withColumn("gain", F.expr(gain))
+        .where("gain > 0")
+        .groupBy("slot")
+        .agg(F.expr("max(struct(gain, idx, lower_bin, upper_rows, upper_good)) AS best"))
+        .select("slot", "best.*")
+        .drop("gain")
+    )
 
 
-def _bin_of(count: Column, bins: int) -> Column:
+def _bin_of(count: str, bins: int) -> Column:
     """Half the bins hold one count each; each further bin is twice as wide as the one before."""
     single = bins // 2
-    doubling = single + F.floor(F.log2((count + 0.5) / single))
-    return F.least(F.when(count <= single, count).otherwise(doubling), F.lit(bins - 1)).cast("int")
+    doubling = f"{single} + floor(log2(({count} + 0.5) / {single}))"
+    return F.expr(f"int(least(if({count} <= {single}, {count}, {doubling}), {bins - 1}))")
 
 
 def _least_count(bin_number: int, bins: int) -> int:
     """The lowest count that :func:`_bin_of` puts in a bin."""
     single = bins // 2
     return bin_number if bin_number <= single else single << (bin_number - single)
-
-
-def _gini_gain() -> Column:
-    """A split's fall in impurity, up to a factor that is fixed for its node; null if a side is empty."""
-    n_rows, n_good, upper_rows, upper_good = map(F.col, ("n_rows", "n_good", "upper_rows", "upper_good"))
-    imbalance = upper_good * n_rows - n_good * upper_rows
-    return F.try_divide(imbalance * imbalance, upper_rows * (n_rows - upper_rows))

@@ -33,7 +33,9 @@ class LinearModel:
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add ``margin``, ``prediction`` and ``score``: the probability of good, or else the margin."""
         margin = F.col("margin")
-        score = 1 / (1 + F.exp(-margin)) if self.margin_is_log_odds else margin
+        # Margins that are equal but for floating-point error in their sums should tie in a ranking.
+        log_odds = F.rint(margin * 1e12) / 1e12
+        score = 1 / (1 + F.exp(-log_odds)) if self.margin_is_log_odds else margin
         return (
             weigh(vectors, "features", self.weights, "contributions")
             .withColumn("margin", vector_sum("contributions") + self.intercept)

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewright.operators.counts import TERM_COUNTS_SCHEMA
-from tonewright.operators.experiments import CLASSIFIERS, feature_vectors, leaves_cores_idle
-from tonewright.operators.forest import NODE_SCHEMA, Forest, Node
+from tonewright.operators.experiments import CLASSIFIERS, leaves_cores_idle, training_vectors
 from tonewright.operators.linear import LinearModel
-from tonewright.operators.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary, build_vocabulary
-from tonewright.runtime import cached, frame_from_rows, map_jobs
+from tonewright.operators.trees import NODE_SCHEMA, Forest, Node
+from tonewright.operators.vocabulary import MAX_VOCABULARY_SIZE, Vocabulary
+from tonewright.runtime import frame_from_rows, map_jobs
 from tonewright.sources.journal import Journal
 
 _SCHEMAS = {
@@ -33,10 +33,8 @@ class ModelSet:
     def fit(cls, train: DataFrame, models: Sequence[str] = tuple(CLASSIFIERS)) -> "ModelSet":
         """Learn the vocabulary of a corpus and train ``models`` on the same cached vectors."""
         spark = train.sparkSession
-        vocabulary = build_vocabulary(train)
-        overlap = leaves_cores_idle(spark, vocabulary.counts)
-        with cached(feature_vectors(vocabulary, train)) as vectors:
-            vectors.count()
+        with training_vectors(train) as (vocabulary, vectors):
+            overlap = leaves_cores_idle(spark, vocabulary.counts)
             fitted = map_jobs(spark, lambda model: CLASSIFIERS[model](vectors, vocabulary), models, overlap)
         return cls(vocabulary, dict(zip(models, fitted)))
 

@@ -1,0 +1,157 @@
+"""A fitted random forest: its nodes, how it scores sparse vectors, and which features matter."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tonewright.functions.vectors import constant_array, stored_indices
+from tonewright.runtime import frame_from_rows
+
+ROOT = 1
+LOWER, UPPER = 0, 1
+
+NODE_SCHEMA = "tree int, node int, n_rows bigint, n_good bigint, idx int, threshold double"
+
+
+class Node(NamedTuple):
+    """A node and the sampled training rows that reach it.
+
+    Rows whose feature ``idx`` is at most ``threshold`` go on to ``2 * node``, the others to
+    ``2 * node + 1``. A leaf has neither. Thresholds are positive.
+    """
+
+    tree: int
+    node: int
+    n_rows: int
+    n_good: int
+    idx: int | None = None
+    threshold: float | None = None
+
+    @property
+    def key(self) -> tuple[int, int]:
+        return self.tree, self.node
+
+    @property
+    def level(self) -> int:
+        return self.node.bit_length() - 1
+
+    @property
+    def impurity(self) -> float:
+        """Gini impurity times the number of rows."""
+        return 2 * self.n_good * (self.n_rows - self.n_good) / self.n_rows
+
+    def child(self, side: int) -> tuple[int, int]:
+        """The key of the ``LOWER`` or the ``UPPER`` child."""
+        return self.tree, 2 * self.node + side
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees numbered from 0, as ``nodes`` by their keys."""
+
+    nodes: dict[tuple[int, int], Node]
+
+    def transform(self, vectors: DataFrame) -> DataFrame:
+        """Add ``score``, the mean good share of the leaves that a row reaches, and ``prediction``."""
+        positions = number_features(node.idx for node in self.nodes.values())
+        return (
+            slice_features(vectors, positions)
+            .withColumn("score", self._mean_leaf_share(positions))
+            .withColumn("prediction", (F.col("score") > 0.5).cast("double"))
+            .drop("tested")
+        )
+
+    def importance(self, spark: SparkSession) -> DataFrame:
+        """The features that split a node, ranked by ``importance``, with their splits and trees.
+
+        Importance is the feature's share of a tree's fall in impurity, averaged over the trees
+        that split at all, so it sums to 1.
+        """
+        splits = pd.DataFrame(
+            [(node.tree, node.idx, self._fall(node)) for node in self.nodes.values() if node.idx is not None],
+            columns=["tree", "idx", "fall"],
+        )
+        trees = splits.groupby("tree")["fall"]
+        ranked = (
+            splits.assign(share=splits["fall"] / trees.transform("sum") / trees.ngroups)
+            .groupby("idx", as_index=False)
+            .agg(importance=("share", "sum"), n_splits=("tree", "size"), n_trees=("tree", "nunique"))
+            .sort_values(["importance", "idx"], ascending=[False, True])
+        )
+        return frame_from_rows(
+            spark,
+            "rank int, idx int, importance double, n_splits bigint, n_trees bigint",
+            ((rank, *row) for rank, row in enumerate(ranked.itertuples(index=False), start=1)),
+        )
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row per node."""
+        return frame_from_rows(spark, NODE_SCHEMA, self.nodes.values())
+
+    def _fall(self, node: Node) -> float:
+        return node.impurity - sum(self.nodes[node.child(side)].impurity for side in (LOWER, UPPER))
+
+    def _mean_leaf_share(self, positions: dict[int, int]) -> Column:
+        """The score of the ``tested`` vector.
+
+        An empty text takes the lower branch everywhere, and in most trees so does any other. So a
+        row starts from the empty text's score and walks only the trees whose lowest path tests a
+        feature that it holds. Shares are summed as integers, so the order of the trees is immaterial.
+        """
+        nodes = sorted(self.nodes.values())
+        place_of = {node.key: place for place, node in enumerate(nodes)}
+        n_trees = nodes[-1].tree + 1
+        scale = 2**62 >> n_trees.bit_length()
+        shares = [node.n_good * scale // node.n_rows for node in nodes]
+
+        empty_share, roots_testing = {}, [[] for _ in positions]
+        for node, share in zip(nodes, shares):
+            if node.node == ROOT << node.level and node.idx is None:
+                empty_share[node.tree] = share
+            elif node.node == ROOT << node.level:
+                roots_testing[positions[node.idx]].append(place_of[node.tree, ROOT])
+
+        position = constant_array([positions.get(node.idx) for node in nodes], "int")
+        threshold = constant_array([node.threshold for node in nodes], "double")
+        lower_child = constant_array([place_of.get(node.child(LOWER)) for node in nodes], "int")
+        change = constant_array([share - empty_share[node.tree] for node, share in zip(nodes, shares)], "bigint")
+        levels = F.array_repeat(F.lit(0), max(node.level for node in nodes))
+        roots = F.array_distinct(_look_up_lists(stored_indices("tested"), roots_testing))
+
+        def sum_shares(values: Column) -> Column:
+            def descend(place: Column, _level: Column) -> Column:
+                side = (values[position[place]] > threshold[place]).cast("int")
+                return F.coalesce(lower_child[place] + side, place)
+
+            def add_tree(total: Column, root: Column) -> Column:
+                return total + change[F.aggregate(levels, root, descend)]
+
+            return F.aggregate(roots, F.lit(sum(empty_share.values())).cast("bigint"), add_tree)
+
+        # As a lambda's argument the dense values are made once per row; inlined, at every step.
+        return F.transform(F.array(vector_to_array(F.col("tested"))), sum_shares)[0] / (scale * n_trees)
+
+
+def number_features(features: Iterable[int | None]) -> dict[int, int]:
+    """Number the distinct features in rising order. Feature 0 is added, so that there is one."""
+    return {idx: position for position, idx in enumerate(sorted({0, *features} - {None}))}
+
+
+def slice_features(vectors: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Add ``tested``: a vector of only the numbered features, short enough to be made dense."""
+    return VectorSlicer(inputCol="features", outputCol="tested", indices=list(positions)).transform(vectors)
+
+
+def _look_up_lists(keys: Column, lists: list[list[int]]) -> Column:
+    """The elements of ``lists[key]`` for each of an array of ``keys``, one after another."""
+    lengths = [len(elements) for elements in lists]
+    joined = constant_array([element for elements in lists for element in elements], "int")
+    start, length = constant_array(np.cumsum([1, *lengths]).tolist(), "int"), constant_array(lengths, "int")
+    return F.flatten(F.transform(keys, lambda key: F.slice(joined, start[key], length[key])))

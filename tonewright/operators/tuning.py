@@ -9,21 +9,12 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tonewright.operators.counts import term_counts
-from tonewright.operators.experiments import (
-    CLASSIFIERS,
-    LOGISTIC,
-    NAIVE_BAYES,
-    feature_vectors,
-    leaves_cores_idle,
-    run_experiments,
-    try_classifiers,
-)
+from tonewright.operators.counts import FeatureSpace, UnusableCorpus
+from tonewright.operators.experiments import CLASSIFIERS, LOGISTIC, NAIVE_BAYES, Trial, run_experiments, run_trials
 from tonewright.operators.forest import fit_forest
-from tonewright.operators.linear import feature_std, fit_logistic
+from tonewright.operators.linear import LinearModel, feature_std, fit_logistic
 from tonewright.operators.sampling import SLOTS, slot, train_test_split
-from tonewright.operators.vocabulary import Vocabulary, build_vocabulary
-from tonewright.runtime import Stopwatch, frame_from_rows, map_jobs
+from tonewright.runtime import Stopwatch, frame_from_rows
 
 
 def holdout_validation(corpus: DataFrame) -> DataFrame:
@@ -45,26 +36,19 @@ def cross_validation(
     corpus: DataFrame, models: Sequence[str] = (LOGISTIC, NAIVE_BAYES), folds: int = 3
 ) -> DataFrame:
     """Hold out each fold once and measure ``models`` on the term counts of the others."""
-    spark = corpus.sparkSession
     fold_of = slot("id") % folds
-    trains = [corpus.where(fold_of != fold) for fold in range(folds)]
-    vocabularies = map_jobs(spark, build_vocabulary, trains, overlap=True)
-    overlap = leaves_cores_idle(spark, vocabularies[0].counts)
-    fits = {model: CLASSIFIERS[model] for model in models}
-
-    def validate(fold: int) -> list[tuple]:
-        vocabulary, held_out = vocabularies[fold], corpus.where(fold_of == fold)
-        outcomes = try_classifiers(vocabulary, trains[fold], held_out, fits, overlap=overlap)
-        return [
-            (model, fold, run.n_train, run.n_test, len(vocabulary), run.pr, run.auc)
-            for model, run in outcomes.items()
-        ]
-
+    trials = [
+        Trial(
+            corpus.where(fold_of != fold),
+            corpus.where(fold_of == fold),
+            {(model, fold): CLASSIFIERS[model] for model in models},
+        )
+        for fold in range(folds)
+    ]
     return frame_from_rows(
-        spark,
-        "model string, fold int, n_train bigint, n_validation bigint, vocab_size int, "
-        "pr double, auc double",
-        (row for rows in map_jobs(spark, validate, range(folds), overlap) for row in rows),
+        corpus.sparkSession,
+        "model string, fold int, n_train bigint, n_validation bigint, vocab_size int, pr double, auc double",
+        ((*key, run.n_train, run.n_test, run.width, run.pr, run.auc) for key, run in run_trials(trials).items()),
     )
 
 
@@ -73,21 +57,20 @@ def regularization_sweep(corpus: DataFrame, strengths: Sequence[float] = (0.02,
 
     ``weight_norm`` is the length of the standardised weights, which is what the penalty acts on.
     """
-    spark = corpus.sparkSession
-    train, validation = train_test_split(corpus, key="id")
-    vocabulary = build_vocabulary(train)
-    fits = {reg: partial(fit_logistic, reg=reg) for reg in strengths}
-    overlap = leaves_cores_idle(spark, vocabulary.counts)
-    outcomes = try_classifiers(vocabulary, train, validation, fits, overlap=overlap)
-    scale = feature_std(feature_vectors(vocabulary, train))
+    norms = {}
+
+    def fit(vectors: DataFrame, space: FeatureSpace, reg: float) -> LinearModel:
+        model = fit_logistic(vectors, space, reg)
+        norms[reg] = np.linalg.norm(feature_std(vectors) * model.weights)
+        return model
+
+    fits = {reg: partial(fit, reg=reg) for reg in strengths}
+    outcomes = run_trials([Trial(*train_test_split(corpus, key="id"), fits)])
     chosen = max(outcomes, key=lambda reg: (outcomes[reg].auc, reg))
     return frame_from_rows(
-        spark,
+        corpus.sparkSession,
         "reg double, weight_norm double, pr double, auc double, chosen boolean",
-        (
-            (reg, np.linalg.norm(scale * run.classifier.weights), run.pr, run.auc, reg == chosen)
-            for reg, run in outcomes.items()
-        ),
+        ((reg, norms[reg], run.pr, run.auc, reg == chosen) for reg, run in outcomes.items()),
     )
 
 
@@ -106,14 +89,13 @@ def learning_curve(
     for percent in percents:
         share = train.where(slot("id") < percent * SLOTS // 100)
         watch = Stopwatch()
-        vocabulary = Vocabulary.from_counts(term_counts(share))
-        seconds = watch.lap()
-        size = (percent, vocabulary.counts.n_docs, len(vocabulary))
-        if vocabulary.counts.is_trainable:
-            outcomes = try_classifiers(vocabulary, share, test, fits, seconds)
-            rows += [(model, *size, run.auc, run.seconds) for model, run in outcomes.items()]
+        try:
+            outcomes = run_trials([Trial(share, test, fits)], one_at_a_time=True)
+        except UnusableCorpus as unusable:
+            found = (unusable.counts.n_docs, unusable.counts.width, None, watch.lap())
+            rows += [(model, percent, *found) for model in models]
         else:
-            rows += [(model, *size, None, seconds) for model in models]
+            rows += [(model, percent, run.n_train, run.width, run.auc, run.seconds) for model, run in outcomes.items()]
     return frame_from_rows(
         train.sparkSession,
         "model string, percent int, n_train bigint, vocab_size int, auc double, seconds double",
@@ -128,10 +110,8 @@ def forest_size_sweep(
 
     Each forest is grown from the start, with the cluster to itself, so that the times compare.
     """
-    watch = Stopwatch()
-    vocabulary = build_vocabulary(train)
     fits = {(n, depth): partial(fit_forest, trees=n, depth=depth) for n in trees for depth in depths}
-    outcomes = try_classifiers(vocabulary, train, test, fits, watch.lap())
+    outcomes = run_trials([Trial(train, test, fits)], one_at_a_time=True)
     return frame_from_rows(
         train.sparkSession,
         "trees int, depth int, pr double, auc double, seconds double",

@@ -122,7 +122,8 @@ def build_vocabulary(train: DataFrame, size: int = WIDTH, min_doc_freq: int = MI
     if not vocabulary.terms:
         raise UnusableCorpus(
             f"The vocabulary is empty: no term occurs in {min_doc_freq} or more of the "
-            f"{vocabulary.counts.n_docs} training rows"
+            f"{vocabulary.counts.n_docs} training rows",
+            vocabulary.counts,
         )
     return vocabulary
 

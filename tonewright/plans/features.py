@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewright.functions.text import terms
 from tonewright.functions.vectors import entries
 from tonewright.operators import hashing, term_profile, vocabulary
+from tonewright.operators.corpus import with_terms
 from tonewright.operators.counts import long_form, term_counts
 from tonewright.plans.inputs import corpora, feed_terms, train_corpus
 from tonewright.runtime import stack
@@ -29,8 +29,7 @@ def count_vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms of each training text fall in each of 20,000 buckets, whatever its label."""
-    reviews = read_texts(spark, data_dir, "train_reviews").where(F.isnotnull("text"))
-    vectors = hashing.hashing_tf(reviews.select("review_id", terms("text").alias("terms")))
+    vectors = hashing.hashing_tf(with_terms(read_texts(spark, data_dir, "train_reviews")))
     return vectors.select("review_id", F.inline_outer(entries("counts"))).where(F.isnotnull("idx"))
 
 

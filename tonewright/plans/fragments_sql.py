@@ -143,7 +143,7 @@ def naive_bayes_scores(train: str, rows: str, hashed: bool = False, width: int =
         evidence AS (
             SELECT review_id, sum(n * ratio ORDER BY {key}) AS total
             FROM ({counts}) JOIN ratios USING ({key}) GROUP BY review_id)
-        SELECT * EXCLUDE (terms, total), 1 / (1 + exp(-log_odds)) AS score
+        SELECT * EXCLUDE (terms, total), 1 / (1 + exp(-round(log_odds, 12))) AS score
         FROM (
             SELECT *, coalesce(total, 0) + (SELECT any_value(prior) FROM ratios) AS log_odds
             FROM {rows} LEFT JOIN evidence USING (review_id))"""

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewright.operators import linear, naive_bayes
-from tonewright.operators.experiments import FOREST, Fit, feature_vectors
+from tonewright.operators.experiments import FOREST, Fit, training_vectors
 from tonewright.operators.model_store import ModelSet
 from tonewright.operators.verdicts import StoredNaiveBayes
 from tonewright.operators.vocabulary import build_vocabulary
 from tonewright.plans.inputs import corpora, feed_terms, in_batches, train_corpus
-from tonewright.runtime import cached, frame_from_columns
+from tonewright.runtime import frame_from_columns
 from tonewright.sources.files import new_work_folder
 from tonewright.sources.tables import read_table
 
@@ -97,8 +97,7 @@ def naive_bayes_update(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 def _coefficients(train: DataFrame, fit: Fit) -> DataFrame:
-    vocabulary = build_vocabulary(train)
-    with cached(feature_vectors(vocabulary, train)) as vectors:
+    with training_vectors(train) as (vocabulary, vectors):
         std = linear.feature_std(vectors)
         model = fit(vectors, vocabulary)
     return frame_from_columns(

@@ -62,7 +62,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each training text that are not stop words, and how many were kept and dropped."""
     return (
         _words(spark, data_dir)
-        .withColumn("kept", text.remove_stopwords(F.col("words")))
+        .withColumn("kept", text.remove_stopwords("words"))
         .select(
             "review_id",
             F.array_join("kept", " ").alias("filtered"),

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tonewright.functions.instants import utc_date
 from tonewright.functions.labels import GOOD
-from tonewright.functions.text import terms
 from tonewright.functions.vectors import vector_sum
+from tonewright.operators.corpus import with_terms
 from tonewright.operators.counts import FeatureSpace
 from tonewright.operators.experiments import Classifier
 from tonewright.operators.verdicts import VERDICT_TYPE, valid_verdicts
@@ -79,7 +79,7 @@ class UnknownTermsStream(StreamJob):
         return days.withColumn("unknown_share", F.try_divide("n_unknown", "n_terms"))
 
     def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        reviews = feed.dropna(subset=["text", "posted_at"]).withColumn("terms", terms("text"))
+        reviews = with_terms(feed.where(F.isnotnull("posted_at")))
         return (
             self._vocabulary.transform(reviews)
             .select(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tonewright.functions.instants import seconds_between, utc_date
 from tonewright.functions.labels import GOOD
-from tonewright.functions.text import terms
+from tonewright.operators.corpus import with_terms
 from tonewright.operators.counts import FeatureSpace
 from tonewright.operators.experiments import Classifier
 from tonewright.runtime import cached
@@ -24,8 +24,7 @@ MAX_DELAY = timedelta(hours=48)
 
 def score_reviews(feed: DataFrame, space: FeatureSpace, classifier: Classifier) -> DataFrame:
     """Add ``score`` and ``prediction`` to the rows that have a ``text``."""
-    reviews = feed.where(F.isnotnull("text")).withColumn("terms", terms("text"))
-    return classifier.transform(space.transform(reviews))
+    return classifier.transform(space.transform(with_terms(feed)))
 
 
 class ScoreStream(StreamJob):
