@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tonewright.functions.labels import GOOD
 from tonewright.functions.vectors import constant_array
-from tonewright.operators.curves import class_counts, trapezoid_areas
-from tonewright.runtime import checkpointed, fits_broadcast
+from tonewright.operators.evaluation.curves import class_counts, trapezoid_areas
+from tonewright.runtime import fits_broadcast
+from tonewright.sources.scratch import checkpointed
 
 BINS = 1_000
 

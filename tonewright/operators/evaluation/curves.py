@@ -1,6 +1,7 @@
 """Exact precision-recall and ROC curves, for one set of scores or for many groups at once.
 
 Every function takes rows with a ``label`` of 0 or 1 and a finite ``score``, higher meaning good.
+They are read several times, so cache or store scores that are costly to compute.
 """
 
 import math
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from tonewright.functions.labels import BAD, GOOD
 
 MAX_UNBANDED_ROWS = 50_000
-ROWS_PER_BAND = 2_000_000
+ROWS_PER_BAND = 100_000
 MAX_BANDS = 100_000
 _DRAWS_PER_BAND = 20
 
@@ -37,6 +38,8 @@ def running_counts(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Ties are counted before the shuffle. A running sum per group would then send a large group
     through one task, so that is only done for a table that was counted and found to be tiny.
     """
+    # Adding 0 turns -0.0 into 0.0. They are one threshold, and no band's edge may come between them.
+    scores = scores.withColumn("score", F.col("score") + 0.0)
     points = scores.groupBy(*by, "score").agg(*class_counts())
     n_rows = scores.count()
     if n_rows > MAX_UNBANDED_ROWS:
@@ -95,6 +98,12 @@ def area_under_roc(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return curve_areas(scores, by).drop("pr")
 
 
+def roc_by_slice(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`area_under_roc` for small groups, where a missing class gives null rather than 0 or 1."""
+    has_both = F.col("n_good").between(1, F.col("n_rows") - 1)
+    return area_under_roc(scores, by).withColumn("auc", F.when(has_both, F.col("auc")))
+
+
 def threshold_curves(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every point of both curves. A rate is 0 where its class is missing."""
     tp, fp = F.col("tp"), F.col("fp")

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tonewright.functions.labels import GOOD
-from tonewright.operators.curves import class_counts
-from tonewright.operators.experiments import SVM
+from tonewright.operators.evaluation.curves import class_counts
+from tonewright.operators.models.catalog import SVM
 from tonewright.runtime import fits_broadcast
 
 MARGIN_CUTOFF = 0.0
@@ -76,8 +76,8 @@ def run_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
         seats = F.broadcast(seats)
 
     def bit_set(member: Column) -> Column:
-        words = range((last_word or 0) + 1)
-        return F.array(*(F.bit_or(F.when(member & (F.col("word") == word), F.col("bit")).otherwise(0)) for word in words))
+        in_word = (member & (F.col("word") == word) for word in range((last_word or 0) + 1))
+        return F.array(*(F.bit_or(F.when(belongs, F.col("bit")).otherwise(0)) for belongs in in_word))
 
     is_right = (F.col("score") > F.col("cutoff")) == (F.col("label") == GOOD)
     patterns = (

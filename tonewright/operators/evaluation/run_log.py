@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tonewright.functions.instants import seconds_between
-from tonewright.operators.curves import area_under_roc, curve_areas
-from tonewright.operators.experiments import METRICS
+from tonewright.operators.evaluation.curves import area_under_roc, curve_areas
 from tonewright.sources.journal import Journal
-from tonewright.sources.reports import REPORT_COLUMNS
+from tonewright.sources.reports import METRICS, REPORT_COLUMNS
 
 
 def finished_runs(runs: DataFrame) -> DataFrame:
@@ -69,18 +68,18 @@ class StandingResults:
         """
         finished = finished_runs(runs)
         areas = curve_areas(scores.join(finished, "run_id", "left_semi"), ["run_id"])
-        stored = self._journal.latest()["results"]
+        stored = self._journal.read("results")
         merged = (
             stored.unionByName(_report_rows(finished.join(areas, "run_id")).select(stored.columns))
             .groupBy(*self._KEY)
             .agg(F.max(F.struct("finished_at", "run_id", "values", "runtimes")).alias("newest"))
             .select(*self._KEY, "newest.*")
         )
-        self._journal.append(results=merged)
+        self._journal.replace(results=merged)
 
     def read(self) -> DataFrame:
         """The current table."""
-        return self._journal.latest()["results"].drop("finished_at")
+        return self._journal.read("results").drop("finished_at")
 
 
 def _report_rows(measured: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewright.operators.experiments import EXPERIMENTS, Experiment, Outcome, report, run_experiments
+from tonewright.operators.experiments.comparison import EXPERIMENTS, Experiment, report, run_experiments
+from tonewright.operators.experiments.trials import Outcome
 from tonewright.sources.journal import Journal
 from tonewright.sources.reports import REPORT_SCHEMA
 

@@ -62,14 +62,9 @@ class FeatureCounts:
         return self.n_bad + self.n_good
 
     @property
-    def n_entries(self) -> int:
-        """How many values the training vectors store: the size of one pass over them."""
-        return int(self.doc_freq.sum())
-
-    @property
-    def is_trainable(self) -> bool:
-        """Whether there are both classes and at least one feature."""
-        return bool(self.n_bad and self.n_good and self.width)
+    def n_values(self) -> int:
+        """How many labels and non-zero features the training rows hold: the size of one pass."""
+        return self.n_docs + int(self.doc_freq.sum())
 
     def take(self, idx: Sequence[int]) -> "FeatureCounts":
         """The counts of some of the features."""
@@ -77,7 +72,7 @@ class FeatureCounts:
 
     def require_trainable(self) -> None:
         """Fail with a clear message unless a classifier can be trained."""
-        if not self.is_trainable:
+        if not (self.n_bad and self.n_good and self.width):
             raise UnusableCorpus(
                 "Training needs both classes and at least one feature, but there are "
                 f"{self.n_bad} bad rows, {self.n_good} good rows and {self.width} features",
@@ -94,6 +89,10 @@ class FeatureSpace(Protocol):
     def unit(self) -> np.ndarray:
         """What one occurrence adds to each feature."""
 
+    @property
+    def n_active(self) -> int:
+        """How many features occur in enough training rows to carry weight."""
+
     def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add the vector of each row's ``terms``."""
 

@@ -11,9 +11,9 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewright.frames import frame_from_columns
 from tonewright.functions.vectors import stored_indices, stored_values
-from tonewright.operators.counts import MIN_DOC_FREQ, WIDTH, FeatureCounts, bucket_counts
-from tonewright.runtime import frame_from_columns
+from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, FeatureCounts, bucket_counts
 
 
 def hashing_tf(df: DataFrame, width: int = WIDTH, output: str = "counts") -> DataFrame:
@@ -39,16 +39,15 @@ class HashedIdf:
         """Build the weights from bucket counts, which have at most ``width + 1`` rows."""
         return cls(FeatureCounts.from_table(table, table["idx"].to_numpy(), width), min_doc_freq)
 
-    @property
-    def active(self) -> np.ndarray:
-        """Which buckets occur in enough training rows to carry weight."""
-        return self.counts.doc_freq >= self.min_doc_freq
-
     @property
     def unit(self) -> np.ndarray:
         """Each bucket's inverse document frequency, or 0 if it is too rare."""
         idf = np.log((self.counts.n_docs + 1) / (self.counts.doc_freq + 1))
-        return np.where(self.active, idf, 0.0)
+        return np.where(self.counts.doc_freq >= self.min_doc_freq, idf, 0.0)
+
+    @property
+    def n_active(self) -> int:
+        return int(np.sum(self.counts.doc_freq >= self.min_doc_freq))
 
     def transform(self, df: DataFrame, output: str = "features") -> DataFrame:
         """Add the weighted bucket counts of each row's ``terms``, without a shuffle."""

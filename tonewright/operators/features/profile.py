@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewright.frames import frame_from_columns, stack
 from tonewright.functions.vectors import entries, stored_indices
-from tonewright.operators.counts import WIDTH
-from tonewright.operators.hashing import hashing_tf
-from tonewright.operators.vocabulary import Vocabulary
-from tonewright.runtime import frame_from_columns, stack
+from tonewright.operators.features.counts import WIDTH
+from tonewright.operators.features.hashing import hashing_tf
+from tonewright.operators.features.vocabulary import Vocabulary
 
 # A sketch that tracks this many terms is off by at most 1/599,000 of the occurrences it has seen.
 # A term that it drops, or that is not among those reported, had under 1/200,000 of them.

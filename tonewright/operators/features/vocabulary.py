@@ -8,17 +8,16 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewright.operators.counts import (
+from tonewright.frames import frame_from_columns
+from tonewright.operators.features.counts import (
     EVERY_ROW_IDX,
     EVERY_ROW_TERM,
     MIN_DOC_FREQ,
-    TERM_COUNTS_SCHEMA,
     WIDTH,
     FeatureCounts,
     UnusableCorpus,
     term_counts,
 )
-from tonewright.runtime import frame_from_columns
 
 # A vocabulary is sent to every executor. Hashed features have no such limit.
 MAX_VOCABULARY_SIZE = 2_000_000
@@ -50,6 +49,10 @@ class Vocabulary:
     def unit(self) -> np.ndarray:
         return np.ones(len(self))
 
+    @property
+    def n_active(self) -> int:
+        return len(self)
+
     def narrowed(self, size: int, without: Collection[str] = ()) -> "Vocabulary":
         """The first ``size`` terms that are not in ``without``; the corpus is not read again."""
         return self._take([idx for idx, term in enumerate(self.terms) if term not in without][:size])
@@ -82,18 +85,6 @@ class Vocabulary:
             self.counts.doc_freq,
         )
 
-    def to_counts(self, spark: SparkSession) -> DataFrame:
-        """The table of term counts from which :meth:`from_counts` rebuilds this vocabulary."""
-        counts = self.counts
-        return frame_from_columns(
-            spark,
-            TERM_COUNTS_SCHEMA,
-            [*self.terms, EVERY_ROW_TERM],
-            np.append(counts.bad, counts.n_bad),
-            np.append(counts.good, counts.n_good),
-            np.append(counts.doc_freq, counts.n_docs),
-        )
-
     def _take(self, idx: list[int]) -> "Vocabulary":
         return Vocabulary([self.terms[place] for place in idx], self.counts.take(idx))
 

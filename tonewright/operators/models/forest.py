@@ -16,11 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tonewright.frames import frame_from_columns, frame_from_rows
 from tonewright.functions.vectors import entries
-from tonewright.operators.counts import FeatureSpace
+from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.models.trees import LOWER, ROOT, UPPER, Forest, Node, number_features, slice_features
 from tonewright.operators.sampling import SEED
-from tonewright.operators.trees import LOWER, ROOT, UPPER, Forest, Node, number_features, slice_features
-from tonewright.runtime import frame_from_columns, frame_from_rows
 
 TREES = 100
 DEPTH = 4

@@ -5,21 +5,23 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.feature import StandardScaler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewright.functions.vectors import entries, vector_sum
-from tonewright.operators.counts import FeatureSpace
-from tonewright.operators.hashing import weigh
+from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.features.hashing import weigh
+from tonewright.runtime import VALUES_PER_TASK
 
 MAX_ITERATIONS = 100
 LOGISTIC_REG = 0.2
 SVM_REG = 0.1
 
-# A task with fewer stored values than this takes longer to schedule than to run.
-ENTRIES_PER_TASK = 1_000_000
+# The most partial gradients that are summed in one place. More partitions get a deeper tree of sums.
+_GRADIENTS_PER_SUM = 100
 
 
 @dataclass(frozen=True, eq=False)
@@ -32,13 +34,13 @@ class LinearModel:
 
     def transform(self, vectors: DataFrame) -> DataFrame:
         """Add ``margin``, ``prediction`` and ``score``: the probability of good, or else the margin."""
+        # Margins that differ only by floating-point error in their sums should tie in a ranking.
+        rounded = F.rint((vector_sum("contributions") + self.intercept) * 1e12) / 1e12
         margin = F.col("margin")
-        # Margins that are equal but for floating-point error in their sums should tie in a ranking.
-        log_odds = F.rint(margin * 1e12) / 1e12
-        score = 1 / (1 + F.exp(-log_odds)) if self.margin_is_log_odds else margin
+        score = 1 / (1 + F.exp(-margin)) if self.margin_is_log_odds else margin
         return (
             weigh(vectors, "features", self.weights, "contributions")
-            .withColumn("margin", vector_sum("contributions") + self.intercept)
+            .withColumn("margin", rounded)
             .withColumns({"score": score, "prediction": (margin > 0).cast("double")})
             .drop("contributions")
         )
@@ -50,7 +52,7 @@ class LinearModel:
         the row, so nothing is shuffled.
         """
 
-        def sortable(entry):
+        def sortable(entry: Column) -> Column:
             return F.struct(-F.rint(F.abs(entry["value"]) * 1e9), entry.alias("entry"))
 
         strongest = F.slice(F.sort_array(F.transform(entries("contributions"), sortable)), 1, n)
@@ -67,20 +69,29 @@ class LinearModel:
         )
 
 
+@dataclass(frozen=True, eq=False)
+class SolvedModel(LinearModel):
+    """A linear model with its solver's ``objectives``: one at the start and one per iteration."""
+
+    objectives: list[float]
+
+
 def fit_logistic(
     vectors: DataFrame, space: FeatureSpace, reg: float = LOGISTIC_REG, max_iter: int = MAX_ITERATIONS
-) -> LinearModel:
+) -> SolvedModel:
     """Minimise the mean logistic loss plus an L2 penalty on the standardised weights."""
-    fitted = LogisticRegression(regParam=reg, maxIter=max_iter).fit(_solver_input(vectors, space))
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=True)
+    fitted = _solve(LogisticRegression(regParam=reg, maxIter=max_iter), vectors, space)
+    objectives = fitted.summary.objectiveHistory
+    return SolvedModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=True, objectives=objectives)
 
 
 def fit_svm(
     vectors: DataFrame, space: FeatureSpace, reg: float = SVM_REG, max_iter: int = MAX_ITERATIONS
-) -> LinearModel:
+) -> SolvedModel:
     """Minimise the mean hinge loss plus an L2 penalty on the standardised weights."""
-    fitted = LinearSVC(regParam=reg, maxIter=max_iter).fit(_solver_input(vectors, space))
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=False)
+    fitted = _solve(LinearSVC(regParam=reg, maxIter=max_iter), vectors, space)
+    objectives = fitted.summary().objectiveHistory
+    return SolvedModel(fitted.coefficients.toArray(), fitted.intercept, margin_is_log_odds=False, objectives=objectives)
 
 
 def feature_std(vectors: DataFrame) -> np.ndarray:
@@ -88,8 +99,9 @@ def feature_std(vectors: DataFrame) -> np.ndarray:
     return StandardScaler(inputCol="features", outputCol="scaled").fit(vectors).std.toArray()
 
 
-def _solver_input(vectors: DataFrame, space: FeatureSpace) -> DataFrame:
-    """Merge small partitions, since a solver runs hundreds of jobs over them. Large ones stay."""
+def _solve(estimator: LogisticRegression | LinearSVC, vectors: DataFrame, space: FeatureSpace) -> Model:
+    """Fit with small partitions merged, since a solver runs hundreds of jobs over them."""
     space.counts.require_trainable()
-    size = space.counts.n_entries + space.counts.n_docs
-    return vectors.select("label", "features").coalesce(math.ceil(size / ENTRIES_PER_TASK))
+    tasks = math.ceil(space.counts.n_values / VALUES_PER_TASK)
+    depth = max(math.ceil(math.log(tasks, _GRADIENTS_PER_SUM)), 2)
+    return estimator.setAggregationDepth(depth).fit(vectors.select("label", "features").coalesce(tasks))

@@ -1,15 +1,17 @@
 """Multinomial naive Bayes, derived from the class counts that fitting the features has gathered."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tonewright.frames import frame_from_columns
 from tonewright.functions.labels import BAD, GOOD
-from tonewright.operators.counts import FeatureSpace
-from tonewright.operators.linear import LinearModel
-from tonewright.operators.vocabulary import Vocabulary
-from tonewright.runtime import frame_from_columns
+from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.features.vocabulary import Vocabulary
+from tonewright.operators.models.linear import LinearModel
 
 SMOOTHING = 1.0
 
@@ -61,6 +63,11 @@ def classify(space: FeatureSpace, df: DataFrame) -> DataFrame:
     return fit_naive_bayes(space).transform(space.transform(df))
 
 
+def rank_by_log_odds(space: FeatureSpace, corpus: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``label`` and a ``score`` that, unlike a probability, does not saturate on long texts."""
+    return classify(space, corpus).select(*keep, "label", F.round("margin", 6).alias("score"))
+
+
 def explain_predictions(vocabulary: Vocabulary, corpus: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` terms that move each row's log-odds most, ties alphabetical. Positive means good."""
     vocabulary = vocabulary.alphabetical()

@@ -11,8 +11,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewright.frames import frame_from_rows
 from tonewright.functions.vectors import constant_array, stored_indices
-from tonewright.runtime import frame_from_rows
 
 ROOT = 1
 LOWER, UPPER = 0, 1

@@ -1,14 +1,9 @@
-"""People's verdicts on reviews, and a stored naive Bayes model that learns from them."""
+"""People's verdicts on reviews, which may be repeated, corrected and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tonewright.functions.labels import BAD, GOOD, encode_label, is_class
-from tonewright.operators.corpus import delivered_terms
-from tonewright.operators.counts import COUNT_COLUMNS, MIN_DOC_FREQ, TERM_COUNTS_SCHEMA, WIDTH, term_counts
-from tonewright.operators.vocabulary import Vocabulary
-from tonewright.runtime import cached, fits_broadcast
-from tonewright.sources.journal import Journal
+from tonewright.functions.labels import encode_label, is_class
 
 VERDICT_TYPE = "struct<labelled_at: timestamp, verdict_id: bigint, label: double>"
 
@@ -22,59 +17,3 @@ def valid_verdicts(label_feed: DataFrame) -> DataFrame:
     label = encode_label("label")
     verdict = F.struct("labelled_at", "verdict_id", label.alias("label"))
     return label_feed.where(is_class(label)).select("review_id", verdict.alias("verdict"))
-
-
-class StoredNaiveBayes:
-    """The counts behind a naive Bayes model, kept current as verdicts come in.
-
-    The folder holds counts for every term, because a rare one may yet enter the vocabulary, and a
-    ledger with each judged review's latest ``verdict`` and the one it is ``counted`` under. A batch
-    is merged by appending signed changes to both at once; the training corpus is not read again.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        ledger = f"review_id bigint, verdict {VERDICT_TYPE}, counted {VERDICT_TYPE}"
-        self._journal = Journal(spark, folder, counts=TERM_COUNTS_SCHEMA, ledger=ledger)
-
-    def add_corpus(self, corpus: DataFrame, name: str = "training") -> None:
-        """Store the counts of a labelled corpus, unless one with this ``name`` was added before."""
-        no_verdicts = self._journal.read("ledger").where(F.lit(False))
-        self._journal.append(name, counts=term_counts(corpus), ledger=no_verdicts)
-
-    def add_verdicts(self, label_feed: DataFrame, reviews: DataFrame) -> None:
-        """Count newly judged ``reviews``, and move those whose verdict was corrected.
-
-        A verdict that is no later than the review's last changes nothing, so neither does a
-        repeated batch. One whose review has not arrived waits in the ledger for a later batch.
-        """
-        outstanding = (
-            self._journal.read("ledger")
-            .withColumn("recorded", F.col("verdict"))
-            .unionByName(valid_verdicts(label_feed), allowMissingColumns=True)
-            .groupBy("review_id")
-            .agg(*(F.max(name).alias(name) for name in ("verdict", "counted", "recorded")))
-            .where(~F.col("verdict").eqNullSafe(F.col("counted")))
-        )
-        with cached(outstanding):
-            if fits_broadcast(outstanding.count(), bytes_per_row=16):
-                reviews = reviews.join(F.broadcast(outstanding.select("review_id")), "review_id", "left_semi")
-            with cached(outstanding.join(delivered_terms(reviews), "review_id", "left")) as judged:
-                self._merge(judged)
-
-    def vocabulary(self, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:
-        """The vocabulary and class counts that training afresh on everything so far would give."""
-        sums = (F.sum(name).alias(name) for name in COUNT_COLUMNS)
-        return Vocabulary.from_counts(self._journal.read("counts").groupBy("term").agg(*sums), size, min_doc_freq)
-
-    def _merge(self, judged: DataFrame) -> None:
-        verdict, has_text = F.col("verdict"), F.isnotnull("terms")
-        label, old_label = F.col("verdict.label"), F.col("counted.label")
-        bad, good = (
-            (label == value).cast("int") - old_label.eqNullSafe(value).cast("int") for value in (BAD, GOOD)
-        )
-        moved = judged.where(has_text & ~label.eqNullSafe(old_label))
-        news = judged.where(has_text | ~verdict.eqNullSafe(F.col("recorded")))
-        self._journal.append(
-            counts=term_counts(moved, bad, good),
-            ledger=news.select("review_id", verdict, F.when(has_text, verdict).alias("counted")),
-        )

@@ -1,65 +1,68 @@
-"""Comparing classifiers by quality and run time, and varying one choice at a time."""
+"""Comparing classifiers by quality and run time on the training and test reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewright.operators import ablations, experiments, tuning
+from tonewright.frames import frame_from_rows
 from tonewright.operators.corpus import labelled_corpus
-from tonewright.operators.curves import curve_areas
-from tonewright.operators.experiments import FOREST, LOGISTIC, METRICS, NAIVE_BAYES, SVM, TERM_COUNTS, TFIDF
-from tonewright.operators.naive_bayes import classify
-from tonewright.operators.resumable import resume_comparison
+from tonewright.operators.evaluation.curves import curve_areas
+from tonewright.operators.experiments import comparison, costs
+from tonewright.operators.experiments.resumable import resume_comparison
+from tonewright.operators.features.kinds import TERM_COUNTS, TFIDF
+from tonewright.operators.features.vocabulary import build_vocabulary
+from tonewright.operators.models.catalog import FOREST, LOGISTIC, NAIVE_BAYES, SVM
+from tonewright.operators.models.naive_bayes import rank_by_log_odds
 from tonewright.operators.sampling import train_test_split
-from tonewright.operators.vocabulary import build_vocabulary
 from tonewright.plans.inputs import corpora, train_corpus
-from tonewright.runtime import cached, frame_from_rows
-from tonewright.sources.files import new_work_folder
+from tonewright.runtime import cached
+from tonewright.sources.reports import METRICS
+from tonewright.sources.scratch import new_work_folder
 from tonewright.sources.tables import read_table, read_texts
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four classifiers on two kinds of features: 16 rows of test quality and run time."""
-    return experiments.compare_models(*corpora(spark, data_dir))
+    return comparison.compare_models(*corpora(spark, data_dir))
 
 
 def logistic_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of logistic regression on term counts."""
-    return experiments.compare_models(*corpora(spark, data_dir), [LOGISTIC], [TERM_COUNTS])
+    return _single_experiment(spark, data_dir, LOGISTIC, TERM_COUNTS)
 
 
 def logistic_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of logistic regression on hashed TF-IDF."""
-    return experiments.compare_models(*corpora(spark, data_dir), [LOGISTIC], [TFIDF])
+    return _single_experiment(spark, data_dir, LOGISTIC, TFIDF)
 
 
 def forest_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of the random forest on term counts."""
-    return experiments.compare_models(*corpora(spark, data_dir), [FOREST], [TERM_COUNTS])
+    return _single_experiment(spark, data_dir, FOREST, TERM_COUNTS)
 
 
 def forest_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of the random forest on hashed TF-IDF."""
-    return experiments.compare_models(*corpora(spark, data_dir), [FOREST], [TFIDF])
+    return _single_experiment(spark, data_dir, FOREST, TFIDF)
 
 
 def svm_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of the linear SVM on term counts."""
-    return experiments.compare_models(*corpora(spark, data_dir), [SVM], [TERM_COUNTS])
+    return _single_experiment(spark, data_dir, SVM, TERM_COUNTS)
 
 
 def svm_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of the linear SVM on hashed TF-IDF."""
-    return experiments.compare_models(*corpora(spark, data_dir), [SVM], [TFIDF])
+    return _single_experiment(spark, data_dir, SVM, TFIDF)
 
 
 def naive_bayes_tf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of naive Bayes on term counts."""
-    return experiments.compare_models(*corpora(spark, data_dir), [NAIVE_BAYES], [TERM_COUNTS])
+    return _single_experiment(spark, data_dir, NAIVE_BAYES, TERM_COUNTS)
 
 
 def naive_bayes_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test areas and the run time of naive Bayes on hashed TF-IDF."""
-    return experiments.compare_models(*corpora(spark, data_dir), [NAIVE_BAYES], [TFIDF])
+    return _single_experiment(spark, data_dir, NAIVE_BAYES, TFIDF)
 
 
 def compare_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,65 +74,34 @@ def compare_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_timings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each experiment spends its time: one row per phase, with its share of the run."""
-    outcomes = experiments.run_experiments(*corpora(spark, data_dir), one_at_a_time=True)
-    rows = (
-        (*experiment, phase, seconds, seconds / outcome.seconds)
-        for experiment, outcome in outcomes.items()
-        for phase, seconds in outcome.timings._asdict().items()
-    )
-    return frame_from_rows(spark, "model string, feature string, phase string, seconds double, share double", rows)
-
-
-def holdout_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose among the eight experiments on a 70/30 split, leaving the test reviews untouched."""
-    return tuning.holdout_validation(train_corpus(spark, data_dir))
-
-
-def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logistic regression and naive Bayes on three folds of the training reviews."""
-    return tuning.cross_validation(train_corpus(spark, data_dir))
-
-
-def regularization_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the logistic regression's penalty on a 70/30 split of the training reviews."""
-    return tuning.regularization_sweep(train_corpus(spark, data_dir))
+    return comparison.phase_timings(*corpora(spark, data_dir))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each classifier's quality and seconds on 10%, 30% and all of the training reviews."""
-    return tuning.learning_curve(*corpora(spark, data_dir))
+    return costs.learning_curve(*corpora(spark, data_dir))
 
 
 def forest_size_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's quality and seconds with 50 or 100 trees of depth 4 or 6."""
-    return tuning.forest_size_sweep(*corpora(spark, data_dir))
-
+    return costs.forest_size_sweep(*corpora(spark, data_dir))
 
-def feature_width_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes quality with 200 to 200,000 vocabulary terms or hash buckets."""
-    return ablations.feature_width_sweep(*corpora(spark, data_dir))
 
-
-def stopword_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes quality with the full stop list, with negations kept, and with no list."""
-    return ablations.stopword_ablation(*corpora(spark, data_dir, stop_words=()))
-
-
-def parse_mode_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Naive Bayes quality when lines are split at every comma, and when quotes are respected."""
-    train, test = (read_texts(spark, data_dir, table) for table in ("train_lines", "test_lines"))
-    return ablations.parse_mode_ablation(train, test)
+def solver_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objective of both linear models after each iteration, to see how many are worth running."""
+    return costs.solver_convergence(train_corpus(spark, data_dir))
 
 
 def naive_bayes_joined_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well naive Bayes finds toxic documents, whose labels lie in a table of their own.
-
-    Long texts saturate probabilities, so rows are ranked by log-odds to six decimals.
-    """
+    """How well naive Bayes finds toxic documents, whose labels lie in a table of their own."""
     labelled = read_texts(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
     train, test = train_test_split(labelled_corpus(labelled, "doc_id", F.col("toxic")), key="id")
-    scored = classify(build_vocabulary(train), test)
-    with cached(scored.select("label", F.round("margin", 6).alias("score"))) as scores:
+    with cached(rank_by_log_odds(build_vocabulary(train), test)) as scores:
         areas = curve_areas(scores).first()
     rows = ((NAIVE_BAYES, TERM_COUNTS, metric, areas[metric]) for metric in METRICS)
     return frame_from_rows(spark, "model string, feature string, metric string, values double", rows)
+
+
+def _single_experiment(spark: SparkSession, data_dir: str, model: str, feature: str) -> DataFrame:
+    outcomes = comparison.run_experiments(*corpora(spark, data_dir), [comparison.Experiment(model, feature)])
+    return comparison.report(spark, outcomes)

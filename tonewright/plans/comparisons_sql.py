@@ -1,75 +1,22 @@
 """The naive Bayes experiments in DuckDB's SQL, without their run times."""
 
-from tonewright.operators.ablations import STOP_LISTS
-from tonewright.plans.fragments_sql import (
-    CORPORA,
-    areas,
-    corpus,
-    idf,
-    naive_bayes_scores,
-    quoted_field,
-    slot,
-    terms,
-    vocabulary,
-)
+from tonewright.plans.fragments_sql import CORPORA, Model, experiment, keyed_sides, terms
 
 
-def _experiment(hashed: bool = False, width: int = 20_000, score: str = "score") -> str:
-    """One row for a model fitted on ``train`` and measured on ``test``."""
-    feature = "TFIDF" if hashed else "Term Frequencies"
-    features = f"({idf('train', width)}) WHERE doc_freq >= 5" if hashed else f"({vocabulary('train', width)})"
-    scores = f"""
-        SELECT '{feature}' AS feature, label, {score} AS score
-        FROM ({naive_bayes_scores("train", "test", hashed, width)})"""
-    return f"""
-        SELECT feature, {width} AS width, (SELECT count(*) FROM {features})::INT AS n_features,
-               (SELECT count(*) FROM train) AS n_train, n_rows AS n_test, pr, auc
-        FROM ({areas(scores, "feature")})"""
-
-
-def _report(experiment: str) -> str:
+def _report(measured: str) -> str:
     return f"""
         SELECT 'Naive Bayes' AS model, feature, unnest(['pr', 'auc']) AS metric, unnest([pr, auc]) AS "values"
-        FROM ({experiment})"""
-
-
-def _parsed(table: str, mode: str) -> str:
-    label, text = (
-        quoted_field("line", position) if mode == "csv" else f"string_split(line, ',')[{position + 1}]"
-        for position in (0, 2)
-    )
-    return corpus(f"(SELECT line_id AS review_id, 0 AS product_id, {label} AS label, {text} AS text FROM {table})")
-
-
-TERM_COUNT_AREAS_SQL = f"WITH {CORPORA} {_report(_experiment())}"
-
-TFIDF_AREAS_SQL = f"WITH {CORPORA} {_report(_experiment(hashed=True))}"
+        FROM ({measured})"""
 
-AREAS_BY_WIDTH_SQL = f"WITH {CORPORA}" + " UNION ALL ".join(
-    f"SELECT feature, width, n_features, pr, auc FROM ({_experiment(hashed, width)})"
-    for hashed in (False, True)
-    for width in (200, 2_000, 20_000, 200_000)
-)
 
-AREAS_BY_STOP_LIST_SQL = " UNION ALL ".join(
-    f"""(
-        WITH train AS ({corpus("train_reviews", stops)}), test AS ({corpus("test_reviews", stops)})
-        SELECT '{name}' AS stop_list, n_features AS vocab_size, pr, auc FROM ({_experiment()}))"""
-    for name, stops in STOP_LISTS.items()
-)
+TERM_COUNT_AREAS_SQL = f"WITH {CORPORA} {_report(experiment())}"
 
-AREAS_BY_PARSE_MODE_SQL = " UNION ALL ".join(
-    f"""(
-        WITH train AS ({_parsed("train_lines", mode)}), test AS ({_parsed("test_lines", mode)})
-        SELECT '{mode}' AS mode, n_train, n_test, n_features AS vocab_size, pr, auc FROM ({_experiment()}))"""
-    for mode in ("split", "csv")
-)
+TFIDF_AREAS_SQL = f"WITH {CORPORA} {_report(experiment(Model(hashed=True)))}"
 
 TOXICITY_AREAS_SQL = f"""
     WITH labelled AS (
         SELECT doc_id AS review_id, toxic::DOUBLE AS label, {terms("text")} AS terms
         FROM documents JOIN labels USING (doc_id) WHERE text IS NOT NULL AND toxic IN (0, 1)),
-    train AS (SELECT * FROM labelled WHERE {slot("review_id")} < 7000),
-    test AS (SELECT * FROM labelled WHERE {slot("review_id")} >= 7000)
-    {_report(_experiment(score="round(log_odds, 6)"))}
+    {keyed_sides("labelled")}
+    {_report(experiment(score="round(log_odds, 6)"))}
 """

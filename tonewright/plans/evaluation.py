@@ -1,15 +1,16 @@
-"""Evaluating and reporting the logged runs, and one classifier product by product."""
+"""Evaluating and reporting the logged runs, and one classifier slice by slice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewright.operators import binned, curves, decisions, run_log
-from tonewright.operators.naive_bayes import classify
-from tonewright.operators.vocabulary import build_vocabulary
+from tonewright.frames import stack
+from tonewright.operators.evaluation import binned, calibration, curves, decisions, run_log
+from tonewright.operators.features.vocabulary import build_vocabulary
+from tonewright.operators.models.catalog import SVM
+from tonewright.operators.models.naive_bayes import rank_by_log_odds
 from tonewright.plans.inputs import corpora, in_batches, logged_runs, logged_scores
-from tonewright.runtime import checkpointed, stack
 from tonewright.sources import reports
-from tonewright.sources.files import new_work_folder
+from tonewright.sources.scratch import checkpointed, new_work_folder
 
 RUN = ("run_id",)
 
@@ -44,6 +45,12 @@ def binned_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     return binned.binned_areas(logged_scores(spark, data_dir), RUN).drop("n_good")
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run that gives probabilities and each tenth of their range, how often they came true."""
+    runs = logged_runs(spark, data_dir).where(F.col("model") != SVM).select("run_id", "model", "feature")
+    return runs.join(calibration.calibration_bins(logged_scores(spark, data_dir), RUN), "run_id")
+
+
 def confusion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's right and wrong predictions at its model's default threshold."""
     return decisions.confusion_metrics(logged_runs(spark, data_dir), logged_scores(spark, data_dir))
@@ -83,13 +90,17 @@ def results_upsert(spark: SparkSession, data_dir: str, batches: int = 2) -> Data
 
 
 def auc_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The naive Bayes ROC area of each product in either corpus; null where a class is missing.
-
-    Rows are ranked by log-odds to six decimals, which unlike probabilities do not saturate.
-    """
+    """The naive Bayes ROC area of each product in either corpus; null where a class is missing."""
     train, test = corpora(spark, data_dir)
     reviews = stack("side", train=train, test=test).where(F.isnotnull("product_id"))
-    scored = classify(build_vocabulary(train), reviews)
-    scores = checkpointed(scored.select("side", "product_id", "label", F.round("margin", 6).alias("score")))
-    has_both = F.col("n_good").between(1, F.col("n_rows") - 1)
-    return curves.area_under_roc(scores, ["side", "product_id"]).withColumn("auc", F.when(has_both, F.col("auc")))
+    by = ["side", "product_id"]
+    return curves.roc_by_slice(checkpointed(rank_by_log_odds(build_vocabulary(train), reviews, by)), by)
+
+
+def auc_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive Bayes ROC area of the test reviews with 0, 1, 2 to 3, 4 to 7 terms, and so on."""
+    train, test = corpora(spark, data_dir)
+    n_terms = F.size("terms")
+    reviews = test.withColumn("min_terms", F.least(n_terms, F.pow(2, F.length(F.bin(n_terms)) - 1).cast("int")))
+    by = ["min_terms"]
+    return curves.roc_by_slice(checkpointed(rank_by_log_odds(build_vocabulary(train), reviews, by)), by)

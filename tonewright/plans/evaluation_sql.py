@@ -37,6 +37,13 @@ BEST_THRESHOLDS_SQL = f"""
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, score DESC) = 1
 """
 
+CALIBRATION_BINS_SQL = f"""
+    SELECT run_id, model, feature, least(floor(score * 10), 9)::INT AS bin, count(*) AS n_rows,
+           avg(score) AS mean_score, avg(label) AS good_share, avg(score - label) AS gap,
+           avg(pow(score - label, 2)) AS brier
+    FROM ({_PREDICTIONS}) WHERE model <> 'LinearSVM' AND score BETWEEN 0 AND 1 GROUP BY ALL
+"""
+
 CONFUSION_METRICS_SQL = f"""
     SELECT run_id, model, feature,
            count(*) FILTER (predicted_good AND label = 1) AS tp,
@@ -97,3 +104,11 @@ PRODUCT_AREAS_SQL = f"""
     SELECT side, product_id, n_rows, n_good, if(n_good IN (0, n_rows), NULL, auc) AS auc
     FROM ({areas("FROM scored", "side, product_id")})
 """
+
+LENGTH_AREAS_SQL = f"""
+    WITH {CORPORA},
+    measured AS (SELECT *, if(terms = [], 0, pow(2, floor(log2(len(terms)))))::INT AS min_terms FROM test),
+    scored AS (SELECT min_terms, label, round(log_odds, 6) AS score FROM ({naive_bayes_scores("train", "measured")}))
+    SELECT min_terms, n_rows, n_good, if(n_good IN (0, n_rows), NULL, auc) AS auc
+    FROM ({areas("FROM scored", "min_terms")})
+"""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewright.frames import stack
 from tonewright.functions.vectors import entries
-from tonewright.operators import hashing, term_profile, vocabulary
 from tonewright.operators.corpus import with_terms
-from tonewright.operators.counts import long_form, term_counts
+from tonewright.operators.features import hashing, profile, vocabulary
+from tonewright.operators.features.counts import long_form, term_counts
 from tonewright.plans.inputs import corpora, feed_terms, train_corpus
-from tonewright.runtime import stack
 from tonewright.sources.tables import read_texts
 
 COVERAGE_SIZES = (100, 1_000, 5_000, 20_000)
@@ -58,7 +58,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which training terms stand behind each bucket, and how much they collide."""
-    return term_profile.hash_collisions(train_corpus(spark, data_dir))
+    return profile.hash_collisions(train_corpus(spark, data_dir))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,19 +67,19 @@ def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = vocabulary.Vocabulary.from_counts(term_counts(train), max(COVERAGE_SIZES))
     return stack(
         "side",
-        train=term_profile.vocabulary_coverage(learned, train, COVERAGE_SIZES),
-        test=term_profile.vocabulary_coverage(learned, test, COVERAGE_SIZES),
+        train=profile.vocabulary_coverage(learned, train, COVERAGE_SIZES),
+        test=profile.vocabulary_coverage(learned, test, COVERAGE_SIZES),
     ).select("max_size", "side", "vocab_size", "occurrences", "known", "coverage", "empty_docs")
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20,000 most frequent training terms from sketches, without counting the long tail."""
-    return term_profile.approx_vocabulary(train_corpus(spark, data_dir))
+    return profile.approx_vocabulary(train_corpus(spark, data_dir))
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different terms the training reviews, the test reviews and both hold."""
-    return term_profile.approx_distinct_terms(*corpora(spark, data_dir))
+    return profile.approx_distinct_terms(*corpora(spark, data_dir))
 
 
 def _labelled_values(train: DataFrame, test: DataFrame) -> DataFrame:

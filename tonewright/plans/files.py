@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewright.frames import stack
 from tonewright.operators.corpus import add_row_id, labelled_corpus, prepare_corpus
-from tonewright.operators.experiments import compare_models
-from tonewright.runtime import spread, stack
-from tonewright.sources.files import require_absent, scratch_folder
+from tonewright.operators.experiments.comparison import compare_models
+from tonewright.runtime import spread
+from tonewright.sources.files import require_absent
 from tonewright.sources.reports import read_results, write_results
+from tonewright.sources.scratch import scratch_folder
 from tonewright.sources.text_files import read_lines
 
 logger = logging.getLogger(__name__)

@@ -4,6 +4,7 @@ They spell each definition out in the plainest way, with no regard for scale.
 """
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from tonewright.functions.text import STOP_WORDS
 
@@ -11,6 +12,18 @@ _NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 _FIELD = '(?:"(?:[^"]|"")*"|[^,"]*)'
 
 
+class Model(NamedTuple):
+    """The settings of a naive Bayes model: on term counts, or on TF-IDF if ``hashed``."""
+
+    hashed: bool = False
+    width: int = 20_000
+    min_doc_freq: int = 5
+    smoothing: float = 1.0
+
+
+_STANDARD = Model()
+
+
 def encoded_label(raw: str) -> str:
     """A raw label as a number minus 1, or null."""
     number = f"""regexp_extract(replace({raw}, '"', ''), '^[[:space:]]*({_NUMBER})[[:space:]]*$', 1)"""
@@ -48,6 +61,13 @@ def slot(key: str) -> str:
     return f"(('0x' || md5('2018:' || {key})[:8])::BIGINT % 10000)::INT"
 
 
+def keyed_sides(rows: str) -> str:
+    """The tables ``train`` and ``test`` of a WITH clause: the keyed 70/30 split of ``rows``."""
+    return f"""
+        train AS (SELECT * FROM {rows} WHERE {slot("review_id")} < 7000),
+        test AS (SELECT * FROM {rows} WHERE {slot("review_id")} >= 7000)"""
+
+
 def corpus(table: str, stop_words: Collection[str] = STOP_WORDS) -> str:
     """``review_id``, ``product_id``, ``label`` and ``terms`` of a table's usable reviews."""
     label = encoded_label("label")
@@ -68,12 +88,12 @@ def bag(rows: str) -> str:
         FROM (SELECT * EXCLUDE (terms), unnest(terms) AS term FROM {rows}) GROUP BY ALL"""
 
 
-def vocabulary(train: str, size: int = 20_000) -> str:
+def vocabulary(train: str, model: Model = _STANDARD) -> str:
     """``idx``, ``term``, ``term_count`` and ``doc_freq`` of the vocabulary."""
     return f"""
         SELECT (row_number() OVER (ORDER BY sum(n) DESC, term) - 1)::INT AS idx,
                term, sum(n)::BIGINT AS term_count, count(*) AS doc_freq
-        FROM ({bag(train)}) GROUP BY term HAVING count(*) >= 5 QUALIFY idx < {size}"""
+        FROM ({bag(train)}) GROUP BY term HAVING count(*) >= {model.min_doc_freq} QUALIFY idx < {model.width}"""
 
 
 def buckets(rows: str, width: int = 20_000) -> str:
@@ -108,44 +128,47 @@ def hashed_bag(rows: str, width: int = 20_000) -> str:
         FROM ({bag(rows)}) JOIN ({buckets(rows, width)}) USING (term) GROUP BY ALL"""
 
 
-def idf(train: str, width: int = 20_000) -> str:
+def idf(train: str, model: Model = _STANDARD) -> str:
     """``idx``, ``doc_freq``, ``n_docs`` and ``idf`` of every bucket."""
     return f"""
         SELECT idx::INT AS idx, count(n) AS doc_freq, any_value(n_docs) AS n_docs,
-               if(count(n) >= 5, ln((any_value(n_docs) + 1) / (count(n) + 1)), 0) AS idf
-        FROM (SELECT range AS idx, (SELECT count(*) FROM {train}) AS n_docs FROM range({width}))
-        LEFT JOIN ({hashed_bag(train, width)}) USING (idx) GROUP BY ALL"""
+               if(count(n) >= {model.min_doc_freq}, ln((any_value(n_docs) + 1) / (count(n) + 1)), 0) AS idf
+        FROM (SELECT range AS idx, (SELECT count(*) FROM {train}) AS n_docs FROM range({model.width}))
+        LEFT JOIN ({hashed_bag(train, model.width)}) USING (idx) GROUP BY ALL"""
 
 
-def naive_bayes(train: str, hashed: bool = False, width: int = 20_000) -> str:
+def naive_bayes(train: str, model: Model = _STANDARD) -> str:
     """One row per ``label`` and feature (``term``, or ``idx`` if hashed), with its ``unit`` weight."""
-    key, counts = ("idx", hashed_bag(train, width)) if hashed else ("term", bag(train))
-    features = f"idf AS unit FROM ({idf(train, width)})" if hashed else f"1 AS unit FROM ({vocabulary(train, width)})"
+    if model.hashed:
+        key, counts, features = "idx", hashed_bag(train, model.width), f"idf AS unit FROM ({idf(train, model)})"
+    else:
+        key, counts, features = "term", bag(train), f"1 AS unit FROM ({vocabulary(train, model)})"
+    smoothed, class_size = (f"({value} + {model.smoothing}::DOUBLE)" for value in ("feature_sum", "count(*)"))
     return f"""
-        SELECT *, ln((feature_sum + 1) / sum(feature_sum + 1) OVER (PARTITION BY label)) AS log_likelihood
+        SELECT *, ln({smoothed} / sum({smoothed}) OVER (PARTITION BY label)) AS log_likelihood
         FROM (
             SELECT label, {key}, unit, unit * coalesce(sum(n), 0) AS feature_sum
             FROM (SELECT unnest([0, 1]::DOUBLE[]) AS label, {key}, {features})
             LEFT JOIN ({counts}) USING (label, {key}) GROUP BY label, {key}, unit)
         JOIN (
-            SELECT label, ln((count(*) + 1) / (sum(count(*)) OVER () + 2)) AS log_prior
+            SELECT label, ln({class_size} / sum({class_size}) OVER ()) AS log_prior
             FROM {train} GROUP BY label) USING (label)"""
 
 
-def naive_bayes_scores(train: str, rows: str, hashed: bool = False, width: int = 20_000) -> str:
+def naive_bayes_scores(train: str, rows: str, model: Model = _STANDARD) -> str:
     """``rows`` with their ``log_odds`` and, as ``score``, their probability of good."""
-    key, counts = ("idx", hashed_bag(rows, width)) if hashed else ("term", bag(rows))
+    key, counts = ("idx", hashed_bag(rows, model.width)) if model.hashed else ("term", bag(rows))
     return f"""
         WITH ratios AS (
             SELECT {key}, sum((2 * label - 1) * log_likelihood) * any_value(unit) AS ratio,
                    sum((2 * label - 1) * log_prior) AS prior
-            FROM ({naive_bayes(train, hashed, width)}) GROUP BY {key}),
+            FROM ({naive_bayes(train, model)}) GROUP BY {key}),
         evidence AS (
             SELECT review_id, sum(n * ratio ORDER BY {key}) AS total
             FROM ({counts}) JOIN ratios USING ({key}) GROUP BY review_id)
-        SELECT * EXCLUDE (terms, total), 1 / (1 + exp(-round(log_odds, 12))) AS score
+        SELECT * EXCLUDE (terms, total), 1 / (1 + exp(-log_odds)) AS score
         FROM (
-            SELECT *, coalesce(total, 0) + (SELECT any_value(prior) FROM ratios) AS log_odds
+            SELECT *, round(coalesce(total, 0) + (SELECT any_value(prior) FROM ratios), 12) AS log_odds
             FROM {rows} LEFT JOIN evidence USING (review_id))"""
 
 
@@ -175,6 +198,19 @@ def areas(scores: str, by: str) -> str:
         GROUP BY {by}, n_good, n_bad"""
 
 
+def experiment(model: Model = _STANDARD, score: str = "score") -> str:
+    """One row for a model fitted on ``train`` and measured on ``test``; no vocabulary gives null areas."""
+    feature = "TFIDF" if model.hashed else "Term Frequencies"
+    features = idf("train", model) if model.hashed else vocabulary("train", model)
+    scores = f"""
+        SELECT '{feature}' AS feature, label, {score} AS score
+        FROM ({naive_bayes_scores("train", "test", model)}) WHERE log_odds IS NOT NULL"""
+    return f"""
+        SELECT feature, (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
+               (SELECT count(*) FROM ({features}) WHERE doc_freq >= {model.min_doc_freq})::INT AS n_features, pr, auc
+        FROM (SELECT '{feature}' AS feature) LEFT JOIN ({areas(scores, "feature")}) USING (feature)"""
+
+
 CORPORA = f"""
     train AS ({corpus("train_reviews")}),
     test AS ({corpus("test_reviews")}),

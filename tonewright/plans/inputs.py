@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tonewright.functions.text import STOP_WORDS
 from tonewright.operators.corpus import delivered_terms, labelled_corpus
-from tonewright.operators.curves import usable_scores
+from tonewright.operators.evaluation.curves import usable_scores
 from tonewright.sources.tables import read_table, read_texts
 
 

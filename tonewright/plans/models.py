@@ -4,14 +4,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tonewright.operators import linear, naive_bayes
-from tonewright.operators.experiments import FOREST, Fit, training_vectors
-from tonewright.operators.model_store import ModelSet
-from tonewright.operators.verdicts import StoredNaiveBayes
-from tonewright.operators.vocabulary import build_vocabulary
+from tonewright.frames import frame_from_columns
+from tonewright.operators.features.kinds import TermCountFeatures
+from tonewright.operators.features.vocabulary import build_vocabulary
+from tonewright.operators.models import forest, linear, naive_bayes
+from tonewright.operators.models.catalog import Fit
+from tonewright.operators.models.store import ModelSet
+from tonewright.operators.models.updates import StoredNaiveBayes
 from tonewright.plans.inputs import corpora, feed_terms, in_batches, train_corpus
-from tonewright.runtime import frame_from_columns
-from tonewright.sources.files import new_work_folder
+from tonewright.sources.scratch import new_work_folder
 from tonewright.sources.tables import read_table
 
 INTERCEPT_IDX = -1
@@ -29,8 +30,9 @@ def fit_svm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of a forest of 100 shallow trees. Leaves have no ``term`` or ``threshold``."""
-    models = ModelSet.fit(train_corpus(spark, data_dir), [FOREST])
-    return models.vocabulary.with_term(models.classifiers[FOREST].to_frame(spark), "left").select(
+    with TermCountFeatures().fit_vectors(train_corpus(spark, data_dir)) as (vocabulary, vectors):
+        nodes = forest.fit_forest(vectors, vocabulary).to_frame(spark)
+    return vocabulary.with_term(nodes, "left").select(
         "tree",
         "node",
         "term",
@@ -42,9 +44,9 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that the forest splits on, ranked by their share of its fall in impurity."""
-    models = ModelSet.fit(train_corpus(spark, data_dir), [FOREST])
-    terms = models.vocabulary.with_term(models.classifiers[FOREST].importance(spark))
-    return terms.select("rank", "term", "importance", "n_splits", "n_trees")
+    with TermCountFeatures().fit_vectors(train_corpus(spark, data_dir)) as (vocabulary, vectors):
+        ranked = forest.fit_forest(vectors, vocabulary).importance(spark)
+    return vocabulary.with_term(ranked).select("rank", "term", "importance", "n_splits", "n_trees")
 
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +99,7 @@ def naive_bayes_update(spark: SparkSession, data_dir: str, batches: int = 2) ->
 
 
 def _coefficients(train: DataFrame, fit: Fit) -> DataFrame:
-    with training_vectors(train) as (vocabulary, vectors):
+    with TermCountFeatures().fit_vectors(train) as (vocabulary, vectors):
         std = linear.feature_std(vectors)
         model = fit(vectors, vocabulary)
     return frame_from_columns(

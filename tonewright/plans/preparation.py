@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tonewright.frames import stack
 from tonewright.functions import fields, labels, text
 from tonewright.operators import corpus, sampling
-from tonewright.runtime import stack
-from tonewright.sources.files import new_work_folder
+from tonewright.sources.scratch import new_work_folder
 from tonewright.sources.tables import read_table, read_texts
 
 
@@ -111,4 +111,5 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack("side", train=read_table(spark, data_dir, "train_lines"), test=read_table(spark, data_dir, "test_lines"))
+    train, test = (read_table(spark, data_dir, table) for table in ("train_lines", "test_lines"))
+    return stack("side", train=train, test=test)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewright.operators.corpus import labelled_corpus
-from tonewright.operators.experiments import LOGISTIC
-from tonewright.operators.model_store import ModelSet
-from tonewright.operators.naive_bayes import fit_naive_bayes
-from tonewright.operators.vocabulary import build_vocabulary
+from tonewright.operators.features.kinds import TermCountFeatures
+from tonewright.operators.features.vocabulary import build_vocabulary
+from tonewright.operators.models.linear import fit_logistic
+from tonewright.operators.models.naive_bayes import fit_naive_bayes
 from tonewright.plans.inputs import train_corpus
-from tonewright.sources.files import new_work_folder
+from tonewright.sources.scratch import new_work_folder
 from tonewright.sources.tables import stream_table
 from tonewright.streaming.monitoring import DailyAccuracyStream, UnknownTermsStream
 from tonewright.streaming.scoring import ProductSentimentStream, ScoreStream
@@ -40,9 +40,9 @@ def stream_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the review feed with logistic regression; returns each review's stored score."""
-    models = ModelSet.fit(train_corpus(spark, data_dir), [LOGISTIC])
-    folder = new_work_folder(spark, "score-stream")
-    job = ScoreStream(spark, folder, models.vocabulary, models.classifiers[LOGISTIC])
+    with TermCountFeatures().fit_vectors(train_corpus(spark, data_dir)) as (vocabulary, vectors):
+        model = fit_logistic(vectors, vocabulary)
+    job = ScoreStream(spark, new_work_folder(spark, "score-stream"), vocabulary, model)
     job.catch_up(stream_table(spark, data_dir, "review_feed"))
     return job.scores()
 

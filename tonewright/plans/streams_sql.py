@@ -1,6 +1,6 @@
 """What the streaming jobs hold once they have caught up, in DuckDB's SQL."""
 
-from tonewright.plans.fragments_sql import CORPORA, bag, naive_bayes, naive_bayes_scores, vocabulary
+from tonewright.plans.fragments_sql import CORPORA, Model, bag, naive_bayes, naive_bayes_scores, vocabulary
 from tonewright.plans.models_sql import LATEST_VERDICTS_SQL
 from tonewright.plans.preparation_sql import CHECKED_LINES_SQL
 
@@ -14,7 +14,7 @@ LINE_STATUS_SQL = f"""
 BUCKET_LIKELIHOODS_SQL = f"""
     WITH {CORPORA}
     SELECT label, idx, unit AS idf, feature_sum, log_likelihood, log_prior
-    FROM ({naive_bayes("train", hashed=True)})
+    FROM ({naive_bayes("train", Model(hashed=True))})
 """
 
 PRODUCT_SENTIMENT_SQL = f"""

@@ -1,48 +1,22 @@
-"""Small helpers for partitioning, caching, checkpointing and timing Spark work."""
+"""Small helpers for partitioning, caching, overlapping and timing Spark work."""
 
-import tempfile
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import reduce
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 R = TypeVar("R")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_OVERLAPPING_JOBS = 8
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data, which every executor can reach and which outlives them.
-
-    A local session that names none gets a temporary one; on a cluster that is an error.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tonewright-"))
-    return context.getCheckpointDir()
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, for a lazy result that reads it several times."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+# A task that reads fewer numbers than this takes longer to schedule than to run.
+VALUES_PER_TASK = 1_000_000
 
 
 @contextmanager
@@ -66,32 +40,17 @@ def fits_broadcast(rows: int, bytes_per_row: int) -> bool:
     return rows * bytes_per_row <= MAX_BROADCAST_BYTES
 
 
-def stack(column: str, **frames: DataFrame) -> DataFrame:
-    """The union of ``frames``, with each one's name in a new first column."""
-    named = (frame.select(F.lit(name).alias(column), "*") for name, frame in frames.items())
-    return reduce(DataFrame.unionByName, named)
-
-
-def frame_from_columns(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
-    """A small table, such as a model's parameters. Arrow carries it, so no Python worker starts."""
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.table(list(columns), names=struct.names), struct)
-
-
-def frame_from_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    """Like :func:`frame_from_columns`, for data that comes row by row."""
-    columns = [list(column) for column in zip(*rows)]
-    if not columns:
-        columns = [[] for _ in StructType.fromDDL(schema)]
-    return frame_from_columns(spark, schema, *columns)
+def leaves_cores_idle(spark: SparkSession, n_values: int) -> bool:
+    """Whether data is so small that a fit on it mostly waits for its short jobs to be scheduled."""
+    return n_values <= 2 * VALUES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
 def map_jobs(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], overlap: bool) -> list[R]:
-    """Run ``job`` for each item: one after another, or with ``overlap`` all at the same time."""
+    """Run ``job`` for each item: one after another, or with ``overlap`` several at a time."""
     items = list(items)
     if not overlap or len(items) < 2:
         return [job(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
+    with ThreadPoolExecutor(MAX_OVERLAPPING_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

@@ -1,15 +1,10 @@
 """Paths on whatever file system the Spark session can reach."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tonewright.runtime import shared_folder
-
 
-def _resolve(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
@@ -17,14 +12,14 @@ def _resolve(spark: SparkSession, path: str):
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if ``path`` exists, so that a job can refuse its output before doing the work."""
-    system, located = _resolve(spark, path)
+    system, located = hadoop_path(spark, path)
     if system.exists(located):
         raise FileExistsError(f"Output path {path} already exists")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``; none if it does not exist."""
-    system, located = _resolve(spark, folder)
+    system, located = hadoop_path(spark, folder)
     if not system.exists(located):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(located))
@@ -32,22 +27,5 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
-    system, located = _resolve(spark, path)
+    system, located = hadoop_path(spark, path)
     system.create(located, False).close()
-
-
-def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """Make a new work folder, and remove that folder when the block ends."""
-    folder = new_work_folder(spark, purpose)
-    system, located = _resolve(spark, folder)
-    system.mkdirs(located)
-    try:
-        yield folder
-    finally:
-        system.delete(located, True)

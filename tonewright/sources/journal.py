@@ -6,21 +6,28 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewright.runtime import frame_from_rows
+from tonewright.frames import frame_from_rows
 from tonewright.sources.files import create_marker, list_names
 
+_ADDS = "adds"
+_REPLACES = "replaces"
 
-class _Batch(NamedTuple):
-    key: str
+
+class _Marker(NamedTuple):
+    """The parts of a complete batch's marker file name."""
+
+    number: str
+    effect: str
     folder: str
+    quoted_key: str
 
 
 class Journal:
-    """A folder to which one job at a time appends batches of tables.
+    """A folder of tables, named and typed by ``schemas``, that one job at a time writes to.
 
     A batch is written to a folder of its own and counts once its marker file exists. Nothing is
-    renamed, overwritten or removed, so it is safe on object stores, and whatever an interrupted
-    job left behind is never read.
+    overwritten or removed, so readers are never disturbed, and whatever an interrupted job left
+    behind is never read. A batch may carry a ``key``; a second one with that key is not stored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **schemas: str) -> None:
@@ -29,36 +36,48 @@ class Journal:
         self._schemas = schemas
 
     def keys(self) -> list[str]:
-        """The names of the complete batches, oldest first."""
-        return [batch.key for batch in self._batches()]
+        """The keys of all complete batches, oldest first, replaced ones included."""
+        return [unquote(marker.quoted_key) for marker in self._markers()]
+
+    def append(self, key: str = "", **tables: DataFrame) -> None:
+        """Add rows to all tables at once."""
+        self._write(_ADDS, key, tables)
 
-    def append(self, key: str = "", **tables: DataFrame) -> bool:
-        """Store a batch, unless one named ``key`` is there already. Says whether it was stored."""
+    def replace(self, key: str = "", **tables: DataFrame) -> None:
+        """Store new contents for all tables at once. They may be computed from the old ones."""
+        self._write(_REPLACES, key, tables)
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of one table."""
+        return self._scan(table, self._live_folders())
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """All tables as of the same batch, even if another job is writing."""
+        folders = self._live_folders()
+        return {table: self._scan(table, folders) for table in self._schemas}
+
+    def _write(self, effect: str, key: str, tables: dict[str, DataFrame]) -> None:
         keys = self.keys()
         if key and key in keys:
-            return False
-        attempt = uuid.uuid4().hex
+            return
+        marker = _Marker(f"{len(keys):010d}", effect, uuid.uuid4().hex, quote(key, safe=""))
         for name in self._schemas:
-            tables[name].write.parquet(f"{self._folder}/batches/{attempt}/{name}")
-        marker = f"{len(keys):010d}-{attempt}-{quote(key, safe='')}"
-        create_marker(self._spark, f"{self._folder}/complete/{marker}")
-        return True
-
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` from all complete batches."""
-        return self._scan(table, self._batches())
+            tables[name].write.parquet(f"{self._folder}/batches/{marker.folder}/{name}")
+        create_marker(self._spark, f"{self._folder}/complete/{'-'.join(marker)}")
 
-    def latest(self) -> dict[str, DataFrame]:
-        """The tables of the newest complete batch; they are empty before the first."""
-        newest = self._batches()[-1:]
-        return {table: self._scan(table, newest) for table in self._schemas}
+    def _markers(self) -> list[_Marker]:
+        return [_Marker(*name.split("-", 3)) for name in list_names(self._spark, f"{self._folder}/complete")]
 
-    def _batches(self) -> list[_Batch]:
-        markers = (name.split("-", 2) for name in list_names(self._spark, f"{self._folder}/complete"))
-        return [_Batch(unquote(key), f"{self._folder}/batches/{attempt}") for _, attempt, key in markers]
+    def _live_folders(self) -> list[str]:
+        folders = []
+        for marker in self._markers():
+            if marker.effect == _REPLACES:
+                folders.clear()
+            folders.append(f"{self._folder}/batches/{marker.folder}")
+        return folders
 
-    def _scan(self, table: str, batches: list[_Batch]) -> DataFrame:
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
         schema = self._schemas[table]
-        if not batches:
+        if not folders:
             return frame_from_rows(self._spark, schema, [])
-        return self._spark.read.schema(schema).parquet(*(f"{batch.folder}/{table}" for batch in batches))
+        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))

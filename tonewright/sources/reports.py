@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 REPORT_SCHEMA = "model string, feature string, metric string, values double, runtimes bigint"
 REPORT_COLUMNS = ("model", "feature", "metric", "values", "runtimes")
 
+# The areas under the precision-recall curve and under the ROC curve.
+METRICS = ("pr", "auc")
+
 
 def write_results(report: DataFrame, path: str) -> None:
     """Write a report, in its own order, as a folder with one file. Fails if ``path`` exists."""

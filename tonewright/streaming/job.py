@@ -1,10 +1,11 @@
-"""What all streaming jobs share: starting, catching up, and writing each batch exactly once."""
+"""What all streaming jobs share: starting, catching up, and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tonewright.sources.journal import Journal
@@ -47,13 +48,59 @@ class StreamJob(ABC):
         """The job's query and sink."""
 
 
-def append_once(journal: Journal, batch: DataFrame, batch_id: int, **tables: DataFrame) -> None:
-    """Store the ``tables`` made from a micro-batch, unless Spark is replaying one that was stored.
+class StatefulJob(StreamJob):
+    """A streaming aggregation whose changed rows go to a journal with the tables in ``schemas``."""
 
-    A replayed batch still has to be computed, because that is what saves the query's state.
+    def __init__(self, spark: SparkSession, folder: str, **schemas: str) -> None:
+        super().__init__(spark, folder)
+        self._journal = Journal(spark, self._output, **schemas)
+
+    def compact(self) -> None:
+        """Rewrite all batches as one, so that later reads are short. Call it while the job is stopped."""
+        tables = self._journal.read_all()
+        self._journal.replace(**{name: self._merged(name, rows) for name, rows in tables.items()})
+
+    @abstractmethod
+    def _aggregate(self, *streams: DataFrame) -> DataFrame:
+        """The job's query, which runs in the update output mode."""
+
+    @abstractmethod
+    def _store(self, changed: DataFrame, key: str) -> None:
+        """Write a batch's changed rows to the journal under ``key``, computing them only once."""
+
+    def _merged(self, table: str, rows: DataFrame) -> DataFrame:
+        """Combine the rows that several batches added to ``table``."""
+        return rows
+
+    def _read(self, table: str) -> DataFrame:
+        return self._merged(table, self._journal.read(table))
+
+    def _writer(self, *streams: DataFrame) -> DataStreamWriter:
+        return self._aggregate(*streams).writeStream.outputMode("update").foreachBatch(self._store_once)
+
+    def _store_once(self, changed: DataFrame, batch_id: int) -> None:
+        key = f"batch {batch_id}"
+        if key in self._journal.keys():
+            # A replayed batch still has to be computed, because that is what saves the query's state.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._store(changed, key)
+
+
+def first_deliveries(reviews: DataFrame) -> DataFrame:
+    """Each ``review_id`` of a stream once, in the batch that first delivers it. Copies must be equal.
+
+    ``dropDuplicates`` would send every copy of a review to one task. An aggregation merges them
+    before the shuffle, and a review is new as long as it has been seen in only one batch.
     """
-    if not journal.append(f"batch {batch_id}", **tables):
-        batch.write.format("noop").mode("append").save()
+    fields = (F.first(name).alias(name) for name in reviews.columns if name != "review_id")
+    return (
+        reviews.withColumn("batch_time", F.current_timestamp())
+        .groupBy("review_id")
+        .agg(*fields, (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 @contextmanager

@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tonewright.frames import maxima_by, sums_by
 from tonewright.functions.instants import utc_date
 from tonewright.functions.labels import GOOD
 from tonewright.functions.vectors import vector_sum
 from tonewright.operators.corpus import with_terms
-from tonewright.operators.counts import FeatureSpace
-from tonewright.operators.experiments import Classifier
+from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.features.vocabulary import Vocabulary
+from tonewright.operators.models.catalog import Classifier
 from tonewright.operators.verdicts import VERDICT_TYPE, valid_verdicts
-from tonewright.operators.vocabulary import Vocabulary
-from tonewright.sources.journal import Journal
-from tonewright.streaming.job import StreamJob, append_once
+from tonewright.streaming.job import StatefulJob, first_deliveries
 from tonewright.streaming.scoring import score_reviews
 
+_JUDGED_SCHEMA = f"review_id bigint, day date, prediction double, verdict {VERDICT_TYPE}"
+_UNKNOWN_SCHEMA = "day date, n_reviews bigint, n_terms bigint, n_unknown bigint"
 
-class DailyAccuracyStream(StreamJob):
+
+class DailyAccuracyStream(StatefulJob):
     """Matches the predictions for a review feed with the verdicts of a label feed.
 
     Both feeds update one state row per review, which holds its prediction and its latest verdict.
@@ -26,18 +28,14 @@ class DailyAccuracyStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, space: FeatureSpace, classifier: Classifier) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, judged=_JUDGED_SCHEMA)
         self._model = (space, classifier)
-        judged = f"review_id bigint, day date, prediction double, verdict {VERDICT_TYPE}"
-        self._journal = Journal(spark, self._output, judged=judged)
 
     def accuracy(self) -> DataFrame:
         """One row per day with a judged review. A filter on ``day`` reaches the scan."""
         label = F.col("verdict.label")
         return (
-            self._journal.read("judged")
-            .groupBy("day", "review_id", "prediction")
-            .agg(F.max("verdict").alias("verdict"))
+            self._read("judged")
             .groupBy("day")
             .agg(
                 F.count("*").alias("n_judged"),
@@ -47,54 +45,43 @@ class DailyAccuracyStream(StreamJob):
             .withColumn("accuracy", F.col("n_correct") / F.col("n_judged"))
         )
 
-    def _writer(self, review_feed: DataFrame, label_feed: DataFrame) -> DataStreamWriter:
-        return (
-            score_reviews(review_feed.where(F.isnotnull("posted_at")), *self._model)
-            .select("review_id", utc_date("posted_at").alias("day"), "prediction")
-            .unionByName(valid_verdicts(label_feed), allowMissingColumns=True)
-            .groupBy("review_id")
-            .agg(*(F.max(name).alias(name) for name in ("day", "prediction", "verdict")))
-            .writeStream.outputMode("update")
-            .foreachBatch(self._publish)
-        )
+    def _aggregate(self, review_feed: DataFrame, label_feed: DataFrame) -> DataFrame:
+        scored = score_reviews(review_feed.where(F.isnotnull("posted_at")), *self._model)
+        predictions = scored.select("review_id", utc_date("posted_at").alias("day"), "prediction")
+        return maxima_by(predictions.unionByName(valid_verdicts(label_feed), allowMissingColumns=True), "review_id")
 
-    def _publish(self, touched: DataFrame, batch_id: int) -> None:
-        append_once(self._journal, touched, batch_id, judged=touched.dropna())
+    def _store(self, changed: DataFrame, key: str) -> None:
+        self._journal.append(key, judged=changed.dropna())
 
+    def _merged(self, table: str, rows: DataFrame) -> DataFrame:
+        return maxima_by(rows, "review_id", "day")
 
-class UnknownTermsStream(StreamJob):
-    """Counts how much of a review feed's text falls outside a vocabulary."""
 
-    _COUNTS = ("n_reviews", "n_terms", "n_unknown")
+class UnknownTermsStream(StatefulJob):
+    """Counts how much of a review feed's text falls outside a vocabulary."""
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, counts=_UNKNOWN_SCHEMA)
         self._vocabulary = vocabulary
-        counts = "day date, n_reviews bigint, n_terms bigint, n_unknown bigint"
-        self._journal = Journal(spark, self._output, counts=counts)
 
     def unknown_shares(self) -> DataFrame:
         """One row per day: the sum of what each batch added, and the share of unknown terms."""
-        days = self._sum_by_day(self._journal.read("counts"))
-        return days.withColumn("unknown_share", F.try_divide("n_unknown", "n_terms"))
+        return self._read("counts").withColumn("unknown_share", F.try_divide("n_unknown", "n_terms"))
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        reviews = with_terms(feed.where(F.isnotnull("posted_at")))
-        return (
-            self._vocabulary.transform(reviews)
-            .select(
+    def _aggregate(self, feed: DataFrame) -> DataFrame:
+        vectors = self._vocabulary.transform(with_terms(feed.where(F.isnotnull("posted_at"))))
+        return first_deliveries(
+            vectors.select(
                 "review_id",
                 utc_date("posted_at").alias("day"),
                 F.size("terms").alias("n_terms"),
                 (F.size("terms") - vector_sum("features")).cast("int").alias("n_unknown"),
             )
-            .dropDuplicates(["review_id"])
-            .writeStream.foreachBatch(self._publish)
         )
 
-    def _publish(self, reviews: DataFrame, batch_id: int) -> None:
-        counts = self._sum_by_day(reviews.withColumn("n_reviews", F.lit(1)))
-        append_once(self._journal, reviews, batch_id, counts=counts)
+    def _store(self, changed: DataFrame, key: str) -> None:
+        reviews = changed.select("day", F.lit(1).alias("n_reviews"), "n_terms", "n_unknown")
+        self._journal.append(key, counts=sums_by(reviews, "day"))
 
-    def _sum_by_day(self, df: DataFrame) -> DataFrame:
-        return df.groupBy("day").agg(*(F.sum(name).alias(name) for name in self._COUNTS))
+    def _merged(self, table: str, rows: DataFrame) -> DataFrame:
+        return sums_by(rows, "day")

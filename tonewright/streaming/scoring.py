@@ -1,56 +1,55 @@
 """Scoring a feed of reviews with a classifier that was trained before.
 
 Reviews are scored where they are read, and repeated deliveries are dropped afterwards, so it is
-scores rather than texts that are shuffled.
+scores rather than texts that are shuffled and kept as state.
 """
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from tonewright.frames import sums_by
 from tonewright.functions.instants import seconds_between, utc_date
 from tonewright.functions.labels import GOOD
 from tonewright.operators.corpus import with_terms
-from tonewright.operators.counts import FeatureSpace
-from tonewright.operators.experiments import Classifier
+from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.models.catalog import Classifier
 from tonewright.runtime import cached
-from tonewright.sources.journal import Journal
-from tonewright.streaming.job import StreamJob, append_once
+from tonewright.streaming.job import StatefulJob, first_deliveries
 
 MAX_DELAY = timedelta(hours=48)
 
+_SCORES_SCHEMA = "review_id bigint, product_id bigint, score double, prediction double"
+_COUNTS_SCHEMA = "product_id bigint, day date, n_reviews bigint, n_good bigint"
+_LATE_SCHEMA = "review_id bigint, product_id bigint, posted_at timestamp, received_at timestamp, prediction double"
+
 
 def score_reviews(feed: DataFrame, space: FeatureSpace, classifier: Classifier) -> DataFrame:
     """Add ``score`` and ``prediction`` to the rows that have a ``text``."""
     return classifier.transform(space.transform(with_terms(feed)))
 
 
-class ScoreStream(StreamJob):
+class ScoreStream(StatefulJob):
     """Appends each review's score to a table once, however late or often the review arrives."""
 
-    _SCHEMA = "review_id bigint, product_id bigint, score double, prediction double"
-
     def __init__(self, spark: SparkSession, folder: str, space: FeatureSpace, classifier: Classifier) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, scores=_SCORES_SCHEMA)
         self._model = (space, classifier)
 
     def scores(self) -> DataFrame:
         """One row per review so far."""
-        return self._spark.read.schema(self._SCHEMA).parquet(self._output)
+        return self._read("scores")
+
+    def _aggregate(self, feed: DataFrame) -> DataFrame:
+        scored = score_reviews(feed, *self._model)
+        return first_deliveries(scored.select("review_id", "product_id", "score", "prediction"))
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
-        return (
-            score_reviews(feed, *self._model)
-            .select("review_id", "product_id", "score", "prediction")
-            .dropDuplicates(["review_id"])
-            .writeStream.format("parquet")
-            .option("path", self._output)
-        )
+    def _store(self, changed: DataFrame, key: str) -> None:
+        self._journal.append(key, scores=changed)
 
 
-class ProductSentimentStream(StreamJob):
+class ProductSentimentStream(StatefulJob):
     """Counts reviews, and those predicted good, per product and UTC day of posting.
 
     A review is late if it was received more than ``max_delay`` after it was posted. Unlike a
@@ -65,41 +64,31 @@ class ProductSentimentStream(StreamJob):
         classifier: Classifier,
         max_delay: timedelta = MAX_DELAY,
     ) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, counts=_COUNTS_SCHEMA, late=_LATE_SCHEMA)
         self._model = (space, classifier)
         self._max_delay = max_delay
-        self._journal = Journal(
-            spark,
-            self._output,
-            counts="product_id bigint, day date, n_reviews bigint, n_good bigint",
-            late="review_id bigint, product_id bigint, posted_at timestamp, received_at timestamp, "
-            "prediction double, text string",
-        )
 
     def counts(self) -> DataFrame:
         """One row per product and day: the sum of what each batch added."""
-        sums = (F.sum(name).alias(name) for name in ("n_reviews", "n_good"))
-        return self._journal.read("counts").groupBy("product_id", "day").agg(*sums)
+        return self._read("counts")
 
     def late_reviews(self) -> DataFrame:
-        """The reviews that were set aside, each once."""
-        return self._journal.read("late")
+        """The reviews that were set aside, each once, with all that is needed to count them later."""
+        return self._read("late")
 
-    def _writer(self, feed: DataFrame) -> DataStreamWriter:
+    def _aggregate(self, feed: DataFrame) -> DataFrame:
+        scored = score_reviews(feed.dropna(subset=["product_id", "posted_at"]), *self._model)
+        return first_deliveries(scored.select("review_id", "product_id", "posted_at", "received_at", "prediction"))
+
+    def _store(self, changed: DataFrame, key: str) -> None:
         late = seconds_between("posted_at", "received_at") > self._max_delay.total_seconds()
-        return (
-            score_reviews(feed.dropna(subset=["product_id", "posted_at"]), *self._model)
-            .withColumn("text", F.when(late, F.col("text")))
-            .select("review_id", "product_id", "posted_at", "received_at", "prediction", "text", late.alias("late"))
-            .dropDuplicates(["review_id"])
-            .writeStream.foreachBatch(self._publish)
-        )
-
-    def _publish(self, reviews: DataFrame, batch_id: int) -> None:
-        with cached(reviews):
+        with cached(changed) as reviews:
             counts = (
-                reviews.where(~F.col("late"))
+                reviews.where(~late)
                 .groupBy("product_id", utc_date("posted_at").alias("day"))
                 .agg(F.count("*").alias("n_reviews"), F.count_if(F.col("prediction") == GOOD).alias("n_good"))
             )
-            append_once(self._journal, reviews, batch_id, counts=counts, late=reviews.where("late").drop("late"))
+            self._journal.append(key, counts=counts, late=reviews.where(late))
+
+    def _merged(self, table: str, rows: DataFrame) -> DataFrame:
+        return sums_by(rows, "product_id", "day") if table == "counts" else rows

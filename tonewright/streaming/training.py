@@ -1,23 +1,23 @@
 """Preparing labelled texts and learning from them as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tonewright.frames import maxima_by
 from tonewright.operators.corpus import StoredLines, clean_lines
-from tonewright.operators.counts import (
+from tonewright.operators.features.counts import (
     BUCKET_COUNTS_SCHEMA,
-    COUNT_COLUMNS,
     MIN_DOC_FREQ,
     TERM_COUNTS_SCHEMA,
     WIDTH,
     bucket_counts,
     term_counts,
 )
-from tonewright.operators.hashing import HashedIdf, hashing_tf
-from tonewright.operators.vocabulary import Vocabulary, leading_terms
-from tonewright.sources.journal import Journal
-from tonewright.streaming.job import StreamJob, append_once
+from tonewright.operators.features.hashing import HashedIdf, hashing_tf
+from tonewright.operators.features.vocabulary import Vocabulary, leading_terms
+from tonewright.streaming.job import StatefulJob, StreamJob
+
+_LINES_SCHEMA = "line_id bigint, line string, label double, text string, status string"
 
 
 class CorpusStream(StreamJob):
@@ -26,70 +26,58 @@ class CorpusStream(StreamJob):
     They are partitions of one file sink, so a batch reaches both or neither.
     """
 
-    _SCHEMA = "line_id bigint, line string, label double, text string, status string"
-
     def __init__(self, spark: SparkSession, folder: str, mode: str = "split") -> None:
         super().__init__(spark, folder)
         self._mode = mode
 
     def stored(self) -> StoredLines:
         """All lines taken in so far."""
-        return StoredLines(self._spark.read.schema(self._SCHEMA).parquet(self._output))
+        return StoredLines(self._spark.read.schema(_LINES_SCHEMA).parquet(self._output))
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         cleaned = clean_lines(lines.select("line_id", "line"), self._mode)
         return cleaned.writeStream.format("parquet").partitionBy("status").option("path", self._output)
 
 
-class VocabularyStream(StreamJob):
+class VocabularyStream(StatefulJob):
     """Keeps the vocabulary of a streamed corpus current.
 
     Spark's state holds the counts of all terms. Counts only grow, so the new vocabulary lies within
     the old one and the terms that a batch touched, and no batch has to read the whole state.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ
-    ) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> None:
+        super().__init__(spark, folder, counts=TERM_COUNTS_SCHEMA)
         self._limits = (size, min_doc_freq)
-        self._journal = Journal(spark, self._output, counts=TERM_COUNTS_SCHEMA)
 
     def vocabulary(self) -> Vocabulary:
         """The vocabulary of all texts so far."""
-        return Vocabulary.from_counts(self._journal.latest()["counts"], *self._limits)
+        return Vocabulary.from_counts(self._read("counts"), *self._limits)
 
-    def _writer(self, corpus: DataFrame) -> DataStreamWriter:
-        return term_counts(corpus).writeStream.outputMode("update").foreachBatch(self._publish)
+    def _aggregate(self, corpus: DataFrame) -> DataFrame:
+        return term_counts(corpus)
 
-    def _publish(self, touched: DataFrame, batch_id: int) -> None:
-        contenders = (
-            leading_terms(touched, *self._limits)
-            .unionByName(self._journal.latest()["counts"])
-            .groupBy("term")
-            .agg(*(F.max(name).alias(name) for name in COUNT_COLUMNS))
-        )
-        append_once(self._journal, touched, batch_id, counts=leading_terms(contenders, *self._limits))
+    def _store(self, changed: DataFrame, key: str) -> None:
+        contenders = maxima_by(leading_terms(changed, *self._limits).unionByName(self._read("counts")), "term")
+        self._journal.replace(key, counts=leading_terms(contenders, *self._limits))
 
 
-class HashedIdfStream(StreamJob):
+class HashedIdfStream(StatefulJob):
     """Keeps the bucket counts of a streamed corpus, from which TF-IDF and naive Bayes follow.
 
     The state holds unweighted counts, one row per bucket, because every new text changes all weights.
     """
 
     def __init__(self, spark: SparkSession, folder: str, width: int = WIDTH) -> None:
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, counts=BUCKET_COUNTS_SCHEMA)
         self._width = width
-        self._journal = Journal(spark, self._output, counts=BUCKET_COUNTS_SCHEMA)
 
     def idf(self, min_doc_freq: int = MIN_DOC_FREQ) -> HashedIdf:
         """The bucket weights and class counts of all texts so far."""
-        return HashedIdf.from_counts(self._journal.latest()["counts"].toArrow(), self._width, min_doc_freq)
+        return HashedIdf.from_counts(self._read("counts").toArrow(), self._width, min_doc_freq)
 
-    def _writer(self, corpus: DataFrame) -> DataStreamWriter:
-        counts = bucket_counts(hashing_tf(corpus, self._width), "counts")
-        return counts.writeStream.outputMode("complete").foreachBatch(self._publish)
+    def _aggregate(self, corpus: DataFrame) -> DataFrame:
+        return bucket_counts(hashing_tf(corpus, self._width), "counts")
 
-    def _publish(self, counts: DataFrame, batch_id: int) -> None:
-        append_once(self._journal, counts, batch_id, counts=counts)
+    def _store(self, changed: DataFrame, key: str) -> None:
+        self._journal.replace(key, counts=maxima_by(changed.unionByName(self._read("counts")), "idx"))
