@@ -59,18 +59,40 @@ def fit_forest(
     return Forest(growth.nodes)
 
 
+def draw_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Keep the rows whose ``id`` is in their bootstrap ``sample``, and add how many ``copies`` it holds.
+
+    That number is Poisson(1), read off a uniform 64-bit hash, so no sample is ever stored.
+    """
+    at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
+    cases = " ".join(f"WHEN draw < {int((share - 0.5) * 2**64)} THEN {copies}" for copies, share in enumerate(at_most))
+    return (
+        rows.selectExpr("*", f"xxhash64(id, sample, {seed}) AS draw")
+        .selectExpr("* EXCEPT (draw)", f"CASE {cases} ELSE {_MAX_COPIES} END AS copies")
+        .where("copies > 0")
+    )
+
+
+def draw_features(node: Node, width: int, seed: int = SEED) -> np.ndarray:
+    """The features among which ``node`` looks for its split."""
+    return np.random.default_rng([seed, *node.key]).choice(width, _features_per_node(width), replace=False)
+
+
 class _Growth:
-    """A forest while it grows: the training rows, each tree's sample and the nodes so far."""
+    """A forest while it grows: the training rows, each tree's sample and the nodes so far.
+
+    The nodes that one query splits are numbered from 0; that number is a node's ``slot``.
+    """
 
     def __init__(self, vectors: DataFrame, unit: np.ndarray, depth: int, bins: int, seed: int) -> None:
         self._spark = vectors.sparkSession
-        self._rows = vectors.selectExpr(f"xxhash64({seed}, id) AS row_seed", "int(label) AS label", "features")
+        self._rows = vectors.selectExpr("id", "int(label) AS label", "features")
         self._entries = entries("features")
         self._unit = unit
         self._path_length = depth - 1
         self._bins = bins
         self._seed = seed
-        self._features_per_node = math.ceil(math.sqrt(len(unit)))
+        self._features_per_node = _features_per_node(len(unit))
         self._samples: list[int] = []
         self.nodes: dict[tuple[int, int], Node] = {}
 
@@ -79,7 +101,7 @@ class _Growth:
         drawn = 0
         while missing := trees - len(self._samples):
             samples = F.explode(F.sequence(F.lit(drawn), F.lit(drawn + missing - 1)))
-            totals = _class_sums(self._rows.withColumn("sample", samples), "sample")
+            totals = self._class_sums(self._rows.withColumn("sample", samples), "sample")
             for sample, n_rows, n_good in sorted(totals.collect()):
                 self._add(Node(len(self._samples), ROOT, n_rows, n_good))
                 self._samples.append(sample)
@@ -102,7 +124,7 @@ class _Growth:
         self.nodes[node.key] = node
 
     def _best_splits(self, parents: Sequence[Node]) -> DataFrame:
-        """At most one row for each ``slot``, a place in ``parents``."""
+        """The best split of each of ``parents`` that has one, from a single pass over the rows."""
         paths = [self._path(parent) for parent in parents]
         positions = number_features(idx for path in paths for idx, _, _ in path)
         slots = F.broadcast(self._slots(parents, paths, positions))
@@ -110,15 +132,20 @@ class _Growth:
         reached = (
             slice_features(self._rows, positions)
             .withColumn("tested", vector_to_array(F.col("tested")))
-            .select("row_seed", "label", "tested", F.inline_outer(self._entries))
+            .select("id", "label", "tested", F.inline_outer(self._entries))
             .join(F.broadcast(self._candidates(parents)), "idx")
             .withColumn("slot", F.explode("slots"))
             .join(slots, "slot")
             .where(" AND ".join(tests) or "true")
         )
-        histogram = _class_sums(reached, "slot", "idx", _bin_of("rint(value / unit)", self._bins).alias("bin"))
+        histogram = self._class_sums(reached, "slot", "idx", _bin_of("rint(value / unit)", self._bins).alias("bin"))
         return _choose_splits(histogram, slots)
 
+    def _class_sums(self, rows: DataFrame, *by: Column | str) -> DataFrame:
+        """``total`` and ``good`` per group, counting each row as often as its ``sample`` holds it."""
+        sums = F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good")
+        return draw_copies(rows, self._seed).groupBy(*by).agg(*sums)
+
     def _path(self, node: Node) -> list[tuple[int, float, bool]]:
         """The tests that lead to ``node``, those that few rows pass first.
 
@@ -145,10 +172,8 @@ class _Growth:
 
     def _candidates(self, parents: Sequence[Node]) -> DataFrame:
         """One row per drawn feature that carries weight, with the ``slots`` that drew it."""
-        generators = (np.random.default_rng([self._seed, *parent.key]) for parent in parents)
-        width, per_node = len(self._unit), self._features_per_node
-        idx = np.concatenate([generator.choice(width, per_node, replace=False) for generator in generators])
-        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // per_node})
+        idx = np.concatenate([draw_features(parent, len(self._unit), self._seed) for parent in parents])
+        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // self._features_per_node})
         drawn = pairs.filter(self._unit[idx] > 0).group_by("idx").aggregate([("slot", "list")])
         return frame_from_columns(
             self._spark,
@@ -159,20 +184,8 @@ class _Growth:
         )
 
 
-def _class_sums(rows: DataFrame, *by: Column | str) -> DataFrame:
-    """``total`` and ``good`` per group, counting each row as often as its ``sample`` holds it.
-
-    That number is Poisson(1), read off a uniform 64-bit hash of the row and the sample.
-    """
-    at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
-    cases = " ".join(f"WHEN draw < {int((share - 0.5) * 2**64)} THEN {copies}" for copies, share in enumerate(at_most))
-    return (
-        rows.withColumn("draw", F.xxhash64("row_seed", "sample"))
-        .withColumn("copies", F.expr(f"CASE {cases} ELSE {_MAX_COPIES} END"))
-        .where("copies > 0")
-        .groupBy(*by)
-        .agg(F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good"))
-    )
+def _features_per_node(width: int) -> int:
+    return math.ceil(math.sqrt(width))
 
 
 def _choose_splits(histogram: DataFrame, slots: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from tonewright.operators.corpus import delivered_terms
 from tonewright.operators.features.counts import MIN_DOC_FREQ, TERM_COUNTS_SCHEMA, WIDTH, term_counts
 from tonewright.operators.features.vocabulary import Vocabulary
 from tonewright.operators.verdicts import VERDICT_TYPE, valid_verdicts
-from tonewright.runtime import cached, fits_broadcast
+from tonewright.runtime import fits_broadcast
 from tonewright.sources.journal import Journal
+from tonewright.sources.scratch import stored
 
 _LEDGER_SCHEMA = f"review_id bigint, recorded {VERDICT_TYPE}, counted {VERDICT_TYPE}"
 
@@ -41,13 +42,13 @@ class StoredNaiveBayes:
         ledger = self._journal.read("ledger")
         waiting = ledger.where("recorded IS DISTINCT FROM counted").selectExpr("review_id", "recorded AS verdict")
         verdicts = valid_verdicts(label_feed).unionByName(waiting)
-        with cached(maxima_by(verdicts, "review_id")) as latest:
+        with stored(maxima_by(verdicts, "review_id")) as latest:
             if fits_broadcast(latest.count(), bytes_per_row=16):
                 named = F.broadcast(latest.select("review_id"))
                 ledger, reviews = (table.join(named, "review_id", "left_semi") for table in (ledger, reviews))
             known = latest.join(maxima_by(ledger, "review_id"), "review_id", "left")
             outstanding = known.where("counted IS NULL OR verdict > counted")
-            with cached(outstanding.join(delivered_terms(reviews), "review_id", "left")) as judged:
+            with stored(outstanding.join(delivered_terms(reviews), "review_id", "left")) as judged:
                 self._merge(judged)
 
     def vocabulary(self, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:

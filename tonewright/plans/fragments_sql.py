@@ -109,16 +109,15 @@ def buckets(rows: str, width: int = 20_000) -> str:
     scrambled = times(rotate(times(block, 0xCC9E2D51), 15), 0x1B873593)
     folded = f"(({times(rotate('xor(state, block)', 13), 5)} + {0xE6546B64}) & 4294967295)::UBIGINT"
     return f"""
-        SELECT term, ((signed % {width} + {width}) % {width})::INT AS idx FROM (
-            SELECT term,
-                   list_transform(range(1, length(term) + 2, 4), lambda start: {scrambled}::UBIGINT) AS blocks,
-                   list_reduce([42::UBIGINT] || blocks[:-2], lambda state, block: {folded}) AS body,
-                   xor(xor(body, blocks[-1]), length(term)::UBIGINT) AS h1,
-                   {times("xor(h1, h1 >> 16)", 0x85EBCA6B)} AS h2,
-                   {times("xor(h2, h2 >> 13)", 0xC2B2AE35)} AS h3,
-                   xor(h3, h3 >> 16)::BIGINT AS unsigned,
-                   unsigned - (unsigned >> 31 << 32) AS signed
-            FROM (SELECT DISTINCT unnest(terms) AS term FROM {rows}))"""
+        WITH split AS (
+            SELECT term, list_transform(range(1, length(term) + 2, 4), lambda start: {scrambled}::UBIGINT) AS blocks
+            FROM (SELECT DISTINCT unnest(terms) AS term FROM {rows})),
+        body AS (SELECT *, list_reduce([42::UBIGINT] || blocks[:-2], lambda state, block: {folded}) AS h FROM split),
+        tail AS (SELECT term, xor(xor(h, blocks[-1]), length(term)::UBIGINT) AS h FROM body),
+        mixed_once AS (SELECT term, {times("xor(h, h >> 16)", 0x85EBCA6B)} AS h FROM tail),
+        mixed_twice AS (SELECT term, {times("xor(h, h >> 13)", 0xC2B2AE35)} AS h FROM mixed_once),
+        unsigned AS (SELECT term, xor(h, h >> 16)::BIGINT AS h FROM mixed_twice)
+        SELECT term, (((h - (h >> 31 << 32)) % {width} + {width}) % {width})::INT AS idx FROM unsigned"""
 
 
 def hashed_bag(rows: str, width: int = 20_000) -> str:

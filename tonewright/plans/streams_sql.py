@@ -17,6 +17,12 @@ BUCKET_LIKELIHOODS_SQL = f"""
     FROM ({naive_bayes("train", Model(hashed=True))})
 """
 
+FEED_SCORES_SQL = f"""
+    WITH {CORPORA}
+    SELECT review_id, product_id, score, (log_odds > 0)::DOUBLE AS prediction
+    FROM ({naive_bayes_scores("train", "feed")})
+"""
+
 PRODUCT_SENTIMENT_SQL = f"""
     WITH {CORPORA}
     SELECT product_id, {_DAY} AS day, count(*) AS n_reviews, count(*) FILTER (log_odds > 0) AS n_good
