@@ -1,7 +1,7 @@
 """Exact precision-recall and ROC curves, for one set of scores or for many groups at once.
 
 Every function takes rows with a ``label`` of 0 or 1 and a finite ``score``, higher meaning good.
-They are read several times, so cache or store scores that are costly to compute.
+They are read several times, so store scores that are costly to compute.
 """
 
 import math

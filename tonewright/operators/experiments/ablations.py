@@ -22,7 +22,7 @@ from tonewright.operators.features.vocabulary import Vocabulary, build_vocabular
 from tonewright.operators.models.catalog import CLASSIFIERS, NAIVE_BAYES
 from tonewright.operators.models.naive_bayes import classify, fit_naive_bayes
 from tonewright.operators.models.store import ModelSet
-from tonewright.runtime import cached
+from tonewright.sources.scratch import stored
 
 STOP_LISTS = {"full": STOP_WORDS, "keep_negations": STOP_WORDS - NEGATIONS, "none": frozenset()}
 
@@ -45,7 +45,7 @@ def feature_width_sweep(
 
 def min_doc_freq_sweep(train: DataFrame, test: DataFrame, minimums: Sequence[int] = (1, 5, 25, 125)) -> DataFrame:
     """Both areas when a term or bucket has to occur in more or in fewer training rows to carry weight."""
-    with cached(term_counts(train)) as counts:
+    with stored(term_counts(train)) as counts:
         spaces = {(TERM_COUNTS, least): Vocabulary.from_counts(counts, WIDTH, least) for least in minimums}
     idf = fit_idf(train)
     spaces |= {(TFIDF, least): replace(idf, min_doc_freq=least) for least in minimums}
@@ -124,6 +124,6 @@ def _compare_spaces(key_schema: str, spaces: Mapping[tuple, FeatureSpace], test:
 
 
 def _areas_by_model(scores: DataFrame, models: Sequence[str]) -> list[_Areas]:
-    with cached(scores):
-        areas = {row.model: (row.pr, row.auc) for row in curve_areas(scores, ["model"]).collect()}
+    with stored(scores) as written:
+        areas = {row.model: (row.pr, row.auc) for row in curve_areas(written, ["model"]).collect()}
     return [areas.get(model, (None, None)) for model in models]

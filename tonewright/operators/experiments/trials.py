@@ -11,7 +11,7 @@ from tonewright.operators.evaluation.curves import curve_areas
 from tonewright.operators.features.counts import FeatureSpace
 from tonewright.operators.features.kinds import FeatureKind, TermCountFeatures
 from tonewright.operators.models.catalog import Classifier, Fit, FromCounts
-from tonewright.runtime import Stopwatch, cached, leaves_cores_idle, map_jobs
+from tonewright.runtime import Stopwatch, leaves_cores_idle, map_jobs
 from tonewright.sources.scratch import stored
 
 
@@ -120,9 +120,8 @@ def _train_and_measure(fit: Fit, vectors: _Vectors) -> Outcome:
     watch = Stopwatch()
     classifier = fit(vectors.train, vectors.space)
     training = watch.lap()
-    with cached(classifier.transform(vectors.test).select("label", "score")) as scores:
-        n_test = scores.count()
+    with stored(classifier.transform(vectors.test).select("label", "score")) as scores:
         scoring = watch.lap()
         (areas,) = curve_areas(scores).collect()
     timings = Timings(vectors.seconds, training, scoring, watch.lap())
-    return Outcome(vectors.space, classifier, n_test, areas.pr, areas.auc, timings)
+    return Outcome(vectors.space, classifier, areas.n_rows or 0, areas.pr, areas.auc, timings)

@@ -8,14 +8,18 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tonewright.frames import frame_from_rows
+from tonewright.frames import frame_from_rows, sums_by
 from tonewright.operators.experiments.comparison import run_experiments
 from tonewright.operators.experiments.trials import Trial, run_trials
-from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.features.counts import FeatureSpace, term_counts
+from tonewright.operators.features.kinds import FittedFeatures
+from tonewright.operators.features.vocabulary import Vocabulary
 from tonewright.operators.models.catalog import CLASSIFIERS, LOGISTIC, NAIVE_BAYES
 from tonewright.operators.models.linear import LinearModel, feature_std, fit_logistic
 from tonewright.operators.sampling import slot, train_test_split
+from tonewright.sources.scratch import stored
 
 
 def holdout_validation(corpus: DataFrame) -> DataFrame:
@@ -33,16 +37,19 @@ def holdout_validation(corpus: DataFrame) -> DataFrame:
 
 
 def cross_validation(corpus: DataFrame, models: Sequence[str] = (LOGISTIC, NAIVE_BAYES), folds: int = 3) -> DataFrame:
-    """Hold out each fold once and measure ``models`` on the term counts of the others."""
-    fold_of = slot("id") % folds
-    trials = [
-        Trial(
-            corpus.where(fold_of != fold),
-            corpus.where(fold_of == fold),
-            {(model, fold): CLASSIFIERS[model] for model in models},
-        )
-        for fold in range(folds)
-    ]
+    """Hold out each fold once and measure ``models`` on the term counts of the others.
+
+    Terms are counted once, by fold; each vocabulary comes from the sum of the other folds' counts.
+    """
+    fold_of = F.col("fold")
+    corpus = corpus.withColumn("fold", slot("id") % folds)
+    trials = []
+    with stored(term_counts(corpus, by=["fold"])) as counts:
+        for fold in range(folds):
+            vocabulary = Vocabulary.from_counts(sums_by(counts.where(fold_of != fold).drop("fold"), "term"))
+            train, held_out = corpus.where(fold_of != fold), corpus.where(fold_of == fold)
+            fits = {(model, fold): CLASSIFIERS[model] for model in models}
+            trials.append(Trial(train, held_out, fits, FittedFeatures(vocabulary)))
     return frame_from_rows(
         corpus.sparkSession,
         "model string, fold int, n_train bigint, n_validation bigint, vocab_size int, pr double, auc double",

@@ -97,7 +97,9 @@ class FeatureSpace(Protocol):
         """Add the vector of each row's ``terms``."""
 
 
-def term_counts(corpus: DataFrame, bad: Column | None = None, good: Column | None = None) -> DataFrame:
+def term_counts(
+    corpus: DataFrame, by: Sequence[str] = (), bad: Column | None = None, good: Column | None = None
+) -> DataFrame:
     """``term`` and its ``COUNT_COLUMNS``, for every term and for ``EVERY_ROW_TERM``.
 
     ``bad`` and ``good`` say how often a row counts towards each class: by default once towards its
@@ -107,10 +109,12 @@ def term_counts(corpus: DataFrame, bad: Column | None = None, good: Column | Non
     each task's sums per term are shuffled and a frequent term is no hot key.
     """
     listed = corpus.select(
+        *by,
         (1 - F.col("label") if bad is None else bad).cast("int").alias("bad"),
         (F.col("label") if good is None else good).cast("int").alias("good"),
         F.array_append("terms", EVERY_ROW_TERM).alias("terms"),
     ).select(
+        *by,
         "bad",
         "good",
         F.size("terms").alias("n_terms"),
@@ -118,8 +122,8 @@ def term_counts(corpus: DataFrame, bad: Column | None = None, good: Column | Non
     )
     is_occurrence = F.col("place") < F.col("n_terms")
     return (
-        listed.select("bad", "good", "n_terms", F.posexplode_outer("listed").alias("place", "term"))
-        .groupBy("term")
+        listed.select(*by, "bad", "good", "n_terms", F.posexplode_outer("listed").alias("place", "term"))
+        .groupBy(*by, "term")
         .agg(
             F.sum(F.when(is_occurrence, F.col("bad"))).alias("bad_count"),
             F.sum(F.when(is_occurrence, F.col("good"))).alias("good_count"),

@@ -1,59 +1,71 @@
-"""The two kinds of features, as settings that can be fitted on a corpus."""
+"""The kinds of features, as settings that can be fitted on a corpus."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, bucket_counts
+from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, FeatureSpace, bucket_counts
 from tonewright.operators.features.hashing import HashedIdf, fit_idf, hashing_tf, weigh
 from tonewright.operators.features.vocabulary import Vocabulary, build_vocabulary
 from tonewright.sources.scratch import stored
 
 
+class FeatureKind(ABC):
+    """A way to get a feature space from a training corpus."""
+
+    @abstractmethod
+    def fit(self, train: DataFrame) -> FeatureSpace:
+        """Learn the space."""
+
+    @contextmanager
+    def fit_vectors(self, train: DataFrame) -> Iterator[tuple[FeatureSpace, DataFrame]]:
+        """Learn the space, and keep ``id``, ``label`` and ``features`` stored inside the block."""
+        space = self.fit(train)
+        with stored(space.transform(train).select("id", "label", "features")) as vectors:
+            yield space, vectors
+
+
 @dataclass(frozen=True)
-class TermCountFeatures:
+class TermCountFeatures(FeatureKind):
     """Counts of the ``width`` most frequent terms among those in ``min_doc_freq`` rows or more."""
 
     width: int = WIDTH
     min_doc_freq: int = MIN_DOC_FREQ
 
     def fit(self, train: DataFrame) -> Vocabulary:
-        """Learn the vocabulary."""
         return build_vocabulary(train, self.width, self.min_doc_freq)
 
-    @contextmanager
-    def fit_vectors(self, train: DataFrame) -> Iterator[tuple[Vocabulary, DataFrame]]:
-        """Learn the vocabulary, and store ``id``, ``label`` and ``features`` inside the block."""
-        vocabulary = self.fit(train)
-        with stored(vocabulary.transform(train).select("id", "label", "features")) as vectors:
-            yield vocabulary, vectors
-
 
 @dataclass(frozen=True)
-class TfIdfFeatures:
+class TfIdfFeatures(FeatureKind):
     """Weighted counts in ``width`` hash buckets. One in fewer than ``min_doc_freq`` rows weighs 0."""
 
     width: int = WIDTH
     min_doc_freq: int = MIN_DOC_FREQ
 
     def fit(self, train: DataFrame) -> HashedIdf:
-        """Learn the buckets' weights."""
         return fit_idf(train, self.width, self.min_doc_freq)
 
     @contextmanager
     def fit_vectors(self, train: DataFrame) -> Iterator[tuple[HashedIdf, DataFrame]]:
-        """Learn the weights, and store ``id``, ``label`` and ``features`` inside the block.
-
-        Hashing learns nothing, so one pass over the texts serves both the weights and the vectors.
-        """
+        """Hashing learns nothing, so one pass over the texts serves both the weights and the vectors."""
         with stored(hashing_tf(train, self.width).select("id", "label", "counts")) as hashed:
             idf = HashedIdf.from_counts(bucket_counts(hashed, "counts").toArrow(), self.width, self.min_doc_freq)
             yield idf, weigh(hashed, "counts", idf.unit, "features").drop("counts")
 
 
-FeatureKind = TermCountFeatures | TfIdfFeatures
+@dataclass(frozen=True)
+class FittedFeatures(FeatureKind):
+    """A ``space`` that was already learned from the same training rows."""
+
+    space: FeatureSpace
+
+    def fit(self, train: DataFrame) -> FeatureSpace:
+        return self.space
+
 
 # The names that reports give to the kinds of features.
 TERM_COUNTS = "Term Frequencies"

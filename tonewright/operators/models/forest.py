@@ -3,17 +3,18 @@
 MLlib's forest stores every row densely, which at 20,000 features is 80 KB for a review that holds
 some thirty terms, and it visits every candidate feature of every tree for each row. Here only the
 terms that a row holds are read. Each level of all trees is one query: join the rows' entries to the
-nodes that drew them as candidates, sum the classes per node, feature and bin, and keep each node's
-best split. Rows without the feature are whatever is left of the node's totals.
+nodes that drew them as candidates, sum the classes above each cut of each feature, and keep each
+node's best cut. The rows below a cut are whatever is left of the node's totals.
 """
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tonewright.frames import frame_from_columns, frame_from_rows
@@ -32,8 +33,16 @@ MAX_CANDIDATES = 2_000_000
 _MAX_DEPTH = 30
 _MAX_COPIES = 12
 
-# A test is a feature, a threshold, and whether the value must be above it. Every row passes this one.
-_ALWAYS = (0, math.inf, False)
+# The fall in Gini impurity, up to a factor that is fixed for the node. It is null if a side is empty.
+_GAIN = "try_divide(pow(good * n_rows - n_good * total, 2), total * (n_rows - total))"
+
+
+class _Test(NamedTuple):
+    """One step on the way to a node. Every row passes the default one."""
+
+    idx: int = 0
+    threshold: float = math.inf
+    above: bool = False
 
 
 def fit_forest(
@@ -65,11 +74,12 @@ def draw_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     That number is Poisson(1), read off a uniform 64-bit hash, so no sample is ever stored.
     """
     at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
-    cases = " ".join(f"WHEN draw < {int((share - 0.5) * 2**64)} THEN {copies}" for copies, share in enumerate(at_most))
+    limits = [int((share - 0.5) * 2**64) for share in at_most]
+    cases = " ".join(f"WHEN draw < {limit} THEN {copies}" for copies, limit in enumerate(limits))
     return (
         rows.selectExpr("*", f"xxhash64(id, sample, {seed}) AS draw")
+        .where(f"draw >= {limits[0]}")
         .selectExpr("* EXCEPT (draw)", f"CASE {cases} ELSE {_MAX_COPIES} END AS copies")
-        .where("copies > 0")
     )
 
 
@@ -87,12 +97,11 @@ class _Growth:
     def __init__(self, vectors: DataFrame, unit: np.ndarray, depth: int, bins: int, seed: int) -> None:
         self._spark = vectors.sparkSession
         self._rows = vectors.selectExpr("id", "int(label) AS label", "features")
-        self._entries = entries("features")
+        self._entries = F.inline_outer(entries("features"))
         self._unit = unit
-        self._path_length = depth - 1
+        self._steps = range(depth - 1)
         self._bins = bins
         self._seed = seed
-        self._features_per_node = _features_per_node(len(unit))
         self._samples: list[int] = []
         self.nodes: dict[tuple[int, int], Node] = {}
 
@@ -100,53 +109,58 @@ class _Growth:
         """Give each tree a sample and a root. A sample of very few rows may be empty and is redrawn."""
         drawn = 0
         while missing := trees - len(self._samples):
-            samples = F.explode(F.sequence(F.lit(drawn), F.lit(drawn + missing - 1)))
-            totals = self._class_sums(self._rows.withColumn("sample", samples), "sample")
+            samples = f"explode(sequence({drawn}, {drawn + missing - 1})) AS sample"
+            totals = _class_sums(draw_copies(self._rows.selectExpr("id", "label", samples), self._seed), "sample")
             for sample, n_rows, n_good in sorted(totals.collect()):
                 self._add(Node(len(self._samples), ROOT, n_rows, n_good))
                 self._samples.append(sample)
             drawn += missing
 
     def split_level(self, level: int) -> None:
-        """Split every node of ``level`` that holds both classes and has a split that helps."""
+        """Split every node of ``level`` that holds both classes and has a cut that helps."""
         mixed = sorted(node for node in self.nodes.values() if node.level == level and node.impurity)
-        per_query = max(MAX_CANDIDATES // self._features_per_node, 1)
+        per_query = max(MAX_CANDIDATES // _features_per_node(len(self._unit)), 1)
         for start in range(0, len(mixed), per_query):
             parents = mixed[start : start + per_query]
-            for slot, idx, lower_bin, upper_rows, upper_good in self._best_splits(parents).collect():
+            for slot, best in self._best_cuts(parents).collect():
                 parent = parents[slot]
-                threshold = (_least_count(lower_bin + 1, self._bins) - 0.5) * self._unit[idx]
-                self._add(parent._replace(idx=idx, threshold=float(threshold)))
-                self._add(Node(*parent.child(LOWER), parent.n_rows - upper_rows, parent.n_good - upper_good))
-                self._add(Node(*parent.child(UPPER), upper_rows, upper_good))
+                threshold = (_least_count(best.cut, self._bins) - 0.5) * self._unit[best.idx]
+                self._add(parent._replace(idx=best.idx, threshold=float(threshold)))
+                self._add(Node(*parent.child(LOWER), parent.n_rows - best.total, parent.n_good - best.good))
+                self._add(Node(*parent.child(UPPER), best.total, best.good))
 
     def _add(self, node: Node) -> None:
         self.nodes[node.key] = node
 
-    def _best_splits(self, parents: Sequence[Node]) -> DataFrame:
-        """The best split of each of ``parents`` that has one, from a single pass over the rows."""
+    def _best_cuts(self, parents: Sequence[Node]) -> DataFrame:
+        """The ``best`` cut of each of ``parents`` that has one, from a single pass over the rows.
+
+        Cut ``k`` lies just below bin ``k``, so a value counts towards every cut up to its bin. For
+        most that is one. Of equally good cuts the lowest wins.
+        """
         paths = [self._path(parent) for parent in parents]
-        positions = number_features(idx for path in paths for idx, _, _ in path)
+        positions = number_features(test.idx for path in paths for test in path)
         slots = F.broadcast(self._slots(parents, paths, positions))
-        tests = [f"(tested[position_{step}] > threshold_{step}) = above_{step}" for step in range(self._path_length)]
+        tests = [f"(tested[position_{step}] > threshold_{step}) = above_{step}" for step in self._steps]
         reached = (
             slice_features(self._rows, positions)
             .withColumn("tested", vector_to_array(F.col("tested")))
-            .select("id", "label", "tested", F.inline_outer(self._entries))
+            .select("id", "label", "tested", self._entries)
             .join(F.broadcast(self._candidates(parents)), "idx")
-            .withColumn("slot", F.explode("slots"))
+            .selectExpr("*", "explode(slots) AS slot")
             .join(slots, "slot")
             .where(" AND ".join(tests) or "true")
         )
-        histogram = self._class_sums(reached, "slot", "idx", _bin_of("rint(value / unit)", self._bins).alias("bin"))
-        return _choose_splits(histogram, slots)
-
-    def _class_sums(self, rows: DataFrame, *by: Column | str) -> DataFrame:
-        """``total`` and ``good`` per group, counting each row as often as its ``sample`` holds it."""
-        sums = F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good")
-        return draw_copies(rows, self._seed).groupBy(*by).agg(*sums)
+        cuts = f"explode_outer(sequence(1, {_bin_of('rint(value / unit)', self._bins)})) AS cut"
+        return (
+            _class_sums(draw_copies(reached, self._seed).selectExpr("*", cuts), "slot", "idx", "cut")
+            .join(slots, "slot")
+            .where(f"{_GAIN} > 0")
+            .groupBy("slot")
+            .agg(F.expr(f"min(struct(-{_GAIN}, idx, cut, total, good)) AS best"))
+        )
 
-    def _path(self, node: Node) -> list[tuple[int, float, bool]]:
+    def _path(self, node: Node) -> list[_Test]:
         """The tests that lead to ``node``, those that few rows pass first.
 
         Paths are padded to one length, so that every level runs the same generated code.
@@ -156,24 +170,24 @@ class _Growth:
         while number > ROOT:
             number, side = divmod(number, 2)
             parent = self.nodes[node.tree, number]
-            path.append((parent.idx, parent.threshold, side == UPPER))
-        return sorted(path, key=lambda test: not test[2]) + [_ALWAYS] * (self._path_length - len(path))
+            path.append(_Test(parent.idx, parent.threshold, side == UPPER))
+        return sorted(path, key=lambda test: not test.above) + [_Test()] * (len(self._steps) - len(path))
 
-    def _slots(self, parents: Sequence[Node], paths: list[list[tuple]], positions: dict[int, int]) -> DataFrame:
+    def _slots(self, parents: Sequence[Node], paths: list[list[_Test]], positions: dict[int, int]) -> DataFrame:
         """One row per node to split, with its sample, its totals and the way to it."""
         schema = "slot int, sample int, n_rows double, n_good double" + "".join(
-            f", position_{step} int, threshold_{step} double, above_{step} boolean" for step in range(self._path_length)
+            f", position_{step} int, threshold_{step} double, above_{step} boolean" for step in self._steps
         )
         rows = []
         for slot, (parent, path) in enumerate(zip(parents, paths)):
-            way = (field for idx, threshold, above in path for field in (positions[idx], threshold, above))
+            way = (field for test in path for field in (positions[test.idx], test.threshold, test.above))
             rows.append((slot, self._samples[parent.tree], parent.n_rows, parent.n_good, *way))
         return frame_from_rows(self._spark, schema, rows)
 
     def _candidates(self, parents: Sequence[Node]) -> DataFrame:
         """One row per drawn feature that carries weight, with the ``slots`` that drew it."""
         idx = np.concatenate([draw_features(parent, len(self._unit), self._seed) for parent in parents])
-        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // self._features_per_node})
+        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // _features_per_node(len(self._unit))})
         drawn = pairs.filter(self._unit[idx] > 0).group_by("idx").aggregate([("slot", "list")])
         return frame_from_columns(
             self._spark,
@@ -188,37 +202,15 @@ def _features_per_node(width: int) -> int:
     return math.ceil(math.sqrt(width))
 
 
-def _choose_splits(histogram: DataFrame, slots: DataFrame) -> DataFrame:
-    """For each node, the cut between two bins of a feature that lowers Gini impurity most, if any does.
-
-    ``gain`` is that fall, up to a factor that is fixed for the node; it is null if a side is empty.
-    """
-    falling = "OVER (PARTITION BY slot, idx ORDER BY bin DESC)"
-    gain = "try_divide(pow(upper_good * n_rows - n_good * upper_rows, 2), upper_rows * (n_rows - upper_rows))"
-    return (
-        histogram.repartition("slot")
-        .selectExpr(
-            "slot",
-            "idx",
-            f"lead(bin, 1, 0) {falling} AS lower_bin",
-            f"sum(total) {falling} AS upper_rows",
-            f"sum(good) {falling} AS upper_good",
-        )
-        .join(slots, "slot")
-        .withColumn("gain", F.expr(gain))
-        .where("gain > 0")
-        .groupBy("slot")
-        .agg(F.expr("max(struct(gain, idx, lower_bin, upper_rows, upper_good)) AS best"))
-        .select("slot", "best.*")
-        .drop("gain")
-    )
+def _class_sums(sampled: DataFrame, *by: str) -> DataFrame:
+    return sampled.groupBy(*by).agg(F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good"))
 
 
-def _bin_of(count: str, bins: int) -> Column:
+def _bin_of(count: str, bins: int) -> str:
     """Half the bins hold one count each; each further bin is twice as wide as the one before."""
     single = bins // 2
     doubling = f"{single} + floor(log2(({count} + 0.5) / {single}))"
-    return F.expr(f"int(least(if({count} <= {single}, {count}, {doubling}), {bins - 1}))")
+    return f"int(least(if({count} <= {single}, {count}, {doubling}), {bins - 1}))"
 
 
 def _least_count(bin_number: int, bins: int) -> int:

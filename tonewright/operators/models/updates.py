@@ -72,6 +72,6 @@ class StoredNaiveBayes:
         moved = judged.where(has_text & ~label.eqNullSafe(old_label))
         news = judged.where(has_text | ~verdict.eqNullSafe(F.col("recorded")))
         self._journal.append(
-            counts=term_counts(moved, change(BAD), change(GOOD)),
+            counts=term_counts(moved, bad=change(BAD), good=change(GOOD)),
             ledger=news.select("review_id", verdict.alias("recorded"), F.when(has_text, verdict).alias("counted")),
         )

@@ -14,9 +14,8 @@ from tonewright.operators.models.catalog import FOREST, LOGISTIC, NAIVE_BAYES, S
 from tonewright.operators.models.naive_bayes import rank_by_log_odds
 from tonewright.operators.sampling import train_test_split
 from tonewright.plans.inputs import corpora, train_corpus
-from tonewright.runtime import cached
 from tonewright.sources.reports import METRICS
-from tonewright.sources.scratch import new_work_folder
+from tonewright.sources.scratch import new_work_folder, stored
 from tonewright.sources.tables import read_table, read_texts
 
 
@@ -96,7 +95,7 @@ def naive_bayes_joined_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well naive Bayes finds toxic documents, whose labels lie in a table of their own."""
     labelled = read_texts(spark, data_dir, "documents").join(read_table(spark, data_dir, "labels"), "doc_id")
     train, test = train_test_split(labelled_corpus(labelled, "doc_id", F.col("toxic")), key="id")
-    with cached(rank_by_log_odds(build_vocabulary(train), test)) as scores:
+    with stored(rank_by_log_odds(build_vocabulary(train), test)) as scores:
         areas = curve_areas(scores).first()
     rows = ((NAIVE_BAYES, TERM_COUNTS, metric, areas[metric]) for metric in METRICS)
     return frame_from_rows(spark, "model string, feature string, metric string, values double", rows)

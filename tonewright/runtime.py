@@ -16,7 +16,7 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_OVERLAPPING_JOBS = 8
 
 # A task that reads fewer numbers than this takes longer to schedule than to run.
-VALUES_PER_TASK = 1_000_000
+VALUES_PER_TASK = 2_000_000
 
 
 @contextmanager
@@ -42,7 +42,7 @@ def fits_broadcast(rows: int, bytes_per_row: int) -> bool:
 
 def leaves_cores_idle(spark: SparkSession, n_values: int) -> bool:
     """Whether data is so small that a fit on it mostly waits for its short jobs to be scheduled."""
-    return n_values <= 2 * VALUES_PER_TASK * spark.sparkContext.defaultParallelism
+    return n_values <= VALUES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
 def map_jobs(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], overlap: bool) -> list[R]:
