@@ -47,5 +47,5 @@ def test_a_stored_table_is_read_from_the_shared_folder(spark):
 
 
 def test_a_checkpointed_table_is_computed_once(spark):
-    table = checkpointed(spark.range(3).selectExpr("java_method('java.util.UUID', 'randomUUID')"))
+    table = checkpointed(spark.range(3).selectExpr("java_method('java.util.UUID', 'randomUUID') AS drawn"), "draws")
     assert rows_of(table) == rows_of(table.select("*"))

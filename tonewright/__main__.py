@@ -1,10 +1,12 @@
 """Command line: ``python -m tonewright TRAIN TEST OUTPUT``."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tonewright.operators.features.counts import UnusableCorpus
 from tonewright.plans.files import compare_files
 
 
@@ -19,10 +21,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="folder for the CSV report; it must not exist")
     paths = parser.parse_args(argv)
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tonewright").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tonewright").getOrCreate()
     try:
         comparison = compare_files(spark, paths.train, paths.test, paths.output)
-    except FileExistsError as error:
+    except (FileExistsError, UnusableCorpus) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     comparison.report.show(truncate=False)
     print("Lines left out: {train} for training, {test} for testing".format_map(comparison.left_out))

@@ -14,6 +14,8 @@ from tonewright.sources.scratch import checkpointed
 
 BINS = 1_000
 
+_EDGE_BYTES = 8
+
 
 def binned_areas(scores: DataFrame, by: Sequence[str], bins: int = BINS) -> DataFrame:
     """Both areas of each group from about ``bins`` thresholds. Only the bins' counts are shuffled.
@@ -23,8 +25,8 @@ def binned_areas(scores: DataFrame, by: Sequence[str], bins: int = BINS) -> Data
     keeps the ROC area within about ``1 / bins``, however rare either class is. A group with up to
     about ``2 * bins`` distinct scores is not merged and gets its exact areas.
     """
-    edges = checkpointed(_edges(scores, by, bins))
-    if fits_broadcast(edges.count(), bytes_per_row=4 * bins):
+    edges = checkpointed(_edges(scores, by, bins), "edges")
+    if fits_broadcast(edges.count() * (bins // 2) * _EDGE_BYTES):
         edges = F.broadcast(edges)
     placed = scores.join(edges, F.struct(*by) == F.col("group"), "left").withColumn("passed", F.lit(0))
 

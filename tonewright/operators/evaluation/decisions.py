@@ -15,6 +15,7 @@ MARGIN_CUTOFF = 0.0
 PROBABILITY_CUTOFF = 0.5
 
 _WORD_BITS = 64
+_SEAT_BYTES = 64
 
 
 def cutoff(model: Column) -> Column:
@@ -63,30 +64,11 @@ def run_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
     those that got it right, which also absorbs repeated rows. Examples with equal sets are counted
     together, and the table of two runs is read off those counts.
     """
-    place = F.row_number().over(Window.partitionBy("comparison_id").orderBy("run_id")) - 1
-    seats = runs.select("comparison_id", "run_id", cutoff(F.col("model")).alias("cutoff"), place.alias("place"))
-    seats = seats.withColumns(
-        {
-            "word": (F.col("place") / _WORD_BITS).cast("int"),
-            "bit": F.expr(f"shiftleft(1L, place % {_WORD_BITS})"),
-        }
-    )
+    seats = _seats(runs)
     n_runs, last_word = seats.agg(F.count("*"), F.max("word")).first()
-    if fits_broadcast(n_runs, bytes_per_row=64):
+    if fits_broadcast(n_runs * _SEAT_BYTES):
         seats = F.broadcast(seats)
-
-    def bit_set(member: Column) -> Column:
-        in_word = (member & (F.col("word") == word) for word in range((last_word or 0) + 1))
-        return F.array(*(F.bit_or(F.when(belongs, F.col("bit")).otherwise(0)) for belongs in in_word))
-
-    is_right = (F.col("score") > F.col("cutoff")) == (F.col("label") == GOOD)
-    patterns = (
-        scores.join(seats, "run_id")
-        .groupBy("comparison_id", "example_id")
-        .agg(bit_set(F.lit(True)).alias("seen"), bit_set(is_right).alias("right"))
-        .groupBy("comparison_id", "seen", "right")
-        .agg(F.count("*").alias("n_examples"))
-    )
+    patterns = _count_patterns(scores.join(seats, "run_id"), n_words=(last_word or 0) + 1)
 
     def holds(bits: str) -> Column:
         return F.col(bits)[F.col("word")].bitwiseAND(F.col("bit")) != 0
@@ -107,3 +89,31 @@ def run_disagreement(runs: DataFrame, scores: DataFrame) -> DataFrame:
         .agg(*(F.sum(F.col("n_examples") * cell.cast("int")).alias(name) for name, cell in cells.items()))
         .withColumn("chi_square", F.try_divide(F.pow(only_a - only_b, 2), only_a + only_b))
     )
+
+
+def _seats(runs: DataFrame) -> DataFrame:
+    """Each run's ``cutoff``, and the ``word`` and ``bit`` that stand for it in its comparison's sets."""
+    place = F.row_number().over(Window.partitionBy("comparison_id").orderBy("run_id")) - 1
+    return runs.withColumn("place", place).select(
+        "comparison_id",
+        "run_id",
+        cutoff(F.col("model")).alias("cutoff"),
+        (F.col("place") / _WORD_BITS).cast("int").alias("word"),
+        F.expr(f"shiftleft(1L, place % {_WORD_BITS})").alias("bit"),
+    )
+
+
+def _count_patterns(seated_scores: DataFrame, n_words: int) -> DataFrame:
+    """How many examples of a comparison were ``seen`` by, and got ``right`` by, the same sets of runs."""
+
+    def bit_set(member: Column) -> Column:
+        in_word = (member & (F.col("word") == word) for word in range(n_words))
+        return F.array(*(F.bit_or(F.when(belongs, F.col("bit")).otherwise(0)) for belongs in in_word))
+
+    is_right = (F.col("score") > F.col("cutoff")) == (F.col("label") == GOOD)
+    return (
+        seated_scores.groupBy("comparison_id", "example_id")
+        .agg(bit_set(F.lit(True)).alias("seen"), bit_set(is_right).alias("right"))
+        .groupBy("comparison_id", "seen", "right")
+        .agg(F.count("*").alias("n_examples"))
+    )

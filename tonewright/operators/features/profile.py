@@ -12,6 +12,7 @@ from tonewright.functions.vectors import entries, stored_indices
 from tonewright.operators.features.counts import WIDTH
 from tonewright.operators.features.hashing import hashing_tf
 from tonewright.operators.features.vocabulary import Vocabulary
+from tonewright.runtime import planned_parallelism, top_rows
 
 # A sketch that tracks this many terms is off by at most 1/599,000 of the occurrences it has seen.
 # A term that it drops, or that is not among those reported, had under 1/200,000 of them.
@@ -75,7 +76,7 @@ def approx_vocabulary(corpus: DataFrame, size: int = WIDTH, tracked: int = _TRAC
     errors add up to no more than that of a single sketch.
     """
     spark = corpus.sparkSession
-    merges = spark.sparkContext.defaultParallelism
+    merges = planned_parallelism(spark)
     sketch = F.call_function("approx_top_k", F.col("term"), F.lit(min(tracked, _REPORTED_TERMS)), F.lit(tracked))
     estimates = (
         _occurrences(corpus.coalesce(_SKETCHES_PER_MERGE * merges))
@@ -126,4 +127,4 @@ def _occurrences(corpus: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
-    return counts.orderBy(F.desc("count"), "term").limit(size).toArrow()
+    return top_rows(counts, size, F.desc("count"), "term").toArrow()

@@ -18,11 +18,13 @@ from tonewright.operators.features.counts import (
     UnusableCorpus,
     term_counts,
 )
+from tonewright.runtime import fits_broadcast, top_rows
 
 # A vocabulary is sent to every executor. Hashed features have no such limit.
 MAX_VOCABULARY_SIZE = 2_000_000
 
 _SEPARATOR = "\0"
+_ROW_OVERHEAD_BYTES = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -70,9 +72,10 @@ class Vocabulary:
         return counter.setInputCol("terms").setOutputCol(output).transform(df)
 
     def with_term(self, df: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the ``term`` to each row's ``idx``, broadcasting at most ``MAX_VOCABULARY_SIZE`` rows."""
+        """Join the ``term`` to each row's ``idx``, without a shuffle unless the terms are huge."""
         terms = frame_from_columns(df.sparkSession, "idx int, term string", np.arange(len(self)), self.terms)
-        return df.join(F.broadcast(terms), "idx", how)
+        is_small = fits_broadcast(sum(len(term.encode()) + _ROW_OVERHEAD_BYTES for term in self.terms))
+        return df.join(F.broadcast(terms) if is_small else terms, "idx", how)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per term, with its total occurrences and the number of rows that hold it."""
@@ -97,11 +100,8 @@ def leading_terms(counts: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_
     if not 0 < size <= MAX_VOCABULARY_SIZE:
         raise ValueError(f"A vocabulary holds 1 to {MAX_VOCABULARY_SIZE} terms; hash wider features")
     is_term = F.col("term") != EVERY_ROW_TERM
-    return (
-        counts.where(~is_term | (F.col("doc_freq") >= min_doc_freq))
-        .orderBy(is_term, F.desc(F.col("bad_count") + F.col("good_count")), "term")
-        .limit(size + 1)
-    )
+    qualifying = counts.where(~is_term | (F.col("doc_freq") >= min_doc_freq))
+    return top_rows(qualifying, size + 1, is_term, F.desc(F.col("bad_count") + F.col("good_count")), "term")
 
 
 def build_vocabulary(train: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:

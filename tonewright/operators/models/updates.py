@@ -14,6 +14,7 @@ from tonewright.sources.journal import Journal
 from tonewright.sources.scratch import stored
 
 _LEDGER_SCHEMA = f"review_id bigint, recorded {VERDICT_TYPE}, counted {VERDICT_TYPE}"
+_ID_ROW_BYTES = 16
 
 
 class StoredNaiveBayes:
@@ -43,7 +44,7 @@ class StoredNaiveBayes:
         waiting = ledger.where("recorded IS DISTINCT FROM counted").selectExpr("review_id", "recorded AS verdict")
         verdicts = valid_verdicts(label_feed).unionByName(waiting)
         with stored(maxima_by(verdicts, "review_id")) as latest:
-            if fits_broadcast(latest.count(), bytes_per_row=16):
+            if fits_broadcast(latest.count() * _ID_ROW_BYTES):
                 named = F.broadcast(latest.select("review_id"))
                 ledger, reviews = (table.join(named, "review_id", "left_semi") for table in (ledger, reviews))
             known = latest.join(maxima_by(ledger, "review_id"), "review_id", "left")

@@ -68,7 +68,8 @@ def quality_cost_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long report of all finished runs, which is also written as one CSV file per comparison."""
-    report = checkpointed(run_log.results_table(logged_runs(spark, data_dir), logged_scores(spark, data_dir)))
+    runs, scores = logged_runs(spark, data_dir), logged_scores(spark, data_dir)
+    report = checkpointed(run_log.results_table(runs, scores), "results")
     reports.write_results_by_comparison(report, new_work_folder(spark, "reports"))
     return report
 
@@ -93,8 +94,7 @@ def auc_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The naive Bayes ROC area of each product in either corpus; null where a class is missing."""
     train, test = corpora(spark, data_dir)
     reviews = stack("side", train=train, test=test).where(F.isnotnull("product_id"))
-    by = ["side", "product_id"]
-    return curves.roc_by_slice(checkpointed(rank_by_log_odds(build_vocabulary(train), reviews, by)), by)
+    return _auc_by(["side", "product_id"], train, reviews)
 
 
 def auc_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,5 +102,9 @@ def auc_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = corpora(spark, data_dir)
     n_terms = F.size("terms")
     reviews = test.withColumn("min_terms", F.least(n_terms, F.pow(2, F.length(F.bin(n_terms)) - 1).cast("int")))
-    by = ["min_terms"]
-    return curves.roc_by_slice(checkpointed(rank_by_log_odds(build_vocabulary(train), reviews, by)), by)
+    return _auc_by(["min_terms"], train, reviews)
+
+
+def _auc_by(columns: list[str], train: DataFrame, reviews: DataFrame) -> DataFrame:
+    scores = rank_by_log_odds(build_vocabulary(train), reviews, columns)
+    return curves.roc_by_slice(checkpointed(scores, "scores"), columns)

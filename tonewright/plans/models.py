@@ -12,7 +12,7 @@ from tonewright.operators.models.catalog import Fit
 from tonewright.operators.models.store import ModelSet
 from tonewright.operators.models.updates import StoredNaiveBayes
 from tonewright.plans.inputs import corpora, feed_terms, in_batches, train_corpus
-from tonewright.sources.scratch import new_work_folder
+from tonewright.sources.scratch import checkpointed, new_work_folder
 from tonewright.sources.tables import read_table
 
 INTERCEPT_IDX = -1
@@ -73,11 +73,10 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the four classifiers, load them again, and store what each says about every new review."""
-    folder = new_work_folder(spark, "scoring")
-    ModelSet.fit(train_corpus(spark, data_dir)).save(spark, f"{folder}/models")
-    scores = ModelSet.load(spark, f"{folder}/models").score(feed_terms(spark, data_dir), ["review_id"])
-    scores.write.parquet(f"{folder}/scores")
-    return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
+    folder = new_work_folder(spark, "models")
+    ModelSet.fit(train_corpus(spark, data_dir)).save(spark, folder)
+    scores = ModelSet.load(spark, folder).score(feed_terms(spark, data_dir), ["review_id"])
+    return checkpointed(scores, "scored-reviews")
 
 
 def naive_bayes_update(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:

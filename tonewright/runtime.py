@@ -1,18 +1,15 @@
-"""Small helpers for partitioning, caching, overlapping and timing Spark work."""
+"""Fitting work to the cluster and the size of the data, and timing it."""
 
 import time
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-T = TypeVar("T")
-R = TypeVar("R")
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_MERGED_ROWS = 10_000_000
 MAX_OVERLAPPING_JOBS = 8
 
 # A task that reads fewer numbers than this takes longer to schedule than to run.
@@ -35,9 +32,26 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def fits_broadcast(rows: int, bytes_per_row: int) -> bool:
-    """Whether a table of counted, fixed-size rows is small enough to send to every executor."""
-    return rows * bytes_per_row <= MAX_BROADCAST_BYTES
+def planned_parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is meant to run at once, even while few executors have started."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def top_rows(aggregated: DataFrame, n: int, *order: Column | str) -> DataFrame:
+    """The first ``n`` rows of an aggregation by ``order``, without sorting the rest.
+
+    Every partition sends its own first ``n`` to a single task. Where thousands of partitions would
+    flood that task, the rows are gathered into fewer beforehand.
+    """
+    most_partitions = max(MAX_MERGED_ROWS // n, 2)
+    if planned_parallelism(aggregated.sparkSession) > most_partitions:
+        aggregated = aggregated.repartition(most_partitions)
+    return aggregated.orderBy(*order).limit(n)
+
+
+def fits_broadcast(n_bytes: int) -> bool:
+    """Whether a table of this measured size is small enough to send to every executor."""
+    return n_bytes <= MAX_BROADCAST_BYTES
 
 
 def leaves_cores_idle(spark: SparkSession, n_values: int) -> bool:
@@ -45,7 +59,7 @@ def leaves_cores_idle(spark: SparkSession, n_values: int) -> bool:
     return n_values <= VALUES_PER_TASK * spark.sparkContext.defaultParallelism
 
 
-def map_jobs(spark: SparkSession, job: Callable[[T], R], items: Iterable[T], overlap: bool) -> list[R]:
+def map_jobs[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T], overlap: bool) -> list[R]:
     """Run ``job`` for each item: one after another, or with ``overlap`` several at a time."""
     items = list(items)
     if not overlap or len(items) < 2:

@@ -51,16 +51,15 @@ def stored(df: DataFrame) -> Iterator[DataFrame]:
     For sparse vectors that takes about a sixth of the space of a cache and is as fast to read, and
     losing an executor loses none of the work.
     """
-    spark = df.sparkSession
-    with scratch_folder(spark, "table") as folder:
-        df.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, for a lazy result that reads it several times."""
-    context = df.sparkSession.sparkContext
-    folder = shared_folder(df.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
+    with scratch_folder(df.sparkSession, "table") as folder:
+        yield _write_and_read(df, f"{folder}/rows")
+
+
+def checkpointed(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`stored`, for a table that a lazy result goes on reading. Its folder stays."""
+    return _write_and_read(df, new_work_folder(df.sparkSession, purpose))
+
+
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

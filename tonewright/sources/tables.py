@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tonewright.runtime import spread
+from tonewright.runtime import planned_parallelism, spread
 
 _LINES = "line_id bigint, file_name string, line string"
 _REVIEWS = "review_id bigint, product_id bigint, label string, title string, text string"
@@ -45,10 +45,10 @@ def stream_table(
 ) -> DataFrame:
     """Follow one table as a stream of its files.
 
-    By default a batch takes four files per core, so that a backlog is worked off in steps that
-    each keep the cluster busy and are not lost together.
+    By default a batch takes four files per parallel task, so that a backlog is worked off in steps
+    that each keep the cluster busy and are not lost together.
     """
-    files_per_batch = files_per_batch or 4 * spark.sparkContext.defaultParallelism
+    files_per_batch = files_per_batch or 4 * planned_parallelism(spark)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
