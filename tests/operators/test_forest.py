@@ -111,6 +111,13 @@ def test_two_inseparable_rows_give_single_leaves_that_are_never_empty(spark):
     assert stumps.importance(spark).isEmpty()
 
 
+def test_a_level_that_draws_only_weightless_buckets_splits_nothing(spark):
+    corpus = made_up.corpus(spark, made_up.TINY_TRAIN)
+    idf = fit_idf(corpus)
+    assert idf.n_active == 0
+    assert list(fit_forest(idf.transform(corpus), idf, trees=3).nodes) == [(tree, ROOT) for tree in range(3)]
+
+
 @pytest.mark.parametrize("setting", [{"trees": 0}, {"depth": 31}, {"bins": 1}])
 def test_impossible_settings_are_refused(train, vocabulary, setting):
     with pytest.raises(ValueError, match="A forest needs"):

@@ -28,12 +28,12 @@ def maxima_by(df: DataFrame, *keys: str) -> DataFrame:
 def frame_from_columns(spark: SparkSession, schema: str, *columns: Sequence) -> DataFrame:
     """A small table, such as a model's parameters. Arrow carries it, so no Python worker starts."""
     struct = StructType.fromDDL(schema)
+    if not any(len(column) for column in columns):
+        # PySpark cannot convert an empty Arrow column of lists, but it can convert an untyped one.
+        columns = [[] for _ in struct]
     return spark.createDataFrame(pa.table(list(columns), names=struct.names), struct)
 
 
 def frame_from_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """Like :func:`frame_from_columns`, for data that comes row by row."""
-    columns = [list(column) for column in zip(*rows)]
-    if not columns:
-        columns = [[] for _ in StructType.fromDDL(schema)]
-    return frame_from_columns(spark, schema, *columns)
+    return frame_from_columns(spark, schema, *map(list, zip(*rows)))
