@@ -1,5 +1,7 @@
 """Paths on whatever file system the Spark session can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -29,3 +31,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
     system, located = hadoop_path(spark, path)
     system.create(located, False).close()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, located = hadoop_path(spark, path)
+    with closing(system.create(located, False)) as stream:
+        stream.write(content)
