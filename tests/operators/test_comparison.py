@@ -1,4 +1,3 @@
-import threading
 import time
 from functools import partial
 from pathlib import Path
@@ -11,7 +10,9 @@ from tests.support import brute_force, made_up
 from tests.support.results import assert_same_table
 from tonewright.operators.experiments.comparison import Experiment, compare_models, report, run_experiments
 from tonewright.operators.experiments.trials import Outcome, Timings, Trial, run_trials
+from tonewright.operators.features.hashing import HashedIdf
 from tonewright.operators.features.kinds import TERM_COUNTS, TFIDF, TermCountFeatures
+from tonewright.operators.features.vocabulary import Vocabulary
 from tonewright.operators.models.catalog import CLASSIFIERS, LOGISTIC, NAIVE_BAYES
 from tonewright.operators.models.forest import fit_forest
 from tonewright.operators.models.linear import fit_logistic
@@ -54,16 +55,30 @@ def test_both_rows_carry_the_whole_minutes_of_all_phases(spark, training, minute
     assert [row.runtimes for row in report(spark, {Experiment("a", "b"): outcome}).collect()] == [minutes] * 2
 
 
-def test_timed_runs_never_overlap_and_each_is_charged_the_shared_features(train, held_out):
-    running = threading.Lock()
+def test_a_comparison_runs_one_experiment_at_a_time_in_the_order_of_its_report(train, held_out, monkeypatch):
+    events, spaces = [], set()
 
+    def slow_fit(model, _vectors, space):
+        spaces.add(space)
+        events.append(("start", model, type(space)))
+        time.sleep(0.2)
+        events.append(("end", model, type(space)))
+        return fit_naive_bayes(space)
+
+    for model in list(CLASSIFIERS):
+        monkeypatch.setitem(CLASSIFIERS, model, partial(slow_fit, model))
+    compare_models(train, held_out)
+    kinds = Vocabulary, HashedIdf
+    assert events == [(event, model, kind) for model in CLASSIFIERS for kind in kinds for event in ("start", "end")]
+    assert len(spaces) == 2
+
+
+def test_each_run_is_charged_its_own_training_and_the_shared_features(train, held_out):
     def slow_fit(_vectors, space):
-        assert running.acquire(blocking=False)
         time.sleep(0.3)
-        running.release()
         return fit_naive_bayes(space)
 
-    first, second = run_trials([Trial(train, held_out, {1: slow_fit, 2: slow_fit})], one_at_a_time=True).values()
+    first, second = run_trials([Trial(train, held_out, {1: slow_fit, 2: slow_fit})]).values()
     assert first.timings.feature_fit == second.timings.feature_fit > 0
     assert min(first.timings.training, second.timings.training) >= 0.3
 

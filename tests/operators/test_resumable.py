@@ -5,13 +5,13 @@ import pytest
 from tests.support.results import rows_of
 from tonewright.operators.experiments.comparison import EXPERIMENTS
 from tonewright.operators.experiments.resumable import resume_comparison
-from tonewright.operators.models.catalog import FOREST, LOGISTIC
+from tonewright.operators.models.catalog import CLASSIFIERS, FOREST, LOGISTIC
 from tonewright.sources import journal
 
 
 def test_each_experiment_is_trained_once_over_three_starts(train, held_out, tmp_path, trained):
     first = rows_of(resume_comparison(train, held_out, str(tmp_path), max_experiments=3))
-    assert sorted(trained) == [LOGISTIC, LOGISTIC, FOREST]
+    assert trained == [LOGISTIC, LOGISTIC, FOREST]
 
     second = rows_of(resume_comparison(train, held_out, str(tmp_path)))
     assert [row[:3] for row in second] == sorted((*each, metric) for each in EXPERIMENTS for metric in ("pr", "auc"))
@@ -21,6 +21,19 @@ def test_each_experiment_is_trained_once_over_three_starts(train, held_out, tmp_
     assert len(trained) == len(EXPERIMENTS)
 
 
+def test_an_error_in_the_fourth_experiment_leaves_the_first_three_stored(train, held_out, tmp_path, trained, monkeypatch):
+    def fail_fourth(vectors, space, fit=CLASSIFIERS[FOREST]):
+        if len(trained) == 3:
+            raise ArithmeticError
+        return fit(vectors, space)
+
+    monkeypatch.setitem(CLASSIFIERS, FOREST, fail_fourth)
+    with pytest.raises(ArithmeticError):
+        resume_comparison(train, held_out, str(tmp_path))
+    stored = {row[:2] for row in resume_comparison(train, held_out, str(tmp_path), max_experiments=0).collect()}
+    assert stored == {(LOGISTIC, "Term Frequencies"), (LOGISTIC, "TFIDF"), (FOREST, "Term Frequencies")}
+
+
 def test_a_result_that_was_only_partly_written_is_computed_again(train, held_out, tmp_path, trained, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(journal, "create_marker", Mock(side_effect=OSError))

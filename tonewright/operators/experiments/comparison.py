@@ -44,10 +44,9 @@ def run_experiments(
     *,
     classifiers: Mapping[str, Fit] = CLASSIFIERS,
     features: Mapping[str, FeatureKind] = FEATURES,
-    one_at_a_time: bool = False,
     on_outcome: Callable[[Experiment, Outcome], None] | None = None,
 ) -> dict[Experiment, Outcome]:
-    """Run ``experiments`` on two corpora, as one trial for each kind of features."""
+    """Run ``experiments`` on two corpora, one at a time and in this order. Each kind of features is fitted once."""
     fits: dict[str, dict[Experiment, Fit]] = {}
     for experiment in experiments:
         if experiment.model not in classifiers or experiment.feature not in features:
@@ -60,8 +59,7 @@ def run_experiments(
             on_outcome(experiment, outcome)
 
     trials = [Trial(train, test, fits[feature], features[feature]) for feature in fits]
-    outcomes = run_trials(trials, one_at_a_time, finished)
-    return {experiment: outcomes[experiment] for experiment in experiments}
+    return run_trials(trials, experiments, finished)
 
 
 def report(spark: SparkSession, outcomes: Mapping[Experiment, Outcome]) -> DataFrame:
@@ -77,11 +75,11 @@ def report(spark: SparkSession, outcomes: Mapping[Experiment, Outcome]) -> DataF
 def phase_timings(train: DataFrame, test: DataFrame) -> DataFrame:
     """One row per experiment and phase, with its seconds and its share of the run.
 
-    The experiments run one at a time. The four that share their features each show that fit in full.
+    The four experiments that share their features each show that fit in full.
     """
     rows = (
         (*experiment, phase, seconds, seconds / outcome.seconds)
-        for experiment, outcome in run_experiments(train, test, one_at_a_time=True).items()
+        for experiment, outcome in run_experiments(train, test).items()
         for phase, seconds in outcome.timings._asdict().items()
     )
     schema = "model string, feature string, phase string, seconds double, share double"

@@ -1,7 +1,4 @@
-"""What more data, more trees and more iterations buy.
-
-Runs whose seconds are reported go one at a time, so that their times compare.
-"""
+"""What more data, more trees and more iterations buy."""
 
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -34,7 +31,7 @@ def learning_curve(
         share = train.where(slot("id") < percent * SLOTS // 100)
         watch = Stopwatch()
         try:
-            outcomes = run_trials([Trial(share, test, classifiers)], one_at_a_time=True)
+            outcomes = run_trials([Trial(share, test, classifiers)])
         except UnusableCorpus as unusable:
             found = (unusable.counts.n_docs, unusable.counts.width, None, watch.lap())
             rows += [(model, percent, *found) for model in classifiers]
@@ -49,7 +46,7 @@ def forest_size_sweep(
 ) -> DataFrame:
     """Both areas and the seconds of a term-count forest of each size, each grown from the start."""
     fits = {(n, depth): partial(fit_forest, trees=n, depth=depth) for n in trees for depth in depths}
-    outcomes = run_trials([Trial(train, test, fits)], one_at_a_time=True)
+    outcomes = run_trials([Trial(train, test, fits)])
     return frame_from_rows(
         train.sparkSession,
         "trees int, depth int, pr double, auc double, seconds double",

@@ -1,7 +1,5 @@
 """A comparison that can be stopped and started again without repeating finished experiments."""
 
-from threading import Lock
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +12,21 @@ from tonewright.sources.reports import REPORT_SCHEMA
 def resume_comparison(
     train: DataFrame, test: DataFrame, folder: str, max_experiments: int | None = None
 ) -> DataFrame:
-    """Run the experiments that ``folder`` has no result for, and return the report so far.
+    """Run the experiments that ``folder`` has no result for, in order, and return the report so far.
 
     Each result is stored as soon as it is known; one that was only partly written does not count.
     ``attempt`` tells which start computed a row. ``max_experiments`` stops after that many of the
-    outstanding ones, in the report's order, to fit a comparison into several shorter time slots.
+    outstanding ones, to fit a comparison into several shorter time slots.
     """
     spark = train.sparkSession
     journal = Journal(spark, folder, report=f"{REPORT_SCHEMA}, attempt int")
     finished = journal.keys()
     outstanding = [experiment for experiment in EXPERIMENTS if _key(experiment) not in finished]
     attempt = 1 + (journal.read("report").agg(F.max("attempt")).first()[0] or 0)
-    writing = Lock()
 
     def store(experiment: Experiment, outcome: Outcome) -> None:
         rows = report(spark, {experiment: outcome}).withColumn("attempt", F.lit(attempt))
-        with writing:
-            journal.append(_key(experiment), report=rows.coalesce(1))
+        journal.append(_key(experiment), report=rows.coalesce(1))
 
     run_experiments(train, test, outstanding[:max_experiments], on_outcome=store)
     return journal.read("report")

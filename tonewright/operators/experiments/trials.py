@@ -11,7 +11,7 @@ from tonewright.operators.evaluation.curves import curve_areas
 from tonewright.operators.features.counts import FeatureSpace
 from tonewright.operators.features.kinds import FeatureKind, TermCountFeatures
 from tonewright.operators.models.catalog import Classifier, Fit, FromCounts
-from tonewright.runtime import Stopwatch, leaves_cores_idle, map_jobs
+from tonewright.runtime import Stopwatch
 from tonewright.sources.scratch import stored
 
 
@@ -68,36 +68,31 @@ class _Vectors(NamedTuple):
 
 def run_trials(
     trials: Sequence[Trial],
-    one_at_a_time: bool = False,
+    order: Sequence[Hashable] | None = None,
     on_outcome: Callable[[Hashable, Outcome], None] | None = None,
 ) -> dict[Hashable, Outcome]:
-    """Fit each trial's features once, on its training rows alone, then train and measure its runs.
+    """Train and measure the runs one at a time, so that no run's clock includes another's work.
 
-    Runs go one after another, so that each has the cluster to itself and only one trial's vectors
-    are stored. On a corpus too small to keep the cores busy they overlap, which whole minutes
-    rarely show; ``one_at_a_time`` forbids that where seconds are compared. ``on_outcome`` is called
-    as soon as a run ends, from the thread that ran it.
+    They go trial by trial, or in the given ``order`` of their keys. A trial's features are fitted on
+    its training rows alone when its first run needs them, and its vectors are kept until its last.
+    ``on_outcome`` is called as soon as a run ends.
     """
-    outcomes = {}
-
-    def run(job: tuple[Hashable, Fit, _Vectors]) -> None:
-        key, fit, vectors = job
-        outcomes[key] = _train_and_measure(fit, vectors)
-        if on_outcome is not None:
-            on_outcome(key, outcomes[key])
-
-    with ExitStack() as scratch:
-        waiting = []
-        for trial in trials:
-            spark = trial.train.sparkSession
-            vectors = scratch.enter_context(_vectorized(trial))
-            waiting += [(key, fit, vectors) for key, fit in trial.fits.items()]
-            overlap = not one_at_a_time and leaves_cores_idle(spark, vectors.space.counts.n_values)
-            if not overlap or trial is trials[-1]:
-                map_jobs(spark, run, waiting, overlap)
-                waiting.clear()
-                scratch.close()
-    return {key: outcomes[key] for trial in trials for key in trial.fits}
+    trial_of = {key: number for number, trial in enumerate(trials) for key in trial.fits}
+    keys = dict.fromkeys(trial_of if order is None else order)
+    last_keys = {trial_of[key]: key for key in keys}
+    vectors, outcomes = {}, {}
+    with ExitStack() as all_scratch:
+        scratch = [all_scratch.enter_context(ExitStack()) for _ in trials]
+        for key in keys:
+            number = trial_of[key]
+            if number not in vectors:
+                vectors[number] = scratch[number].enter_context(_vectorized(trials[number]))
+            outcomes[key] = _train_and_measure(trials[number].fits[key], vectors[number])
+            if on_outcome is not None:
+                on_outcome(key, outcomes[key])
+            if key == last_keys[number]:
+                scratch[number].close()
+    return outcomes
 
 
 @contextmanager
