@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import made_up
 from tests.support.results import rows_of
+from tonewright.frames import frame_from_columns
 from tonewright.operators.features.profile import approx_distinct_terms, approx_vocabulary
 from tonewright.plans.inputs import corpora
 
@@ -33,7 +34,26 @@ def test_sketches_that_overflow_still_fill_the_vocabulary(spark, sample_dir, siz
     corpus, _ = corpora(spark, sample_dir)
     true_counts, tracked = occurrences(corpus), 500
     found = approx_vocabulary(corpus, size, tracked).collect()
-    assert_frequent_terms(found, true_counts, size, 3.5 * true_counts.total() / tracked)
+    assert_frequent_terms(found, true_counts, size, true_counts.total() / tracked)
+
+
+def test_a_flat_tail_that_overflows_the_summary_is_read_once_and_still_fills_the_vocabulary(spark):
+    n_rows, tracked = 60_000, 300
+    # One term is frequent throughout, one only at the very end, and all others occur once.
+    texts = [["early", f"rare{i}", *["late"] * (i >= n_rows - 900)] for i in range(n_rows)]
+    corpus = frame_from_columns(spark, "terms array<string>", texts).coalesce(2)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    found = approx_vocabulary(corpus.mapInArrow(counted, corpus.schema), 250, tracked).collect()
+    true_counts = Counter(term for terms in texts for term in terms)
+    assert_frequent_terms(found, true_counts, 250, true_counts.total() / tracked)
+    assert [row[1:] for row in found[:2]] == [("early", n_rows), ("late", 900)]
+    assert rows_read.value == n_rows
 
 
 def test_a_corpus_with_few_terms_gives_all_of_them(spark, train):

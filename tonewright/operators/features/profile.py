@@ -1,24 +1,25 @@
 """Measurements of a corpus's terms, for choosing the vocabulary size and the number of buckets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewright.frames import frame_from_columns, stack
+from tonewright.frames import frame_from_columns, stack, sums_by
 from tonewright.functions.vectors import entries, stored_indices
 from tonewright.operators.features.counts import WIDTH
 from tonewright.operators.features.hashing import hashing_tf
 from tonewright.operators.features.vocabulary import Vocabulary
 from tonewright.runtime import planned_parallelism, top_rows
+from tonewright.shipping import ship_library
 
-# A sketch that tracks this many terms is off by at most 1/599,000 of the occurrences it has seen.
-# A term that it drops, or that is not among those reported, had under 1/200,000 of them.
-_TRACKED_TERMS = 1_000_000
-_REPORTED_TERMS = 400_000
-_SKETCHES_PER_MERGE = 8
+TRACKED_TERMS = 200_000
+
+# Large inputs are read by this many tasks per core, so that the shuffle does not grow with the corpus.
+_SUMMARIES_PER_CORE = 8
 
 # 2^14 registers give distinct counts with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -68,30 +69,17 @@ def vocabulary_coverage(vocabulary: Vocabulary, corpus: DataFrame, sizes: Sequen
     )
 
 
-def approx_vocabulary(corpus: DataFrame, size: int = WIDTH, tracked: int = _TRACKED_TERMS) -> DataFrame:
-    """The ``size`` most frequent terms, each count within 1/200,000 of all occurrences.
+def approx_vocabulary(corpus: DataFrame, size: int = WIDTH, tracked: int = TRACKED_TERMS) -> DataFrame:
+    """The ``size`` most frequent terms, each count too low by less than ``1 / tracked`` of all occurrences.
 
-    Each task reduces its terms to a frequent-items sketch of fixed size, so the long tail is never
-    shuffled. Sketches are merged a few at a time, in parallel, and their estimates are summed; the
-    errors add up to no more than that of a single sketch.
+    The corpus is read once. Each task reduces its terms to a summary of fixed size, so the long tail
+    is never shuffled. The summaries are added up by term, and so are their errors.
     """
     spark = corpus.sparkSession
-    merges = planned_parallelism(spark)
-    sketch = F.call_function("approx_top_k", F.col("term"), F.lit(min(tracked, _REPORTED_TERMS)), F.lit(tracked))
-    estimates = (
-        _occurrences(corpus.coalesce(_SKETCHES_PER_MERGE * merges))
-        .withColumn("merge", F.spark_partition_id() % merges)
-        .groupBy("merge")
-        .agg(sketch.alias("frequent"))
-        .select(F.inline_outer("frequent"))
-        .groupBy(F.col("item").alias("term"))
-        .agg(F.sum("count").alias("count"))
-        .where(F.isnotnull("term"))
-    )
-    leading = _most_frequent(estimates, size)
-    if len(leading) < size:
-        # There are few terms, or too few that stand out from the rest for a sketch to keep them.
-        leading = _most_frequent(_occurrences(corpus).groupBy("term").count(), size)
+    ship_library(spark)
+    terms = corpus.select("terms").coalesce(_SUMMARIES_PER_CORE * planned_parallelism(spark))
+    summaries = terms.mapInArrow(partial(_summarize, capacity=max(size, tracked)), "term string, count bigint")
+    leading = top_rows(sums_by(summaries, "term"), size, F.desc("count"), "term").toArrow()
     return frame_from_columns(
         spark, "idx int, term string, term_count bigint", np.arange(len(leading)), *leading.columns
     )
@@ -126,5 +114,21 @@ def _occurrences(corpus: DataFrame) -> DataFrame:
     return corpus.select(F.explode_outer("terms").alias("term")).where(F.isnotnull("term"))
 
 
-def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
-    return top_rows(counts, size, F.desc("count"), "term").toArrow()
+def _summarize(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """A Misra-Gries summary that stays full: ``capacity`` terms, each with its occurrences since it entered.
+
+    Every occurrence also earns its term a credit. When terms must go, all are charged the credit of the
+    best one that goes. More than ``capacity`` terms pay each charge, which bounds what any one can lose.
+    """
+    summary = []
+    for batch in batches:
+        terms, counts = batch["terms"].flatten().value_counts().flatten()
+        both = pa.concat_tables([*summary, pa.table({"term": terms, "count": counts, "credit": counts})])
+        merged = both.group_by("term", use_threads=False).aggregate([("count", "sum"), ("credit", "sum")])
+        credits = merged["credit_sum"].to_numpy()
+        if len(merged) > capacity:
+            ranked = np.argpartition(-credits, capacity)
+            merged, credits = merged.take(ranked[:capacity]), credits[ranked[:capacity]] - credits[ranked[capacity]]
+        summary = [pa.table({"term": merged["term"], "count": merged["count_sum"], "credit": credits})]
+    for table in summary:
+        yield from table.drop_columns("credit").to_batches()
