@@ -1,3 +1,5 @@
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -8,6 +10,7 @@ from tonewright.operators.experiments.comparison import compare_models
 from tonewright.operators.features.hashing import fit_idf
 from tonewright.operators.features.vocabulary import build_vocabulary
 from tonewright.operators.models import forest as growing
+from tonewright.operators.models.bins import feature_cuts
 from tonewright.operators.models.catalog import FromEstimator
 from tonewright.operators.models.forest import draw_copies, draw_features, fit_forest
 from tonewright.operators.models.trees import LOWER, ROOT, UPPER
@@ -46,11 +49,9 @@ def walk(forest, tree, row):
 
 @pytest.mark.parametrize("hashed", [False, True])
 def test_every_node_holds_its_rows_and_the_best_split_of_its_features(train, vocabulary, hashed):
-    # Counts up to 16 have a bin each, so without the long texts every cut is a candidate.
-    corpus = train.where(F.size("terms") < 100)
-    space = fit_idf(corpus, width=200) if hashed else vocabulary
-    grown = fit_forest(space.transform(corpus), space, TREES)
-    rows = space.transform(corpus).orderBy("id").collect()
+    space = fit_idf(train, width=200) if hashed else vocabulary
+    grown = fit_forest(space.transform(train), space, TREES)
+    rows = space.transform(train).orderBy("id").collect()
     x, labels = np.array([row.features.toArray() for row in rows]), np.array([row.label for row in rows])
 
     def after_split(weights, idx, threshold):
@@ -70,7 +71,7 @@ def test_every_node_holds_its_rows_and_the_best_split_of_its_features(train, voc
         upper = x[:, node.idx] > node.threshold
         return 1 + sum(check(grown.nodes[node.child(side)], weights * (upper == side)) for side in (LOWER, UPPER))
 
-    samples = bootstrap_weights(corpus, TREES)
+    samples = bootstrap_weights(train, TREES)
     assert sum(check(grown.nodes[tree, ROOT], samples[tree]) for tree in range(TREES)) == len(grown.nodes)
 
 
@@ -95,11 +96,21 @@ def test_the_forest_depends_on_its_seed_but_not_on_how_the_work_is_divided(train
     assert fit_forest(vectors, vocabulary, TREES) == forest
 
 
-def test_very_high_counts_are_told_apart(spark):
-    corpus = made_up.corpus(spark, [("1", "word " * 40), ("2", "word " * 3_000)] * 10)
-    vocabulary = build_vocabulary(corpus)
-    vectors = vocabulary.transform(corpus)
-    assert fit_forest(vectors, vocabulary, trees=3, depth=1).transform(vectors).where("score != label").isEmpty()
+@pytest.mark.parametrize("fit_space", [build_vocabulary, partial(fit_idf, width=1)])
+@pytest.mark.parametrize(("bad", "good"), [(18, 30), (40, 3_000), (1_000, 1_001)])
+def test_high_counts_are_told_apart(spark, fit_space, bad, good):
+    # The rows without the word give it an inverse document frequency above 0.
+    corpus = made_up.corpus(spark, [("1", "word " * bad), ("2", "word " * good), ("1", "")] * 10)
+    space = fit_space(corpus)
+    vectors = space.transform(corpus)
+    assert fit_forest(vectors, space, trees=3, depth=1).transform(vectors).where("score != label").isEmpty()
+
+
+def test_few_values_get_a_bin_each_and_many_are_cut_at_quantiles(spark):
+    counts = {"even": range(1, 91), "rare": [2, 2, 7, 100], "skewed": [1] * 50 + [2, 3, 4, 5]}
+    corpus = made_up.corpus(spark, [("1", f"{word} " * n) for word, own in counts.items() for n in own])
+    vectors = build_vocabulary(corpus, min_doc_freq=1).alphabetical().transform(corpus)
+    assert feature_cuts(vectors, 4, bins=4).to_pylist() == [[0.5, 30.5, 60.5], [1, 4.5, 53.5], [0.5, 1.5, 2.5], None]
 
 
 def test_two_inseparable_rows_give_single_leaves_that_are_never_empty(spark):

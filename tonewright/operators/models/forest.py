@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tonewright.frames import frame_from_columns, frame_from_rows
 from tonewright.functions.vectors import entries
 from tonewright.operators.features.counts import FeatureSpace
+from tonewright.operators.models.bins import feature_cuts
 from tonewright.operators.models.trees import LOWER, ROOT, UPPER, Forest, Node, number_features, slice_features
 from tonewright.operators.sampling import SEED
 
@@ -61,7 +62,7 @@ def fit_forest(
     if trees < 1 or not 0 <= depth <= _MAX_DEPTH or bins < 2:
         raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {_MAX_DEPTH}")
     space.counts.require_trainable()
-    growth = _Growth(vectors, space.unit, depth, bins, seed)
+    growth = _Growth(vectors, space.unit, feature_cuts(vectors, space.counts.width, bins), depth, seed)
     growth.plant(trees)
     for level in range(depth):
         growth.split_level(level)
@@ -94,13 +95,13 @@ class _Growth:
     The nodes that one query splits are numbered from 0; that number is a node's ``slot``.
     """
 
-    def __init__(self, vectors: DataFrame, unit: np.ndarray, depth: int, bins: int, seed: int) -> None:
+    def __init__(self, vectors: DataFrame, unit: np.ndarray, cuts: pa.ListArray, depth: int, seed: int) -> None:
         self._spark = vectors.sparkSession
         self._rows = vectors.selectExpr("id", "int(label) AS label", "features")
         self._entries = F.inline_outer(entries("features"))
         self._unit = unit
+        self._cuts = cuts
         self._steps = range(depth - 1)
-        self._bins = bins
         self._seed = seed
         self._samples: list[int] = []
         self.nodes: dict[tuple[int, int], Node] = {}
@@ -124,8 +125,7 @@ class _Growth:
             parents = mixed[start : start + per_query]
             for slot, best in self._best_cuts(parents).collect():
                 parent = parents[slot]
-                threshold = (_least_count(best.cut, self._bins) - 0.5) * self._unit[best.idx]
-                self._add(parent._replace(idx=best.idx, threshold=float(threshold)))
+                self._add(parent._replace(idx=best.idx, threshold=best.cut))
                 self._add(Node(*parent.child(LOWER), parent.n_rows - best.total, parent.n_good - best.good))
                 self._add(Node(*parent.child(UPPER), best.total, best.good))
 
@@ -135,8 +135,8 @@ class _Growth:
     def _best_cuts(self, parents: Sequence[Node]) -> DataFrame:
         """The ``best`` cut of each of ``parents`` that has one, from a single pass over the rows.
 
-        Cut ``k`` lies just below bin ``k``, so a value counts towards every cut up to its bin. For
-        most that is one. Of equally good cuts the lowest wins.
+        A value counts towards every cut below it. For ``n`` occurrences those are among the first ``n``,
+        and most values are a single one. Of equally good cuts the lowest wins.
         """
         paths = [self._path(parent) for parent in parents]
         positions = number_features(test.idx for path in paths for test in path)
@@ -151,9 +151,10 @@ class _Growth:
             .join(slots, "slot")
             .where(" AND ".join(tests) or "true")
         )
-        cuts = f"explode_outer(sequence(1, {_bin_of('rint(value / unit)', self._bins)})) AS cut"
+        cuts = "explode_outer(slice(cuts, 1, int(rint(value / unit)))) AS cut"
+        above = draw_copies(reached, self._seed).selectExpr("*", cuts).where("cut < value")
         return (
-            _class_sums(draw_copies(reached, self._seed).selectExpr("*", cuts), "slot", "idx", "cut")
+            _class_sums(above, "slot", "idx", "cut")
             .join(slots, "slot")
             .where(f"{_GAIN} > 0")
             .groupBy("slot")
@@ -185,15 +186,16 @@ class _Growth:
         return frame_from_rows(self._spark, schema, rows)
 
     def _candidates(self, parents: Sequence[Node]) -> DataFrame:
-        """One row per drawn feature that carries weight, with the ``slots`` that drew it."""
+        """One row per drawn feature that has ``cuts``, with the ``slots`` that drew it."""
         idx = np.concatenate([draw_features(parent, len(self._unit), self._seed) for parent in parents])
         pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // _features_per_node(len(self._unit))})
-        drawn = pairs.filter(self._unit[idx] > 0).group_by("idx").aggregate([("slot", "list")])
+        drawn = pairs.filter(self._cuts.is_valid().take(idx)).group_by("idx").aggregate([("slot", "list")])
         return frame_from_columns(
             self._spark,
-            "idx int, unit double, slots array<int>",
+            "idx int, unit double, cuts array<double>, slots array<int>",
             drawn["idx"],
             self._unit[drawn["idx"].to_numpy()],
+            self._cuts.take(drawn["idx"]),
             drawn["slot_list"],
         )
 
@@ -204,16 +206,3 @@ def _features_per_node(width: int) -> int:
 
 def _class_sums(sampled: DataFrame, *by: str) -> DataFrame:
     return sampled.groupBy(*by).agg(F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good"))
-
-
-def _bin_of(count: str, bins: int) -> str:
-    """Half the bins hold one count each; each further bin is twice as wide as the one before."""
-    single = bins // 2
-    doubling = f"{single} + floor(log2(({count} + 0.5) / {single}))"
-    return f"int(least(if({count} <= {single}, {count}, {doubling}), {bins - 1}))"
-
-
-def _least_count(bin_number: int, bins: int) -> int:
-    """The lowest count that :func:`_bin_of` puts in a bin."""
-    single = bins // 2
-    return bin_number if bin_number <= single else single << (bin_number - single)
