@@ -1,6 +1,10 @@
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
+from tonewright.sources import files
+from tonewright.sources import journal as journal_module
 from tonewright.sources.journal import Journal
 
 
@@ -18,7 +22,7 @@ def ids(df):
 
 
 def test_a_new_journal_has_empty_tables(journal):
-    assert journal.keys() == []
+    assert journal.is_empty()
     assert ids(journal.read("left")) == []
 
 
@@ -28,7 +32,7 @@ def test_batches_add_up_and_a_repeated_key_is_ignored(spark, journal):
     journal.append(**both(spark.range(1)))
     journal.append(**both(spark.range(1)))
     assert ids(journal.read("left")) == [0, 0, 0, 1]
-    assert journal.keys() == ["first - a/b", "", ""]
+    assert journal.has("first - a/b") and not journal.has("first") and not journal.has("")
 
 
 def test_replacing_hides_old_rows_but_not_from_an_earlier_reader(spark, journal):
@@ -49,3 +53,45 @@ def test_a_half_written_batch_is_never_read_and_can_be_written_again(spark, jour
 
     journal.append("batch", **both(spark.range(2)))
     assert ids(journal.read("left")) == [0, 1]
+
+
+def test_the_file_system_calls_of_a_batch_do_not_grow_with_the_batches_before(spark, tmp_path, monkeypatch):
+    systems, real_path = [], files.hadoop_path
+
+    def watched_path(session, path):
+        system, located = real_path(session, path)
+        systems.append(Mock(wraps=system))
+        return systems[-1], located
+
+    def calls_since_last_time():
+        names = [name for system in systems for name, *_ in system.method_calls]
+        systems.clear()
+        return names
+
+    monkeypatch.setattr(files, "hadoop_path", watched_path)
+    markers_only = Journal(spark, str(tmp_path))
+    for batch in range(270):
+        markers_only.append(f"batch {batch}")
+        markers_only.merge_small_batches(lambda _table, rows: rows)
+        calls = calls_since_last_time()
+        assert len(calls) <= 16 and set(calls) <= {"exists", "create", "rename"}
+
+    reopened = Journal(spark, str(tmp_path))
+    assert reopened.has("batch 269") and reopened.has("batch 0") and not reopened.has("batch 270")
+    assert len(calls_since_last_time()) <= 40
+
+
+def test_merging_keeps_all_rows_in_few_folders_and_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal_module, "FOLDERS_PER_MERGE", 3)
+    Journal(spark, str(tmp_path), rows="id bigint").append(rows=spark.range(1))
+    journal = Journal(spark, str(tmp_path), rows="id bigint")
+    earlier = journal.read("rows")
+    for batch in range(1, 11):
+        journal.append(f"batch {batch}", rows=spark.range(batch, batch + 1, numPartitions=1))
+        journal.merge_small_batches(lambda _table, rows: rows)
+    journal.remove_superseded(grace_seconds=3600)
+    assert len(list((tmp_path / "batches").iterdir())) == 15
+
+    journal.remove_superseded(grace_seconds=0)
+    assert len(list((tmp_path / "batches").iterdir())) == 4
+    assert ids(journal.read("rows")) == list(range(11)) and ids(earlier) == [0]

@@ -59,6 +59,12 @@ def cases(spark, train):
     }
 
 
+@pytest.fixture(autouse=True)
+def merging_early(monkeypatch):
+    """Let the jobs merge their batches after every second one."""
+    monkeypatch.setattr(journal, "FOLDERS_PER_MERGE", 2)
+
+
 class Deployment:
     """A job on its own folders. Every start is a new object that knows nothing else."""
 
@@ -113,9 +119,9 @@ def test_three_batches_with_a_stop_and_compaction_between(spark, made_up_dir, tm
 def test_a_crash_just_before_or_after_a_batch_is_stored(
     spark, made_up_dir, tmp_path, monkeypatch, cases, job_class, is_stored
 ):
-    def crash(session, path):
+    def crash(*marker):
         if is_stored:
-            files.create_marker(session, path)
+            files.create_marker(*marker)
         raise OSError("made to fail")
 
     deployment = Deployment(spark, tmp_path, job_class, cases[job_class])

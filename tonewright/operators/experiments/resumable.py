@@ -20,8 +20,7 @@ def resume_comparison(
     """
     spark = train.sparkSession
     journal = Journal(spark, folder, report=f"{REPORT_SCHEMA}, attempt int")
-    finished = journal.keys()
-    outstanding = [experiment for experiment in EXPERIMENTS if _key(experiment) not in finished]
+    outstanding = [experiment for experiment in EXPERIMENTS if not journal.has(_key(experiment))]
     attempt = 1 + (journal.read("report").agg(F.max("attempt")).first()[0] or 0)
 
     def store(experiment: Experiment, outcome: Outcome) -> None:

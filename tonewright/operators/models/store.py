@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tonewright.frames import frame_from_rows
+from tonewright.operators.corpus import with_terms
 from tonewright.operators.features.counts import FeatureCounts
 from tonewright.operators.features.hashing import HashedIdf
 from tonewright.operators.features.kinds import FEATURES, TERM_COUNTS, FeatureKind
@@ -51,7 +52,7 @@ class ModelSet:
     def load(cls, spark: SparkSession, folder: str) -> "ModelSet":
         """The newest set that was completely saved in ``folder``."""
         journal = Journal(spark, folder, **_SCHEMAS)
-        if not journal.keys():
+        if journal.is_empty():
             raise FileNotFoundError(f"No models are saved in {folder}")
         tables = journal.read_all()
         classifiers = {
@@ -85,6 +86,13 @@ class ModelSet:
             scored = classifier.transform(scored).select(*scored.columns, verdict.alias(name))
         return scored.select(*keep, F.inline(F.array(*verdicts)))
 
+    def score_feed(self, feed: DataFrame) -> DataFrame:
+        """:meth:`score` for each review with a text, once however often it was delivered.
+
+        Reviews are scored where they are read, so only ids and numbers are shuffled.
+        """
+        return self.score(with_terms(feed), ["review_id"]).dropDuplicates(["review_id", "model"])
+
 
 def _space_to_row(space: Vocabulary | HashedIdf) -> tuple:
     settings = (space.terms, None) if isinstance(space, Vocabulary) else (None, space.min_doc_freq)

@@ -1,5 +1,6 @@
 """Paths on whatever file system the Spark session can reach."""
 
+import uuid
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
@@ -12,29 +13,35 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, located = hadoop_path(spark, path)
+    return system.exists(located)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail if ``path`` exists, so that a job can refuse its output before doing the work."""
-    system, located = hadoop_path(spark, path)
-    if system.exists(located):
+    if exists(spark, path):
         raise FileExistsError(f"Output path {path} already exists")
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``; none if it does not exist."""
-    system, located = hadoop_path(spark, folder)
-    if not system.exists(located):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(located))
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Write a small new file."""
+    system, located = hadoop_path(spark, path)
+    with closing(system.create(located, False)) as stream:
+        stream.write(content)
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. Having no content, it cannot be seen half written."""
+def create_marker(spark: SparkSession, path: str, content: bytes) -> None:
+    """Like :func:`create_file`, but the file gets its name last, so that it cannot be seen half written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    create_file(spark, draft, content)
     system, located = hadoop_path(spark, path)
-    system.create(located, False).close()
+    if system.exists(located) or not system.rename(hadoop_path(spark, draft)[1], located):
+        raise OSError(f"Could not create {path}; is another job writing there?")
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write a small new file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, located = hadoop_path(spark, path)
-    with closing(system.create(located, False)) as stream:
-        stream.write(content)
+    with closing(system.open(located)) as stream:
+        return bytes(stream.readAllBytes())

@@ -1,83 +1,134 @@
 """Parquet output that appears batch by batch, each batch whole or not at all."""
 
+import json
+import time
 import uuid
+from collections import Counter, deque
+from collections.abc import Callable, Collection
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tonewright.frames import frame_from_rows
-from tonewright.sources.files import create_marker, list_names
+from tonewright.sources.files import create_file, create_marker, exists, hadoop_path, read_file
 
-_ADDS = "adds"
-_REPLACES = "replaces"
+# This many folders of one level are merged into one of the next.
+FOLDERS_PER_MERGE = 16
 
 
-class _Marker(NamedTuple):
-    """The parts of a complete batch's marker file name."""
+class _Version(NamedTuple):
+    """The journal after ``number`` writes: the last one's key, and each live folder with its level of merging."""
 
-    number: str
-    effect: str
-    folder: str
-    quoted_key: str
+    number: int
+    key: str
+    levels: dict[str, int]
 
 
 class Journal:
     """A folder of tables, named and typed by ``schemas``, that one job at a time writes to.
 
-    A batch is written to a folder of its own and counts once its marker file exists. Nothing is
-    overwritten or removed, so readers are never disturbed, and whatever an interrupted job left
-    behind is never read. A batch may carry a ``key``; a second one with that key is not stored.
+    A batch is written to a folder of its own, and counts once a numbered marker file names it among
+    the live ones. Nothing is overwritten, so readers are not disturbed, and whatever an interrupted job
+    left behind is never read. A batch may carry a ``key``; a second one with that key is not stored.
+
+    Only the newest marker is read and no folder of markers is listed, so a write costs the same however
+    many came before.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **schemas: str) -> None:
         self._spark = spark
         self._folder = folder
         self._schemas = schemas
+        self._known = _Version(0, "", {})
+        self._own: set[str] = set()
+        self._superseded: deque[tuple[float, str]] = deque()
+
+    def is_empty(self) -> bool:
+        """Whether no batch was ever completed."""
+        return self._newest().number == 0
 
-    def keys(self) -> list[str]:
-        """The keys of all complete batches, oldest first, replaced ones included."""
-        return [unquote(marker.quoted_key) for marker in self._markers()]
+    def has(self, key: str) -> bool:
+        """Whether a batch with this key was completed, even if it has been replaced since."""
+        return bool(key) and (key == self._newest().key or exists(self._spark, self._key_path(key)))
 
     def append(self, key: str = "", **tables: DataFrame) -> None:
         """Add rows to all tables at once."""
-        self._write(_ADDS, key, tables)
+        self._write(key, tables)
 
     def replace(self, key: str = "", **tables: DataFrame) -> None:
         """Store new contents for all tables at once. They may be computed from the old ones."""
-        self._write(_REPLACES, key, tables)
+        levels = self._newest().levels
+        self._write(key, tables, replaced=levels, level=max(levels.values(), default=0))
+
+    def merge_small_batches(self, combine: Callable[[str, DataFrame], DataFrame]) -> None:
+        """If enough folders of one level have gathered, store ``combine(table, their rows)`` in their place.
+
+        Called after each write, it keeps the folders that a read opens, and the times that a row is
+        written again, logarithmic in the number of batches.
+        """
+        levels = self._newest().levels
+        for level, count in Counter(levels.values()).most_common(1):
+            if count >= FOLDERS_PER_MERGE:
+                folders = [folder for folder in levels if levels[folder] == level][:FOLDERS_PER_MERGE]
+                tables = {table: combine(table, self._scan(table, folders)) for table in self._schemas}
+                self._write("", tables, replaced=folders, level=level + 1)
+
+    def remove_superseded(self, grace_seconds: float) -> None:
+        """Remove the folders that this very object wrote and replaced, once readers have had time to finish."""
+        while self._superseded and time.monotonic() - self._superseded[0][0] >= grace_seconds:
+            system, located = hadoop_path(self._spark, self._batch_path(self._superseded.popleft()[1]))
+            system.delete(located, True)
 
     def read(self, table: str) -> DataFrame:
         """The current rows of one table."""
-        return self._scan(table, self._live_folders())
+        return self._scan(table, self._newest().levels)
 
     def read_all(self) -> dict[str, DataFrame]:
         """All tables as of the same batch, even if another job is writing."""
-        folders = self._live_folders()
+        folders = self._newest().levels
         return {table: self._scan(table, folders) for table in self._schemas}
 
-    def _write(self, effect: str, key: str, tables: dict[str, DataFrame]) -> None:
-        keys = self.keys()
-        if key and key in keys:
+    def _write(self, key: str, tables: dict[str, DataFrame], replaced: Collection[str] = (), level: int = 0) -> None:
+        if self.has(key):
             return
-        marker = _Marker(f"{len(keys):010d}", effect, uuid.uuid4().hex, quote(key, safe=""))
+        previous, folder = self._newest(), uuid.uuid4().hex
         for name in self._schemas:
-            tables[name].write.parquet(f"{self._folder}/batches/{marker.folder}/{name}")
-        create_marker(self._spark, f"{self._folder}/complete/{'-'.join(marker)}")
-
-    def _markers(self) -> list[_Marker]:
-        return [_Marker(*name.split("-", 3)) for name in list_names(self._spark, f"{self._folder}/complete")]
-
-    def _live_folders(self) -> list[str]:
-        folders = []
-        for marker in self._markers():
-            if marker.effect == _REPLACES:
-                folders.clear()
-            folders.append(f"{self._folder}/batches/{marker.folder}")
-        return folders
-
-    def _scan(self, table: str, folders: list[str]) -> DataFrame:
+            tables[name].write.parquet(f"{self._batch_path(folder)}/{name}")
+        # The newest marker vouches for its own key. Before another takes its place, the key gets a file.
+        if previous.key and not exists(self._spark, self._key_path(previous.key)):
+            create_file(self._spark, self._key_path(previous.key))
+        levels = {live: its_level for live, its_level in previous.levels.items() if live not in replaced}
+        version = _Version(previous.number + 1, key, levels | {folder: level})
+        create_marker(self._spark, self._marker_path(version.number), json.dumps(version._asdict()).encode())
+        self._known = version
+        self._superseded.extend((time.monotonic(), own) for own in self._own if own in replaced)
+        self._own = self._own.difference(replaced) | {folder}
+
+    def _newest(self) -> _Version:
+        """Look for later markers than the known one, in steps that double and then halve."""
+        version = self._known
+        number, step = version.number, 1
+        while step:
+            if exists(self._spark, self._marker_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > version.number:
+            version = self._known = _Version(**json.loads(read_file(self._spark, self._marker_path(number))))
+        return version
+
+    def _scan(self, table: str, folders: Collection[str]) -> DataFrame:
         schema = self._schemas[table]
         if not folders:
             return frame_from_rows(self._spark, schema, [])
-        return self._spark.read.schema(schema).parquet(*(f"{folder}/{table}" for folder in folders))
+        return self._spark.read.schema(schema).parquet(*(f"{self._batch_path(folder)}/{table}" for folder in folders))
+
+    def _batch_path(self, folder: str) -> str:
+        return f"{self._folder}/batches/{folder}"
+
+    def _marker_path(self, number: int) -> str:
+        return f"{self._folder}/versions/{number:010d}"
+
+    def _key_path(self, key: str) -> str:
+        return f"{self._folder}/keys/key-{quote(key, safe='')}"

@@ -20,6 +20,9 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A table that was read from a running job stays readable for at least this long.
+READER_GRACE_SECONDS = 6 * 3600
+
 
 class StreamJob(ABC):
     """A streaming query that continues where it stopped when started again on the same folder."""
@@ -49,14 +52,17 @@ class StreamJob(ABC):
 
 
 class StatefulJob(StreamJob):
-    """A streaming aggregation whose changed rows go to a journal with the tables in ``schemas``."""
+    """A streaming aggregation whose changed rows go to a journal with the tables in ``schemas``.
+
+    While it runs, the job merges its small batches and removes what it has itself replaced.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, **schemas: str) -> None:
         super().__init__(spark, folder)
         self._journal = Journal(spark, self._output, **schemas)
 
     def compact(self) -> None:
-        """Rewrite all batches as one, so that later reads are short. Call it while the job is stopped."""
+        """Rewrite all batches as one, for the shortest reads. Call it while the job is stopped."""
         tables = self._journal.read_all()
         self._journal.replace(**{name: self._merged(name, rows) for name, rows in tables.items()})
 
@@ -80,11 +86,13 @@ class StatefulJob(StreamJob):
 
     def _store_once(self, changed: DataFrame, batch_id: int) -> None:
         key = f"batch {batch_id}"
-        if key in self._journal.keys():
+        if self._journal.has(key):
             # A replayed batch still has to be computed, because that is what saves the query's state.
             changed.write.format("noop").mode("append").save()
         else:
             self._store(changed, key)
+        self._journal.merge_small_batches(self._merged)
+        self._journal.remove_superseded(READER_GRACE_SECONDS)
 
 
 def first_deliveries(reviews: DataFrame) -> DataFrame:
