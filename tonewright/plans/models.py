@@ -11,7 +11,7 @@ from tonewright.operators.models import forest, linear, naive_bayes
 from tonewright.operators.models.catalog import Fit
 from tonewright.operators.models.store import ModelSet
 from tonewright.operators.models.updates import StoredNaiveBayes
-from tonewright.plans.inputs import corpora, feed_terms, in_batches, train_corpus
+from tonewright.plans.inputs import corpora, in_batches, train_corpus
 from tonewright.sources.scratch import checkpointed, new_work_folder
 from tonewright.sources.tables import read_table
 
@@ -75,7 +75,7 @@ def score_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the four classifiers, load them again, and store what each says about every new review."""
     folder = new_work_folder(spark, "models")
     ModelSet.fit(train_corpus(spark, data_dir)).save(spark, folder)
-    scores = ModelSet.load(spark, folder).score(feed_terms(spark, data_dir), ["review_id"])
+    scores = ModelSet.load(spark, folder).score_feed(read_table(spark, data_dir, "review_feed"))
     return checkpointed(scores, "scored-reviews")
 
 
