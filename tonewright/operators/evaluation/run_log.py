@@ -23,6 +23,16 @@ def results_table(runs: DataFrame, scores: DataFrame) -> DataFrame:
     return _report_rows(measured).select("comparison_id", "run_id", *REPORT_COLUMNS)
 
 
+def newest_results(runs: DataFrame, scores: DataFrame) -> DataFrame:
+    """For each model, feature and metric, the result of the run with scores that finished last.
+
+    Of runs that finished together, the greater ``run_id`` wins.
+    """
+    finished = finished_runs(runs)
+    areas = curve_areas(scores.join(finished, "run_id", "left_semi"), ["run_id"])
+    return _newest(_report_rows(finished.join(areas, "run_id")))
+
+
 def quality_cost_frontier(runs: DataFrame, scores: DataFrame) -> DataFrame:
     """Rank each comparison's runs by ROC area, and mark those that none beats on both area and time.
 
@@ -51,7 +61,6 @@ def quality_cost_frontier(runs: DataFrame, scores: DataFrame) -> DataFrame:
 class StandingResults:
     """A stored table of the newest result for each model, feature and metric."""
 
-    _KEY = ("model", "feature", "metric")
     _SCHEMA = (
         "model string, feature string, metric string, "
         "finished_at timestamp, run_id bigint, values double, runtimes bigint"
@@ -63,25 +72,23 @@ class StandingResults:
     def upsert(self, runs: DataFrame, scores: DataFrame) -> None:
         """Take in a batch of runs: insert new keys and replace the results of older runs.
 
-        The run that finished last wins, then the greater ``run_id``, so neither the order of the
-        batches nor repeating one changes the table.
+        The table holds the :func:`newest_results` of all batches, so neither their order nor
+        repeating one changes it.
         """
-        finished = finished_runs(runs)
-        areas = curve_areas(scores.join(finished, "run_id", "left_semi"), ["run_id"])
-        stored = self._journal.read("results")
-        merged = (
-            stored.unionByName(_report_rows(finished.join(areas, "run_id")).select(stored.columns))
-            .groupBy(*self._KEY)
-            .agg(F.max(F.struct("finished_at", "run_id", "values", "runtimes")).alias("newest"))
-            .select(*self._KEY, "newest.*")
-        )
-        self._journal.replace(results=merged)
+        contenders = self._journal.read("results").unionByName(newest_results(runs, scores))
+        self._journal.replace(results=_newest(contenders))
 
     def read(self) -> DataFrame:
         """The current table."""
         return self._journal.read("results").drop("finished_at")
 
 
+def _newest(results: DataFrame) -> DataFrame:
+    key = ["model", "feature", "metric"]
+    newest = F.max(F.struct("finished_at", "run_id", "values", "runtimes")).alias("newest")
+    return results.groupBy(key).agg(newest).select(*key, "newest.*")
+
+
 def _report_rows(measured: DataFrame) -> DataFrame:
     """One row per run and metric, each with the run's whole minutes."""
     timed = measured.withColumn("runtimes", (F.col("seconds") / 60).cast("bigint"))

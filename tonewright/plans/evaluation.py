@@ -75,10 +75,10 @@ def results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the report of all finished runs as a single CSV file, and return what the file holds."""
-    report = run_log.results_table(logged_runs(spark, data_dir), logged_scores(spark, data_dir))
+    """Write the newest result of each model, feature and metric as one CSV file, and return what it holds."""
+    report = run_log.newest_results(logged_runs(spark, data_dir), logged_scores(spark, data_dir))
     path = new_work_folder(spark, "report")
-    reports.write_results(report.orderBy("run_id", F.desc("metric")), path)
+    reports.write_results(report.orderBy("model", "feature", F.desc("metric")), path)
     return reports.read_results(spark, path)
 
 

@@ -85,13 +85,13 @@ REPORT_BY_RUN_SQL = f"""
     SELECT comparison_id, run_id, model, feature, metric, "values", runtimes FROM ({_REPORT_ROWS})
 """
 
-REPORT_SQL = f"SELECT * EXCLUDE (comparison_id, run_id) FROM ({REPORT_BY_RUN_SQL})"
-
 NEWEST_RESULTS_SQL = f"""
     SELECT model, feature, metric, run_id, "values", runtimes FROM ({_REPORT_ROWS}) WHERE n_rows > 0
     QUALIFY row_number() OVER (PARTITION BY model, feature, metric ORDER BY finished_at DESC, run_id DESC) = 1
 """
 
+REPORT_SQL = f"SELECT * EXCLUDE (run_id) FROM ({NEWEST_RESULTS_SQL})"
+
 PRODUCT_AREAS_SQL = f"""
     WITH {CORPORA},
     scored AS (
