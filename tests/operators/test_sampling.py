@@ -38,6 +38,11 @@ def test_a_random_split_depends_on_the_seed_but_not_on_the_order_within_partitio
     assert rows_of(random_split(rising)) != rows_of(random_split(rising, seed=1))
 
 
+def test_both_forms_of_the_random_split_agree(spark):
+    rows = spark.range(0, 300, 1, 3)
+    assert rows_of(train_test_split(rows)[0]) == rows_of(random_split(rows).where("side = 'train'").drop("side"))
+
+
 def test_a_preview_holds_the_first_rows_or_all(spark):
     assert rows_of(preview(spark.range(100).repartition(7), 2, order_by="id")) == [(0,), (1,)]
     assert preview(spark.range(3)).count() == 3

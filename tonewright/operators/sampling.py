@@ -38,9 +38,10 @@ def random_split(df: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) ->
 def train_test_split(
     df: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED, key: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and the validation rows: by ``key`` if one is given, otherwise at random."""
+    """The training and the validation rows: by ``key`` if one is given, otherwise by :func:`random_split`."""
     if key is None:
-        train, validation = df.randomSplit([share, 1.0 - share], seed)
+        sides = random_split(df.select(F.struct("*").alias("row")), share, seed)
+        train, validation = (sides.where(F.col("side") == side).select("row.*") for side in (TRAIN, VALIDATION))
         return train, validation
     in_train = F.coalesce(slot(key, seed) < round(share * SLOTS), F.lit(False))
     return df.where(in_train), df.where(~in_train)
