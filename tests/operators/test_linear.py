@@ -4,6 +4,7 @@ import pytest
 from tests.support import brute_force, made_up
 from tonewright.operators.features.counts import UnusableCorpus
 from tonewright.operators.features.vocabulary import build_vocabulary
+from tonewright.operators.models import linear
 from tonewright.operators.models.catalog import CLASSIFIERS
 from tonewright.operators.models.linear import LinearModel, fit_logistic, fit_svm
 from tonewright.plans import models
@@ -28,10 +29,22 @@ def test_logistic_regression_reaches_the_minimum(spark, data_dir):
 
 def test_the_svm_comes_close_to_the_minimum(spark, data_dir):
     x, labels, weights, intercept = fitted(spark, models.fit_svm, data_dir)
-    lower_bound = brute_force.svm_lower_bound(x, labels, reg=0.1)
+    _, lower_bound = brute_force.svm_optimum(x, labels, reg=0.1)
     assert lower_bound <= brute_force.svm_objective(x, labels, 0.1, weights, intercept) <= 1.1 * lower_bound
 
 
+def test_both_solvers_reach_their_minimum_on_several_partitions(train, monkeypatch):
+    vocabulary = build_vocabulary(train)
+    monkeypatch.setattr(linear, "VALUES_PER_TASK", vocabulary.counts.n_values // 3)
+    vectors = vocabulary.transform(train.repartition(5))
+    x, labels = brute_force.count_matrix(train, vocabulary.terms)
+    logistic, svm = fit_logistic(vectors, vocabulary), fit_svm(vectors, vocabulary)
+    best_weights, _ = brute_force.logistic_optimum(x, labels, reg=0.2)
+    np.testing.assert_allclose(logistic.weights * x.std(axis=0, ddof=1), best_weights, atol=1e-3)
+    _, lower_bound = brute_force.svm_optimum(x, labels, reg=0.1)
+    assert brute_force.svm_objective(x, labels, 0.1, svm.weights, svm.intercept) <= 1.1 * lower_bound
+
+
 @pytest.mark.parametrize("fit", [fit_logistic, fit_svm])
 def test_a_constant_feature_gets_no_weight(spark, fit):
     corpus = made_up.corpus(spark, [("2", "always great"), ("1", "always junk")] * 5)

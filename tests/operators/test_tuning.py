@@ -28,15 +28,19 @@ def test_each_fold_is_measured_by_a_model_of_the_other_folds(train):
         sizes = (others.count(), len(labels), len(vocabulary))
         assert rows[NAIVE_BAYES, fold][2:] == pytest.approx((*sizes, *brute_force.areas(labels, scores)))
         assert rows[LOGISTIC, fold][2:5] == sizes
+        exact = brute_force.exact_areas(brute_force.logistic_optimum, 0.2, others, own)
+        assert rows[LOGISTIC, fold][5:] == pytest.approx(exact, rel=0.005)
 
 
-def test_weight_norms_are_those_of_the_exact_models_and_the_best_area_is_chosen(train):
-    fitted_on = train.where(slot("id") < 7_000)
+def test_norms_and_areas_are_those_of_the_exact_models_and_the_best_area_is_chosen(train):
+    fitted_on, validation = train.where(slot("id") < 7_000), train.where(slot("id") >= 7_000)
     x, labels = brute_force.count_matrix(fitted_on, build_vocabulary(fitted_on).terms)
     rows = regularization_sweep(train, (0.02, 0.2, 2.0)).collect()
     for row in rows:
         exact, _ = brute_force.logistic_optimum(x, labels, row.reg)
         assert row.weight_norm == pytest.approx(np.linalg.norm(exact), rel=0.005)
+        areas = brute_force.exact_areas(brute_force.logistic_optimum, row.reg, fitted_on, validation)
+        assert (row.pr, row.auc) == pytest.approx(areas, rel=0.005)
     assert [row.auc for row in rows if row.chosen] == [max(row.auc for row in rows)]
 
 

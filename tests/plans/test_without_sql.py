@@ -42,6 +42,17 @@ def test_the_experiments_find_the_planted_signal(full_report, least_test_auc):
     assert min(areas.values()) > least_test_auc
 
 
+@pytest.mark.parametrize("feature", ["Term Frequencies", "TFIDF"])
+def test_the_linear_models_have_the_areas_of_the_exact_solutions(full_report, train, held_out, feature):
+    values = {row[:3]: row["values"] for row in full_report.collect()}
+    for model, optimum, reg, tolerance in (
+        ("Logistic Regression", brute_force.logistic_optimum, 0.2, 0.005),
+        ("LinearSVM", brute_force.svm_optimum, 0.1, 0.03),
+    ):
+        exact = brute_force.exact_areas(optimum, reg, train, held_out, hashed=feature == "TFIDF")
+        assert (values[model, feature, "pr"], values[model, feature, "auc"]) == pytest.approx(exact, rel=tolerance)
+
+
 @pytest.mark.parametrize(
     ("job", "model", "feature"),
     [

@@ -2,7 +2,8 @@
 
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,6 +27,44 @@ def count_matrix(corpus: DataFrame, terms: Sequence[str]) -> tuple[np.ndarray, n
     return np.array([[bag[term] for term in terms] for bag in counts], float), np.array([row.label for row in rows])
 
 
+def murmur3(data: bytes, seed: int = 42) -> int:
+    """The signed 32-bit MurmurHash3."""
+
+    def rotated(value: int, bits: int) -> int:
+        return (value % 2**32 << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    state = seed
+    for block in batched(data, 4):
+        state ^= rotated(int.from_bytes(block, "little") * 0xCC9E2D51, 15) * 0x1B873593 % 2**32
+        if len(block) == 4:
+            state = (rotated(state, 13) * 5 + 0xE6546B64) % 2**32
+    state ^= len(data)
+    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+        state = (state ^ state >> shift) * factor % 2**32
+    return state - (state >> 31 << 32)
+
+
+def feature_matrices(train: DataFrame, test: DataFrame, hashed: bool = False) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The standard features and the labels of both corpora. Hash buckets without weight are left out."""
+    texts = [row.terms for row in train.collect()]
+    if not hashed:
+        return [count_matrix(corpus, vocabulary(texts, 20_000, 5)) for corpus in (train, test)]
+    terms = sorted({term for row in train.union(test).collect() for term in row.terms})
+    buckets = np.array([murmur3(term.encode()) % 20_000 for term in terms])
+    membership = buckets[:, None] == np.unique(buckets)
+    counts = [(x @ membership, labels) for x, labels in (count_matrix(corpus, terms) for corpus in (train, test))]
+    doc_freq = np.count_nonzero(counts[0][0], axis=0)
+    return [((x * np.log((len(texts) + 1) / (doc_freq + 1)))[:, doc_freq >= 5], labels) for x, labels in counts]
+
+
+def exact_areas(optimum: Callable, reg: float, train: DataFrame, test: DataFrame, hashed: bool = False) -> tuple:
+    """Both test areas of the linear model whose standardised weights ``optimum`` returns first."""
+    (x, labels), (test_x, test_labels) = feature_matrices(train, test, hashed)
+    weights = optimum(x, labels, reg)[0] / x.std(axis=0, ddof=1)
+    margins = (test_x @ weights).round(9)
+    return areas(test_labels, 1 / (1 + np.exp(-margins)) if optimum is logistic_optimum else margins)
+
+
 def areas(labels: Sequence[float], scores: Sequence[float]) -> tuple[float, float]:
     """The precision-recall area from every threshold, and the ROC area from every good-bad pair."""
     labels, scores = np.asarray(labels), np.asarray(scores)
@@ -60,8 +99,8 @@ def svm_objective(x: np.ndarray, labels: np.ndarray, reg: float, weights: np.nda
     return losses.mean() + reg / 2 * np.sum((x.std(axis=0, ddof=1) * weights) ** 2)
 
 
-def svm_lower_bound(x: np.ndarray, labels: np.ndarray, reg: float) -> float:
-    """A value of the dual problem near its maximum. No weights have a lower objective than that."""
+def svm_optimum(x: np.ndarray, labels: np.ndarray, reg: float) -> tuple[np.ndarray, float]:
+    """The standardised weights from the dual problem, and its value. No weights have a lower objective."""
     signs, limit = 2 * labels - 1, 1 / len(x)
     kernel = standardized(x) @ standardized(x).T / reg
     low, high = np.minimum(signs, 0) * limit, np.maximum(signs, 0) * limit
@@ -75,4 +114,4 @@ def svm_lower_bound(x: np.ndarray, labels: np.ndarray, reg: float) -> float:
         multipliers[up] += step
         multipliers[down] -= step
         slopes -= step * (kernel[up] - kernel[down])
-    return signs @ multipliers - multipliers @ kernel @ multipliers / 2
+    return standardized(x).T @ multipliers / reg, signs @ multipliers - multipliers @ kernel @ multipliers / 2
