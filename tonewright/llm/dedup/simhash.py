@@ -141,7 +141,9 @@ def _tiles(entries: DataFrame, crowded: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("partner"),
     )
     is_probe = F.col("part") < F.col("partner")
-    tiles = placed.groupBy("bucket", F.least("part", "partner"), F.greatest("part", "partner")).agg(
+    # As three keys, this would let Spark keep the join's partitioning, with all tiles of a bucket in one task.
+    tile = F.struct("bucket", F.least("part", "partner"), F.greatest("part", "partner"))
+    tiles = placed.groupBy(tile).agg(
         F.collect_list(F.when(is_probe, F.col("fingerprint"))).alias("probes"),
         F.collect_list(F.when(~is_probe, F.col("fingerprint"))).alias("others"),
     )
