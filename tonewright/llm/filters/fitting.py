@@ -1,4 +1,4 @@
-"""Steps that the learned filters share: holding rows out, bounding a model and calibrating its scores."""
+"""Steps that the learned filters share: holding rows out and calibrating scores on them."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 _SCORE_LIMIT = 100.0
 _SCORE_DECIMALS = 2
-_LEVELS_PER_DOUBLING = 16
 
 
 def is_held_out(value: Column | str) -> Column:
@@ -17,20 +16,6 @@ def is_held_out(value: Column | str) -> Column:
     return F.pmod(F.xxhash64(F.lit("held out"), value), F.lit(5)) == 0
 
 
-def heaviest(rows: DataFrame, weight: Column, limit: int) -> DataFrame:
-    """At most ``limit`` rows: all whose positive ``weight`` passes a threshold, taken from a histogram.
-
-    Unlike a top-k it sends no candidates to a single task, and it never separates ties.
-    """
-    level = F.floor(F.log2(weight) * _LEVELS_PER_DOUBLING)
-    room = limit
-    for value, count in sorted(rows.groupBy(level).count().collect(), reverse=True):
-        room -= count
-        if room < 0:
-            return rows.where(level > value)
-    return rows
-
-
 @dataclass(frozen=True)
 class Calibration:
     """Platt scaling: a logistic curve that turns a score into the probability of the positive class."""
@@ -41,6 +26,9 @@ class Calibration:
     def probability(self, scores: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -(self.slope * scores + self.intercept)))
 
+    def probability_column(self, score: str) -> Column:
+        return 1 / (1 + F.exp(-(F.col(score) * self.slope + self.intercept)))
+
     @classmethod
     def fit(cls, scored: DataFrame, score: str, positive: Column) -> Self:
         """Fit to all rows, through a histogram of at most 40,002 cells. Without rows, every probability is a half.

@@ -1,66 +1,64 @@
 """Language identification by words, backing off to character n-grams (after Jauhiainen and others, 2016).
 
-A word is a run of letters, lower-cased. One that the model knows scores its log frequency in each
-language. An unknown one scores the mean log frequency of its known n-grams, of the longest length that
-has any. A language that lacks a known word or n-gram gives it the frequency ``UNSEEN_FREQUENCY``.
+A word is a run of letters, lower-cased. One that was seen in training scores its log frequency in each
+language. An unseen one scores the mean log frequency of its known n-grams, of the longest length that has
+any. Where a language lacks a known feature, it counts ``UNSEEN_COUNT`` times in the largest language's total.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewright.frames import frame_from_rows, sums_by
 from tonewright.llm.batches import Arrays, map_batches, text_chunks, with_computed
-from tonewright.llm.columns import text_or_empty
-from tonewright.llm.filters.fitting import heaviest
+from tonewright.llm.columns import text_or_empty, unused_name
+from tonewright.llm.filters.feature_table import BROADCAST_BYTES, Features, FeatureTable
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.hashing import RollingHash
 from tonewright.llm.kernels.texts import SPACE, code_points
 from tonewright.sources.scratch import stored
 
 UNDETERMINED = "und"
-UNSEEN_FREQUENCY = 1e-8
-MAX_LANGUAGES = 10_000
+UNSEEN_COUNT = 0.01
+MAX_LANGUAGES = 2_000
 
 _WHOLE_WORD = 0
-_CHUNK_BYTES = 2**20
+_COUNTING_CHUNK_BYTES = 2**20
 
 # Arbitrary bits that keep the key of an n-gram apart from that of a word with the same letters.
 _NGRAM_MARK = 0x5851F42D4C957F2D
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class LanguageModel:
-    """For each known word or n-gram, the languages that have it and its log frequency above the unseen one.
+    """For every word and n-gram seen, how far its log frequency in each language lies above an unseen one's.
 
-    Feature ``keys[i]`` owns the entries ``offsets[i]:offsets[i + 1]``. ``languages`` begins with the one
-    that had the most training words, which wins ties.
+    ``languages`` begins with the one that had the most training words, which wins ties.
     """
 
     languages: list[str]
     max_order: int
-    keys: np.ndarray
-    offsets: np.ndarray
-    entry_languages: np.ndarray
-    entry_scores: np.ndarray
+    table: FeatureTable
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, max_order: int = 4, max_entries: int = 1_000_000, text: str = "text", lang: str = "lang"
+        cls,
+        docs: DataFrame,
+        max_order: int = 4,
+        text: str = "text",
+        lang: str = "lang",
+        broadcast_bytes: int = BROADCAST_BYTES,
     ) -> Self:
-        """Count the words and n-grams of all rows that have a language.
-
-        The model keeps the at most ``max_entries`` pairs of feature and language with the highest relative
-        frequency, which bounds its broadcast at about 22 bytes each. Rarer words are scored by their n-grams.
-        """
+        """Count all words and n-grams of all rows that have a language. ``broadcast_bytes`` changes no prediction."""
         labelled = docs.select(text_or_empty(text).alias("text"), F.col(lang).cast("string").alias("lang")).dropna()
         schema = "lang string, order int, key long, count long"
         partial_counts = map_batches(labelled, schema, partial(_count_features, max_order=max_order))
@@ -69,94 +67,122 @@ class LanguageModel:
             totals = sums_by(counts.drop("key"), "lang", "order").limit(most_totals + 1).collect()
             if len(totals) > most_totals:
                 raise ValueError(f"Column {lang} has more than {MAX_LANGUAGES} languages")
-            sizes = F.broadcast(frame_from_rows(docs.sparkSession, "lang string, order int, total long", totals))
-            frequency = F.col("count") / F.col("total")
-            seen = counts.join(sizes, ["lang", "order"]).where(frequency > UNSEEN_FREQUENCY)
-            score = F.ln(frequency / UNSEEN_FREQUENCY).cast("float").alias("score")
-            entries = heaviest(seen, frequency, max_entries).select("key", "lang", score).toArrow().sort_by("key")
-        languages = [name for _, name in sorted((-n, name) for name, order, n in totals if order == _WHOLE_WORD)]
-        keys = entries["key"].to_numpy()
-        offsets = ragged.run_offsets(keys)
-        numbers = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy().astype(np.int16)
-        return cls(languages, max_order, keys[offsets[:-1]], offsets, numbers, entries["score"].to_numpy())
-
-    def predict(self, texts: pa.StringArray) -> Arrays:
-        """The best language of each text, and its share of the evidence."""
-        if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
-        words = _LetterWords(texts)
-        n_words = np.diff(words.offsets)
-        evidence = np.column_stack([ragged.sums(row[words.numbers], words.offsets, float) for row in self._score(words)])
-        # Words are far from independent, so the evidence is tempered by the root of their number.
-        odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
-        best = np.where(n_words > 0, evidence.argmax(axis=1), len(self.languages))
-        return pa.array([*self.languages, UNDETERMINED]).take(best), (n_words > 0) / odds.sum(axis=1)
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def _score(self, words: "_LetterWords") -> np.ndarray:
-        """One row per language, with the score of each distinct word."""
-        scores = np.zeros((len(self.languages), words.n_distinct), np.float32)
-        unscored = np.arange(words.n_distinct)
-        for order in (_WHOLE_WORD, *range(self.max_order, 0, -1)):
-            keys, owners = words.features(unscored, order)
-            found = self._index.get_indexer(keys)
-            found, owners = found[found >= 0], owners[found >= 0]
-            n_known = np.bincount(owners, minlength=words.n_distinct).astype(np.float32)
-            n_entries = self.offsets[found + 1] - self.offsets[found]
-            entries, owners = ragged.ranges(self.offsets[found], n_entries), np.repeat(owners, n_entries)
-            np.add.at(scores, (self.entry_languages[entries], owners), self.entry_scores[entries] / n_known[owners])
-            unscored = unscored[n_known[unscored] == 0]
-        return scores
+            languages = [name for _, name in sorted((-n, name) for name, order, n in totals if order == _WHOLE_WORD)]
+            table = FeatureTable.store(_feature_scores(counts, totals, languages), len(languages), broadcast_bytes)
+        return cls(languages, max_order, table)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """Add or replace ``lang_pred`` and ``lang_score`` (0 to 1), from each whole text and nothing else.
 
     A null text or one without a letter gets ``und`` and 0, as does every text if the model learned no
-    language. Rows are scored one by one, so repeated rows agree and an empty table stays empty.
+    language. Repeated rows agree, and an empty table stays empty. Common words are scored where the text
+    is read, so only the remaining words have to meet the model's rare features.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "lang_pred string, lang_score double"
-    return with_computed(docs, schema, lambda texts: shared.value.predict(texts), text, chunk_bytes=_CHUNK_BYTES)
+    languages, common = model.languages, model.table.common
+    if not languages:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "lang_score": F.lit(0.0)})
+    orders = (_WHOLE_WORD, *range(model.max_order, 0, -1))
+
+    def score_common_words(texts: pa.StringArray) -> Arrays:
+        words = _LetterWords(texts)
+        scores = common.value[words.keys]
+        evidence = ragged.to_lists(words.sums(scores).ravel(), np.arange(len(texts) + 1) * len(languages))
+        return words.spelled(~scores.any(axis=1)), evidence, np.diff(words.offsets)
+
+    def needs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        words = _LetterWords(texts)
+        keys, places = map(np.concatenate, zip(*(words.features(words.numbers, order) for order in orders)))
+        return keys, ragged.owners(np.diff(words.offsets))[places]
+
+    def decide(features: Features, texts: pa.StringArray, so_far: pa.ListArray, sizes: pa.Array) -> Arrays:
+        words, n_words = _LetterWords(texts), sizes.to_numpy()
+        evidence = words.sums(_back_off(words, features, orders)) + so_far.flatten().to_numpy().reshape(len(texts), -1)
+        # Words are far from independent, so the evidence is tempered by the root of their number.
+        odds = np.exp((evidence - evidence.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(n_words, 1))[:, None])
+        best = np.where(n_words > 0, evidence.argmax(axis=1), len(languages))
+        return pa.array([*languages, UNDETERMINED]).take(best), (n_words > 0) / odds.sum(axis=1)
+
+    rest, evidence, n_words = interim = [unused_name() for _ in range(3)]
+    begun = with_computed(docs, f"{rest} string, {evidence} array<double>, {n_words} long", score_common_words, text)
+    decided = model.table.with_scores(begun, "lang_pred string, lang_score double", needs, decide, *interim)
+    return decided.drop(*interim)
 
 
 class _LetterWords:
-    """The words of a chunk of texts. Text ``t`` has the distinct words ``numbers[offsets[t]:offsets[t + 1]]``."""
+    """The words of a chunk of texts. Text ``t`` has those with ``keys[numbers[offsets[t]:offsets[t + 1]]]``."""
 
     def __init__(self, texts: pa.StringArray) -> None:
         characters, text_offsets = code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts), "", " "))
         is_letter = np.strings.isalpha(characters.view("<U1"))
-        self._rolling = RollingHash(np.where(is_letter, characters, SPACE))
+        self._characters = np.where(is_letter, characters, SPACE)
+        self._rolling = RollingHash(self._characters)
         starts, ends = np.flatnonzero(np.diff(is_letter, prepend=False)).reshape(-1, 2).T
         self.offsets = np.searchsorted(starts, text_offsets)
-        self.numbers, self._hashes = pd.factorize(self._rolling.of(starts, ends - starts))
-        self.n_distinct = len(self._hashes)
-        example = np.empty(self.n_distinct, np.int64)
+        self.numbers, self.keys = pd.factorize(self._rolling.of(starts, ends - starts).view(np.int64))
+        example = np.empty(len(self.keys), np.int64)
         example[self.numbers] = np.arange(len(starts))
         self._starts, self._lengths = starts[example], (ends - starts)[example]
 
-    def features(self, chosen: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the chosen distinct words or of their n-grams, and the word that each belongs to."""
+    def features(self, numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the numbered words or of their n-grams, each with its word's place among ``numbers``."""
         if order == _WHOLE_WORD:
-            return self._hashes[chosen].view(np.int64), chosen
+            return self.keys[numbers], np.arange(len(numbers))
         # Longer n-grams reach into the space on either side, which marks a word's beginning and end.
         margin = int(order > 1)
-        counts = np.maximum(self._lengths[chosen] + 2 * margin - order + 1, 0)
-        hashes = self._rolling.of(ragged.ranges(self._starts[chosen] - margin, counts), order)
-        return hashes.view(np.int64) ^ _NGRAM_MARK, np.repeat(chosen, counts)
+        counts = np.maximum(self._lengths[numbers] + 2 * margin - order + 1, 0)
+        hashes = self._rolling.of(ragged.ranges(self._starts[numbers] - margin, counts), order)
+        return hashes.view(np.int64) ^ _NGRAM_MARK, ragged.owners(counts)
+
+    def sums(self, scores: np.ndarray) -> np.ndarray:
+        """Given a row of scores per distinct word, their sums over each text."""
+        return np.column_stack([ragged.sums(column[self.numbers], self.offsets, float) for column in scores.T])
+
+    def spelled(self, chosen: np.ndarray) -> pa.StringArray:
+        """Each text with only those distinct words that the mask marks."""
+        sizes = ((self._lengths + 1) * chosen)[self.numbers]
+        kept = self._characters[ragged.ranges(self._starts[self.numbers], sizes)].tobytes().decode("utf-32-le")
+        return pa.array([kept[start:stop] for start, stop in pairwise(ragged.offsets_of(sizes)[self.offsets])])
+
+
+def _back_off(words: _LetterWords, features: Features, orders: tuple[int, ...]) -> np.ndarray:
+    """The scores of each distinct word, from the first of ``orders`` in which it has a known feature."""
+    scores = np.zeros((len(words.keys), features.values.shape[1]))
+    unscored = np.arange(len(scores))
+    for order in orders:
+        keys, places = words.features(unscored, order)
+        values, offsets = features[keys], np.searchsorted(places, np.arange(len(unscored) + 1))
+        n_known = ragged.sums(values.any(axis=1), offsets)
+        scores[unscored] = ragged.sums(values, offsets, float) / np.maximum(n_known, 1)[:, None]
+        unscored = unscored[n_known == 0]
+    return scores
 
 
 def _count_features(batches: Iterator[pa.RecordBatch], max_order: int) -> Iterator[Arrays]:
     for batch in batches:
         for lang in batch["lang"].unique():
-            for chunk in text_chunks([batch.filter(pc.equal(batch["lang"], lang))], _CHUNK_BYTES):
+            for chunk in text_chunks([batch.filter(pc.equal(batch["lang"], lang))], _COUNTING_CHUNK_BYTES):
                 words = _LetterWords(chunk["text"])
                 word_counts = np.bincount(words.numbers)
                 for order in range(max_order + 1):
-                    keys, owners = words.features(np.arange(words.n_distinct), order)
+                    keys, owners = words.features(np.arange(len(words.keys)), order)
                     numbers, distinct = pd.factorize(keys)
                     counts = np.bincount(numbers, word_counts[owners])
                     yield pa.repeat(lang, len(distinct)), np.full(len(distinct), order), distinct, counts
+
+
+def _feature_scores(counts: DataFrame, totals: list[tuple[str, int, int]], languages: list[str]) -> DataFrame:
+    """``key``, its ``values`` in the order of ``languages``, and its highest relative frequency as ``weight``."""
+    largest = dict(sorted((order, total) for _, order, total in totals))
+    rows = ((name, order, languages.index(name), total, UNSEEN_COUNT / largest[order]) for name, order, total in totals)
+    sizes = frame_from_rows(counts.sparkSession, "lang string, order int, place int, total long, unseen double", rows)
+    frequency = F.col("count") / F.col("total")
+    entry = F.struct("place", F.ln(frequency / F.col("unseen")).alias("score"))
+    by_key = counts.join(F.broadcast(sizes), ["lang", "order"]).groupBy("key")
+    scored = by_key.agg(F.collect_list(entry).alias("entries"), F.max(frequency).alias("weight"))
+
+    def score_or(default: Column, place: Column) -> Column:
+        return F.coalesce(F.array_max(F.filter("entries", lambda own: own["place"] == place)["score"]), default)
+
+    values = F.transform(F.array_repeat(F.lit(0.0), len(languages)), score_or).cast("array<float>")
+    return scored.select("key", values.alias("values"), "weight")

@@ -2,50 +2,49 @@
 
 With ``N`` occurrences of a context, of which ``K`` continue in one of ``T`` known ways, a character has
 the Witten-Bell probability ``(count + (T + N - K) * shorter) / (N + T)``, where ``shorter`` is its
-probability in the next shorter context. Rare n-grams are not kept, so the order varies with the evidence.
+probability in the next shorter context. An n-gram is known once it has recurred, so the order that counts
+varies with the evidence.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewright.frames import sums_by
-from tonewright.llm.filters.fitting import heaviest
+from tonewright.llm.batches import Arrays, with_computed
+from tonewright.llm.filters.feature_table import BROADCAST_BYTES, Features, FeatureTable
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.hashing import RollingHash
 from tonewright.llm.kernels.texts import code_points
-from tonewright.sources.scratch import stored
 
 START, END = "\x02", "\x03"
 UNSEEN_PROBABILITY = 1 / 256
 
+_SIDES = ("accepted", "rejected")
+_EMPTY_CONTEXT = np.zeros(1, np.int64)
 
-@dataclass(frozen=True, eq=False)
-class MarkovPair:
-    """Row ``i`` of both tables belongs to the n-gram with hash ``keys[i]``; the last row stands for unknown ones.
 
-    ``direct`` is the probability that the n-gram's own count gives its last character, and ``escape`` the
-    share that it leaves, as a context, to shorter ones. The two columns are accepted and rejected.
-    """
+@dataclass(frozen=True)
+class MarkovPair:
+    """For each known n-gram, the table holds its ``N``, ``K`` and ``T``, each for both models."""
 
     max_order: int
-    keys: np.ndarray
-    direct: np.ndarray
-    escape: np.ndarray
+    table: FeatureTable
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_order: int = 4, min_count: int = 2, max_grams: int = 500_000) -> Self:
-        """Count the n-grams of every ``text``, by its flag ``accepted``, with up to ``max_order`` characters of context.
+    def fit(
+        cls, examples: DataFrame, max_order: int = 4, min_count: int = 2, broadcast_bytes: int = BROADCAST_BYTES
+    ) -> Self:
+        """Count every character of every ``text`` after up to ``max_order`` others, by the flag ``accepted``.
 
-        Those seen ``min_count`` times are kept, with the threshold raised until at most ``max_grams`` remain.
-        That bounds the model at 40 bytes each.
+        All n-grams that occur ``min_count`` times are known. ``broadcast_bytes`` changes no score.
         """
         padded = F.concat(F.lit(START), "text", F.lit(END))
         longest = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{1,{max_order + 1}}}))."), 1)
@@ -53,42 +52,63 @@ class MarkovPair:
         seen = examples.select(F.explode(longest).alias("gram"), accepted, (1 - accepted).alias("rejected"))
         # Every n-gram begins the longest one at its position, so only those are counted row by row.
         prefixes = F.transform(F.sequence(F.lit(1), F.length("gram")), lambda n: F.left("gram", n))
-        with stored(sums_by(sums_by(seen, "gram").withColumn("gram", F.explode(prefixes)), "gram")) as counts:
-            both = F.col("accepted") + F.col("rejected")
-            kept = heaviest(counts.where(both >= min_count), both, max_grams).toArrow()
-        grams = pa.concat_arrays([pa.array([""]), kept["gram"].combine_chunks().cast(pa.string())])
-        counts = np.vstack([[0, 0], np.column_stack([kept["accepted"], kept["rejected"]])])
-        return cls(max_order, *_smoothed(grams, counts.astype(float)))
-
-    def log_likelihoods(self, texts: pa.StringArray) -> np.ndarray:
-        """For each text, the mean log probability of its characters and its end, under both models."""
-        characters, offsets = code_points(pc.binary_join_element_wise(START, texts, END, ""))
-        rolling = RollingHash(characters + 1)
-        probability = np.full((len(characters), 2), UNSEEN_PROBABILITY)
-        contexts = np.zeros(len(characters), np.int64)
-        for length in range(1, self.max_order + 2):
-            starts, _ = ragged.windows(offsets, length)
-            grams = np.full(len(characters), -1)
-            grams[starts + length - 1] = self._index.get_indexer(rolling.of(starts, length))
-            probability = self.direct[grams] + self.escape[contexts] * probability
-            contexts = np.roll(grams, 1)
-        probability[offsets[:-1]] = 1
-        return ragged.sums(np.log(probability), offsets, float) / (np.diff(offsets) - 1)[:, None]
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-
-def _smoothed(grams: pa.StringArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and tables for n-grams that begin with the empty one and include all their own prefixes."""
+        counts = sums_by(sums_by(seen, "gram").withColumn("gram", F.explode(prefixes)), "gram")
+        known = _with_continuations(counts.where(F.col("accepted") + F.col("rejected") >= min_count))
+        keyed = with_computed(known, "key long", _whole_hashes, "gram")
+        return cls(max_order, FeatureTable.store(keyed, 3 * len(_SIDES), broadcast_bytes))
+
+    def with_log_ratio(self, df: DataFrame, text: str) -> DataFrame:
+        """Add or replace ``log_ratio``: the rejected minus the accepted log-likelihood, per character and end."""
+        needs, score = (partial(step, max_order=self.max_order) for step in (_needed_keys, _log_ratios))
+        return self.table.with_scores(df, "log_ratio double", needs, score, text)
+
+
+def _with_continuations(counts: DataFrame) -> DataFrame:
+    """``gram``, ``values`` and ``weight``. An n-gram's counts are its own ``N`` and add to its context's ``K``."""
+
+    def row(gram: Column, *numbers: Column) -> Column:
+        return F.struct(gram.alias("gram"), *(x.cast("double").alias(str(i)) for i, x in enumerate(numbers)))
+
+    gram, own, zeros = F.col("gram"), [F.col(side) for side in _SIDES], [F.lit(0)] * len(_SIDES)
+    predicted = [F.when(gram != START, count).otherwise(0) for count in own]
+    context = row(F.left(gram, F.length(gram) - 1), *zeros, *predicted, *map(F.sign, predicted))
+    summed = sums_by(counts.select(F.inline(F.array(row(gram, *own, *zeros, *zeros), context))), "gram")
+    numbers = summed.columns[1:]
+    return summed.select("gram", F.array(numbers).alias("values"), F.greatest(*numbers, F.lit(1)).alias("weight"))
+
+
+def _whole_hashes(grams: pa.StringArray) -> Arrays:
     characters, offsets = code_points(grams)
-    rolling, starts, lengths = RollingHash(characters + 1), offsets[:-1], np.diff(offsets)
-    keys = rolling.of(starts, lengths)
-    contexts = pd.Index(keys).get_indexer(rolling.of(starts, np.maximum(lengths - 1, 0)))
-    predicted = counts * pc.not_equal(grams, START).to_numpy(zero_copy_only=False)[:, None]
-    continued, ways = np.zeros_like(counts), np.zeros_like(counts)
-    np.add.at(continued, contexts, predicted)
-    np.add.at(ways, contexts, predicted > 0)
-    mass = np.maximum(np.maximum(counts, continued) + ways, 1)
-    return keys, np.vstack([predicted / mass[contexts], [0, 0]]), np.vstack([1 - continued / mass, [1, 1]])
+    return [RollingHash(characters + 1).of(offsets[:-1], np.diff(offsets)).view(np.int64)]
+
+
+def _padded(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    return code_points(pc.binary_join_element_wise(START, texts, END, ""))
+
+
+def _grams(characters: np.ndarray, offsets: np.ndarray, max_order: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from 1: the keys of all n-grams, the places of their last characters, and their texts."""
+    rolling = RollingHash(characters + 1)
+    for length in range(1, max_order + 2):
+        starts, rows = ragged.windows(offsets, length)
+        yield rolling.of(starts, length).view(np.int64), starts + length - 1, rows
+
+
+def _needed_keys(texts: pa.StringArray, max_order: int) -> tuple[np.ndarray, np.ndarray]:
+    keys, _, rows = zip(*_grams(*_padded(texts), max_order))
+    contexts = np.repeat(_EMPTY_CONTEXT, len(texts))
+    return np.concatenate([contexts, *keys]), np.concatenate([np.arange(len(texts)), *rows])
+
+
+def _log_ratios(features: Features, texts: pa.StringArray, max_order: int) -> Arrays:
+    characters, offsets = _padded(texts)
+    probability = np.full((len(characters), len(_SIDES)), UNSEEN_PROBABILITY)
+    before = np.repeat(features[_EMPTY_CONTEXT], len(characters) + 1, axis=0)
+    for keys, ends, _ in _grams(characters, offsets, max_order):
+        grams = features[keys]
+        seen, continued, ways = np.hsplit(before[ends], 3)
+        mass = np.maximum(np.maximum(seen, continued) + ways, 1)
+        probability[ends] = (grams[:, : len(_SIDES)] + (mass - continued) * probability[ends]) / mass
+        before[ends + 1] = grams
+    probability[offsets[:-1]] = 1
+    return [ragged.sums(np.log(probability[:, 1] / probability[:, 0]), offsets, float) / (np.diff(offsets) - 1)]

@@ -10,12 +10,9 @@ from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tonewright.llm.batches import Arrays, with_computed
 from tonewright.llm.columns import text_or_empty
 from tonewright.llm.filters.fitting import Calibration, is_held_out
 from tonewright.llm.filters.markov import MarkovPair
@@ -50,29 +47,24 @@ class UrlModel:
     """The two character models, and the curve from their difference to the probability of a block."""
 
     characters: MarkovPair
-    calibration: Calibration = Calibration()
+    calibration: Calibration
 
     @classmethod
-    def fit(cls, judged: DataFrame, url: str = "url", max_order: int = 4, max_grams: int = 500_000) -> Self:
+    def fit(cls, judged: DataFrame, url: str = "url", max_order: int = 4) -> Self:
         """Learn from all rows whose ``verdict`` is not null: four fifths are counted and the rest calibrates.
 
         Without such rows, every probability is one half.
         """
         accepted = (F.col("verdict") == ALLOW).alias("accepted")
         examples = judged.select(text_or_empty(url).alias("text"), accepted).dropna()
-        characters = MarkovPair.fit(examples.where(~is_held_out("text")), max_order, max_grams=max_grams)
-        scored = cls(characters).score(examples.where(is_held_out("text")), "text")
+        characters = MarkovPair.fit(examples.where(~is_held_out("text")), max_order)
+        scored = characters.with_log_ratio(examples.where(is_held_out("text")), "text")
         return cls(characters, Calibration.fit(scored, "log_ratio", ~F.col("accepted")))
 
     def score(self, pages: DataFrame, url: str = "url") -> DataFrame:
         """Add or replace ``log_ratio`` (rejected minus accepted, per character) and ``block_probability``."""
-        shared = pages.sparkSession.sparkContext.broadcast(self)
-
-        def compute(urls: pa.StringArray) -> Arrays:
-            ratios = np.diff(shared.value.characters.log_likelihoods(urls)).ravel()
-            return ratios, shared.value.calibration.probability(ratios)
-
-        return with_computed(pages, "log_ratio double, block_probability double", compute, url)
+        scored = self.characters.with_log_ratio(pages, url)
+        return scored.withColumn("block_probability", self.calibration.probability_column("log_ratio"))
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url") -> DataFrame:
