@@ -83,7 +83,7 @@ class QualityModel:
         sample = _labelled_sample(docs.select(id_column, text), labels.select(id_column, label), max_rows)
         schema = StructType().add("features", VectorUDT()).add("label", "double").add("held_out", "boolean")
         with stored(map_batches(sample, schema, _vectorize)) as vectors:
-            counts = {(held_out, good): n for held_out, good, n in vectors.groupBy("held_out", "label").count().collect()}
+            counts = {row[:2]: row[2] for row in vectors.groupBy("held_out", "label").count().collect()}
             if not {(False, 0), (False, 1)} <= counts.keys():
                 return cls(np.zeros(N_FEATURES))
             training = vectors.where("not held_out").coalesce(1 + sum(counts.values()) // _TRAINING_ROWS_PER_TASK)

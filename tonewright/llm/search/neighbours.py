@@ -66,7 +66,7 @@ class PermutationIndex:
         queries: DataFrame,
         k: int,
         exact: bool = False,
-        block_size: int = 1024,
+        block_size: int = 8192,
         id_column: str = "vec_id",
         vector: str = "embedding",
     ) -> DataFrame:

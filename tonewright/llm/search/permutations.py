@@ -9,7 +9,7 @@ import numpy as np
 
 from tonewright.llm.kernels import ragged
 
-_FIRST_ROUND_PER_NEIGHBOUR = 4
+_FIRST_STEP_PER_NEIGHBOUR = 4
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
@@ -61,11 +61,11 @@ def candidate_order(distances: np.ndarray, norms: np.ndarray) -> np.ndarray:
 def rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` rows found among ``candidates`` and their exact inner products; ties go to the lower row.
 
-    Candidates are scored in rounds that double, until a whole round brings nothing better. There is no
+    Candidates are scored in steps that double, until a whole step brings nothing better. There is no
     fixed number of them: where the order is poor, the search goes on to the last.
     """
     best, scores = candidates[:0], np.empty(0)
-    done, stop = 0, _FIRST_ROUND_PER_NEIGHBOUR * k
+    done, stop = 0, _FIRST_STEP_PER_NEIGHBOUR * k
     while done < len(candidates):
         fresh = candidates[done:stop]
         rows, products = np.concatenate([best, fresh]), np.concatenate([scores, inner_products(query, vectors[fresh])])
