@@ -21,7 +21,7 @@ def test_each_experiment_is_trained_once_over_three_starts(train, held_out, tmp_
     assert len(trained) == len(EXPERIMENTS)
 
 
-def test_an_error_in_the_fourth_experiment_leaves_the_first_three_stored(train, held_out, tmp_path, trained, monkeypatch):
+def test_an_error_in_the_fourth_run_leaves_the_first_three_stored(train, held_out, tmp_path, trained, monkeypatch):
     def fail_fourth(vectors, space, fit=CLASSIFIERS[FOREST]):
         if len(trained) == 3:
             raise ArithmeticError
