@@ -10,7 +10,6 @@ from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tonewright import llm
 from tonewright.llm import jobs
