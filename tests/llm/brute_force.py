@@ -74,11 +74,11 @@ def quality_counts(text: str | None) -> tuple:
 
 
 def patterned_secrets(text: str | None) -> list[tuple]:
-    """``(kind, start, end)`` of the secrets that the fixed patterns find."""
+    """``(kind, start, end)`` of the matches of the fixed patterns."""
     assignment = r"""(?ia)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

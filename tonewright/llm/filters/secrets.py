@@ -46,25 +46,29 @@ RANDOM = SecretPattern("random", "[A-Za-z0-9+/_-]{20,}")
 def secret_spans(
     text: Column | str, patterns: tuple[SecretPattern, ...] = PATTERNS, false_discovery_rate: float = 0.01
 ) -> Column:
-    """The secrets of a text as an array of ``(kind, start, end)``, in code points from 0, end exclusive.
+    """A text's findings as an array of ``(kind, start, end, secret_start)``, in code points from 0, end exclusive.
 
-    They are ordered by start, then by pattern with ``random`` last, and spans of different kinds may
+    A span is a whole match. Its secret begins at ``secret_start``, which in an assignment is after the name.
+    Spans are ordered by start, then by pattern with ``random`` last, and those of different kinds may
     overlap. Of a text's ``random`` spans, at most the share ``false_discovery_rate`` is expected to be
     ordinary text. A null or empty text has no spans, and a long one is searched to its end.
     """
     kinds = F.lit([pattern.kind for pattern in (*patterns, RANDOM)])
 
     def ranked(matches: Column, rank: int) -> Column:
-        return F.transform(matches, lambda m: _fields(start=m["start"], rank=F.lit(rank), end=m["end"]))
+        return F.transform(matches, lambda match: _fields(start=match["start"], rank=F.lit(rank), match=match))
+
+    def described(entry: Column) -> Column:
+        end, length = entry["match"]["end"], F.length(entry["match"]["secret"])
+        return _fields(kind=F.get(kinds, entry["rank"]), start=entry["start"], end=end, secret_start=end - length)
+
+    def tested(match: Column) -> Column:
+        return _fields(p_value=structure_p_value(match["secret"]), match=match)
 
     def spans(whole: Column) -> Column:
-        tested = F.transform(
-            _matches(whole, RANDOM),
-            lambda m: _fields(p_value=structure_p_value(m["secret"]), start=m["start"], end=m["end"]),
-        )
-        found = [*(_matches(whole, pattern) for pattern in patterns), discoveries(tested, false_discovery_rate)]
-        in_order = F.sort_array(F.concat(*(ranked(matches, rank) for rank, matches in enumerate(found))))
-        return F.transform(in_order, lambda s: _fields(kind=F.get(kinds, s["rank"]), start=s["start"], end=s["end"]))
+        random = discoveries(F.transform(_matches(whole, RANDOM), tested), false_discovery_rate)["match"]
+        found = [*(_matches(whole, pattern) for pattern in patterns), random]
+        return F.transform(F.sort_array(F.concat(*map(ranked, found, range(len(found))))), described)
 
     return let(text_or_empty(text), spans)
 
@@ -90,15 +94,16 @@ def redact_secrets(
     and other columns stay, and so does every text without a secret, null included.
     """
 
-    def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) > 0, F.array_join(_outside(text_or_empty(text), spans), placeholder))
+    def redacted(secrets: Column) -> Column:
+        return F.when(F.size(secrets) > 0, F.array_join(_outside(text_or_empty(text), secrets), placeholder))
 
     changed = unused_name()
     updates = {text: F.coalesce(changed, text)}
     if length_column:
         updates[length_column] = F.coalesce(F.length(changed), length_column)
     spans = secret_spans(text, false_discovery_rate=false_discovery_rate)
-    return docs.withColumn(changed, let(spans, redacted)).withColumns(updates).drop(changed)
+    secrets = F.sort_array(F.transform(spans, lambda span: _fields(start=span["secret_start"], end=span["end"])))
+    return docs.withColumn(changed, let(secrets, redacted)).withColumns(updates).drop(changed)
 
 
 def _matches(text: Column, pattern: SecretPattern) -> Column:
@@ -106,7 +111,7 @@ def _matches(text: Column, pattern: SecretPattern) -> Column:
 
     def describe(match: Column, end: Column) -> Column:
         secret = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
-        return _fields(secret=secret, start=end - F.length(secret), end=end)
+        return _fields(secret=secret, start=end - F.length(match), end=end)
 
     def locate(found: Column) -> Column:
         gaps = F.when(F.size(found) > 0, F.slice(F.split(text, pattern.regex), 1, F.size(found))).otherwise(found)
