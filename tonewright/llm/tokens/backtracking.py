@@ -100,7 +100,11 @@ class BacktrackingEncoder:
 
     def _longest_by_end(self, spelling: str) -> dict[int, int]:
         """The longest token that ends at each index. The automaton reports it before the shorter ones."""
-        return dict(reversed(list(self._automaton.iter(spelling))))
+        longest = {}
+        for end, token in self._automaton.iter(spelling):
+            if end not in longest:
+                longest[end] = token
+        return longest
 
 
 def _symbols(vocabulary: Mapping[str, int], word_end: str) -> dict[int, str]:
