@@ -39,7 +39,7 @@ def test_objectives_fall_to_the_minimum(train):
     margins = (2 * labels - 1) * (brute_force.standardized(x) @ weights + intercept)
     minima = {
         LOGISTIC: np.logaddexp(0, -margins).mean() + 0.1 * weights @ weights,
-        SVM: brute_force.svm_lower_bound(x, labels, reg=0.1),
+        SVM: brute_force.svm_optimum(x, labels, reg=0.1)[1],
     }
     for model, minimum in minima.items():
         steps = history[history["model"] == model]
