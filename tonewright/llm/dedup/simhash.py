@@ -23,6 +23,7 @@ from tonewright.llm.dedup.components import LINK_SCHEMA, LocalComponents, connec
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.hamming import BITS, bits_of, close_pairs, words_of
 from tonewright.llm.kernels.texts import Words
+from tonewright.runtime import planned_parallelism
 from tonewright.sources.scratch import checkpointed, stored
 
 _USUAL_BUCKET_SIZE = 1024
@@ -96,7 +97,9 @@ def fingerprint_components(fingerprints: DataFrame, settings: SimHash) -> DataFr
     """``fingerprint`` and ``root``, the smallest one that it is connected with, where that is another."""
     with stored(fingerprints.select("fingerprint").distinct()) as distinct:
         masks = F.lit(bucket_masks(settings.radius, distinct.count())).cast("array<long>")
-        entries = distinct.select("fingerprint", F.explode(masks).alias("mask")).select(
+        # The table is small for the work that it causes, so its own splits would be too few.
+        dealt = distinct.repartition(planned_parallelism(distinct.sparkSession), "fingerprint")
+        entries = dealt.select("fingerprint", F.explode(masks).alias("mask")).select(
             "fingerprint", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket")
         )
         sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / settings.part_size).alias("n_parts"))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tonewright.llm.columns import let
+from tonewright.runtime import planned_parallelism
 
 # Each group of this many sources has a tree of its own, which bounds the size of a node.
 SOURCES_PER_TREE = 1024
@@ -32,7 +33,8 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     for level in range(1, (n_shards - 1).bit_length() + 1):
         nodes = nodes.select("tree", children).where(F.size("ranges") > 0)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("tree", "low")
+            # Without a number, Spark would merge these few rows into one task again.
+            nodes = nodes.repartition(planned_parallelism(quotas.sparkSession), "tree", "low")
     # Rounding favours the same leaves of every tree, so each tree starts at another shard.
     shard = ((F.col("low") + F.col("tree")) % n_shards).cast("int")
     return nodes.select(shard.alias("shard"), F.inline("ranges"))

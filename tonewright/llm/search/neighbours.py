@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tonewright.llm.batches import Arrays, map_batches
 from tonewright.llm.kernels import ragged
 from tonewright.llm.search import permutations
-from tonewright.runtime import top_rows
+from tonewright.runtime import planned_parallelism, top_rows
 from tonewright.sources.scratch import checkpointed, stored
 
 MAX_PIVOTS = 2**15 - 1
@@ -82,6 +82,8 @@ class PermutationIndex:
         asked = checkpointed(_with_pivots(usable, self.pivots, self.prefix_length), "queries")
         n_blocks = max(ceil(asked.count() / block_size), 1)
         shards = _dealt(self.entries, "shard", self.n_shards, "block", n_blocks)
+        # Even a few queries make many rows once they are copied to every shard.
+        asked = asked.repartition(planned_parallelism(queries.sparkSession), "id")
         blocks = _dealt(asked, "block", n_blocks, "shard", self.n_shards)
         n_pivots, dimension = self.pivots.shape
 
