@@ -94,10 +94,7 @@ class _TextEncoder:
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split_words = front.pre_tokenizer.pre_tokenize_str
 
-    def __call__(self, texts: list[str]) -> list[list[int]]:
-        return [self._encode(text) for text in texts]
-
-    def _encode(self, text: str) -> list[int]:
+    def __call__(self, text: str) -> list[int]:
         ids = []
         for part in self._split_at_added(text):
             if part in self._added:

@@ -6,23 +6,22 @@ are cut there, and a worker remembers the ids of the pieces that it has met.
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.texts import SPACE, is_space
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The text that is encoded at once, and the pieces that a worker remembers at about 150 bytes each.
+# The text that is encoded at once, and what a worker may spend on remembered pieces, at about 40 bytes each.
 CHUNK_BYTES = 2**21
-MEMORY_PIECES = 600_000
-_LONGEST_REMEMBERED = 48
+MEMORY_BYTES = 2**25
+_OFFSET_BYTES = 4
 
 # Signs before which a text is also cut, if they follow an ASCII letter.
 _SIGNS = b".,;:!?"
@@ -89,33 +88,53 @@ def cut(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 class PieceEncoder:
-    """Encodes chunks of texts through ``encode``, which turns a list of strings into their ids."""
+    """Encodes chunks of texts through ``encode``, which turns one string into its ids."""
 
-    def __init__(self, definition: dict, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    def __init__(self, definition: dict, encode: Callable[[str], list[int]]) -> None:
         self._cuts = allows_cuts(definition)
         self._encode = encode
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.binary())
+        self._uses = np.empty(0, np.float32)
 
     def __call__(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts among them."""
         pieces, offsets = cut(texts) if self._cuts else (texts.cast(pa.binary()), np.arange(len(texts) + 1))
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = list(map(self._known.get, distinct))
-        new = [i for i, ids in enumerate(encoded) if ids is None]
-        self._make_room(len(new))
-        for i, ids in zip(new, self._encode([distinct[i].decode() for i in new]), strict=True):
-            encoded[i] = array("i", ids).tobytes()
-            if len(distinct[i]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[i]] = encoded[i]
-        data, byte_offsets = ragged.from_binary(pa.array(encoded, pa.large_binary()).take(coded.indices))
+        places = self._remember(coded.dictionary)
+        data, byte_offsets = ragged.from_binary(self._ids.take(places).take(coded.indices))
+        if self.remembered_bytes > MEMORY_BYTES:
+            self._forget_rare()
         ids = data.view(np.int32)
         return ids, byte_offsets[offsets] // ids.itemsize
 
-    def _make_room(self, n_new: int) -> None:
-        """Forget the latest arrivals. Frequent pieces come early, so the latest are mostly rare."""
-        for piece in list(islice(reversed(self._known), max(len(self._known) + n_new - MEMORY_PIECES, 0))):
-            del self._known[piece]
+    @property
+    def remembered_bytes(self) -> int:
+        return self._pieces.nbytes + self._ids.nbytes
+
+    def _remember(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """The place of each piece in the memory, after encoding those that were not there."""
+        # Looking up the memory in the chunk, and not the other way, builds the smaller hash table.
+        matches = pc.index_in(self._pieces, distinct)
+        known = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[matches.drop_null().to_numpy()] = known
+        self._uses[known] += 1
+
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        texts = new.view(pa.string()).to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._encode(text) for text in texts], pa.list_(pa.int32()))
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, ragged.to_binary(*ragged.from_lists(encoded))])
+        self._uses = np.pad(self._uses, (0, len(new)), constant_values=1)
+        return places
+
+    def _forget_rare(self) -> None:
+        """Free a quarter of the memory. Past uses count less from now on, in case the texts have changed."""
+        order = np.argsort(-self._uses, kind="stable")
+        sizes = sum(pc.binary_length(column).to_numpy() + _OFFSET_BYTES for column in (self._pieces, self._ids))
+        kept = order[np.cumsum(sizes[order]) <= MEMORY_BYTES * 3 // 4]
+        self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] * 0.9
 
 
 def _steps(step: dict | None) -> list[dict]:

@@ -14,7 +14,7 @@ A folder holds two Parquet tables, so that Spark commits them safely on any file
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -148,11 +148,8 @@ class _LibraryTokenizer:
     @cached_property
     def encode(self) -> PieceEncoder:
         tokenizer = Tokenizer.from_str(self.definition)
-
-        def encode_pieces(pieces: list[str]) -> Iterator[list[int]]:
-            return (tokenizer.encode(piece, add_special_tokens=False).ids for piece in pieces)
-
-        return PieceEncoder(json.loads(self.definition), encode_pieces)
+        encode = partial(tokenizer.encode, add_special_tokens=False)
+        return PieceEncoder(json.loads(self.definition), lambda piece: encode(piece).ids)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
