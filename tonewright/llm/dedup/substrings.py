@@ -4,8 +4,8 @@
    within a task's buffer, only the first competes further, so a common passage is no hot key.
 2. The competing ``(hash, id)`` pairs are shuffled in packs by bucket. Where a hash is counted more
    than once, every document but the first has a repeat.
-3. Each document receives the hashes of its repeats, and the windows that have them merge into
-   maximal intervals.
+3. The repeats are packed again, by document. The windows that have those hashes merge into maximal
+   intervals.
 
 Windows count as equal if their 64-bit hashes and their buckets agree. The bucket comes from a second
 hash and holds about a million windows at any corpus size, so one window in some 10**13 is mistaken.
@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ TEXT_BYTES_PER_BUCKET = 4 * 2**20
 
 _SIGHTING = np.dtype([("hash", "<i8"), ("id", "<i8")])
 _PLACED_SIGHTING = np.dtype([*_SIGHTING.descr, ("bucket", "<i4")])
+_PACK_SCHEMA = "bucket int, settled boolean, pack binary"
 _RESULT_SCHEMA = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
 
 
@@ -53,10 +55,8 @@ def remove_repeated_passages(
     texts = docs.where(doc_id.isNotNull()).select(text_or_empty(text).alias("text"), doc_id.alias("id"))
     key, hashes = unused_name(), unused_name()
     repeats = _repeats_by_document(texts, window, buffer_size).toDF(key, hashes)
-    # Rows without an id would all meet in one partition. They are scattered, and what they match is ignored.
-    matched = docs.withColumn(key, F.coalesce(doc_id, F.xxhash64(text))).join(repeats, key, "left")
-    own_repeats = F.when(doc_id.isNotNull(), F.col(hashes))
-    return with_computed(matched, _RESULT_SCHEMA, partial(_cut, window=window), text, own_repeats).drop(key, hashes)
+    matched = docs.join(repeats, doc_id == F.col(key), "left")
+    return with_computed(matched, _RESULT_SCHEMA, partial(_cut, window=window), text, hashes).drop(key, hashes)
 
 
 def _repeats_by_document(texts: DataFrame, window: int, buffer_size: int) -> DataFrame:
@@ -68,24 +68,25 @@ def _repeats_by_document(texts: DataFrame, window: int, buffer_size: int) -> Dat
         sightings = (_sightings(chunk, window, n_buckets) for chunk in text_chunks(batches))
         for buffer in _buffered(sightings, buffer_size):
             firsts, repeats = _firsts_and_repeats(buffer)
-            bucket, packs = _pack(firsts)
-            yield bucket, packs, pa.nulls(len(packs)), pa.nulls(len(packs))
-            # Repeats that are settled already travel with the packs, so that the texts are hashed only once.
-            ids, hashes = _by_document(repeats)
-            yield buckets(ids.view(np.uint64), n_buckets), pa.nulls(len(ids)), ids, hashes
+            yield _pack(firsts, firsts["bucket"], settled=False).columns
+            # Repeats that are settled already travel along, so that the texts are hashed only once.
+            yield to_their_documents(repeats).columns
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.empty(0, _SIGHTING)
         for batch in batches:
-            settled = batch.select(["id", "hashes"]).drop_null()
-            yield settled
-            for buffer in _buffered(map(_unpack, batch["pack"].drop_null()), buffer_size):
+            yield batch.filter(batch["settled"])
+            competing = batch["pack"].filter(pc.invert(batch["settled"]))
+            for buffer in _buffered(map(_unpack, competing), buffer_size):
                 firsts, repeats = _firsts_and_repeats(np.concatenate([firsts, buffer]))
-                yield pa.record_batch(list(_by_document(repeats)), schema=settled.schema)
+                yield to_their_documents(repeats)
 
-    dealt = map_batches(texts, "bucket int, pack binary, id long, hashes array<long>", deal)
-    found = dealt.groupBy("bucket").applyInArrow(settle, "id long, hashes array<long>")
-    return found.groupBy("id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    def to_their_documents(repeats: np.ndarray) -> pa.RecordBatch:
+        return _pack(repeats, buckets(repeats["id"].view(np.uint64), n_buckets), settled=True)
+
+    dealt = map_batches(texts, _PACK_SCHEMA, deal)
+    found = dealt.groupBy("bucket").applyInArrow(settle, _PACK_SCHEMA)
+    return found.groupBy("bucket").applyInArrow(_by_document, "id long, hashes array<long>")
 
 
 def _sightings(chunk: pa.RecordBatch, window: int, n_buckets: int) -> np.ndarray:
@@ -122,23 +123,26 @@ def _firsts_and_repeats(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, sightings.take(order[ids > np.repeat(smallest, np.diff(runs))])
 
 
-def _by_document(sightings: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+def _by_document(packs: pa.Table) -> pa.Table:
+    sightings = np.concatenate([_unpack(pack) for pack in packs["pack"]])
     order = np.argsort(sightings["id"], kind="stable")
     ids = sightings["id"][order]
     runs = ragged.run_offsets(ids)
-    return ids[runs[:-1]], ragged.to_lists(sightings["hash"][order], runs)
+    return pa.table({"id": ids[runs[:-1]], "hashes": ragged.to_lists(sightings["hash"][order], runs)})
 
 
-def _pack(sightings: np.ndarray) -> tuple[np.ndarray, pa.BinaryArray]:
-    """The buckets in use, and the sightings of each as one value.
+def _pack(sightings: np.ndarray, destinations: np.ndarray, settled: bool) -> pa.RecordBatch:
+    """One row for each bucket among ``destinations``, with all the sightings that go there.
 
     A pack is sorted by id and stored byte plane by byte plane, so that the shuffle's compression
     leaves little more than the eight bytes of each hash.
     """
-    sightings = sightings.take(np.lexsort((sightings["id"], sightings["bucket"])))
-    runs = ragged.run_offsets(sightings["bucket"])
-    planes = sightings.view(np.uint8).reshape(len(sightings), -1).T[: _SIGHTING.itemsize]
-    return sightings["bucket"][runs[:-1]], pa.array([planes[:, a:b].tobytes() for a, b in pairwise(runs)])
+    order = np.lexsort((sightings["id"], destinations))
+    runs = ragged.run_offsets(destinations[order])
+    planes = sightings.take(order).view(np.uint8).reshape(-1, sightings.itemsize).T[: _SIGHTING.itemsize]
+    packs = pa.array([planes[:, start:stop].tobytes() for start, stop in pairwise(runs)], pa.binary())
+    bucket = destinations[order[runs[:-1]]].astype(np.int32)
+    return pa.record_batch({"bucket": bucket, "settled": np.full(len(packs), settled), "pack": packs})
 
 
 def _unpack(pack: pa.BinaryScalar) -> np.ndarray:
