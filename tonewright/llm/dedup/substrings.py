@@ -62,7 +62,7 @@ def remove_repeated_passages(
 def _repeats_by_document(texts: DataFrame, window: int, buffer_size: int) -> DataFrame:
     """``id`` and the ``hashes`` of its windows that a smaller id has too."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = max(n_bytes // TEXT_BYTES_PER_BUCKET, 4 * planned_parallelism(texts.sparkSession))
+    n_buckets = max(n_bytes // TEXT_BYTES_PER_BUCKET, planned_parallelism(texts.sparkSession))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         sightings = (_sightings(chunk, window, n_buckets) for chunk in text_chunks(batches))
