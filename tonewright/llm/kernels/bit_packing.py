@@ -27,7 +27,7 @@ def pack(values: np.ndarray, width: int) -> bytes:
     rows = np.zeros((len(groups) + 1, width + 8), np.uint8)
     for column, (words, shift) in zip(groups.T, _lanes(rows, len(groups), rows.shape[1], width)):
         words |= column.astype(np.uint64) << shift
-    return rows[:, :width].tobytes()[: (len(values) * width + 7) // 8]
+    return rows[:, :width].ravel()[: (len(values) * width + 7) // 8].tobytes()
 
 
 def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:

@@ -7,7 +7,7 @@ of offsets into the vocabulary's bytes.
 
 import json
 import re
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from tonewright.llm.batches import Arrays, with_computed
 from tonewright.llm.kernels import ragged
 from tonewright.llm.tokens.backtracking import BacktrackingEncoder
-from tonewright.llm.tokens.pieces import CHUNK_BYTES, PieceEncoder, read_definition
+from tonewright.llm.tokens.pieces import CHUNK_BYTES, PieceEncoder, one_by_one, read_definition
 from tonewright.shipping import ship_library
 
 # Byte-level vocabularies spell these bytes as themselves, and the others, in order, from U+0100 on.
@@ -41,7 +41,7 @@ class BpeCodec:
     def encode(self) -> PieceEncoder:
         """Turns texts into their ids and the offsets of the texts among them."""
         definition = json.loads(self._json)
-        return PieceEncoder(definition, _TextEncoder(definition))
+        return PieceEncoder(definition, partial(one_by_one, _TextEncoder(definition)))
 
     @cached_property
     def decode(self) -> "_Decoder":

@@ -76,21 +76,33 @@ def allows_cuts(definition: dict) -> bool:
 def cut(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """The pieces of all texts, and the offsets of the texts among them. White space stays with what follows it."""
     data, text_offsets = ragged.from_binary(texts)
+    is_cut = cut_points(data)
+    is_cut[text_offsets] = True
+    bounds = np.flatnonzero(is_cut)
+    return ragged.to_binary(data, bounds), np.searchsorted(bounds, text_offsets)
+
+
+def cut_points(data: np.ndarray) -> np.ndarray:
+    """For each place from before the first byte to after the last, whether a piece may end there."""
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = 2 + np.flatnonzero(is_space(data[2:]))
     before = data[spaces - 1]
     is_cut[spaces] = (before > SPACE) & ((before < 0x80) | ~_among(data[spaces - 2], _WIDE_SPACE_BYTES))
     signs = 1 + np.flatnonzero(_among(data[1:], _SIGNS))
     is_cut[signs] = np.strings.isalpha(data[signs - 1].view("S1"))
-    is_cut[text_offsets] = True
-    bounds = np.flatnonzero(is_cut)
-    return ragged.to_binary(data, bounds), np.searchsorted(bounds, text_offsets)
+    return is_cut
+
+
+def one_by_one(encode: Callable[[str], list[int]], texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that ``encode`` gives each text, and the offsets of the texts among them."""
+    ids = [encode(text) for text in texts.to_numpy(zero_copy_only=False)]
+    return ragged.from_lists(pa.array(ids, pa.list_(pa.int32())))
 
 
 class PieceEncoder:
-    """Encodes chunks of texts through ``encode``, which turns one string into its ids."""
+    """Does what ``encode`` does, but passes it only the pieces that are new."""
 
-    def __init__(self, definition: dict, encode: Callable[[str], list[int]]) -> None:
+    def __init__(self, definition: dict, encode: Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]]) -> None:
         self._cuts = allows_cuts(definition)
         self._encode = encode
         self._pieces = self._ids = pa.array([], pa.binary())
@@ -122,10 +134,8 @@ class PieceEncoder:
 
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._pieces) + np.arange(len(new))
-        texts = new.view(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array([self._encode(text) for text in texts], pa.list_(pa.int32()))
         self._pieces = pa.concat_arrays([self._pieces, new])
-        self._ids = pa.concat_arrays([self._ids, ragged.to_binary(*ragged.from_lists(encoded))])
+        self._ids = pa.concat_arrays([self._ids, ragged.to_binary(*self._encode(new.view(pa.string())))])
         self._uses = np.pad(self._uses, (0, len(new)), constant_values=1)
         return places
 

@@ -11,10 +11,8 @@ A folder holds two Parquet tables, so that Spark commits them safely on any file
     an id in bits. It is written last, so a folder without it is unfinished.
 """
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tonewright.llm.batches import Arrays, map_batches, text_chunks
 from tonewright.llm.columns import text_or_empty
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.bit_packing import bits_needed, pack, unpack
-from tonewright.llm.tokens.pieces import CHUNK_BYTES, PieceEncoder, read_definition
+from tonewright.llm.tokens.library import LibraryTokenizer
+from tonewright.llm.tokens.pieces import CHUNK_BYTES
 from tonewright.runtime import planned_parallelism
 from tonewright.sources.files import require_absent
 
@@ -106,8 +104,8 @@ def write_token_files(
     """
     spark = docs.sparkSession
     require_absent(spark, path)
-    library = _LibraryTokenizer(json.dumps(read_definition(tokenizer)))
-    width = bits_needed(max(library.n_ids(), end_id + 1))
+    library = LibraryTokenizer(tokenizer)
+    width = bits_needed(max(library.n_ids, end_id + 1))
     shared = spark.sparkContext.broadcast(library)
 
     def pack_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
@@ -136,21 +134,5 @@ def write_token_files(
     return TokenFiles(spark, path)
 
 
-@dataclass(frozen=True)
-class _LibraryTokenizer:
-    """Travels as text. A worker builds the encoder once and keeps what it remembers from task to task."""
-
-    definition: str
-
-    def n_ids(self) -> int:
-        return max(Tokenizer.from_str(self.definition).get_vocab().values()) + 1
-
-    @cached_property
-    def encode(self) -> PieceEncoder:
-        tokenizer = Tokenizer.from_str(self.definition)
-        encode = partial(tokenizer.encode, add_special_tokens=False)
-        return PieceEncoder(json.loads(self.definition), lambda piece: encode(piece).ids)
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
