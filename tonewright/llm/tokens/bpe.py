@@ -59,6 +59,8 @@ def encode_bpe(docs: DataFrame, tokenizer: str | Path, text: str = "text", decod
 
     def compute(texts: pa.StringArray) -> Arrays:
         ids, offsets = codec.value.encode(texts)
+        # Arrow would hold on to every earlier copy of the growing table of remembered pieces for a while.
+        pa.default_memory_pool().release_unused()
         lists = ragged.to_lists(ids, offsets)
         return [lists, codec.value.decode(ids, offsets)] if decode else [lists]
 
