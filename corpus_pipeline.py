@@ -4,6 +4,9 @@
 
 The data folder holds ``documents.parquet`` and ``labels.parquet``. Each stage is written as Parquet and
 read again by the next, so a lost executor never repeats the work of an earlier stage.
+
+Every stage reads whole texts of any length, and turns an empty table into an empty table. All but the last
+return the columns that they were given, whatever these are called.
 """
 
 from argparse import ArgumentParser
@@ -19,31 +22,43 @@ from tonewright.sources.scratch import checkpointed, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that pass the fixed rules and a classifier learned from their labels. Null and empty texts go."""
+    """The rows that pass the fixed rules and a classifier learned from their labels.
+
+    Null and empty texts go. Repeated rows stay or go together, and nulls in other columns do not matter.
+    """
     model = llm.QualityModel.fit(docs, jobs.read(spark, sf_dir, "labels"))
     return llm.drop_low_quality(spread(docs), model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near copies: that with the smallest id, and only once if it is repeated."""
+    """One row of each group of near copies: that with the smallest id, and only once if it is repeated.
+
+    A null id counts as the largest. All null and empty texts form one group.
+    """
     return llm.drop_near_duplicates(docs, jobs.NEAR_DUPLICATES)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row, with its secrets replaced. ``n_chars`` is counted anew where the text changed."""
+    """Every row, repeated or not, with its secrets replaced.
+
+    ``n_chars`` is counted anew where the text changed. Null and empty texts stay as they are.
+    """
     return llm.redact_secrets(docs, length_column="n_chars" if "n_chars" in docs.columns else None)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Whole documents, each up to twice and under its own id, so that the sources come near their targets.
 
-    A null source is a source of its own, and a text without words is never taken.
+    A null source is a source of its own, repeated rows count separately, and a null or empty text is never taken.
     """
     return llm.mixed_documents(docs, llm.repeating_weights(*jobs.MIX_WEIGHTS), jobs.MIX)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, with digests of them and of their decoded text. A null text has no ids."""
+    """Every row's token ids, with digests of them and of their decoded text.
+
+    A null or empty text has no ids, and a repeated row gives a repeated result.
+    """
     encoded = llm.encode_bpe(spread(docs), llm.tokenizer_path(jobs.WORD_TOKENIZER), decode=True)
     return encoded.select("doc_id", *jobs.token_digests(), "ids")
 

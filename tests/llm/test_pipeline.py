@@ -77,8 +77,10 @@ def test_every_row_of_the_mix_is_encoded(after):
     assert Counter((row.doc_id, *row.ids) for row in after["bpe"]) == expected
 
 
-def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
-    result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, []))
+def test_the_command_takes_an_empty_table_through_all_stages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", write_folder(spark, tmp_path, []), f"{tmp_path}/ids"])
+    corpus_pipeline.main()
+    result = spark.read.parquet(f"{tmp_path}/ids")
     assert result.collect() == [] and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"]
 
 

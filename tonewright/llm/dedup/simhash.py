@@ -37,8 +37,8 @@ class SimHash:
 
     A text is lower-cased (A-Z only) and cut into shingles of ``shingle_words`` words, repeats
     included. A fingerprint bit is 1 if over half of the shingles' XXH64 hashes have it set. A
-    shorter text is a single shingle. A null text or one without words has fingerprint zero.
-    Fingerprints that differ in at most ``radius`` bits are linked.
+    shorter text is a single shingle, and a long one counts to its end. A null text or one without
+    words has fingerprint zero. Fingerprints that differ in at most ``radius`` bits are linked.
 
     ``part_size`` changes no result: buckets with more fingerprints are divided among tasks.
     """

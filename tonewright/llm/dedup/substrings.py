@@ -45,9 +45,10 @@ def remove_repeated_passages(
     and ``kept_text`` (the other words joined by one space), replacing columns of those names. Windows
     are judged on the input, and repeats within a document alone stay.
 
-    A null or empty text has no words. Rows that share their integer id remove nothing from each
-    other. A row without an id loses nothing and takes nothing from others. ``buffer_size``, the
-    number of windows that a task sorts at once, changes no result.
+    A null or empty text has no words, a long one is searched to its end, and an empty table stays empty.
+    Rows that share their integer id remove nothing from each other. A row without an id loses nothing
+    and takes nothing from others. ``buffer_size``, the number of windows that a task sorts at once,
+    changes no result.
     """
     if window < 1:
         raise ValueError(f"A window needs at least one word, not {window}")

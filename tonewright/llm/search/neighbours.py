@@ -74,6 +74,8 @@ class PermutationIndex:
 
         A score is the inner product of the original vectors in double precision, and ties go to the smaller
         id. The row with the query's own id is no candidate; where fewer than ``k`` remain, all are returned.
+        An empty index, or no usable query, gives no rows.
+
         ``exact`` scores every row instead of using the pivots, to measure :func:`recall`.
         """
         if k < 1:
