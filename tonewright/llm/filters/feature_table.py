@@ -4,7 +4,7 @@ The features that are used most are broadcast, up to a fixed number of bytes. Th
 table, and a join brings each text just those that it needs. Where that line falls changes no score.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Self
@@ -86,16 +86,17 @@ class FeatureTable:
         needs: Callable[[pa.StringArray], tuple[np.ndarray, np.ndarray]],
         score: Callable[..., Arrays],
         text: str,
-        *more: str,
+        inputs: Sequence[str] = (),
     ) -> DataFrame:
-        """Add or replace the columns of ``schema``, which ``score(features, texts, *more)`` gives.
+        """Add or replace the columns of ``schema``, which ``score(features, *inputs)`` gives.
 
-        ``needs(texts)`` returns every key that the score may look up, and the number of the text that has it.
-        Rows are shuffled only if the table has rare features.
+        ``inputs`` is the text, or else other columns that stand for it, a string first. ``needs(texts)``
+        returns every key that the score may look up, and the number of the text that has it. Rows are
+        shuffled only if the table has rare features.
         """
-        common = self.common
+        common, (first, *more) = self.common, inputs or [text]
         if self.rare is None:
-            return with_computed(df, schema, lambda *columns: score(common.value, *columns), text, *more)
+            return with_computed(df, schema, lambda *columns: score(common.value, *columns), first, *more)
 
         def missing_keys(texts: pa.StringArray) -> Arrays:
             keys, rows = needs(texts)
@@ -103,15 +104,15 @@ class FeatureTable:
             missing = missing[np.argsort(rows[missing], kind="stable")]
             return [ragged.to_lists(keys[missing], np.searchsorted(rows[missing], np.arange(len(texts) + 1)))]
 
-        def score_with_rare(texts: pa.StringArray, fetched: pa.ListArray, *columns: pa.Array) -> Arrays:
-            keys, values = fetched.flatten().flatten()
+        def score_with_rare(texts: pa.StringArray, rare: pa.ListArray, *columns: pa.Array) -> Arrays:
+            keys, values = rare.flatten().flatten()
             return score(Features.from_arrow(keys, values, common.value.values.shape[1], common.value), texts, *columns)
 
-        digest, digest_name, fetched_name = F.unhex(F.sha1(text_or_empty(text))), unused_name(), unused_name()
-        wanted = with_computed(df.select(digest.alias(digest_name), text), "keys array<long>", missing_keys, text)
-        found = wanted.select(digest_name, F.explode(F.array_distinct("keys")).alias("key")).join(self.rare, "key")
-        by_text = found.groupBy(digest_name).agg(F.collect_set(F.struct("key", "values")).alias(fetched_name))
+        digest, fetched = unused_name(), unused_name()
+        rows = df.withColumn(digest, F.unhex(F.sha1(text_or_empty(text))))
+        wanted = with_computed(rows.select(digest, text), "keys array<long>", missing_keys, text)
+        found = wanted.select(digest, F.explode(F.array_distinct("keys")).alias("key")).join(self.rare, "key")
+        by_text = found.groupBy(digest).agg(F.collect_set(F.struct("key", "values")).alias(fetched))
         # Both sides of the join are then plain shuffles, which Spark can split if one text is very common.
-        supplied = df.join(checkpointed(by_text, "rare-features"), digest == F.col(digest_name), "left")
-        scored = with_computed(supplied, schema, score_with_rare, text, fetched_name, *more)
-        return scored.drop(digest_name, fetched_name)
+        supplied = rows.join(checkpointed(by_text, "rare-features"), digest, "left")
+        return with_computed(supplied, schema, score_with_rare, first, fetched, *more).drop(digest, fetched)

@@ -31,6 +31,7 @@ UNDETERMINED = "und"
 UNSEEN_COUNT = 0.01
 MAX_LANGUAGES = 2_000
 
+_PREDICTION = "lang_pred string, lang_score double"
 _WHOLE_WORD = 0
 _COUNTING_CHUNK_BYTES = 2**20
 
@@ -88,12 +89,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         words = _LetterWords(texts)
         scores = common.value[words.keys]
         evidence = ragged.to_lists(words.sums(scores).ravel(), np.arange(len(texts) + 1) * len(languages))
-        return words.spelled(~scores.any(axis=1)), evidence, np.diff(words.offsets)
+        return words.spelled(~scores.any(axis=1)), evidence, pa.array(np.diff(words.offsets))
 
     def needs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words = _LetterWords(texts)
-        keys, places = map(np.concatenate, zip(*(words.features(words.numbers, order) for order in orders)))
-        return keys, ragged.owners(np.diff(words.offsets))[places]
+        remaining = ~common.value[words.keys].any(axis=1)[words.numbers]
+        keys, places = map(np.concatenate, zip(*(words.features(words.numbers[remaining], n) for n in orders)))
+        return keys, ragged.owners(np.diff(words.offsets))[remaining][places]
 
     def decide(features: Features, texts: pa.StringArray, so_far: pa.ListArray, sizes: pa.Array) -> Arrays:
         words, n_words = _LetterWords(texts), sizes.to_numpy()
@@ -103,10 +105,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         best = np.where(n_words > 0, evidence.argmax(axis=1), len(languages))
         return pa.array([*languages, UNDETERMINED]).take(best), (n_words > 0) / odds.sum(axis=1)
 
+    if model.table.rare is None:
+        return with_computed(docs, _PREDICTION, lambda texts: decide(common.value, *score_common_words(texts)), text)
     rest, evidence, n_words = interim = [unused_name() for _ in range(3)]
     begun = with_computed(docs, f"{rest} string, {evidence} array<double>, {n_words} long", score_common_words, text)
-    decided = model.table.with_scores(begun, "lang_pred string, lang_score double", needs, decide, *interim)
-    return decided.drop(*interim)
+    return model.table.with_scores(begun, _PREDICTION, needs, decide, text, interim).drop(*interim)
 
 
 class _LetterWords:
