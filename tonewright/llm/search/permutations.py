@@ -34,7 +34,7 @@ class InvertedFiles:
         borders = ragged.offsets_of(np.bincount(permutations.ravel(), minlength=n_pivots))
         rows, places = np.divmod(postings, self._length)
         self._sizes = np.diff(borders)
-        self._rows = np.split(rows, borders[1:-1])
+        self._rows = np.split(rows.astype(np.min_scalar_type(self._n_vectors)), borders[1:-1])
         self._heights = np.split((self._length - places).astype(np.int16), borders[1:-1])
 
     def footrule(self, permutation: np.ndarray) -> np.ndarray:
@@ -43,8 +43,9 @@ class InvertedFiles:
         Lists without a common pivot are ``length * (length + 1)`` apart. Each common pivot takes off
         twice the lesser of its two heights.
         """
-        rows = np.concatenate([self._rows[pivot] for pivot in permutation.tolist()])
-        theirs = np.concatenate([self._heights[pivot] for pivot in permutation.tolist()])
+        pivots = permutation.tolist()
+        rows = np.concatenate([self._rows[pivot] for pivot in pivots])
+        theirs = np.concatenate([self._heights[pivot] for pivot in pivots])
         ours = np.repeat(np.arange(self._length, 0, -1, dtype=np.int16), self._sizes[permutation])
         return self._length * (self._length + 1) - 2 * np.bincount(rows, np.minimum(ours, theirs), self._n_vectors)
 
@@ -55,7 +56,10 @@ def candidate_order(distances: np.ndarray, norms: np.ndarray) -> np.ndarray:
     The footrule sees only directions, and an inner product grows with length too. The lead over the
     mean distance is therefore weighted by it.
     """
-    return np.argsort((distances - distances.mean()) * norms, kind="stable")
+    lag = (distances - distances.mean()) * norms
+    # Integers that end in the row's number sort like a stable argsort, only faster.
+    steps = (lag / (np.abs(lag).max() or 1) * 2**30).astype(np.int64)
+    return np.sort(steps << 32 | np.arange(len(lag))) & 0xFFFFFFFF
 
 
 def rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
