@@ -13,7 +13,6 @@ hash and holds about a million windows at any corpus size, so one window in some
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tonewright.llm.batches import Arrays, map_batches, text_chunks, with_computed
 from tonewright.llm.columns import text_or_empty, unused_name
-from tonewright.llm.kernels import ragged
+from tonewright.llm.kernels import deltas, ragged
 from tonewright.llm.kernels.hashing import OTHER_BASE, RollingHash, buckets
 from tonewright.llm.kernels.texts import Words
 from tonewright.runtime import planned_parallelism
@@ -32,7 +31,7 @@ TEXT_BYTES_PER_BUCKET = 4 * 2**20
 
 _SIGHTING = np.dtype([("hash", "<i8"), ("id", "<i8")])
 _PLACED_SIGHTING = np.dtype([*_SIGHTING.descr, ("bucket", "<i4")])
-_PACK_SCHEMA = "bucket int, settled boolean, pack binary"
+_PACK_SCHEMA = "bucket int, settled boolean, hashes binary, ids binary"
 _RESULT_SCHEMA = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, kept_text string"
 
 
@@ -77,9 +76,10 @@ def _repeats_by_document(texts: DataFrame, window: int, buffer_size: int) -> Dat
         firsts = np.empty(0, _SIGHTING)
         for batch in batches:
             yield batch.filter(batch["settled"])
-            competing = batch["pack"].filter(pc.invert(batch["settled"]))
-            for buffer in _buffered(map(_unpack, competing), buffer_size):
-                firsts, repeats = _firsts_and_repeats(np.concatenate([firsts, buffer]))
+            competing = batch.filter(pc.invert(batch["settled"]))
+            sizes = pc.binary_length(competing["hashes"]).to_numpy() // _SIGHTING["hash"].itemsize
+            for packs in ragged.chunks(sizes, buffer_size):
+                firsts, repeats = _firsts_and_repeats(np.concatenate([firsts, _unpack(competing[packs])]))
                 yield to_their_documents(repeats)
 
     def to_their_documents(repeats: np.ndarray) -> pa.RecordBatch:
@@ -125,7 +125,7 @@ def _firsts_and_repeats(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _by_document(packs: pa.Table) -> pa.Table:
-    sightings = np.concatenate([_unpack(pack) for pack in packs["pack"]])
+    sightings = np.concatenate([_unpack(batch) for batch in packs.to_batches()])
     order = np.argsort(sightings["id"], kind="stable")
     ids = sightings["id"][order]
     runs = ragged.run_offsets(ids)
@@ -135,20 +135,21 @@ def _by_document(packs: pa.Table) -> pa.Table:
 def _pack(sightings: np.ndarray, destinations: np.ndarray, settled: bool) -> pa.RecordBatch:
     """One row for each bucket among ``destinations``, with all the sightings that go there.
 
-    A pack is sorted by id and stored byte plane by byte plane, so that the shuffle's compression
-    leaves little more than the eight bytes of each hash.
+    Their ids are sorted and stored as steps, which leaves little more than the eight bytes of each hash.
+    Nothing is done pack by pack, because packs get smaller and more numerous as the corpus grows.
     """
     order = np.lexsort((sightings["id"], destinations))
     runs = ragged.run_offsets(destinations[order])
-    planes = sightings.take(order).view(np.uint8).reshape(-1, sightings.itemsize).T[: _SIGHTING.itemsize]
-    packs = pa.array([planes[:, start:stop].tobytes() for start, stop in pairwise(runs)], pa.binary())
     bucket = destinations[order[runs[:-1]]].astype(np.int32)
-    return pa.record_batch({"bucket": bucket, "settled": np.full(len(packs), settled), "pack": packs})
+    hashes, ids = ragged.to_binary(sightings["hash"][order], runs), deltas.encode(sightings["id"][order], runs)
+    return pa.record_batch({"bucket": bucket, "settled": np.full(len(bucket), settled), "hashes": hashes, "ids": ids})
 
 
-def _unpack(pack: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(pack.as_buffer(), np.uint8).reshape(_SIGHTING.itemsize, -1)
-    return planes.T.ravel().view(_SIGHTING)
+def _unpack(packs: pa.RecordBatch) -> np.ndarray:
+    ids = deltas.decode(packs["ids"])
+    sightings = np.empty(len(ids), _SIGHTING)
+    sightings["hash"], sightings["id"] = ragged.from_binary(packs["hashes"])[0].view(np.int64), ids
+    return sightings
 
 
 def _cut(texts: pa.StringArray, repeats: pa.ListArray, window: int) -> Arrays:
