@@ -23,6 +23,7 @@ from tonewright.llm.dedup.components import LINK_SCHEMA, LocalComponents, connec
 from tonewright.llm.kernels import ragged
 from tonewright.llm.kernels.hamming import BITS, bits_of, close_pairs, words_of
 from tonewright.llm.kernels.texts import Words
+from tonewright.llm.lookup import fetch_rows
 from tonewright.runtime import planned_parallelism
 from tonewright.sources.scratch import checkpointed, stored
 
@@ -87,10 +88,11 @@ def drop_near_duplicates(
 
     Of rows with the same id and text, any one may be that row.
     """
-    key = unused_name()
-    first = F.min_by("key", F.struct(F.col("id").isNull(), "id", "key"))
-    kept = _grouped(docs, settings, id_column, text).groupBy("group").agg(first.alias(key))
-    return docs.withColumn(key, row_key(id_column, text)).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    rows = _grouped(docs, settings, id_column, text)
+    distinct = rows.groupBy("group", "id", "key").agg((F.count("*") > 1).alias("repeated"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key", "repeated")).alias("first")
+    kept, name = distinct.groupBy("group").agg(first).select("first.key", "first.repeated"), unused_name()
+    return fetch_rows(docs, row_key(id_column, text), kept, name).drop(name)
 
 
 def fingerprint_components(fingerprints: DataFrame, settings: SimHash) -> DataFrame:
