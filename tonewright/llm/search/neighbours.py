@@ -138,6 +138,7 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, dimen
     if len(shard) and len(block):
         ids, vectors, pivot_lists = _arrays(shard, dimension)
         files, norms = permutations.InvertedFiles(pivot_lists, n_pivots), np.linalg.norm(vectors, axis=1)
+        is_original = permutations.originals(vectors)
         for query_id, query, pivot_list in zip(*_arrays(block, dimension)):
             if exact:
                 rows = np.flatnonzero(ids != query_id)
@@ -145,8 +146,9 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, dimen
                 top = permutations.best_of(rows, products, k)
                 rows, products = rows[top], products[top]
             else:
-                candidates = permutations.candidate_order(files.footrule(pivot_list), norms)
-                rows, products = permutations.rerank(query, vectors, candidates[ids[candidates] != query_id], k)
+                candidates, lags = permutations.candidate_order(files.footrule(pivot_list), norms)
+                steps = permutations.widening_steps(candidates, lags, is_original, k)
+                rows, products = permutations.rerank(query, vectors, (step[ids[step] != query_id] for step in steps), k)
             query_ids.append(np.full(len(rows), query_id))
             neighbour_ids.append(ids[rows])
             scores.append(products)

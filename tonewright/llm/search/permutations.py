@@ -5,6 +5,8 @@ pivots alike, which Spearman's footrule measures: the sum over all pivots of the
 their two places, where a pivot outside a list counts as being just behind its end.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 from tonewright.llm.kernels import ragged
@@ -50,33 +52,52 @@ class InvertedFiles:
         return self._length * (self._length + 1) - 2 * np.bincount(rows, np.minimum(ours, theirs), self._n_vectors)
 
 
-def candidate_order(distances: np.ndarray, norms: np.ndarray) -> np.ndarray:
-    """All rows, the most promising first. For vectors of equal length that is by footrule distance.
+def candidate_order(distances: np.ndarray, norms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All rows, the most promising first, and their lags behind the mean distance, which rise from below zero.
 
-    The footrule sees only directions, and an inner product grows with length too. The lead over the
-    mean distance is therefore weighted by it.
+    The footrule sees only directions, and an inner product grows with length too. A lag is therefore
+    weighted by it. For vectors of equal length the order is that of the footrule distance.
     """
     lag = (distances - distances.mean()) * norms
     # Integers that end in the row's number sort like a stable argsort, only faster.
-    steps = (lag / (np.abs(lag).max() or 1) * 2**30).astype(np.int64)
-    return np.sort(steps << 32 | np.arange(len(lag))) & 0xFFFFFFFF
+    scaled = (lag / (np.abs(lag).max() or 1) * 2**30).astype(np.int64)
+    ordered = np.sort(scaled << 32 | np.arange(len(lag)))
+    return ordered & 0xFFFFFFFF, ordered >> 32
+
 
+def originals(vectors: np.ndarray) -> np.ndarray:
+    """Which rows equal no earlier one."""
+    return np.isin(np.arange(len(vectors)), np.unique(vectors, axis=0, return_index=True)[1])
 
-def rerank(query: np.ndarray, vectors: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best ``k`` rows found among ``candidates`` and their exact inner products; ties go to the lower row.
 
-    Candidates are scored in steps that double, until a whole step brings nothing better. There is no
-    fixed number of them: where the order is poor, the search goes on to the last.
+def widening_steps(candidates: np.ndarray, lags: np.ndarray, is_original: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """All ``candidates`` in steps, each of which doubles the distinct vectors seen and halves the lead over the mean.
+
+    Steps that counted rows could be filled by copies or near copies of one vector, and end the search there.
     """
-    best, scores = candidates[:0], np.empty(0)
-    done, stop = 0, _FIRST_STEP_PER_NEIGHBOUR * k
+    n_distinct = np.cumsum(is_original[candidates])
+    done, stop = 0, np.searchsorted(n_distinct, _FIRST_STEP_PER_NEIGHBOUR * k, "right")
     while done < len(candidates):
-        fresh = candidates[done:stop]
+        yield candidates[done:stop]
+        doubled = np.searchsorted(n_distinct, 2 * n_distinct[stop - 1], "right")
+        done, stop = stop, max(doubled, np.searchsorted(lags, lags[stop - 1] // 2, "right"))
+
+
+def rerank(
+    query: np.ndarray, vectors: np.ndarray, steps: Iterable[np.ndarray], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` rows found in ``steps`` and their exact inner products; ties go to the lower row.
+
+    Candidates are scored until a whole step brings nothing better. There is no fixed number of them:
+    where the order is poor, the search goes on to the last.
+    """
+    best, scores = np.empty(0, np.int64), np.empty(0)
+    for fresh in steps:
         rows, products = np.concatenate([best, fresh]), np.concatenate([scores, inner_products(query, vectors[fresh])])
         top = best_of(rows, products, k)
-        if top.max() < len(best):
+        if (top < len(best)).all():
             break
-        best, scores, done, stop = rows[top], products[top], stop, 2 * stop
+        best, scores = rows[top], products[top]
     return best, scores
 
 
