@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 _SCORE_LIMIT = 100.0
 _SCORE_DECIMALS = 2
+_NEWTON_STEPS = 100
+_MAX_HALVINGS = 60
+
+# A loss that rises by less than this share has only been rounded differently.
+_LOSS_ROUNDING = 1e-12
 
 
 def is_held_out(value: Column | str) -> Column:
@@ -40,10 +45,26 @@ class Calibration:
         scores, labels, counts = np.array(histogram, float).reshape(-1, 3).T
         n_positive, n_negative = counts @ labels, counts @ (1 - labels)
         targets = np.where(labels == 1, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-        design = np.column_stack([scores, np.ones_like(scores)])
-        line = np.zeros(2)
-        for _ in range(100):
-            fitted = cls(*line).probability(scores)
-            curvature = design.T * (counts * fitted * (1 - fitted)) @ design
-            line += np.linalg.lstsq(curvature, design.T @ (counts * (targets - fitted)), rcond=1e-12)[0]
-        return cls(*line.tolist())
+        return cls(*_logistic_line(scores, targets, counts).tolist())
+
+
+def _logistic_line(scores: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The slope and intercept of least log loss, by Newton's method with backtracking (Lin, Lin and Weng, 2007).
+
+    Where one class is rare, a whole step can overshoot to where the curve is flat, and never come back.
+    """
+    design = np.column_stack([scores, np.ones_like(scores)])
+
+    def loss(line: np.ndarray) -> float:
+        margins = design @ line
+        return counts @ (targets * np.logaddexp(0, -margins) + (1 - targets) * np.logaddexp(0, margins))
+
+    line = np.zeros(2)
+    for _ in range(_NEWTON_STEPS):
+        fitted = Calibration(*line).probability(scores)
+        curvature = design.T * (counts * fitted * (1 - fitted)) @ design
+        step = np.linalg.lstsq(curvature, design.T @ (counts * (targets - fitted)), rcond=1e-12)[0]
+        limit = loss(line) * (1 + _LOSS_ROUNDING)
+        trials = (line + step / 2**halvings for halvings in range(_MAX_HALVINGS))
+        line = next((trial for trial in trials if loss(trial) <= limit), line)
+    return line
