@@ -30,6 +30,9 @@ _VECTORS_PER_CHUNK = 1024
 class PermutationIndex:
     """``entries`` holds the ``id``, ``vector`` and ordered nearest ``pivots`` of every usable row.
 
+    Rows and pivots are seen from ``centre``, the mean of the pivots' vectors. Subtracting it lowers all inner
+    products of a query alike, so their order stays, and it spreads out vectors that point roughly one way.
+
     A row takes no part, in the index or as a query, if its integer id is null or its vector is null,
     empty, zero, or has a null or non-finite component. A repeated id counts once, with the greatest of
     its vectors. A vector that is shorter than others is filled up with zeros. Other columns are ignored.
@@ -37,6 +40,7 @@ class PermutationIndex:
 
     entries: DataFrame
     pivots: np.ndarray
+    centre: np.ndarray
     prefix_length: int
     n_shards: int
 
@@ -56,10 +60,12 @@ class PermutationIndex:
         with stored(_usable(rows, id_column, vector)) as usable:
             n_rows, dimension = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
             sample = top_rows(usable, n_pivots, F.xxhash64("id"), "id").toArrow()["vector"]
-            pivots = np.unique(permutations.unit_vectors(_matrix(sample.combine_chunks(), dimension or 0)), axis=0)
+            distinct = np.unique(_matrix(sample.combine_chunks(), dimension or 0), axis=0)
+            centre = distinct.sum(axis=0) / max(len(distinct), 1)
+            pivots = np.unique(permutations.unit_vectors(distinct - centre), axis=0)
             prefix_length = min(prefix_length, len(pivots))
-            entries = checkpointed(_with_pivots(usable, pivots, prefix_length), "permutation-index")
-        return cls(entries, pivots, prefix_length, max(ceil(n_rows / shard_size), 1))
+            entries = checkpointed(_with_pivots(usable, pivots, prefix_length, centre), "permutation-index")
+        return cls(entries, pivots, centre, prefix_length, max(ceil(n_rows / shard_size), 1))
 
     def search(
         self,
@@ -87,10 +93,10 @@ class PermutationIndex:
         # Even a few queries make many rows once they are copied to every shard.
         asked = asked.repartition(planned_parallelism(queries.sparkSession), "id")
         blocks = _dealt(asked, "block", n_blocks, "shard", self.n_shards)
-        n_pivots, dimension = self.pivots.shape
+        n_pivots, centre = len(self.pivots), self.centre
 
         def search_tile(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(shard.sort_by("id"), block, k, n_pivots, dimension, exact)
+            return _search_shard(shard.sort_by("id"), block, k, n_pivots, centre, exact)
 
         found = shards.cogroup(blocks).applyInArrow(search_tile, "query_id long, neighbour_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "neighbour_id"))
@@ -113,14 +119,16 @@ def _usable(rows: DataFrame, id_column: str, vector: str) -> DataFrame:
     return valid.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
-def _with_pivots(usable: DataFrame, pivots: np.ndarray, length: int) -> DataFrame:
+def _with_pivots(usable: DataFrame, pivots: np.ndarray, length: int, origin: np.ndarray | float = 0.0) -> DataFrame:
+    """Add the ``length`` pivots nearest to each vector's direction from ``origin``."""
     shared = usable.sparkSession.sparkContext.broadcast(pivots)
 
     def represent(batches: Iterator[pa.RecordBatch]) -> Iterator[Arrays]:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_PER_CHUNK):
                 ids, vectors = batch.slice(start, _VECTORS_PER_CHUNK).columns
-                nearest = permutations.nearest_pivots(_matrix(vectors, shared.value.shape[1]), shared.value, length)
+                offsets = _matrix(vectors, shared.value.shape[1]) - origin
+                nearest = permutations.nearest_pivots(offsets, shared.value, length)
                 yield ids, vectors, ragged.to_lists(nearest.ravel(), np.arange(len(ids) + 1) * length)
 
     vector_type = usable.schema["vector"].dataType.simpleString()
@@ -133,13 +141,13 @@ def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> G
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))).groupBy("shard", "block")
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, dimension: int, exact: bool) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, n_pivots: int, centre: np.ndarray, exact: bool) -> pa.Table:
     query_ids, neighbour_ids, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     if len(shard) and len(block):
-        ids, vectors, pivot_lists = _arrays(shard, dimension)
-        files, norms = permutations.InvertedFiles(pivot_lists, n_pivots), np.linalg.norm(vectors, axis=1)
+        ids, vectors, pivot_lists = _arrays(shard, len(centre))
+        files, norms = permutations.InvertedFiles(pivot_lists, n_pivots), np.linalg.norm(vectors - centre, axis=1)
         is_original = permutations.originals(vectors)
-        for query_id, query, pivot_list in zip(*_arrays(block, dimension)):
+        for query_id, query, pivot_list in zip(*_arrays(block, len(centre))):
             if exact:
                 rows = np.flatnonzero(ids != query_id)
                 products = permutations.inner_products(query, vectors)[rows]
