@@ -113,3 +113,39 @@ def test_too_many_sources_are_refused_instead_of_broadcast(spark, monkeypatch):
 def test_the_job_meets_every_target(spark, sample_dir, sample_documents):
     rows = [(row["doc_id"], row["source"], row["text"]) for row in sample_documents]
     assert_meets_targets(jobs.source_mix(spark, sample_dir).collect(), rows)
+
+
+def test_the_job_takes_the_blocks_that_shards_drew_and_shuffles_each_shard(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "MIX", SMALL)
+    rows = [(i, "abb"[i % 3], "word " * SMALL.block_words) for i in range(240)]
+    docs = frame_from_rows(spark, SCHEMA, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    usage = jobs.source_mix(spark, str(tmp_path)).collect()
+    assert_meets_targets(usage, rows)
+
+    taken = {row.doc_id: row.taken for row in usage}
+    lined_up = plan_mixture(docs, repeating_weights(1), SMALL).documents.where("source_rank = 1").orderBy("start")
+    assert np.count_nonzero(np.diff([taken[row.id] for row in lined_up.collect()])) > 30
+
+    shards = defaultdict(dict)
+    for row in usage:
+        for shard, place in zip(row.shards, row.places, strict=True):
+            shards[shard][place] = rows[row.doc_id][1]
+    assert [sorted(sources) for sources in shards.values()] == [list(range(72))] * 5
+    assert sum(sources[place] != sources[place + 1] for sources in shards.values() for place in range(71)) > 120
+
+
+def test_split_documents_fill_their_blocks_and_no_word_is_drawn_twice_in_an_epoch(spark):
+    rows = [(i, ["a", "b", None][i % 3], "word " * (7 * i)) for i in range(60)] + [(60, "c", None), (61, "d", "one")]
+    docs, settings = frame_from_rows(spark, SCHEMA, rows), replace(SMALL, split_documents=True)
+    plan = plan_mixture(docs, repeating_weights(5, 2, 1), settings)
+    assert_meets_targets(plan.usage().select("id", "size", "source_size", "target", "taken").collect(), rows)
+    words, blocks = Counter(), Counter()
+    for span in plan.copies.collect():
+        assert 0 <= span.first_word < span.first_word + span.taken <= span.size
+        words.update((span.id, span.epoch, span.first_word + n) for n in range(span.taken))
+        blocks[span.source_rank, span.epoch, span.shard, span.place] += span.taken
+    assert set(words.values()) == {1} and max(blocks.values()) == SMALL.block_words
+    assert set(Counter(draw[:2] for draw, n in blocks.items() if n < SMALL.block_words).values()) == {1}
+    with pytest.raises(ValueError, match="mixed whole"):
+        mixed_documents(docs, repeating_weights(1), settings)

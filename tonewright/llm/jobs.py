@@ -62,10 +62,14 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mix of 150% takes from each document, with sources weighing 5, 2 and 1 in turn."""
+    """The words that a mix of 150% takes from each document, with sources weighing 5, 2 and 1 in turn.
+
+    They are counted in the blocks that the shards drew. ``shards`` and ``places`` tell where each of
+    those blocks lies once the shards are shuffled.
+    """
     docs = read(spark, data_dir, "documents")
-    usage = plan_mixture(docs, repeating_weights(*MIX_WEIGHTS), replace(MIX, cut_last=True)).usage()
-    return usage.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "shards")
+    usage = plan_mixture(docs, repeating_weights(*MIX_WEIGHTS), replace(MIX, split_documents=True)).usage()
+    return usage.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "shards", "places")
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:

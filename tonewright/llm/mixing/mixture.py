@@ -1,9 +1,9 @@
 """Mixing documents so that each source contributes its target number of words.
 
-A source's documents, in a seeded order and repeated as often as needed, form a stream of words. The
-stream ends at the target and is cut into blocks, and a copy of a document belongs to the block in
-which it begins. A splitting tree divides each source's blocks among the shards, every shard draws its
-own slots of a permutation of those blocks, and its documents are shuffled locally.
+A source's documents, in a seeded order, form a stream of words that is cut into blocks. Its target
+becomes an exact quota of blocks, and a splitting tree divides the quotas among the shards. Every shard
+draws its own slots of a permutation of each source's blocks, which is a new one in every epoch, and
+shuffles what it drew. The mix takes what the drawn blocks hold.
 
 The work is done on keys and sizes. Texts move only in :func:`mixed_documents`.
 """
@@ -23,9 +23,7 @@ from tonewright.sources.scratch import checkpointed, stored
 # The table of sources is ranked in one task and broadcast, so more than this many are refused.
 MAX_SOURCES = 1_000_000
 
-# Multiplying by a prime permutes the remainders modulo any smaller number.
-_PERMUTING_PRIME = 2_654_435_761
-
+_PERMUTING_SWAPS = 48
 _EQUAL_ROWS_PER_RUN = 4096
 
 
@@ -35,7 +33,11 @@ class MixSettings:
 
     The mix has ``volume`` times the words of the input, and at most ``max_repeats`` times those of any
     source. With ``cut_last``, a source's last copy counts only up to the target, which is then met to
-    the word. Without it that copy is taken whole or not at all, whichever comes nearer.
+    the word. Without it that copy is taken whole or not at all, whichever comes nearer. Either way a
+    copy belongs to the block in which it begins.
+
+    With ``split_documents``, a document runs on from block to block instead. All blocks but a source's
+    last are then equally long, so any of them can be drawn and the target is still met to the word.
     """
 
     volume: float = 1.0
@@ -45,6 +47,7 @@ class MixSettings:
     shard_words: int = 20_000_000
     min_shards: int = 256
     seed: int = 2018
+    split_documents: bool = False
 
     def __post_init__(self) -> None:
         if min(self.volume, self.max_repeats) < 0 or min(self.block_words, self.shard_words, self.min_shards) < 1:
@@ -57,20 +60,22 @@ class Mixture:
 
     ``documents`` has every input row's ``id``, its ``key`` and whether that is ``repeated``, its ``size``,
     ``source_rank``, ``source_size`` and ``target``, and the ``lot`` that gave it its ``start`` in the source.
-    ``copies`` has the same for each use of a row, with its ``epoch``, ``block``, ``shard`` and the words ``taken``.
+    ``copies`` has the same for each span of a row in a drawn ``block``: its ``first_word`` and the words ``taken``,
+    with the ``epoch`` and the ``shard`` of that draw, and the ``place`` that the shard's shuffle gave the block.
     """
 
     documents: DataFrame
     copies: DataFrame
 
     def usage(self) -> DataFrame:
-        """``documents`` with the words ``taken`` from each, repeats counted, and the ``shards`` that hold it."""
+        """``documents`` with the words ``taken``, repeats counted, and the ``shards`` and ``places`` of their spans."""
         # Any number of wordless rows may share a start. Their lots keep them from meeting in one task.
         row = ["source_rank", "start", "size", "lot"]
-        shards = F.sort_array(F.collect_list("shard"))
-        used = self.copies.groupBy(row).agg(F.sum("taken").alias("taken"), shards.alias("shards"))
+        spans = F.sort_array(F.collect_list(F.struct("shard", "place")))
+        used = self.copies.groupBy(row).agg(F.sum("taken").alias("taken"), spans.alias("spans"))
         joined = self.documents.join(used, row, "left").fillna({"taken": 0})
-        return joined.withColumn("shards", F.coalesce("shards", F.array()))
+        shards, places = (F.coalesce(field, F.array()) for field in ("spans.shard", "spans.place"))
+        return joined.withColumns({"shards": shards, "places": places}).drop("spans")
 
 
 def plan_mixture(
@@ -97,8 +102,8 @@ def plan_mixture(
     with stored(_with_lots(sizes, settings.seed)) as sizes:
         sources = _sources(sizes, weight, settings)
         documents = checkpointed(_line_up(sizes, sources), "mix-documents")
-    copies = _copies(documents, settings).join(_draw_blocks(sources, settings), ["source_rank", "block"])
-    return Mixture(documents, copies)
+    blocks = _shuffle_shards(_draw_blocks(sources, settings), settings.seed)
+    return Mixture(documents, _copies(documents, blocks, settings))
 
 
 def mixed_documents(
@@ -114,6 +119,8 @@ def mixed_documents(
     Of rows that agree in id, source and text, one supplies the other columns for all. It is sent once to
     each shard that uses it, and copied there.
     """
+    if settings.split_documents:
+        raise ValueError("Rows are mixed whole; plan_mixture gives the spans of split documents")
     copies = plan_mixture(docs, weight, settings, id_column, source, text).copies
     uses = copies.groupBy("key", "repeated", "shard").agg(F.count("*").cast("int").alias("n_copies"))
     use, copy = unused_name(), unused_name()
@@ -166,24 +173,58 @@ def _line_up(sizes: DataFrame, sources: DataFrame) -> DataFrame:
     return striped.join(starts, stripe).select(*kept, start)
 
 
-def _copies(documents: DataFrame, settings: MixSettings) -> DataFrame:
-    """One row for each epoch in which a document begins before its source's target, with its ``block``."""
-    size, goal = F.col("size"), F.round("target").cast("long")
-    position = F.col("epoch") * F.col("source_size") + F.col("start")
-    room = goal - position
-    taken = F.least(size, room) if settings.cut_last else F.when(2 * room >= size, size)
-    epochs = F.sequence(F.lit(0), F.floor(goal / F.col("source_size")))
-    repeated = documents.where(size > 0).withColumn("epoch", F.explode(epochs))
-    return repeated.withColumns({"taken": taken, "block": F.floor(position / settings.block_words)}).where("taken > 0")
-
-
 def _draw_blocks(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """The ``shard`` of every ``block`` of every ``source_rank``."""
-    blocks = sources.select("source_rank", F.ceil(F.round("target") / settings.block_words).alias("n_blocks"))
-    n_words = (blocks.agg(F.sum("n_blocks")).first()[0] or 0) * settings.block_words
+    """One row per draw: the ``shard``, ``source_rank``, ``epoch`` and ``block``, and the ``block_size`` to take."""
+    length, goal = F.lit(settings.block_words), F.round("target").cast("long")
+    size, slot, epoch = F.col("source_size"), F.col("slot"), F.col("epoch")
+    per_epoch = F.ceil(size / length)
+    sources = sources.where(size > 0)
+    quota = F.floor(goal / size) * per_epoch + F.ceil(goal % size / length)
+    quotas = sources.select("source_rank", quota.alias("quota"))
+    n_words = (quotas.agg(F.sum("quota")).first()[0] or 0) * settings.block_words
     n_shards = max(ceil(n_words / settings.shard_words), settings.min_shards)
-    ranges = split_quotas(blocks.withColumnRenamed("n_blocks", "quota"), n_shards, settings.seed)
-    slots = ranges.withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)))
-    shift = F.xxhash64(F.lit(settings.seed), "source_rank")
-    block = F.pmod(F.col("slot").cast("decimal(19)") * _PERMUTING_PRIME + shift, F.col("n_blocks")).cast("long")
-    return slots.join(F.broadcast(blocks), "source_rank").select("source_rank", block.alias("block"), "shard")
+    slots = (
+        split_quotas(quotas, n_shards, settings.seed)
+        .withColumn("slot", F.explode(F.sequence("first", F.col("first") + F.col("quota") - 1)))
+        .join(F.broadcast(sources), "source_rank")
+        .withColumn("epoch", F.floor(slot / per_epoch))
+    )
+    turn, wanted = slot % per_epoch, F.least(size, goal - epoch * size)
+    # Blocks of whole documents differ in length, and only those of an unbroken stretch add up to the target.
+    n_full = F.floor((size if settings.split_documents else wanted) / length)
+    drawn = _permuted(turn, n_full, F.xxhash64(F.lit(settings.seed), "source_rank", epoch))
+    block = F.when(turn < n_full, drawn).otherwise(turn).alias("block")
+    block_size = F.least(length, wanted - turn * length).alias("block_size")
+    return slots.select("shard", "source_rank", "epoch", block, block_size)
+
+
+def _permuted(number: Column, n: Column, key: Column) -> Column:
+    """Where a random permutation of 0 to ``n - 1`` sends ``number``, by the swap-or-not shuffle."""
+
+    def swap_or_not(current: Column, step: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), n) - current, n)
+        return F.when(F.xxhash64(key, step, F.greatest(current, partner)) < 0, partner).otherwise(current)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_PERMUTING_SWAPS)), number, swap_or_not)
+
+
+def _shuffle_shards(blocks: DataFrame, seed: int) -> DataFrame:
+    """Give each drawn block its ``place``, from 0, in a seeded random order of its shard."""
+    draw = "source_rank", "epoch", "block"
+    shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "shard", *draw), *draw)
+    return blocks.withColumn("place", F.row_number().over(shuffled) - 1)
+
+
+def _copies(documents: DataFrame, blocks: DataFrame, settings: MixSettings) -> DataFrame:
+    """The spans of ``documents`` that the drawn ``blocks`` hold."""
+    size, start, block_start = F.col("size"), F.col("start"), F.col("block") * settings.block_words
+    if settings.split_documents:
+        last, first_word = start + size - 1, F.greatest(block_start - start, F.lit(0))
+        taken = F.least(size, block_start + F.col("block_size") - start) - first_word
+    else:
+        last, first_word = start, F.lit(0).cast("long")
+        room = F.round("target").cast("long") - F.col("epoch") * F.col("source_size") - start
+        taken = F.least(size, room) if settings.cut_last else F.when(2 * room >= size, size)
+    own_blocks = F.sequence(F.floor(start / settings.block_words), F.floor(last / settings.block_words))
+    held = documents.where(size > 0).withColumn("block", F.explode(own_blocks)).join(blocks, ["source_rank", "block"])
+    return held.withColumns({"first_word": first_word, "taken": taken}).where("taken > 0").drop("block_size")
