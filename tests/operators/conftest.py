@@ -2,6 +2,13 @@ import pytest
 
 from tonewright.operators.models.catalog import CLASSIFIERS, FromCounts
 from tonewright.operators.models.naive_bayes import fit_naive_bayes
+from tonewright.shipping import ship_library
+
+
+@pytest.fixture(scope="session", autouse=True)
+def shipped(spark) -> None:
+    """The library's archive stays in the shared folder for the whole session, whichever test runs first."""
+    ship_library(spark)
 
 
 @pytest.fixture

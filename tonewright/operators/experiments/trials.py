@@ -8,8 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tonewright.operators.evaluation.curves import curve_areas
+from tonewright.operators.features.coded import CodedCorpus, coded
 from tonewright.operators.features.counts import FeatureSpace
-from tonewright.operators.features.kinds import FeatureKind, TermCountFeatures
+from tonewright.operators.features.kinds import BagOfTerms, FeatureKind, TermCountFeatures
 from tonewright.operators.models.catalog import Classifier, Fit, FromCounts
 from tonewright.runtime import Stopwatch
 from tonewright.sources.scratch import stored
@@ -23,6 +24,10 @@ class Trial(NamedTuple):
     fits: Mapping[Hashable, Fit]
     features: FeatureKind = TermCountFeatures()
 
+    @property
+    def trains_on_vectors(self) -> bool:
+        return not all(isinstance(fit, FromCounts) for fit in self.fits.values())
+
 
 class Timings(NamedTuple):
     """Wall-clock seconds of each phase of a run."""
@@ -57,6 +62,14 @@ class Outcome:
         return sum(self.timings)
 
 
+class _Corpora(NamedTuple):
+    """Both corpora of a trial once they are tokenised, and the seconds that this took."""
+
+    train: CodedCorpus
+    test: CodedCorpus
+    seconds: float
+
+
 class _Vectors(NamedTuple):
     """A trial's fitted features, applied to both corpora, and the seconds that this took."""
 
@@ -75,35 +88,54 @@ def run_trials(
 
     They go trial by trial, or in the given ``order`` of their keys. A trial's features are fitted on
     its training rows alone when its first run needs them, and its vectors are kept until its last.
-    ``on_outcome`` is called as soon as a run ends.
+    Trials on the same corpora tokenise them once. ``on_outcome`` is called as soon as a run ends.
     """
     trial_of = {key: number for number, trial in enumerate(trials) for key in trial.fits}
     keys = dict.fromkeys(trial_of if order is None else order)
     last_keys = {trial_of[key]: key for key in keys}
-    vectors, outcomes = {}, {}
+    sources = [(id(trial.train), id(trial.test)) for trial in trials]
+    last_readers = {sources[trial_of[key]]: key for key in keys}
+    corpora, vectors, outcomes = {}, {}, {}
     with ExitStack() as all_scratch:
+        shared = {source: all_scratch.enter_context(ExitStack()) for source in last_readers}
         scratch = [all_scratch.enter_context(ExitStack()) for _ in trials]
         for key in keys:
             number = trial_of[key]
+            trial, source = trials[number], sources[number]
             if number not in vectors:
-                vectors[number] = scratch[number].enter_context(_vectorized(trials[number]))
-            outcomes[key] = _train_and_measure(trials[number].fits[key], vectors[number])
+                if trial.trains_on_vectors and isinstance(trial.features, BagOfTerms) and source not in corpora:
+                    corpora[source] = shared[source].enter_context(_tokenized(trial))
+                vectors[number] = scratch[number].enter_context(_vectorized(trial, corpora.get(source)))
+            outcomes[key] = _train_and_measure(trial.fits[key], vectors[number])
             if on_outcome is not None:
                 on_outcome(key, outcomes[key])
             if key == last_keys[number]:
                 scratch[number].close()
+            if key == last_readers[source]:
+                shared[source].close()
     return outcomes
 
 
 @contextmanager
-def _vectorized(trial: Trial) -> Iterator[_Vectors]:
-    """Fit a trial's features and store those vectors that will be read more than once."""
+def _tokenized(trial: Trial) -> Iterator[_Corpora]:
+    watch = Stopwatch()
+    with coded(trial.train) as train, coded(trial.test, keep=["label"]) as test:
+        yield _Corpora(train, test, watch.lap())
+
+
+@contextmanager
+def _vectorized(trial: Trial, corpora: _Corpora | None) -> Iterator[_Vectors]:
+    """Fit a trial's features, on tokenised ``corpora`` if it can. Otherwise store vectors that are read again."""
     with ExitStack() as scratch:
         watch = Stopwatch()
-        if all(isinstance(fit, FromCounts) for fit in trial.fits.values()):
-            space, train = trial.features.fit(trial.train), trial.train
-        else:
+        if corpora is not None and isinstance(trial.features, BagOfTerms):
+            space, train = scratch.enter_context(trial.features.fit_vectors(corpora.train))
+            yield _Vectors(space, train, corpora.test.vectors(space.idx_of, space.unit), corpora.seconds + watch.lap())
+            return
+        if trial.trains_on_vectors:
             space, train = scratch.enter_context(trial.features.fit_vectors(trial.train))
+        else:
+            space, train = trial.features.fit(trial.train), trial.train
         test = space.transform(trial.test).select("label", "features")
         if len(trial.fits) > 1:
             test = scratch.enter_context(stored(test))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +14,40 @@ from pyspark.sql import functions as F
 
 from tonewright.frames import frame_from_columns
 from tonewright.functions.vectors import stored_indices, stored_values
+from tonewright.operators.features.coded import CodedCorpus
 from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, FeatureCounts, bucket_counts
 
+_HASH_SEED = 42
+
 
 def hashing_tf(df: DataFrame, width: int = WIDTH, output: str = "counts") -> DataFrame:
     """Add each row's counts of ``terms`` in ``width`` MurmurHash3 buckets; colliding terms add up."""
     return HashingTF(inputCol="terms", outputCol=output, numFeatures=width).transform(df)
 
 
+def buckets_of(terms: pa.Array, width: int = WIDTH) -> np.ndarray:
+    """The bucket in which :func:`hashing_tf` counts each of ``terms``."""
+
+    def rotated(words: np.ndarray, bits: int) -> np.ndarray:
+        return words << bits | words >> 32 - bits
+
+    def scrambled(words: np.ndarray) -> np.ndarray:
+        return rotated(words * 0xCC9E2D51, 15) * 0x1B873593
+
+    lengths = pc.binary_length(terms).to_numpy().astype(np.uint32)
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(terms)], terms.cast(pa.binary())), b"")[0].as_py()
+    word_at = np.ndarray(len(text) + 1, "<u4", text + bytes(4), strides=1)
+    ends = np.cumsum(lengths, dtype=np.int64)
+    starts, state, longer = ends - lengths, np.full(len(terms), _HASH_SEED, np.uint32), np.arange(len(terms))
+    for offset in range(0, int(lengths.max(initial=0)) - 3, 4):
+        longer = longer[lengths[longer] >= offset + 4]
+        state[longer] = rotated(state[longer] ^ scrambled(word_at[starts[longer] + offset]), 13) * 5 + 0xE6546B64
+    state ^= scrambled(word_at[ends - lengths % 4] & (1 << lengths % 4 * 8) - 1) ^ lengths
+    state = (state ^ state >> 16) * 0x85EBCA6B
+    state = (state ^ state >> 13) * 0xC2B2AE35
+    return (state ^ state >> 16).view(np.int32) % width
+
+
 def weigh(df: DataFrame, column: str, weights: np.ndarray, output: str) -> DataFrame:
     """Add a vector column times ``weights``, position by position. It stores the same positions."""
     product = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol=column, outputCol=output)
@@ -54,6 +81,10 @@ class HashedIdf:
         counts = f"{output}_counts"
         return weigh(hashing_tf(df, self.counts.width, counts), counts, self.unit, output).drop(counts)
 
+    def idx_of(self, terms: pa.Array) -> np.ndarray:
+        """The bucket of each of ``terms``."""
+        return buckets_of(terms, self.counts.width)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per bucket, empty ones included."""
         counts = self.counts
@@ -67,9 +98,12 @@ class HashedIdf:
         )
 
 
-def fit_idf(train: DataFrame, width: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> HashedIdf:
+def fit_idf(train: DataFrame | CodedCorpus, width: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> HashedIdf:
     """Learn the weight ``ln((rows + 1) / (doc_freq + 1))`` of each bucket."""
-    counts = bucket_counts(hashing_tf(train, width), "counts")
+    if isinstance(train, CodedCorpus):
+        counts = train.bucket_counts(partial(buckets_of, width=width))
+    else:
+        counts = bucket_counts(hashing_tf(train, width), "counts")
     return HashedIdf.from_counts(counts.toArrow(), width, min_doc_freq)
 
 

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, FeatureSpace, bucket_counts
-from tonewright.operators.features.hashing import HashedIdf, fit_idf, hashing_tf, weigh
+from tonewright.operators.features.coded import CodedCorpus, coded
+from tonewright.operators.features.counts import MIN_DOC_FREQ, WIDTH, FeatureSpace
+from tonewright.operators.features.hashing import HashedIdf, fit_idf
 from tonewright.operators.features.vocabulary import Vocabulary, build_vocabulary
 from tonewright.sources.scratch import stored
 
@@ -28,34 +29,42 @@ class FeatureKind(ABC):
             yield space, vectors
 
 
+class BagOfTerms(FeatureKind):
+    """A kind that places each term whatever its neighbours are, and so can work on a coded corpus."""
+
+    @abstractmethod
+    def fit(self, train: DataFrame | CodedCorpus) -> Vocabulary | HashedIdf:
+        """Learn the space."""
+
+    @contextmanager
+    def fit_vectors(self, train: DataFrame | CodedCorpus) -> Iterator[tuple[Vocabulary | HashedIdf, DataFrame]]:
+        """One pass over the texts serves both the space and the vectors."""
+        with coded(train) as corpus:
+            space = self.fit(corpus)
+            yield space, corpus.vectors(space.idx_of, space.unit)
+
+
 @dataclass(frozen=True)
-class TermCountFeatures(FeatureKind):
+class TermCountFeatures(BagOfTerms):
     """Counts of the ``width`` most frequent terms among those in ``min_doc_freq`` rows or more."""
 
     width: int = WIDTH
     min_doc_freq: int = MIN_DOC_FREQ
 
-    def fit(self, train: DataFrame) -> Vocabulary:
+    def fit(self, train: DataFrame | CodedCorpus) -> Vocabulary:
         return build_vocabulary(train, self.width, self.min_doc_freq)
 
 
 @dataclass(frozen=True)
-class TfIdfFeatures(FeatureKind):
+class TfIdfFeatures(BagOfTerms):
     """Weighted counts in ``width`` hash buckets. One in fewer than ``min_doc_freq`` rows weighs 0."""
 
     width: int = WIDTH
     min_doc_freq: int = MIN_DOC_FREQ
 
-    def fit(self, train: DataFrame) -> HashedIdf:
+    def fit(self, train: DataFrame | CodedCorpus) -> HashedIdf:
         return fit_idf(train, self.width, self.min_doc_freq)
 
-    @contextmanager
-    def fit_vectors(self, train: DataFrame) -> Iterator[tuple[HashedIdf, DataFrame]]:
-        """Hashing learns nothing, so one pass over the texts serves both the weights and the vectors."""
-        with stored(hashing_tf(train, self.width).select("id", "label", "counts")) as hashed:
-            idf = HashedIdf.from_counts(bucket_counts(hashed, "counts").toArrow(), self.width, self.min_doc_freq)
-            yield idf, weigh(hashed, "counts", idf.unit, "features").drop("counts")
-
 
 @dataclass(frozen=True)
 class FittedFeatures(FeatureKind):

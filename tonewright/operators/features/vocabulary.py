@@ -4,11 +4,14 @@ from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tonewright.frames import frame_from_columns
+from tonewright.operators.features.coded import CodedCorpus
 from tonewright.operators.features.counts import (
     EVERY_ROW_IDX,
     EVERY_ROW_TERM,
@@ -71,6 +74,10 @@ class Vocabulary:
         counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
         return counter.setInputCol("terms").setOutputCol(output).transform(df)
 
+    def idx_of(self, terms: pa.Array) -> np.ndarray:
+        """The place of each of ``terms``, or -1 for an unknown one."""
+        return pc.index_in(terms, pa.array(self.terms, terms.type)).fill_null(-1).to_numpy()
+
     def with_term(self, df: DataFrame, how: str = "inner") -> DataFrame:
         """Join the ``term`` to each row's ``idx``, without a shuffle unless the terms are huge."""
         terms = frame_from_columns(df.sparkSession, "idx int, term string", np.arange(len(self)), self.terms)
@@ -104,12 +111,13 @@ def leading_terms(counts: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_
     return top_rows(qualifying, size + 1, is_term, F.desc(F.col("bad_count") + F.col("good_count")), "term")
 
 
-def build_vocabulary(train: DataFrame, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:
+def build_vocabulary(train: DataFrame | CodedCorpus, size: int = WIDTH, min_doc_freq: int = MIN_DOC_FREQ) -> Vocabulary:
     """Learn the ``size`` most frequent terms among those in at least ``min_doc_freq`` rows.
 
     Ties are alphabetical, so the result does not depend on how the corpus is partitioned.
     """
-    vocabulary = Vocabulary.from_counts(term_counts(train), size, min_doc_freq)
+    counts = train.term_counts() if isinstance(train, CodedCorpus) else term_counts(train)
+    vocabulary = Vocabulary.from_counts(counts, size, min_doc_freq)
     if not vocabulary.terms:
         raise UnusableCorpus(
             f"The vocabulary is empty: no term occurs in {min_doc_freq} or more of the "

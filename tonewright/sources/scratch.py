@@ -45,14 +45,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 @contextmanager
-def stored(df: DataFrame) -> Iterator[DataFrame]:
-    """Write ``df`` as Parquet and read it from there inside the block.
+def stored(df: DataFrame, **options: int | str) -> Iterator[DataFrame]:
+    """Write ``df`` as Parquet, with the writer's ``options``, and read it from there inside the block.
 
     For sparse vectors that takes about a sixth of the space of a cache and is as fast to read, and
     losing an executor loses none of the work.
     """
     with scratch_folder(df.sparkSession, "table") as folder:
-        yield _write_and_read(df, f"{folder}/rows")
+        yield _write_and_read(df, f"{folder}/rows", **options)
 
 
 def checkpointed(df: DataFrame, purpose: str) -> DataFrame:
@@ -60,6 +60,6 @@ def checkpointed(df: DataFrame, purpose: str) -> DataFrame:
     return _write_and_read(df, new_work_folder(df.sparkSession, purpose))
 
 
-def _write_and_read(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _write_and_read(df: DataFrame, path: str, **options: int | str) -> DataFrame:
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
