@@ -161,3 +161,23 @@ def test_the_planted_words_are_the_most_important(spark, made_up_dir):
     assert {row.term for row in ranked[:10]} <= {*made_up.GOOD_WORDS, *made_up.BAD_WORDS}
     assert sum(row.importance for row in ranked) == pytest.approx(1)
     assert ranked == sorted(ranked, key=lambda row: -row.importance)
+
+
+@pytest.mark.parametrize("seed", [7, 2**40])
+def test_a_deep_forest_reads_its_vectors_once_and_grows_on_the_drawn_samples(spark, seed):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    corpus = made_up.corpus(spark, [(str(1 + n % 2), "word " * n) for n in range(24)])
+    vocabulary = build_vocabulary(corpus)
+    vectors = vocabulary.transform(corpus.mapInArrow(counting, corpus.schema))
+    grown = fit_forest(vectors, vocabulary, trees=3, depth=6, seed=seed)
+    assert max(node.level for node in grown.nodes.values()) == 6
+    assert n_read.value == 24
+    drawn = draw_copies(corpus.select("id", F.explode(F.lit([0, 1, 2])).alias("sample")), seed)
+    sizes = dict(drawn.groupBy("sample").sum("copies").collect())
+    assert {tree: grown.nodes[tree, ROOT].n_rows for tree in range(3)} == sizes

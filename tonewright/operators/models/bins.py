@@ -5,17 +5,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tonewright.functions.vectors import entries
+from tonewright.blocks import pack_blocks
+from tonewright.frames import sums_by
+from tonewright.functions.vectors import stored_indices, stored_values
+
+_BLOCK_SCHEMA = "keys binary, labels binary, idx array<int>, value array<double>, count array<bigint>, rows binary"
+
+
+def column_blocks(vectors: DataFrame) -> DataFrame:
+    """Blocks of labelled vectors, turned so that the rows which hold a feature lie together.
+
+    A block lists its distinct pairs of ``idx`` and positive ``value`` by rising ``idx``, the ``count`` of
+    each, and the numbers of those ``rows`` pair by pair. ``keys`` holds each row's ``xxhash64(id)``.
+    """
+    rows = vectors.select(
+        F.xxhash64("id").alias("key"),
+        F.col("label").cast("tinyint"),
+        stored_indices("features").alias("idx"),
+        stored_values("features").alias("value"),
+    )
+    return pack_blocks(rows, "idx", _by_column, _BLOCK_SCHEMA)
 
 
 def feature_cuts(vectors: DataFrame, width: int, bins: int) -> pa.ListArray:
+    """The :func:`block_cuts` of labelled vectors."""
+    return block_cuts(column_blocks(vectors), width, bins)
+
+
+def block_cuts(blocks: DataFrame, width: int, bins: int) -> pa.ListArray:
     """For each feature, the rising thresholds between its at most ``bins`` bins; null if it is always 0.
 
     They come from one histogram over all rows, so partitioning changes nothing. Zero has a bin of its
     own, and so has every other value if there are bins enough. Otherwise the cuts follow the quantiles
     of the rows that hold the feature, and those that fall on one value move on to the next values.
     """
-    histogram = vectors.select(F.inline_outer(entries("features"))).where("value > 0").groupBy("idx", "value").count()
+    pairs = blocks.select(F.inline(F.arrays_zip("idx", "value", "count")))
+    histogram = sums_by(pairs, "idx", "value")
     feature = Window.partitionBy("idx")
     rising = feature.orderBy("value")
     share_below = (F.sum("count").over(rising) - F.col("count")) / F.sum("count").over(feature)
@@ -31,3 +56,20 @@ def feature_cuts(vectors: DataFrame, width: int, bins: int) -> pa.ListArray:
     rows = np.full(width, -1)
     rows[table["idx"].to_numpy()] = np.arange(len(table))
     return table["cuts"].combine_chunks().take(pa.array(rows, mask=rows < 0))
+
+
+def _by_column(rows: pa.RecordBatch) -> dict:
+    idx, value = (rows[name].flatten().to_numpy() for name in ("idx", "value"))
+    row, positive = np.repeat(np.arange(len(rows)), rows["idx"].value_lengths().to_numpy()), value > 0
+    values = pa.array(value[positive]).dictionary_encode()
+    pairs = pa.array(idx[positive].astype(np.int64) << 32 | values.indices.to_numpy()).dictionary_encode()
+    distinct, ranks = np.unique(pairs.dictionary.to_numpy(), return_inverse=True)
+    rank = ranks[pairs.indices.to_numpy()]
+    return {
+        "keys": rows["key"].to_numpy().tobytes(),
+        "labels": rows["label"].to_numpy().tobytes(),
+        "idx": pa.array(distinct >> 32, pa.int32()),
+        "value": values.dictionary.take(distinct.astype(np.int32)),
+        "count": pa.array(np.bincount(rank)),
+        "rows": np.sort(rank << 32 | row[positive]).astype(np.int32).tobytes(),
+    }

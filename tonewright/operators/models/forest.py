@@ -1,49 +1,39 @@
-"""Growing a random forest on sparse text vectors with joins and aggregations.
+"""Growing a random forest on sparse text vectors, level by level.
 
 MLlib's forest stores every row densely, which at 20,000 features is 80 KB for a review that holds
 some thirty terms, and it visits every candidate feature of every tree for each row. Here only the
-terms that a row holds are read. Each level of all trees is one query: join the rows' entries to the
-nodes that drew them as candidates, sum the classes above each cut of each feature, and keep each
-node's best cut. The rows below a cut are whatever is left of the node's totals.
+terms that a row holds are read. The vectors are stored once as blocks of columns, and each level of
+all trees is one query: every task reads the columns that the nodes drew as candidates and sums the
+classes by cut, those sums are shuffled by node, and each node keeps its best cut. The rows below a
+cut are whatever is left of the node's totals.
 """
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tonewright.frames import frame_from_columns, frame_from_rows
-from tonewright.functions.vectors import entries
+from tonewright.blocks import map_batches, starts_of, stored_blocks
+from tonewright.frames import sums_by
 from tonewright.operators.features.counts import FeatureSpace
-from tonewright.operators.models.bins import feature_cuts
-from tonewright.operators.models.trees import LOWER, ROOT, UPPER, Forest, Node, number_features, slice_features
+from tonewright.operators.models.bins import block_cuts, column_blocks
+from tonewright.operators.models.splits import COPY_LIMITS, MAX_COPIES, SplitSearch, sample_sizes
+from tonewright.operators.models.trees import LOWER, ROOT, UPPER, Forest, Node
 from tonewright.operators.sampling import SEED
 
 TREES = 100
 DEPTH = 4
 BINS = 32
 
-# The most (node, feature) pairs that one query broadcasts. A wider level takes several queries.
+# The most (node, feature) pairs that one query broadcasts, and about the most cuts whose sums its tasks
+# hold. A wider level takes several queries.
 MAX_CANDIDATES = 2_000_000
+MAX_CUTS = 8_000_000
 
 _MAX_DEPTH = 30
-_MAX_COPIES = 12
-
-# The fall in Gini impurity, up to a factor that is fixed for the node. It is null if a side is empty.
-_GAIN = "try_divide(pow(good * n_rows - n_good * total, 2), total * (n_rows - total))"
-
-
-class _Test(NamedTuple):
-    """One step on the way to a node. Every row passes the default one."""
-
-    idx: int = 0
-    threshold: float = math.inf
-    above: bool = False
 
 
 def fit_forest(
@@ -62,25 +52,25 @@ def fit_forest(
     if trees < 1 or not 0 <= depth <= _MAX_DEPTH or bins < 2:
         raise ValueError(f"A forest needs a tree, two bins and a depth from 0 to {_MAX_DEPTH}")
     space.counts.require_trainable()
-    growth = _Growth(vectors, space.unit, feature_cuts(vectors, space.counts.width, bins), depth, seed)
-    growth.plant(trees)
-    for level in range(depth):
-        growth.split_level(level)
+    with stored_blocks(column_blocks(vectors)) as blocks:
+        growth = _Growth(blocks, block_cuts(blocks, space.counts.width, bins), seed)
+        growth.plant(trees)
+        for level in range(depth):
+            growth.split_level(level)
     return Forest(growth.nodes)
 
 
 def draw_copies(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Keep the rows whose ``id`` is in their bootstrap ``sample``, and add how many ``copies`` it holds.
 
-    That number is Poisson(1), read off a uniform 64-bit hash, so no sample is ever stored.
+    That number is Poisson(1), read off a uniform 64-bit hash, so no sample is ever stored. These are
+    the rows that :func:`fit_forest` grows the sample's tree on.
     """
-    at_most = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(_MAX_COPIES)])
-    limits = [int((share - 0.5) * 2**64) for share in at_most]
-    cases = " ".join(f"WHEN draw < {limit} THEN {copies}" for copies, limit in enumerate(limits))
+    cases = " ".join(f"WHEN draw < {limit} THEN {copies}" for copies, limit in enumerate(COPY_LIMITS))
     return (
         rows.selectExpr("*", f"xxhash64(id, sample, {seed}) AS draw")
-        .where(f"draw >= {limits[0]}")
-        .selectExpr("* EXCEPT (draw)", f"CASE {cases} ELSE {_MAX_COPIES} END AS copies")
+        .where(f"draw >= {COPY_LIMITS[0]}")
+        .selectExpr("* EXCEPT (draw)", f"CASE {cases} ELSE {MAX_COPIES} END AS copies")
     )
 
 
@@ -90,29 +80,23 @@ def draw_features(node: Node, width: int, seed: int = SEED) -> np.ndarray:
 
 
 class _Growth:
-    """A forest while it grows: the training rows, each tree's sample and the nodes so far.
+    """A forest while it grows: the blocks of training rows, each tree's sample and the nodes so far."""
 
-    The nodes that one query splits are numbered from 0; that number is a node's ``slot``.
-    """
-
-    def __init__(self, vectors: DataFrame, unit: np.ndarray, cuts: pa.ListArray, depth: int, seed: int) -> None:
-        self._spark = vectors.sparkSession
-        self._rows = vectors.selectExpr("id", "int(label) AS label", "features")
-        self._entries = F.inline_outer(entries("features"))
-        self._unit = unit
-        self._cuts = cuts
-        self._steps = range(depth - 1)
+    def __init__(self, blocks: DataFrame, cuts: pa.ListArray, seed: int) -> None:
+        self._blocks = blocks
+        self._cuts = cuts.flatten().to_numpy()
+        self._n_cuts = cuts.value_lengths().fill_null(0).to_numpy()
         self._seed = seed
         self._samples: list[int] = []
         self.nodes: dict[tuple[int, int], Node] = {}
 
     def plant(self, trees: int) -> None:
         """Give each tree a sample and a root. A sample of very few rows may be empty and is redrawn."""
-        drawn = 0
+        drawn, rows = 0, self._blocks.select("keys", "labels")
         while missing := trees - len(self._samples):
-            samples = f"explode(sequence({drawn}, {drawn + missing - 1})) AS sample"
-            totals = _class_sums(draw_copies(self._rows.selectExpr("id", "label", samples), self._seed), "sample")
-            for sample, n_rows, n_good in sorted(totals.collect()):
+            count = partial(sample_sizes, samples=range(drawn, drawn + missing), seed=self._seed)
+            totals = sums_by(map_batches(rows, count, "sample int, total bigint, good bigint"), "sample")
+            for sample, n_rows, n_good in sorted(totals.where("total > 0").collect()):
                 self._add(Node(len(self._samples), ROOT, n_rows, n_good))
                 self._samples.append(sample)
             drawn += missing
@@ -120,11 +104,12 @@ class _Growth:
     def split_level(self, level: int) -> None:
         """Split every node of ``level`` that holds both classes and has a cut that helps."""
         mixed = sorted(node for node in self.nodes.values() if node.level == level and node.impurity)
-        per_query = max(MAX_CANDIDATES // _features_per_node(len(self._unit)), 1)
+        n_candidates = min(MAX_CANDIDATES, int(MAX_CUTS / max(self._n_cuts.mean(), 1)))
+        per_query = max(n_candidates // _features_per_node(len(self._n_cuts)), 1)
         for start in range(0, len(mixed), per_query):
             parents = mixed[start : start + per_query]
-            for slot, best in self._best_cuts(parents).collect():
-                parent = parents[slot]
+            for best in self._best_cuts(parents).collect():
+                parent = parents[best.slot]
                 self._add(parent._replace(idx=best.idx, threshold=best.cut))
                 self._add(Node(*parent.child(LOWER), parent.n_rows - best.total, parent.n_good - best.good))
                 self._add(Node(*parent.child(UPPER), best.total, best.good))
@@ -133,76 +118,16 @@ class _Growth:
         self.nodes[node.key] = node
 
     def _best_cuts(self, parents: Sequence[Node]) -> DataFrame:
-        """The ``best`` cut of each of ``parents`` that has one, from a single pass over the rows.
-
-        A value counts towards every cut below it. For ``n`` occurrences those are among the first ``n``,
-        and most values are a single one. Of equally good cuts the lowest wins.
-        """
-        paths = [self._path(parent) for parent in parents]
-        positions = number_features(test.idx for path in paths for test in path)
-        slots = F.broadcast(self._slots(parents, paths, positions))
-        tests = [f"(tested[position_{step}] > threshold_{step}) = above_{step}" for step in self._steps]
-        reached = (
-            slice_features(self._rows, positions)
-            .withColumn("tested", vector_to_array(F.col("tested")))
-            .select("id", "label", "tested", self._entries)
-            .join(F.broadcast(self._candidates(parents)), "idx")
-            .selectExpr("*", "explode(slots) AS slot")
-            .join(slots, "slot")
-            .where(" AND ".join(tests) or "true")
-        )
-        cuts = "explode_outer(slice(cuts, 1, int(rint(value / unit)))) AS cut"
-        above = draw_copies(reached, self._seed).selectExpr("*", cuts).where("cut < value")
-        return (
-            _class_sums(above, "slot", "idx", "cut")
-            .join(slots, "slot")
-            .where(f"{_GAIN} > 0")
-            .groupBy("slot")
-            .agg(F.expr(f"min(struct(-{_GAIN}, idx, cut, total, good)) AS best"))
-        )
-
-    def _path(self, node: Node) -> list[_Test]:
-        """The tests that lead to ``node``, those that few rows pass first.
-
-        Paths are padded to one length, so that every level runs the same generated code.
-        """
-        path = []
-        number = node.node
-        while number > ROOT:
-            number, side = divmod(number, 2)
-            parent = self.nodes[node.tree, number]
-            path.append(_Test(parent.idx, parent.threshold, side == UPPER))
-        return sorted(path, key=lambda test: not test.above) + [_Test()] * (len(self._steps) - len(path))
-
-    def _slots(self, parents: Sequence[Node], paths: list[list[_Test]], positions: dict[int, int]) -> DataFrame:
-        """One row per node to split, with its sample, its totals and the way to it."""
-        schema = "slot int, sample int, n_rows double, n_good double" + "".join(
-            f", position_{step} int, threshold_{step} double, above_{step} boolean" for step in self._steps
-        )
-        rows = []
-        for slot, (parent, path) in enumerate(zip(parents, paths)):
-            way = (field for test in path for field in (positions[test.idx], test.threshold, test.above))
-            rows.append((slot, self._samples[parent.tree], parent.n_rows, parent.n_good, *way))
-        return frame_from_rows(self._spark, schema, rows)
-
-    def _candidates(self, parents: Sequence[Node]) -> DataFrame:
-        """One row per drawn feature that has ``cuts``, with the ``slots`` that drew it."""
-        idx = np.concatenate([draw_features(parent, len(self._unit), self._seed) for parent in parents])
-        pairs = pa.table({"idx": idx, "slot": np.arange(len(idx)) // _features_per_node(len(self._unit))})
-        drawn = pairs.filter(self._cuts.is_valid().take(idx)).group_by("idx").aggregate([("slot", "list")])
-        return frame_from_columns(
-            self._spark,
-            "idx int, unit double, cuts array<double>, slots array<int>",
-            drawn["idx"],
-            self._unit[drawn["idx"].to_numpy()],
-            self._cuts.take(drawn["idx"]),
-            drawn["slot_list"],
-        )
+        """The best cut of each of ``parents`` that has one, from a single pass over the blocks."""
+        splits = {parent.tree: [] for parent in parents}
+        for node in sorted(self.nodes.values()):
+            if node.tree in splits and node.idx is not None:
+                splits[node.tree].append(node)
+        features = [np.sort(draw_features(parent, len(self._n_cuts), self._seed)) for parent in parents]
+        search = SplitSearch(parents, features, splits, self._samples, self._cuts, starts_of(self._n_cuts), self._seed)
+        sums = map_batches(self._blocks, search.class_sums, "slot int, sums binary").repartition("slot")
+        return map_batches(sums, search.best_cuts, "slot bigint, idx bigint, cut double, total bigint, good bigint")
 
 
 def _features_per_node(width: int) -> int:
     return math.ceil(math.sqrt(width))
-
-
-def _class_sums(sampled: DataFrame, *by: str) -> DataFrame:
-    return sampled.groupBy(*by).agg(F.expr("sum(copies) AS total"), F.expr("sum(copies * label) AS good"))
