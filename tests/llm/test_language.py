@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import LONG_TEXT, ODD_TEXTS, documents, with_clashes, words
+from tests.support.results import plan_of
+from tonewright import runtime
 from tonewright.frames import frame_from_rows
 from tonewright.llm import LanguageModel, identify_languages, jobs
 from tonewright.llm.filters.language import UNSEEN_COUNT
@@ -47,6 +49,11 @@ def model(spark) -> LanguageModel:
     return LanguageModel.fit(with_clashes(frame_from_rows(spark, SCHEMA, rows), "total"))
 
 
+@pytest.fixture(scope="module")
+def split_model(spark) -> LanguageModel:
+    return LanguageModel.fit(frame_from_rows(spark, SCHEMA, TRAINING), broadcast_bytes=2000)
+
+
 def predictions(spark, model: LanguageModel, texts: list) -> list:
     predicted = identify_languages(with_clashes(documents(spark, enumerate(texts)), "lang_pred", "lang", "keys"), model)
     return list(map(tuple, predicted.orderBy("doc_id").select("lang_pred", "lang_score").collect()))
@@ -75,6 +82,46 @@ def test_features_that_are_not_broadcast_count_just_the_same(spark, broadcast_by
     assert predictions(spark, split, [None, *SHORT_TEXTS]) == [("und", 0), *map(plain_prediction, SHORT_TEXTS)]
 
 
+def test_rows_meet_finished_predictions_and_no_features(spark, split_model):
+    predicted = identify_languages(documents(spark, enumerate(SHORT_TEXTS)), split_model)
+    plan = plan_of(predicted, "formatted")
+    assert "Join" in plan and "Python" not in plan and "array<" not in plan
+
+
+def test_odd_and_repeated_rows_come_through_the_join_unchanged(spark, model, split_model):
+    texts = [*ODD_TEXTS, *SHORT_TEXTS, LONG_TEXT]
+    rows = [*enumerate(texts), *enumerate(texts), (None, None), (None, "trax mix"), (1, "kalo да")]
+    docs = with_clashes(documents(spark, rows), "lang_score", "keys", "values", "level").repartition(3)
+    joined, local = (identify_languages(docs, own).orderBy("doc_id", "text") for own in (split_model, model))
+    assert joined.dtypes == local.dtypes
+    expected = [row.asDict() | {"lang_score": pytest.approx(row.lang_score, rel=1e-12)} for row in local.collect()]
+    assert [row.asDict() for row in joined.collect()] == expected and len(expected) == len(rows)
+    assert predictions(spark, split_model, []) == []
+
+
+def test_a_text_that_has_a_third_of_the_rows_is_split_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for limit in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{limit}", "4k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    split = LanguageModel.fit(frame_from_rows(session, SCHEMA, TRAINING), broadcast_bytes=0)
+    docs = session.range(0, 9000, 1, 8).selectExpr("sha1(string(id))", "if(id % 3 = 0, 'да', 'mi' || id) AS text")
+    predicted = identify_languages(docs, split)
+    assert Counter(row.lang_pred for row in predicted.collect()) == {"third": 3000, "first": 6000}
+    assert "skew=true" in plan_of(predicted)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2**20, "ShuffledHashJoin"), (0, "SortMergeJoin")])
+def test_rare_features_are_held_in_memory_only_while_they_fit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    split = LanguageModel.fit(frame_from_rows(session, SCHEMA, TRAINING), broadcast_bytes=0)
+    assert join in plan_of(session.range(9).toDF("key").join(split.table.rare, "key"))
+    assert predictions(session, split, SHORT_TEXTS) == [plain_prediction(text) for text in SHORT_TEXTS]
+
+
 def test_an_empty_table_teaches_nothing_and_stays_empty(spark):
     untrained = LanguageModel.fit(frame_from_rows(spark, SCHEMA, []))
     assert predictions(spark, untrained, ["words"]) == [("und", 0)]

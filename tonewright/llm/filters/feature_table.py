document_languages: fetch rare features by row number

Symptom: Identifying languages shuffled 605 MB for 0.51 GB of documents, 1.19 times its input.
Evidence: 409 MB came from fetching rare features. Each of 4.2 million requests carried a 20-byte text digest (112 MB), and the features found were shuffled twice, to gather them (136 MB) and to meet their rows (77 MB).
Fix: Store each text's rare words once under a row number, send requests and features under that number, and score where the features are gathered. Only finished scores are joined back by digest. The lookup is a hash join while a task's share of the table is small, so narrower rows do not lead to larger sorts. Large URL models take the same path.
Effect: at 0.6 GB of input CPU 830 -> 647 s, shuffle 0.56 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 2.00 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 92 -> 84 MB; at 6 GB of input CPU 3478 -> 3185 s, shuffle 5.27 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 18.87 -> 19.53 GB, longest task 38 -> 43 s, peak JVM execution memory of a task 218 -> 214 MB; with hot keys, at 0.6 GB of input CPU 392 -> 413 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.63 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 85 -> 84 MB.

@@ -15,17 +15,22 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tonewright.llm.batches import Arrays, with_computed
+from tonewright.llm.batches import CHUNK_BYTES, Arrays, with_computed
 from tonewright.llm.columns import text_or_empty, unused_name
 from tonewright.llm.kernels import ragged
-from tonewright.sources.scratch import checkpointed
+from tonewright.runtime import fits_hash_join
+from tonewright.sources.scratch import checkpointed, stored
 
 BROADCAST_BYTES = 16 * 2**20
 
 _NUMBER_BYTES = 8
 _LEVELS_PER_DOUBLING = 16
 
+# Every character may begin several keys, and each of those is looked up as a whole row of values.
+_KEYS_CHUNK_BYTES = CHUNK_BYTES // 8
+
 
 @dataclass(frozen=True, eq=False)
 class Features:
@@ -70,12 +75,16 @@ class FeatureTable:
         level = F.floor(F.log2("weight") * _LEVELS_PER_DOUBLING)
         table = checkpointed(rows.select("key", "values", level.alias("level")), "features")
         common, rare = table, None
-        room = broadcast_bytes // (_NUMBER_BYTES * (1 + width))
-        for value, count in sorted(table.groupBy("level").count().collect(), reverse=True):
+        row_bytes, histogram = _NUMBER_BYTES * (1 + width), dict(table.groupBy("level").count().collect())
+        room = broadcast_bytes // row_bytes
+        for value, count in sorted(histogram.items(), reverse=True):
             room -= count
             if room < 0:
                 common, rare = table.where(F.col("level") > value), table.where(F.col("level") <= value)
                 break
+        if rare is not None and fits_hash_join(rows.sparkSession, row_bytes * sum(histogram.values())):
+            # This spares sorting the keys that texts ask for. A larger table gets a merge join, which can spill.
+            rare = rare.hint("shuffle_hash")
         keys, values = (column.combine_chunks() for column in common.select("key", "values").toArrow().columns)
         return cls(rows.sparkSession.sparkContext.broadcast(Features.from_arrow(keys, values, width)), rare)
 
@@ -90,9 +99,9 @@ class FeatureTable:
     ) -> DataFrame:
         """Add or replace the columns of ``schema``, which ``score(features, *inputs)`` gives.
 
-        ``inputs`` is the text, or else other columns that stand for it, a string first. ``needs(texts)``
-        returns every key that the score may look up, and the number of the text that has it. Rows are
-        shuffled only if the table has rare features.
+        ``inputs`` is the text, or else other columns that follow from it alone, a string first. Given those
+        strings, ``needs`` returns every key that the score may look up, and the number of the string that
+        has it. Rows are shuffled only if the table has rare features.
         """
         common, (first, *more) = self.common, inputs or [text]
         if self.rare is None:
@@ -108,11 +117,21 @@ class FeatureTable:
             keys, values = rare.flatten().flatten()
             return score(Features.from_arrow(keys, values, common.value.values.shape[1], common.value), texts, *columns)
 
-        digest, fetched = unused_name(), unused_name()
+        digest, number, string, fetched, result = (unused_name() for _ in range(5))
+        names = StructType.fromDDL(schema).names
         rows = df.withColumn(digest, F.unhex(F.sha1(text_or_empty(text))))
-        wanted = with_computed(rows.select(digest, text), "keys array<long>", missing_keys, text)
-        found = wanted.select(digest, F.explode(F.array_distinct("keys")).alias("key")).join(self.rare, "key")
-        by_text = found.groupBy(digest).agg(F.collect_set(F.struct("key", "values")).alias(fetched))
-        # Both sides of the join are then plain shuffles, which Spark can split if one text is very common.
-        supplied = rows.join(checkpointed(by_text, "rare-features"), digest, "left")
-        return with_computed(supplied, schema, score_with_rare, first, fetched, *more).drop(digest, fetched)
+        slim = rows.select(digest, text_or_empty(first).alias(string), *more)
+        # Keys travel under a row's number, which is far shorter than its digest. Storing fixes the numbers.
+        with stored(slim.withColumn(number, F.monotonically_increasing_id())) as numbered:
+            wanted = with_computed(numbered, "keys array<long>", missing_keys, string, chunk_bytes=_KEYS_CHUNK_BYTES)
+            found = wanted.select(number, F.explode(F.array_distinct("keys")).alias("key")).join(self.rare, "key")
+            # The join scatters a row's features, so lists gathered before the shuffle would only add bytes.
+            by_row = found.repartition(number).groupBy(number)
+            features = by_row.agg(F.collect_list(F.struct("key", "values")).alias(fetched))
+            supplied = numbered.join(features, number, "left")
+            scored = with_computed(supplied, schema, score_with_rare, string, fetched, *more)
+            with stored(scored.select(digest, F.struct(*names).alias(result))) as scores:
+                # Both sides of the last join are then plain shuffles, which Spark can split if one text is very common.
+                by_text = checkpointed(scores.dropDuplicates([digest]), "text-scores")
+        joined = rows.join(by_text, digest, "left")
+        return joined.withColumns({name: F.col(result)[name] for name in names}).drop(digest, result)

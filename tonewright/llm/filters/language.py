@@ -93,9 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     def needs(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         words = _LetterWords(texts)
-        remaining = ~common.value[words.keys].any(axis=1)[words.numbers]
-        keys, places = map(np.concatenate, zip(*(words.features(words.numbers[remaining], n) for n in orders)))
-        return keys, ragged.owners(np.diff(words.offsets))[remaining][places]
+        keys, places = map(np.concatenate, zip(*(words.features(words.numbers, n) for n in orders)))
+        return keys, ragged.owners(np.diff(words.offsets))[places]
 
     def decide(features: Features, texts: pa.StringArray, so_far: pa.ListArray, sizes: pa.Array) -> Arrays:
         words, n_words = _LetterWords(texts), sizes.to_numpy()

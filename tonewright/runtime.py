@@ -54,6 +54,12 @@ def fits_broadcast(n_bytes: int) -> bool:
     return n_bytes <= MAX_BROADCAST_BYTES
 
 
+def fits_hash_join(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether each task can hold its share of a table with distinct keys, even once Spark has merged partitions."""
+    fewest_tasks = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return fits_broadcast(n_bytes // fewest_tasks)
+
+
 def leaves_cores_idle(spark: SparkSession, n_values: int) -> bool:
     """Whether data is so small that a fit on it mostly waits for its short jobs to be scheduled."""
     return n_values <= VALUES_PER_TASK * spark.sparkContext.defaultParallelism
